@@ -55,3 +55,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     columns, expected = run_sql(sql, data_dir)
     assert frame.columns == columns, f"got the columns {frame.columns}, expected {columns}"
     assert_same_rows(rows_of(frame), expected)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """A frame's physical plan; after an action on that same frame, the plan that really ran."""
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vouchline.functions.times import oldest_first
 from vouchline.operators.collapse import aggregate
+from vouchline.operators.filters import where_computed
 from vouchline.operators.ordered import last_before, ordered_groups
 from vouchline.plans.cleaning import clean_referral_logs
 
@@ -13,8 +14,8 @@ def trace_grants(logs: DataFrame) -> DataFrame:
 
     Rows of the cleaned log that lack a referral, a time or a flag are ignored.
     """
-    needed = ["user_referral_id", "created_at", "is_reward_granted"]
-    entries = logs.select("id", *needed).dropna(subset=needed)
+    flagged = logs.drop("source_transaction_id").dropna(subset=["user_referral_id", "is_reward_granted"])
+    entries = where_computed(flagged, "created_at IS NOT NULL")
     history = ordered_groups(entries, ["user_referral_id"], [oldest_first("created_at"), "id"], distinct=True)
     summary = aggregate(
         history.measure(was_granted=last_before("is_reward_granted")).rows,

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.functions.times import local_clock, utc_clock
+from vouchline.operators.filters import where_computed
 from vouchline.plans.cleaning import clean_referrals
 from vouchline.plans.enrich import Dimensions, with_log_and_payment, with_referrer
-from vouchline.plans.rules import RULES, TIMES_KNOWN, assessed_referrals, in_same_month
+from vouchline.plans.rules import RULES, assessed_referrals, in_same_month
 
 
 @dataclass(frozen=True)
@@ -57,17 +58,17 @@ def find_policy_gaps(assessed: DataFrame) -> DataFrame:
     gaps = with_signals(assessed).selectExpr(
         "referral_id", f"{_GAP} AS gap", "referral_status", "is_business_logic_valid", "reward_days AS num_reward_days"
     )
-    return gaps.where("gap IS NOT NULL")
+    return where_computed(gaps, "gap IS NOT NULL")
 
 
 def compare_month_clocks(enriched: DataFrame) -> DataFrame:
-    """Referrals that share a month with their payment on some of three clocks, but not on all."""
+    """Referrals with known times that share a month with their payment on some of three clocks, not all."""
     clocks = {
         "paid_in_referrer_zone": local_clock("transaction_at", "referrer_zone"),
         "paid_in_utc": utc_clock("transaction_at"),
         "referred_in_utc": utc_clock("referral_at"),
     }
-    answers = enriched.where(TIMES_KNOWN).withColumns(clocks).selectExpr(
+    answers = enriched.withColumns(clocks).selectExpr(
         "referral_id",
         "referral_at_local",
         "transaction_at_local",
@@ -75,7 +76,7 @@ def compare_month_clocks(enriched: DataFrame) -> DataFrame:
         f"{in_same_month('referral_at_local', 'paid_in_referrer_zone')} AS on_referrer_clock",
         f"{in_same_month('referred_in_utc', 'paid_in_utc')} AS on_utc_clock",
     )
-    return answers.where("on_own_clocks <> on_referrer_clock OR on_own_clocks <> on_utc_clock")
+    return where_computed(answers, "on_own_clocks <> on_referrer_clock OR on_own_clocks <> on_utc_clock")
 
 
 def audit_rules(spark: SparkSession, data_dir: str) -> DataFrame:

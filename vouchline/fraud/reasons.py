@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vouchline.functions.times import format_month
 from vouchline.operators.collapse import aggregate
+from vouchline.operators.filters import where_computed
 from vouchline.operators.ranking import top_per_group
 from vouchline.plans.rules import RULES, assessed_referrals
 from vouchline.sources.scratch import materialize
@@ -51,7 +52,8 @@ def draw_sample(assessed: DataFrame, per_reason: int = SAMPLE_PER_REASON) -> Dat
 
     The draw is the SHA-256 digest of the referral's id, so neither stored order nor a rerun changes it.
     """
-    invalid = materialize(assessed.where("NOT is_business_logic_valid").select("referral_id", "invalid_reason"))
+    reasons = assessed.select("referral_id", "invalid_reason")
+    invalid = materialize(where_computed(reasons, "invalid_reason <> ''"))
     drawn = top_per_group(invalid, ["invalid_reason"], [F.sha2("referral_id", 256)], per_reason, "sample_no")
     return drawn.join(aggregate(invalid, ["invalid_reason"], stratum_size="count(*)"), "invalid_reason").selectExpr(
         "referral_id",

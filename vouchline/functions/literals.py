@@ -1,21 +1,34 @@
 """Constants for plans. Each is handed to the JVM as one JSON text, which Spark folds into a literal."""
 
 import json
+import zlib
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_BUCKETS = 64
+
 
 def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array. Unlike ``lit(list)`` it costs one JVM call, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def is_one_of(text: Column | str, values: Iterable[str]) -> Column:
-    """Whether ``text`` is exactly one of ``values``; null for null."""
-    return F.array_contains(array_literal(values, "string"), as_column(text))
+def is_one_of(text: Column | str, values: Sequence[str]) -> Column:
+    """Whether ``text`` is exactly one of ``values``; null for null.
+
+    ``isin`` would add a JVM call and a plan node per value. A long list is searched by checksum bucket.
+    """
+    text = as_column(text)
+    if len(values) < _BUCKETS:
+        return F.array_contains(array_literal(values, "string"), text)
+    buckets = [[] for _ in range(_BUCKETS)]
+    for value in values:
+        buckets[zlib.crc32(value.encode()) % _BUCKETS].append(value)
+    bucket_no = (F.crc32(text) % _BUCKETS).cast("int")
+    return F.array_contains(F.get(array_literal(buckets, "array<string>"), bucket_no), text)
 
 
 def as_column(column: Column | str) -> Column:

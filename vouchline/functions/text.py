@@ -25,12 +25,13 @@ WHITE_SPACE = (
 HASH_PATTERN = r"\A[0-9a-f]{32}\z"
 
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+_PLAIN_WORDS = r"\A(?! )[A-Za-z ]*+(?<! )\z"
 
 
-def null_if_missing(text: Column | str) -> Column:
-    """Null for an exact missing-value token. A padded or recased token is an ordinary value."""
+def null_if_missing(text: Column | str, otherwise: Column | None = None) -> Column:
+    """Null for an exact missing-value token, else the text or ``otherwise``. A padded token is a value."""
     text = as_column(text)
-    return F.when(~is_one_of(text, MISSING_TOKENS), text)
+    return F.when(~is_one_of(text, MISSING_TOKENS), text if otherwise is None else otherwise)
 
 
 def strip(text: Column | str) -> Column:
@@ -50,7 +51,9 @@ def title_case(text: Column | str) -> Column:
 
 def label(text: Column | str) -> Column:
     """The standard spelling of free text: stripped and title-cased, inner spacing kept."""
-    return title_case(strip(text))
+    text = as_column(text)
+    # Nearly all labels are plain, unpadded words, for which ``initcap`` alone is right and five times faster.
+    return F.when(text.rlike(_PLAIN_WORDS), F.initcap(text)).otherwise(title_case(strip(text)))
 
 
 def is_filled(text: Column | str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vouchline.functions.literals import as_column
 from vouchline.functions.text import strip
 
 MICROS_PER_SECOND = 1_000_000
@@ -10,20 +11,25 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # The accepted ISO 8601 layouts: a date, optionally a clock, and after a clock optionally an offset.
-_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
+_PADDING = r"\p{IsWhite_Space}*+"
 
 _AFTER_ALL_TIMES = 2**63 - 1
 
 
 def parse_instant(text: Column | str) -> Column:
     """Read ISO text as an instant, in UTC unless it has an offset. Other or impossible times give null."""
-    text = strip(text)
+    text, bare = as_column(text), strip(text)
+
+    def has_layout(layout: str) -> Column:
+        return text.rlike(rf"\A{_PADDING}{layout}{_PADDING}\z")
+
     with_offset = (
-        F.when(text.rlike(rf"{_DATE}{_CLOCK}{_OFFSET}\z"), text)
-        .when(text.rlike(rf"{_DATE}{_CLOCK}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
+        F.when(has_layout(_DATE + _CLOCK + _OFFSET), bare)
+        .when(has_layout(_DATE + _CLOCK), F.concat(bare, F.lit("Z")))
+        .when(has_layout(_DATE), F.concat(bare, F.lit("T00:00:00Z")))
     )
     return with_offset.try_cast("timestamp")
 
@@ -35,7 +41,7 @@ def utc_clock(instant: Column | str) -> Column:
 
 def local_clock(instant: Column | str, zone: Column | str) -> Column:
     """The wall clock of an instant in a per-row zone, which must be usable or null."""
-    return F.convert_timezone(F.lit("UTC"), zone, utc_clock(instant))
+    return utc_clock(F.from_utc_timestamp(instant, as_column(zone)))
 
 
 def utc_date(instant: Column | str) -> Column:

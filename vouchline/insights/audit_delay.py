@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vouchline.functions.times import seconds_between
 from vouchline.operators.collapse import aggregate
+from vouchline.operators.filters import where_computed
 from vouchline.operators.joins import lookup
 from vouchline.plans.cleaning import clean_referral_logs, clean_referrals
 
@@ -18,14 +19,14 @@ _GRANT_STATE = "CASE is_reward_granted WHEN true THEN 'granted' WHEN false THEN
 
 def estimate_log_delays(logs: DataFrame, referrals: DataFrame) -> DataFrame:
     """Approximate percentiles, per grant state, of the whole seconds from a referral to its distinct log rows."""
-    entries = logs.where("user_referral_id IS NOT NULL AND created_at IS NOT NULL").drop("source_transaction_id")
-    starts = referrals.where("referral_at IS NOT NULL").selectExpr("referral_id AS user_referral_id", "referral_at")
-    delays = lookup(entries.distinct(), starts, "user_referral_id", "inner").select(
+    entries = logs.drop("source_transaction_id").distinct()
+    starts = referrals.selectExpr("referral_id AS user_referral_id", "referral_at")
+    delays = lookup(entries, starts, "user_referral_id", "inner").select(
         F.expr(f"{_GRANT_STATE} AS grant_state"), seconds_between("referral_at", "created_at").alias("delay")
     )
     fractions = ", ".join(f"{p / 100}D" for p in PERCENTILES)
     states = aggregate(
-        delays,
+        where_computed(delays, "delay IS NOT NULL"),
         ["grant_state"],
         log_rows="count(*)",
         delays=f"percentile_approx(delay, array({fractions}), {RANK_ACCURACY})",

@@ -7,11 +7,12 @@ from vouchline.functions.literals import literal_table
 from vouchline.functions.text import blank_if_absent
 from vouchline.functions.times import format_month, utc_clock
 from vouchline.operators.collapse import aggregate
+from vouchline.operators.filters import where_computed
 from vouchline.operators.joins import union_all
 from vouchline.operators.ranking import top_per_group
 from vouchline.plans.cleaning import clean_referrals
 from vouchline.plans.enrich import Dimensions, with_referrer
-from vouchline.plans.rules import EARNS_REWARD, assessed_referrals
+from vouchline.plans.rules import assessed_referrals, earned_rewards
 from vouchline.sources.scratch import materialize
 
 CLUB = "referrer_homeclub"
@@ -56,7 +57,7 @@ def roll_up(assessed: DataFrame) -> DataFrame:
 
 def rank_referrers(assessed: DataFrame, count: int = LEADERS_PER_CLUB) -> DataFrame:
     """Each club's leading referrers by valid reward days, then by rewards, beside the whole club's days."""
-    rewards = assessed.where(f"{EARNS_REWARD} AND {CLUB} IS NOT NULL")
+    rewards = earned_rewards(assessed).where(f"{CLUB} IS NOT NULL")
     earners = materialize(aggregate(rewards, [CLUB, "referrer_id"], rewards="count(*)", reward_days="sum(reward_days)"))
     leaders = top_per_group(earners, [CLUB], [F.desc("reward_days"), F.desc("rewards"), "referrer_id"], count, "place")
     clubs = aggregate(earners, [CLUB], club_reward_days="sum(reward_days)")
@@ -66,7 +67,7 @@ def rank_referrers(assessed: DataFrame, count: int = LEADERS_PER_CLUB) -> DataFr
 def estimate_reach(referrals: DataFrame) -> DataFrame:
     """Estimate each club's distinct invited phones per UTC month and, by merging sketches, up to that month."""
     months = aggregate(
-        referrals.where("referral_at IS NOT NULL AND referee_phone IS NOT NULL"),
+        where_computed(referrals, "referral_at IS NOT NULL AND referee_phone IS NOT NULL"),
         [blank_if_absent(CLUB).alias(CLUB), format_month(utc_clock("referral_at")).alias("referral_month")],
         referrals="count(*)",
         phones=f"hll_sketch_agg(referee_phone, {REACH_SKETCH_BITS})",

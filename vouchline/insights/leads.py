@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vouchline.functions.times import MICROS_PER_SECOND, micros_between, oldest_first
 from vouchline.operators.collapse import aggregate
+from vouchline.operators.filters import where_computed
 from vouchline.operators.joins import union_all
 from vouchline.operators.ordered import group_sum, last_before, ordered_groups, running_sum
 from vouchline.plans.cleaning import clean_leads, clean_referrals
@@ -13,8 +14,8 @@ from vouchline.sources.scratch import materialize
 
 def count_transitions(leads: DataFrame) -> DataFrame:
     """Count the moves between statuses in cleaned lead history, each timed from the start of the stay it ends."""
-    needed = ["lead_id", "created_at", "current_status"]
-    entries = leads.select("id", *needed).dropna(subset=needed)
+    keyed = leads.where("lead_id IS NOT NULL").select("id", "lead_id", "created_at", "current_status")
+    entries = where_computed(keyed, "created_at IS NOT NULL AND current_status IS NOT NULL")
     moves = (
         ordered_groups(entries, ["lead_id"], [oldest_first("created_at"), "id"], distinct=True)
         .measure(from_status=last_before("current_status"))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from vouchline.functions.times import format_month, oldest_first, utc_date
 from vouchline.operators.collapse import aggregate
+from vouchline.operators.filters import where_computed
 from vouchline.operators.ordered import last_before, next_value, ordered_groups, row_number, running_sum
 from vouchline.plans.cleaning import clean_members, clean_referrals
-from vouchline.plans.rules import EARNS_REWARD, assessed_referrals
+from vouchline.plans.rules import assessed_referrals, earned_rewards
 from vouchline.sources.scratch import materialize
 
 VERSIONED_FIELDS = ("phone_number", "homeclub", "membership_expired_date", "is_deleted")
@@ -16,7 +17,7 @@ VERSIONED_FIELDS = ("phone_number", "homeclub", "membership_expired_date", "is_d
 def build_ledger(assessed: DataFrame) -> DataFrame:
     """Each validly earned reward, numbered per referrer in order of payment, with the running balance."""
     rewards = materialize(
-        assessed.where(EARNS_REWARD).selectExpr(
+        earned_rewards(assessed).selectExpr(
             "referral_id", "referrer_id", "row_pos", "transaction_at AS earned_at", "reward_days"
         )
     )
@@ -29,7 +30,7 @@ def build_ledger(assessed: DataFrame) -> DataFrame:
 def count_cohorts(referrals: DataFrame) -> DataFrame:
     """Group referrers by the UTC month of their first referral, and count those active in each later month."""
     months = aggregate(
-        referrals.where("referrer_id IS NOT NULL AND referral_at IS NOT NULL"),
+        where_computed(referrals, "referrer_id IS NOT NULL AND referral_at IS NOT NULL"),
         ["referrer_id", F.trunc(utc_date("referral_at"), "month").alias("month")],
         referrals="count(*)",
     )

@@ -68,8 +68,9 @@ def rank_anomalies(assessed: DataFrame) -> DataFrame:
         "peers",
         f"round(sqrt(({' + '.join(f'pow({t}, 2)' for t in TRAITS)}) / {len(TRAITS)}), 6) AS anomaly_score",
         f"greatest({candidates}) AS largest",
-    ).selectExpr("* EXCEPT (largest)", "largest.unusual_trait", "largest.deviation", "-anomaly_score AS normality")
-    return number_rows(scored, ["normality", "referrer_id"], "anomaly_rank").drop("normality")
+    ).selectExpr("* EXCEPT (largest)", "largest.unusual_trait", "largest.deviation")
+    ordered = scored.withColumn("normality", F.expr("round(-anomaly_score * 1e6)"))
+    return number_rows(ordered, "normality", "referrer_id", "anomaly_rank").drop("normality")
 
 
 def referrer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,15 @@ from vouchline.session import set_defaults
 SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32MB",
 }
 
 
 class GrainError(RuntimeError):
-    """A join dropped or multiplied rows."""
+    """Joins that should have kept one row per input row dropped or multiplied some."""
+
+    def __init__(self, expected: int, actual: int):
+        super().__init__(f"The joins turned {expected} rows into {actual}; does a joined table repeat a key?")
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -27,14 +30,14 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     one when the dimension's size allows it, and otherwise shuffles and splits the oversized partitions.
 
     AQE splits a join only if both sides come straight from a shuffle. A dimension that was just grouped by
-    the join key would be joined in place instead, leaving a hot key in one task. Null-safe equality is keyed
-    differently from that grouping, so it gets the dimension the shuffle of its own that splitting needs.
+    the join key would be joined in place instead, leaving a hot key in one task. Joining on the key's hash as
+    well changes no match, but gets the dimension the shuffle of its own that splitting needs.
     """
     set_defaults(facts.sparkSession, SKEW_SETTINGS)
     aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
-    keyed = dimension.where(" AND ".join(f"{key} IS NOT NULL" for key in aliases)).withColumnsRenamed(aliases)
-    condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
-    return facts.join(keyed, condition, how).drop(*aliases.values())
+    equalities = [*aliases.items(), (f"hash({', '.join(aliases)})", f"hash({', '.join(aliases.values())})")]
+    condition = F.expr(" AND ".join(f"{left} = {right}" for left, right in equalities))
+    return facts.join(dimension.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,9 +45,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def require_same_row_count(joined: DataFrame, source: DataFrame, noun: str) -> None:
+def require_same_row_count(joined: DataFrame, source: DataFrame) -> None:
     """Raise :class:`GrainError` unless the joins kept exactly one row per row of ``source``."""
     sides = union_all([joined.selectExpr("true AS is_joined"), source.selectExpr("false AS is_joined")])
     actual, expected = sides.selectExpr("count_if(is_joined)", "count_if(NOT is_joined)").first()
     if actual != expected:
-        raise GrainError(f"The joins turned {expected} {noun} into {actual} rows: a joined table repeats a key")
+        raise GrainError(expected, actual)

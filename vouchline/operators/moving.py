@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from vouchline.operators.filters import where_computed
 from vouchline.operators.ordered import ordered_groups, running_sum
 
 
@@ -25,7 +26,7 @@ def moving_counts(frame: DataFrame, key: str, time: str, row_id: str, spans: Map
     probe = ["0L", row_id, *("0" for _ in spans)]
     cells = ", ".join(cell for event in (*steps, probe) for cell in event)
     events = (
-        frame.where(f"{key} IS NOT NULL AND {time} IS NOT NULL")
+        where_computed(frame, f"{key} IS NOT NULL AND {time} IS NOT NULL")
         .selectExpr(
             key,
             time,

@@ -14,15 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from vouchline.functions.literals import array_literal, as_column
-
-MIN_SLICE_ROWS_SETTING = "spark.vouchline.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 20_000
-MAX_SLICES = 8_192
-_SAMPLES_PER_SLICE = 8
-_MIN_SAMPLES = 512
-
-Position = tuple[int, ...]
+from vouchline.functions.literals import as_column
+from vouchline.operators.slicing import sample_positions, slice_of
 
 
 @dataclass(frozen=True)
@@ -175,48 +168,13 @@ def ordered_groups(
     sort_keys = {f"_order_{index}": as_column(key).cast("bigint") for index, key in enumerate(order)}
     keyed = frame.withColumns({"_group": F.xxhash64(*keys) if keys else F.lit(0).cast("bigint"), **sort_keys})
     position = ["_group", *sort_keys]
-    cuts = _choose_cuts(keyed.select(*position))
-    if distinct:
-        keyed = keyed.distinct()
-    if not cuts:
-        return OrderedGroups(keyed.withColumn("_slice", F.lit(0)), tuple(keys), tuple(sort_keys), None)
-    is_sliced = F.expr(f"_group IN ({', '.join(f'{group}L' for group in sorted({cut[0] for cut in cuts}))})")
-    slice_no = F.when(is_sliced, _cuts_passed(F.array(*position), cuts)).otherwise(0)
-    return OrderedGroups(keyed.withColumn("_slice", slice_no), tuple(keys), tuple(sort_keys), is_sliced)
-
-
-def _choose_cuts(positions: DataFrame) -> list[Position]:
-    """Evenly spaced positions inside the groups that are larger than one slice, in ascending order."""
-    settings = positions.sparkSession.conf
-    slices = min(2 * int(settings.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-    min_slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    sample, row_count = _sample(positions, max(slices * _SAMPLES_PER_SLICE, _MIN_SAMPLES))
-    if row_count <= min_slice_rows:
-        return []
-    spacing = max(len(sample) // slices, len(sample) * min_slice_rows // row_count, 1)
-    sampled = Counter(position[0] for position in sample)
-    return [position for position in sample[spacing::spacing] if sampled[position[0]] > spacing]
-
-
-def _sample(positions: DataFrame, size: int) -> tuple[list[Position], int]:
-    """At most ``size`` sorted positions, one drawn from each hash bucket, and the row count, in one pass."""
-    columns = ", ".join(positions.columns)
-    drawn = (
-        positions.selectExpr("*", f"pmod(hash({columns}), {size}) AS _bucket", f"xxhash64({columns}) AS _draw")
-        .groupBy("_bucket")
-        .agg(F.count("*"), *(F.expr(f"min_by({name}, _draw)") for name in positions.columns))
-        .collect()
-    )
-    return sorted(tuple(row[2:]) for row in drawn), sum(row[1] for row in drawn)
-
-
-def _cuts_passed(position: Column, cuts: Sequence[Position]) -> Column:
-    """How many of the ascending cuts lie at or before a position, by binary search."""
-    table = array_literal(cuts, "array<bigint>")
-    strides = array_literal((2**bit for bit in reversed(range(len(cuts).bit_length()))), "int")
-
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(table, further) <= position, further).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    sample = sample_positions(keyed.select(*position))
+    # A group no larger than one slice stays whole.
+    sampled = Counter(group for group, *_ in sample.positions)
+    cuts = [cut for cut in sample.cuts if sampled[cut[0]] > sample.spacing]
+    is_sliced, slice_no = None, F.lit(0)
+    if cuts:
+        is_sliced = F.expr(f"_group IN ({', '.join(dict.fromkeys(f'{cut[0]}L' for cut in cuts))})")
+        slice_no = F.when(is_sliced, slice_of(position, cuts)).otherwise(0)
+    sliced = (keyed.distinct() if distinct else keyed).withColumn("_slice", slice_no)
+    return OrderedGroups(sliced, tuple(keys), tuple(sort_keys), is_sliced)

@@ -6,28 +6,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vouchline.functions.literals import array_literal
+from vouchline.operators.joins import GrainError
+from vouchline.operators.slicing import sample_positions, slice_of
 from vouchline.sources.scratch import checkpoint
 
 
-def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Sort by ``order``, which must break all ties, and number the rows 1 to N in a new first column.
+def number_rows(
+    frame: DataFrame, order: str, row_id: str, name: str, source: DataFrame | None = None
+) -> DataFrame:
+    """Sort by the integer column ``order`` and number the rows 1 to N in a new first column, ``name``.
+
+    Ties go by a hash of ``row_id``. Each slice of the order is sorted in its own partition, checkpointed with
+    a running number, and then shifted by the sizes of the slices before it. That takes one shuffle, and leaves
+    the result in order for writing.
 
-    The sorted partitions are checkpointed with a running number each, and then shifted by the sizes of the
-    partitions before them. That takes one shuffle and collects one row per partition. The result is still
-    sorted, so it can be written in order as it is.
+    If ``frame`` is ``source`` with more columns joined on, only the cheaper ``source`` is sampled for the
+    slices, and :class:`GrainError` is raised unless both have the same number of rows.
     """
+    position = {"_order": F.expr(f"nvl(bigint({order}), {2**63 - 1})"), "_tie": F.xxhash64(row_id)}
+    sample = sample_positions((frame if source is None else source).withColumns(position).select(*position))
     counted = checkpoint(
-        frame.orderBy(*order).selectExpr(
-            "*", "spark_partition_id() AS _partition", "monotonically_increasing_id() AS _counter"
-        )
+        frame.withColumns(position)
+        .withColumn("_slice", slice_of(list(position), sample.cuts))
+        .repartitionById(len(sample.cuts) + 1, "_slice")
+        .sortWithinPartitions(*position)
+        .withColumn("_counter", F.monotonically_increasing_id())
     )
-    partitions = sorted(counted.groupBy("_partition").agg(F.min("_counter"), F.count("*")).collect())
-    shifts, rows_before = {}, 0
-    for partition, first_counter, size in partitions:
-        shifts[partition] = rows_before + 1 - first_counter
-        rows_before += size
-    shift = array_literal(map(shifts.get, range(max(shifts, default=0) + 1)), "bigint")
-    return counted.select((F.col("_counter") + F.get(shift, "_partition")).alias(name), *frame.columns)
+    shifts, row_count = [0] * (len(sample.cuts) + 1), 0
+    for slice_no, first, size in sorted(counted.groupBy("_slice").agg(F.min("_counter"), F.count("*")).collect()):
+        shifts[slice_no] = row_count + 1 - first
+        row_count += size
+    if row_count != sample.row_count:
+        raise GrainError(sample.row_count, row_count)
+    number = F.col("_counter") + F.get(array_literal(shifts, "bigint"), "_slice")
+    return counted.withColumn(name, number).selectExpr(name, *frame.columns)
 
 
 def top_per_group(

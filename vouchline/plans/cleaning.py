@@ -23,10 +23,10 @@ from vouchline.sources.schemas import (
 _CLEANERS = {
     Kind.INTEGER: parse_integer,
     Kind.CODE: null_if_missing,
-    Kind.LABEL: lambda text: label(null_if_missing(text)),
+    Kind.LABEL: lambda text: null_if_missing(text, label(text)),
     Kind.TIME: parse_instant,
     Kind.FLAG: parse_flag,
-    Kind.ZONE: lambda text: repair_zone(null_if_missing(text)),
+    Kind.ZONE: lambda text: null_if_missing(text, repair_zone(text)),
 }
 
 # The tables whose rows carry their own zone: the time that it applies to, and the zone.

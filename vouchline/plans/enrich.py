@@ -152,11 +152,14 @@ def with_referrer(referrals: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def with_rule_inputs(referrals: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Add all that the reward rules look at. The wide referrer columns come last and are shuffled least."""
+    """Add all that the reward rules look at.
+
+    The status comes first, so that a filter on it runs before any shuffle. The wide referrer comes last.
+    """
     return (
-        referrals.transform(with_log_and_payment, dimensions)
+        referrals.transform(with_status_and_reward, dimensions)
+        .transform(with_log_and_payment, dimensions)
         .transform(with_referrer, dimensions)
-        .transform(with_status_and_reward, dimensions)
         .withColumn("log_at_local", local_clock("log_at", "referrer_zone"))
     )
 
@@ -170,7 +173,7 @@ def enrich_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven tables as one typed row per referral. Fails if the joins would change the row count."""
     referrals = clean_referrals(spark, data_dir)
     enriched = enrich(referrals, Dimensions.read(spark, data_dir)).selectExpr(*ENRICHED_COLUMNS)
-    require_same_row_count(enriched, referrals, "referrals")
+    require_same_row_count(enriched, referrals)
     return enriched
 
 

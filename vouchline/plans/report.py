@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from vouchline.functions.text import blank_if_absent
 from vouchline.functions.times import format_clock
-from vouchline.operators.joins import require_same_row_count
 from vouchline.operators.ranking import number_rows
 from vouchline.plans.cleaning import clean
 from vouchline.plans.enrich import Dimensions, enrich
@@ -65,17 +64,17 @@ def _displayed(source: str, data_type: str) -> Column:
     return blank_if_absent(source) if data_type == "string" else F.col(source)
 
 
-def format_report(assessed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def format_report(assessed: DataFrame, referrals: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Number assessed referrals and lay them out as the report, sorted by their number.
 
     Report columns whose source is absent are skipped, and the ``extra`` columns follow unchanged. The rows are
-    computed here, once, into a checkpoint.
+    computed here, once, into a checkpoint, and must be exactly as many as the ``referrals`` they came from.
     """
     types = dict(assessed.dtypes)
     sources = {column.name: column.source or column.name for column in REPORT_LAYOUT}
     sources = {name: source for name, source in sources.items() if source in types}
     needed = assessed.selectExpr(ROW_POSITION, *sources.values(), *extra)
-    return number_rows(needed, [ROW_POSITION, "referral_id"], ROW_NUMBER).select(
+    return number_rows(needed, ROW_POSITION, "referral_id", ROW_NUMBER, referrals).select(
         ROW_NUMBER, *(_displayed(source, types[source]).alias(name) for name, source in sources.items()), *extra
     )
 
@@ -83,6 +82,4 @@ def format_report(assessed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 def build_report(tables: Tables, extra: Sequence[str] = ()) -> DataFrame:
     """Turn the seven raw tables into the report. Fails unless it has exactly one row per referral."""
     referrals = clean(tables[REFERRALS], REFERRALS)
-    report = format_report(apply_rules(enrich(referrals, Dimensions(tables))), extra)
-    require_same_row_count(report, referrals, "referrals")
-    return report
+    return format_report(apply_rules(enrich(referrals, Dimensions(tables))), referrals, extra)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.functions.text import is_filled
+from vouchline.operators.filters import where_computed
 from vouchline.plans.cleaning import clean_referrals
 from vouchline.plans.enrich import Dimensions, enrich, with_rule_inputs
 
@@ -105,6 +106,11 @@ def assess(referrals: DataFrame, dimensions: Dimensions) -> DataFrame:
     return apply_rules(with_rule_inputs(referrals, dimensions))
 
 
+def earned_rewards(assessed: DataFrame) -> DataFrame:
+    """The assessed referrals whose referrer is owed the reward. Unsuccessful ones leave before the joins."""
+    return where_computed(assessed.where("is_successful"), "is_business_logic_valid")
+
+
 def assessed_referrals(spark: SparkSession, data_dir: str, with_channel: bool = False) -> DataFrame:
     """All referrals of a folder with their joined values, flags and verdict: the base of most analyses.
 

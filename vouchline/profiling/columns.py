@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from vouchline.functions.literals import quoted
 from vouchline.functions.text import value_shape
 from vouchline.operators.cells import Cells, to_cells
 from vouchline.operators.collapse import aggregate
@@ -81,10 +82,13 @@ def _samples(cells: Cells, counts: DataFrame) -> DataFrame:
     return aggregate(firsts, ["column_no"], sample_values=joined)
 
 
-def profile_typed(frame: DataFrame) -> DataFrame:
-    """Profile one typed table, with the range of a numeric column as numbers and any other as text."""
+def profile_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Profile one Parquet table, with the range of a numeric column as numbers and any other as text."""
+    frame = spark.read.parquet(path)
+    # Parquet stores columns apart, so giving each its own tasks reads no byte twice and keeps their counts dense.
+    columns = {name: frame.select(quoted(name)) for name in frame.columns}
     is_numeric = F.col("column_name").isin([f.name for f in frame.schema if isinstance(f.dataType, NumericType)])
-    return profile_tables({"table": frame}).select(
+    return profile_tables(columns).select(
         "column_name",
         "data_type",
         "total_rows",
@@ -124,7 +128,7 @@ def value_shapes(cells: Cells) -> DataFrame:
 
 def profile_table(spark: SparkSession, data_dir: str, table_name: str = "lineitem") -> DataFrame:
     """Profile a Parquet table of a folder without knowing its schema beforehand."""
-    return profile_typed(spark.read.parquet(parquet_path(data_dir, table_name)))
+    return profile_parquet(spark, parquet_path(data_dir, table_name))
 
 
 def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vouchline.functions.times import MICROS_PER_SECOND, micros_between, seconds_between
 from vouchline.operators.collapse import aggregate
+from vouchline.operators.filters import where_computed
 from vouchline.operators.ordered import max_before, ordered_groups
 from vouchline.plans.cleaning import clean_referral_logs, clean_referrals
 from vouchline.plans.history import log_order
@@ -36,7 +37,7 @@ def reconcile_payments(referrals: DataFrame, logs: DataFrame) -> DataFrame:
 
 def find_late_rows(logs: DataFrame, allowed_seconds: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:
     """The distinct rows of a cleaned log that lag the newest earlier arrival by more than is allowed."""
-    dated = logs.where("created_at IS NOT NULL").select("id", "user_referral_id", "created_at")
+    dated = where_computed(logs.select("id", "user_referral_id", "created_at"), "created_at IS NOT NULL")
     arrivals = ordered_groups(dated, [], ["id"], distinct=True).measure(newest_before=max_before("created_at"))
     late = arrivals.rows.where(micros_between("created_at", "newest_before") > allowed_seconds * MICROS_PER_SECOND)
     return late.withColumn("late_seconds", seconds_between("created_at", "newest_before"))

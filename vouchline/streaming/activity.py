@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vouchline.functions.text import blank_if_absent
 from vouchline.functions.times import MICROS_PER_SECOND, whole_units
 from vouchline.operators.collapse import aggregate
+from vouchline.operators.filters import where_computed
 from vouchline.operators.joins import lookup, union_all
 from vouchline.plans.cleaning import clean
 from vouchline.sources.catalog import DataFolder, Tables
@@ -22,6 +23,10 @@ SESSION_GAP_MICROS = 1_800 * MICROS_PER_SECOND
 MIN_SESSION_REFERRALS = 3
 
 
+def _dated_referrals(streams: Tables) -> DataFrame:
+    return where_computed(clean(streams[REFERRALS], REFERRALS), "referral_at IS NOT NULL")
+
+
 class ReferralWindows(StreamJob):
     """Counts referrals per source in windows of a day that start every six hours from UTC midnight."""
 
@@ -32,9 +37,8 @@ class ReferralWindows(StreamJob):
         self._windows = KeyedTable(spark, child(folder, "windows"), ["window_start", "referral_source"])
 
     def changes(self, streams: Tables) -> DataFrame:
-        referrals = clean(streams[REFERRALS], REFERRALS)
         counts = aggregate(
-            referrals.withColumn("referral_source", blank_if_absent("referral_source")),
+            _dated_referrals(streams).withColumn("referral_source", blank_if_absent("referral_source")),
             [F.window("referral_at", WINDOW_LENGTH, WINDOW_STEP), "referral_source"],
             referrals="count(*)",
             with_reward_id="count(referral_reward_id)",
@@ -65,7 +69,7 @@ class ReferrerSessions(StreamJob):
         self._sessions = KeyedTable(spark, child(folder, "sessions"), ["referrer_id", "slot"])
 
     def changes(self, streams: Tables) -> DataFrame:
-        referrals = clean(streams[REFERRALS], REFERRALS).where("referrer_id IS NOT NULL AND referral_at IS NOT NULL")
+        referrals = _dated_referrals(streams).where("referrer_id IS NOT NULL")
         slot = whole_units(F.unix_micros("referral_at"), SESSION_GAP_MICROS)
         return referrals.select("referrer_id", slot.alias("slot"), "referee_phone", "referral_at")
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vouchline.operators.filters import where_computed
 from vouchline.plans.cleaning import clean
 from vouchline.plans.enrich import Dimensions
 from vouchline.plans.rules import assess
@@ -30,7 +31,7 @@ class ReferralAlerts(StreamJob):
         return clean(streams[REFERRALS], REFERRALS)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        invalid = assess(batch, self._dimensions).where("NOT is_business_logic_valid")
+        invalid = where_computed(assess(batch, self._dimensions), "NOT is_business_logic_valid")
         self._alerts.write(invalid.select(*ALERT_COLUMNS), batch_no)
 
     def result(self) -> DataFrame:

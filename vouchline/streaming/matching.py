@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.functions.times import MICROS_PER_DAY
+from vouchline.operators.filters import where_computed
 from vouchline.operators.joins import lookup, union_all
 from vouchline.plans.cleaning import clean
 from vouchline.sources.catalog import DataFolder, Tables
@@ -38,7 +39,7 @@ class PaymentMatcher(StreamJob):
         )
         paid = clean(streams[TRANSACTIONS], TRANSACTIONS).where("transaction_status = 'Paid'")
         payments = paid.selectExpr("transaction_id", "unix_micros(transaction_at) AS at", "true AS is_payment")
-        return union_all([claims, payments]).where("transaction_id IS NOT NULL AND at IS NOT NULL")
+        return where_computed(union_all([claims, payments]), "transaction_id IS NOT NULL AND at IS NOT NULL")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         new = self._arrivals.write(batch, batch_no)
