@@ -102,7 +102,7 @@ def write_awkward_programme(folder: Path, seed: int = 7) -> str:
     pick = rng.choice
 
     def key(prefix: str, count: int) -> str | None:
-        odd = pick([None, "null", " ", " nan", f"{prefix.upper()}1", f"{prefix}\U0001f600", f"{prefix}～"])
+        odd = pick([None, "null", " ", " nan", f"{prefix.upper()}1", f"{prefix}\U0001f600", f"{prefix}\uff5e"])
         return rng.choices([f"{prefix}0", f"{prefix}{rng.randrange(count)}", odd], [4, 7, 1])[0]
 
     def numbered(count: int, column: str, make) -> list[dict]:
@@ -176,7 +176,8 @@ def write_awkward_programme(folder: Path, seed: int = 7) -> str:
         lines = [",".join(cell(record.get(name)) for name in header) for record in records]
         lines += ["", "cut,short", 'stray " quote', "," * 11]
         rng.shuffle(lines)
-        return {"file_name": "extract.csv", "content": pick(["", "﻿"]) + pick(["\n", "\r\n"]).join([",".join(header), *lines])}
+        content = pick(["", "\ufeff"]) + pick(["\n", "\r\n"]).join([",".join(header), *lines])
+        return {"file_name": "extract.csv", "content": content}
 
     files = numbered(8, "file_id", extract)
     oddities = [None, "", "", "\nr1", '"bad,header\nr1', "referral_id", "referral_id\nr1\r", files[0]["content"]]

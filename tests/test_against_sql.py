@@ -55,6 +55,7 @@ EQUIVALENT_SQL = {
     queries.month_rule_by_clock: fraud_sql.MONTH_BY_CLOCK_SQL,
     queries.invalid_reason_counts: fraud_sql.REASON_COUNTS_SQL,
     queries.rule_failure_impact: fraud_sql.RULE_IMPACT_SQL,
+    queries.unnamed_failure_causes: fraud_sql.UNNAMED_FAILURE_CAUSES_SQL,
     queries.review_sample: fraud_sql.REVIEW_SAMPLE_SQL,
     queries.referral_velocity: fraud_sql.REFERRAL_VELOCITY_SQL,
     queries.referrer_scorecard: fraud_sql.REFERRER_SCORECARD_SQL,

@@ -1,3 +1 @@
 """Referral-programme reporting, fraud checks and data profiling on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -7,11 +7,25 @@ from vouchline.functions.times import format_month
 from vouchline.operators.collapse import aggregate
 from vouchline.operators.filters import where_computed
 from vouchline.operators.ranking import top_per_group
-from vouchline.plans.rules import RULES, assessed_referrals
+from vouchline.plans.rules import RULES, UNNAMED_REASON, assessed_referrals
 from vouchline.sources.scratch import materialize
 
 SAMPLE_PER_REASON = 25
 
+# What can lie behind the catch-all reason: gaps in the data, and real breaches of the rules without a text.
+DATA_GAPS = {
+    "unreadable_referral_time": "referral_at IS NULL",
+    "no_referrer": "referrer_id IS NULL",
+    "no_referrer_zone": "referrer_id IS NOT NULL AND referrer_zone IS NULL",
+    "unreadable_payment_time": "transaction_at IS NULL",
+    "no_payment_zone": "transaction_at IS NOT NULL AND transaction_at_local IS NULL",
+}
+UNNAMED_BREACHES = {
+    "paid_in_another_month": "times_known AND NOT same_month",
+    "membership_expired": "referrer_expiry <= referral_at",
+    "account_deleted": "NOT not_deleted",
+}
+
 
 def count_reasons(assessed: DataFrame) -> DataFrame:
     """Count invalid referrals by local month and single reason. One with several reasons counts under each."""
@@ -47,6 +61,16 @@ def measure_rule_impact(assessed: DataFrame) -> DataFrame:
     return successful.selectExpr(f"array({impacts}) AS impacts").selectExpr("inline(impacts)")
 
 
+def explain_unnamed_failures(assessed: DataFrame) -> DataFrame:
+    """One row per referral with the catch-all reason and per cause of it, telling data gaps from breaches."""
+    causes = ", ".join(f"if({holds}, '{cause}', NULL)" for cause, holds in (DATA_GAPS | UNNAMED_BREACHES).items())
+    unnamed = where_computed(assessed.where("is_successful"), f"invalid_reason = '{UNNAMED_REASON}'")
+    explained = unnamed.selectExpr("referral_id", "reward_days", f"explode(array({causes})) AS cause")
+    return explained.where("cause IS NOT NULL").selectExpr(
+        "referral_id", "cause", f"cause IN {tuple(DATA_GAPS)} AS is_data_gap", "reward_days"
+    )
+
+
 def draw_sample(assessed: DataFrame, per_reason: int = SAMPLE_PER_REASON) -> DataFrame:
     """Sample the invalid referrals of each reason text, with weights that add up to their number.
 
@@ -74,6 +98,11 @@ def rule_failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_rule_impact(assessed_referrals(spark, data_dir))
 
 
+def unnamed_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What really lies behind each 'multiple conditions' verdict, and whether repairing the data could lift it."""
+    return explain_unnamed_failures(assessed_referrals(spark, data_dir))
+
+
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted sample of invalid referrals for manual checking that covers every reason."""
     return draw_sample(assessed_referrals(spark, data_dir))

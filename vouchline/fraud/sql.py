@@ -64,6 +64,24 @@ RULE_IMPACT_SQL = with_tables(
     successful=f"SELECT *, {_FAILURES} AS failures FROM ({ASSESSED_SQL}) WHERE succeeded",
 )
 
+UNNAMED_FAILURE_CAUSES_SQL = f"""
+SELECT referral_id, cause, cause LIKE 'no_%' OR cause LIKE 'unreadable_%' AS is_data_gap, reward_days
+FROM (
+    SELECT referral_id, whole_days AS reward_days,
+        referral_at IS NULL AS unreadable_referral_time,
+        referrer_id IS NULL AS no_referrer,
+        NOT no_referrer AND referrer_zone IS NULL AS no_referrer_zone,
+        transaction_at IS NULL AS unreadable_payment_time,
+        NOT unreadable_payment_time AND transaction_at_local IS NULL AS no_payment_zone,
+        date_diff('month', referral_at_local, transaction_at_local) <> 0 AS paid_in_another_month,
+        referral_at >= referrer_expiry AS membership_expired,
+        referrer_is_deleted AS account_deleted
+    FROM ({ASSESSED_SQL})
+    WHERE invalid_reason = 'multiple conditions'
+) UNPIVOT (holds FOR cause IN (COLUMNS(* EXCLUDE (referral_id, reward_days))))
+WHERE holds
+"""
+
 REVIEW_SAMPLE_SQL = f"""
 SELECT *, stratum_size / count(*) OVER (PARTITION BY invalid_reason) AS weight
 FROM (

@@ -43,4 +43,5 @@ def update_members(spark: SparkSession, inbox: str, store_dir: str) -> DataFrame
     table, folder = member_table(spark, store_dir), child(inbox, MEMBERS.name)
     merged = set(table.receipts())
     names = [name for name in list_names(spark, folder) if name not in merged and not name.startswith(("_", "."))]
-    return merge_snapshots(table, {name: spark.read.schema(MEMBERS.schema).parquet(child(folder, name)) for name in names})
+    deliveries = {name: spark.read.schema(MEMBERS.schema).parquet(child(folder, name)) for name in names}
+    return merge_snapshots(table, deliveries)

@@ -44,7 +44,7 @@ def describe_rules(assessed: DataFrame) -> DataFrame:
     """Each way to be valid, each condition of a reward and each fraud signal, with the referrals that meet it."""
     entries = [
         ("verdict", "valid_successful", "Successful, and all nine conditions hold.", EARNS_REWARD),
-        ("verdict", "valid_unrewarded", "Pending or failed, with no reward.", "is_pending_or_failed AND NOT has_reward"),
+        ("verdict", "valid_unrewarded", "Pending or failed, no reward.", "is_pending_or_failed AND NOT has_reward"),
         ("verdict", "invalid", "Any other referral.", "NOT is_business_logic_valid"),
         *(("condition", name, meaning, name) for name, meaning in RULES.items()),
         *(("signal", name, signal.meaning, signal.condition) for name, signal in SIGNALS.items()),

@@ -27,7 +27,8 @@ def read_available(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
         except FileNotFoundError as error:
             log.warning("Skipping %s. %s", table.name, error)
             return None
-        return with_nulls(raw).withColumn(FILE_ORDER, F.col(table.order_column)).drop(ROW_POSITION)
+        order = table.order_column if table.order_column in raw.columns else ROW_POSITION
+        return with_nulls(raw).withColumn(FILE_ORDER, F.col(order)).drop(ROW_POSITION)
 
     frames = concurrently(spark, read, SOURCE_TABLES)
     return {table.name: frame for table, frame in zip(SOURCE_TABLES, frames, strict=True) if frame is not None}

@@ -51,7 +51,8 @@ def rank_anomalies(assessed: DataFrame) -> DataFrame:
         }
     )
     referrers = materialize(aggregate(described, ["referrer_id", CLUB], referrals="count(*)", **TRAITS))
-    chain = referrers.selectExpr(*(f"struct(nvl(avg({t}), 0), nvl(avg(pow({t}, 2)), 0)) AS {t}" for t in TRAITS)).first()
+    moments = (f"struct(nvl(avg({trait}), 0), nvl(avg(pow({trait}, 2)), 0)) AS {trait}" for trait in TRAITS)
+    chain = referrers.selectExpr(*moments).first()
     clubs = aggregate(
         referrers,
         [CLUB],

@@ -24,7 +24,8 @@ def with_track_record(referrals: DataFrame) -> DataFrame:
 
     A referral whose own outcome is known sees only the other folds, or the model would learn to read it back.
     """
-    folded = referrals.withColumn("fold", F.expr(f"if(known_outcome IS NULL, {FOLDS}, pmod(hash(referral_id), {FOLDS}))"))
+    own_fold = f"if(known_outcome IS NULL, {FOLDS}, pmod(hash(referral_id), {FOLDS}))"
+    folded = referrals.withColumn("fold", F.expr(own_fold))
     records = ", ".join(
         f"(count_if(known_outcome AND fold <> {fold}) - count_if(NOT known_outcome AND fold <> {fold}))"
         f" / (count_if(known_outcome IS NOT NULL AND fold <> {fold}) + {PRIOR_OUTCOMES})"
@@ -52,8 +53,8 @@ def predict_success(referrals: DataFrame, dimensions: Dimensions, cut_off: str =
         f"{outcome} AS converted",
         f"referral_at >= TIMESTAMP '{cut_off}' AS is_recent",
     )
-    rows = with_track_record(materialize(described).selectExpr("*", "if(NOT is_recent, converted, NULL) AS known_outcome"))
-    scored = with_probability(materialize(rows), FEATURES, "known_outcome", "probability")
+    rows = materialize(described).selectExpr("*", "if(NOT is_recent, converted, NULL) AS known_outcome")
+    scored = with_probability(materialize(with_track_record(rows)), FEATURES, "known_outcome", "probability")
     return scored.where("is_recent").select("referral_id", "converted", "probability")
 
 

@@ -46,7 +46,8 @@ def group_linked_referrers(referrals: DataFrame, members: DataFrame) -> DataFram
     holdings = union_all(
         [referrals.selectExpr("referrer_id", claimed), lookup(own_phones, referrers, "referrer_id", "left_semi")]
     ).where(is_filled("value"))
-    shared = aggregate(holdings, ["kind", "value"], dst="min(referrer_id)", last="max(referrer_id)").where("dst <> last")
+    holders = aggregate(holdings, ["kind", "value"], dst="min(referrer_id)", last="max(referrer_id)")
+    shared = holders.where("dst <> last")
     ties = lookup(holdings, shared, ["kind", "value"], "inner").selectExpr("referrer_id AS src", "dst")
 
     components = connected_components(materialize(ties.where("src <> dst").distinct()))

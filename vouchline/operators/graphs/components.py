@@ -73,8 +73,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
             )
         )
         found.append(extremes.where("ends.above = ends.below").selectExpr("node", "ends.above AS component"))
-        unsettled = _with_ends(edges, extremes, "ends").where("src_ends = dst_ends AND src_ends.above <> src_ends.below")
-        edges = materialize(unsettled.select("src", "dst"))
+        alike = _with_ends(edges, extremes, "ends").where("src_ends = dst_ends")
+        edges = materialize(alike.where("src_ends.above <> src_ends.below").select("src", "dst"))
         if edges.isEmpty():
             break
     members = union_all(found)
@@ -110,10 +110,10 @@ def _least_upstream(edges: DataFrame, seed: int) -> DataFrame:
     labels = edges.selectExpr("explode(array(src, dst)) AS node").distinct().selectExpr("node", "node AS label")
     while True:
         reads = union_all([edges, labels.selectExpr("stack(2, node, node, label, node) AS (src, dst)")])
-        offers = lookup(reads, labels.selectExpr("node AS src", "label"), "src", "inner").withColumnRenamed("dst", "node")
+        offers = lookup(reads, labels.selectExpr("node AS src", "label"), "src", "inner")
         labels = materialize(
             aggregate(
-                offers,
+                offers.withColumnRenamed("dst", "node"),
                 ["node"],
                 label=f"min(struct(xxhash64({seed}, label.id), label)).label",
                 previous="max(if(src = node, label, NULL))",

@@ -1,33 +1,70 @@
-"""Breadth-first search from many sources at once."""
-
-from itertools import count
+"""Shortest distances from many sources at once."""
 
 from pyspark.sql import DataFrame
 
 from vouchline.operators.collapse import aggregate
+from vouchline.operators.graphs.forests import trace_ancestry
 from vouchline.operators.joins import lookup, union_all
 from vouchline.sources.scratch import materialize
 
-LEVELS_PER_PASS = 4
+STEPS_PER_PASS = 4
+LEVELS_BEFORE_SHORTCUTS = 24
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` connected to one in ``sources``: the fewest ``hops``, and the least such ``source``.
 
-    Edges count in both directions. A pass advances several levels in one Spark job, and then drops the edges
-    into all nodes reached, so the long tail of a search works on a small remainder of the graph.
+    Edges count in both directions. The search is breadth-first: a pass advances several levels in one job and
+    then drops the arcs into all nodes reached, so later passes work on an ever smaller remainder. What is left
+    after many levels consists of long chains, and is finished with shortcuts.
     """
     # An arc of length 0 from each node to itself carries the node's result through the rest of a pass.
-    arcs = edges.selectExpr("stack(4, src, dst, 1, dst, src, 1, src, src, 0, dst, dst, 0) AS (node, dst, length)")
-    arcs = arcs.distinct()
+    arcs = edges.selectExpr(
+        """stack(4, src, dst, 1L, true, dst, src, 1L, false, src, src, 0L, false, dst, dst, 0L, false)
+        AS (node, dst, length, is_forward)"""
+    ).distinct()
     reached = [materialize(sources.select("node").distinct().selectExpr("node", "0L AS hops", "node AS source"))]
-    for level in count(step=LEVELS_PER_PASS):
-        wave = reached[-1].where(f"hops = {level}")
-        if wave.isEmpty():
-            return union_all(reached)
+    level = 0
+    while not (wave := reached[-1].where(f"hops = {level}")).isEmpty():
         arcs = materialize(lookup(arcs, reached[-1].selectExpr("node AS dst"), "dst", "left_anti"))
-        for frontier in range(level, level + LEVELS_PER_PASS):
-            offers = lookup(arcs, wave, "node", "inner").where(f"length = 0 OR hops = {frontier}")
-            best = aggregate(offers, ["dst"], best="min(struct(hops + length AS hops, source))")
-            wave = best.selectExpr("dst AS node", "best.*")
-        reached.append(materialize(wave))
+        if level >= LEVELS_BEFORE_SHORTCUTS:
+            reached.append(_relax_until_settled(_with_shortcuts(arcs), wave))
+            break
+        for frontier in range(level, level + STEPS_PER_PASS):
+            wave = _relax(arcs, wave, f"length = 0 OR hops = {frontier}")
+        reached.append(materialize(wave.drop("has_changed")))
+        level += STEPS_PER_PASS
+    return union_all(reached)
+
+
+def _relax(arcs: DataFrame, wave: DataFrame, is_useful: str = "true") -> DataFrame:
+    """Offer each node's result along its arcs, and let each receiver keep the best offer."""
+    received = aggregate(
+        lookup(arcs, wave, "node", "inner").where(is_useful),
+        ["dst"],
+        best="min(struct(hops + length AS hops, source))",
+        own="min(if(length = 0, struct(hops, source), NULL))",
+    )
+    return received.selectExpr("dst AS node", "best.*", "best IS DISTINCT FROM own AS has_changed")
+
+
+def _with_shortcuts(arcs: DataFrame) -> DataFrame:
+    """Add arcs that span 2, 4, 8, ... edges of a chain. Each stands for a real path, so no distance changes."""
+    ends = arcs.selectExpr("stack(2, dst, if(is_forward, node, NULL), node, NULL) AS (node, way_in)")
+    jumps = trace_ancestry(aggregate(ends, ["node"], parent="min(way_in)")).jumps
+    shortcuts = [
+        jump.selectExpr("stack(2, node, ancestor, ancestor, node) AS (node, dst)", f"{2**power}L AS length")
+        for power, jump in enumerate(jumps[1:], 1)
+    ]
+    unreached = arcs.where("length = 0").select("dst")
+    return materialize(lookup(union_all([arcs, *shortcuts]), unreached, "dst", "left_semi"))
+
+
+def _relax_until_settled(arcs: DataFrame, wave: DataFrame) -> DataFrame:
+    """Bellman-Ford: with arcs of unequal length a result can still improve, until a step improves none."""
+    while True:
+        for _ in range(STEPS_PER_PASS):
+            wave = _relax(arcs, wave)
+        wave = materialize(wave)
+        if wave.where("has_changed").isEmpty():
+            return wave.drop("has_changed")

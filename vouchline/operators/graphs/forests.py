@@ -39,7 +39,8 @@ def trace_ancestry(parents: DataFrame) -> Ancestry:
     while True:
         climbing = state.where("NOT at_root")
         jumps.append(climbing.select("node", "ancestor"))
-        onward = union_all([*arrived, climbing]).selectExpr("node AS ancestor", "struct(ancestor, depth, at_root) AS up")
+        everyone = union_all([*arrived, climbing])
+        onward = everyone.selectExpr("node AS ancestor", "struct(ancestor, depth, at_root) AS up")
         state = materialize(
             lookup(climbing, onward, "ancestor", "inner").selectExpr(
                 "node", "parent", "up.ancestor", "depth + up.depth AS depth", "up.at_root"

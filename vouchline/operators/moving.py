@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from vouchline.operators.filters import where_computed
 from vouchline.operators.ordered import ordered_groups, running_sum
 
+Span = tuple[int, int]
 
-def moving_counts(frame: DataFrame, key: str, time: str, row_id: str, spans: Mapping[str, tuple[int, int]]) -> DataFrame:
+
+def moving_counts(frame: DataFrame, key: str, time: str, row_id: str, spans: Mapping[str, Span]) -> DataFrame:
     """For each row and named span ``(start, end)``, count its key's rows in ``(time + start, time + end]``.
 
     Spans are in microseconds. The result has ``row_id``, ``key``, ``time`` and the counts; rows without a key

@@ -12,10 +12,19 @@ from pyspark.sql import functions as F
 
 from vouchline.functions.times import local_clock
 from vouchline.operators.joins import lookup, require_same_row_count
-from vouchline.plans.cleaning import clean, clean_referral_logs, clean_referrals
+from vouchline.plans.cleaning import clean, clean_referrals, clean_tables
 from vouchline.plans.history import collapse_leads, collapse_logs, collapse_members
 from vouchline.sources.catalog import DataFolder, Tables
-from vouchline.sources.schemas import LEADS, MEMBERS, REFERRAL_LOGS, REWARDS, STATUSES, TRANSACTIONS, SourceTable
+from vouchline.sources.schemas import (
+    LEADS,
+    MEMBERS,
+    REFERRAL_LOGS,
+    REFERRALS,
+    REWARDS,
+    STATUSES,
+    TRANSACTIONS,
+    SourceTable,
+)
 
 ENRICHED_COLUMNS = (
     "referral_id", "row_pos", "referral_source", "referral_source_category",
@@ -29,6 +38,8 @@ ENRICHED_COLUMNS = (
     "transaction_location", "transaction_type",
 )
 
+_REFERRAL_CLOCKS = ("referrer_zone", "referral_at_local", "updated_at_local")
+
 _CHANNEL = """
     CASE
         WHEN contains(referral_source, 'Draft Transaction') THEN 'Offline'
@@ -169,6 +180,18 @@ def enrich(referrals: DataFrame, dimensions: Dimensions) -> DataFrame:
     return with_rule_inputs(with_channel(referrals, dimensions), dimensions)
 
 
+def localize_tables(tables: Tables) -> Tables:
+    """Clean raw tables, and put referrals and their audit rows, which have no zone, on the referrer's clock."""
+    cleaned = dict(clean_tables(tables))
+    referrals = with_referrer(cleaned[REFERRALS], Dimensions(tables))
+    cleaned[REFERRALS] = referrals.select(*cleaned[REFERRALS].columns, *_REFERRAL_CLOCKS)
+    if REFERRAL_LOGS in cleaned:
+        zones = referrals.selectExpr("referral_id AS user_referral_id", "referrer_zone")
+        logs = lookup(cleaned[REFERRAL_LOGS], zones, "user_referral_id")
+        cleaned[REFERRAL_LOGS] = logs.withColumn("created_at_local", local_clock("created_at", "referrer_zone"))
+    return cleaned
+
+
 def enrich_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven tables as one typed row per referral. Fails if the joins would change the row count."""
     referrals = clean_referrals(spark, data_dir)
@@ -192,13 +215,11 @@ def source_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def localize_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each referral's times on the clock of its referrer's home club; null without a usable zone."""
-    localized = with_referrer(clean_referrals(spark, data_dir), Dimensions.read(spark, data_dir))
-    return localized.select("referral_id", "referrer_zone", "referral_at_local", "updated_at_local")
+    tables = DataFolder(spark, data_dir, [REFERRALS, MEMBERS])
+    return localize_tables(tables)[REFERRALS].select("referral_id", *_REFERRAL_CLOCKS)
 
 
 def localize_referral_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every audit row's time on the clock of its referral's referrer."""
-    zones = localize_referrals(spark, data_dir).selectExpr("referral_id AS user_referral_id", "referrer_zone")
-    logs = clean_referral_logs(spark, data_dir).select("id", "user_referral_id", "created_at")
-    zoned = lookup(logs, zones, "user_referral_id")
-    return zoned.withColumn("created_at_local", local_clock("created_at", "referrer_zone"))
+    logs = localize_tables(DataFolder(spark, data_dir, [REFERRALS, REFERRAL_LOGS, MEMBERS]))[REFERRAL_LOGS]
+    return logs.select("id", "user_referral_id", "created_at", "referrer_zone", "created_at_local")

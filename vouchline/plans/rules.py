@@ -17,6 +17,8 @@ PENDING = "Menunggu"
 SUCCESSFUL = "Berhasil"
 FAILED = "Tidak Berhasil"
 
+UNNAMED_REASON = "multiple conditions"
+
 RULES = {
     "has_reward": "The reward is worth more than 0 days.",
     "has_transaction": "The referral itself names a payment; one named only by its log does not count.",
@@ -70,7 +72,7 @@ _NAMED_FAULTS = {
 }
 _REASONS = {
     **{f"is_successful AND {fault}": text for fault, text in _NAMED_FAULTS.items()},
-    f"is_successful AND NOT (is_business_logic_valid OR {' OR '.join(_NAMED_FAULTS)})": "'multiple conditions'",
+    f"is_successful AND NOT (is_business_logic_valid OR {' OR '.join(_NAMED_FAULTS)})": repr(UNNAMED_REASON),
     "is_pending_or_failed AND has_reward": "'reward on pending/failed referral'",
     "NOT (is_successful OR is_pending_or_failed)": "'unknown status: ' || coalesce(referral_status, 'nan')",
 }

@@ -40,7 +40,7 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     }
     cells = to_cells(ordered, keep=[FILE_ORDER])
     # Both summaries read every column of the counts, unfiltered, which lets Spark give them one shuffle.
-    counts = cells.value_counts(F.min(FILE_ORDER).alias("first_seen"))
+    counts = cells.value_counts(F.expr(f"nvl(min({FILE_ORDER}), {2**63 - 1}) AS first_seen"))
     return (
         cells.names()
         .join(_statistics(cells, counts), "column_no", "left")

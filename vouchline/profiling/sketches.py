@@ -33,7 +33,7 @@ def _partial_sketches(rows: DataFrame, **measures: str) -> DataFrame:
 def estimate_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact row and null counts, and an estimate of the distinct values, for each column of named tables."""
     cells = to_cells(tables)
-    hashed = cells.rows.selectExpr("column_no", f"if({cells.is_null}, NULL, xxhash64({', '.join(cells.slots)})) AS item")
+    hashed = cells.rows.withColumn("item", F.expr(f"if({cells.is_null}, NULL, xxhash64({', '.join(cells.slots)}))"))
     partial = _partial_sketches(
         hashed, row_count="count(*)", filled="count(item)", sketch=f"hll_sketch_agg(item, {DISTINCT_SKETCH_BITS})"
     )

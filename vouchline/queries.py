@@ -2,7 +2,7 @@
 
 from vouchline.fraud.grants import reward_grant_history
 from vouchline.fraud.policy import audit_rules, month_rule_by_clock, verdict_policy_gaps
-from vouchline.fraud.reasons import invalid_reason_counts, review_sample, rule_failure_impact
+from vouchline.fraud.reasons import invalid_reason_counts, review_sample, rule_failure_impact, unnamed_failure_causes
 from vouchline.fraud.referrers import referral_velocity, referrer_scorecard
 from vouchline.fraud.reuse import repeated_referees, reused_transactions, self_referrals
 from vouchline.incremental.referrals import upsert_referrals
@@ -140,6 +140,7 @@ __all__ = [
     "stream_validate_referrals",
     "suggest_constraints",
     "top_referrers_per_club",
+    "unnamed_failure_causes",
     "upsert_referrals",
     "validate_referrals",
     "verdict_policy_gaps",

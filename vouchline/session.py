@@ -31,6 +31,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply the settings for which the session's owner has chosen no value, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]

@@ -1,6 +1,6 @@
 """A data folder as a set of raw tables, each stored as ``<table>.parquet`` or as its CSV export."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +19,10 @@ Tables = Mapping[SourceTable, DataFrame]
 class DataFolder(Tables):
     """The raw source tables of a folder. A table is opened when first used, so a job needs only its own."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, sources: Sequence[SourceTable] = SOURCE_TABLES):
         self._spark = spark
         self._path = path
+        self._sources = sources
         self._opened: dict[SourceTable, DataFrame] = {}
 
     def __getitem__(self, table: SourceTable) -> DataFrame:
@@ -30,10 +31,10 @@ class DataFolder(Tables):
         return self._opened[table]
 
     def __iter__(self) -> Iterator[SourceTable]:
-        return iter(SOURCE_TABLES)
+        return iter(self._sources)
 
     def __len__(self) -> int:
-        return len(SOURCE_TABLES)
+        return len(self._sources)
 
 
 def parquet_path(data_dir: str, table_name: str) -> str:

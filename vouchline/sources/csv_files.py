@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vouchline.functions.literals import literal_table, quoted
 from vouchline.functions.text import parse_integer
 from vouchline.sources.folders import exists
-from vouchline.sources.schemas import Kind, SourceTable
+from vouchline.sources.schemas import ROW_POSITION, Kind, SourceTable
 
 log = logging.getLogger(__name__)
 
@@ -31,12 +31,12 @@ def write_csv(frame: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, position_column: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, order_column: str | None = None) -> DataFrame:
     """Read a CSV file, or a folder of parts, as text columns named by the header.
 
     Quoted cells may hold line breaks, so Spark cannot split a file: deliver a large table as many parts.
-    If the header lacks ``position_column``, it is added as a number that rises in file order, with parts
-    taken in name order.
+    If the header lacks ``order_column``, a ``row_pos`` is added that rises in file order, with parts taken in
+    name order.
     """
     if not exists(spark, path):
         raise FileNotFoundError(f"Source file not found: {path}")
@@ -60,8 +60,8 @@ def read_csv(spark: SparkSession, path: str, position_column: str | None = None)
         escape='"',
         lineSep="\n",
     )
-    if position_column is not None and position_column not in header:
-        rows = _with_file_position(rows, position_column)
+    if order_column is not None and order_column not in header:
+        rows = _with_file_position(rows)
     if has_crlf:
         rows = _without_carriage_returns(rows.withColumnRenamed(as_parsed[-1], header[-1]), header)
     return rows
@@ -76,10 +76,15 @@ def read_source_csv(spark: SparkSession, path: str, table: SourceTable) -> DataF
 
 
 def bind_schema(rows: DataFrame, table: SourceTable) -> DataFrame:
-    """Give an export exactly its declared columns, by name. Absent ones are null, but the key must exist."""
-    absent = [name for name in table.columns if name not in rows.columns]
-    if table.key in absent:
+    """Give an export exactly its declared columns, by name.
+
+    The key must exist. History without ids is numbered by its file order, and other absent columns are null.
+    """
+    if table.key not in rows.columns:
         raise ValueError(f"{table.file_name} lacks its key column {table.key}")
+    if table.order_column not in rows.columns:
+        rows = rows.withColumnRenamed(ROW_POSITION, table.order_column)
+    absent = [name for name in table.columns if name not in rows.columns]
     if absent:
         log.warning("%s lacks the columns %s; they are read as null", table.file_name, ", ".join(absent))
     return rows.selectExpr(
@@ -90,7 +95,7 @@ def bind_schema(rows: DataFrame, table: SourceTable) -> DataFrame:
     )
 
 
-def _with_file_position(rows: DataFrame, name: str) -> DataFrame:
+def _with_file_position(rows: DataFrame) -> DataFrame:
     """Number rows by part and line. One task reads a part from top to bottom, so its counter rises with it."""
     part_names = sorted(path.rsplit("/", 1)[-1] for path in rows.inputFiles())
     parts = literal_table(rows.sparkSession, enumerate(part_names), "_part_no bigint, _part string")
@@ -98,7 +103,7 @@ def _with_file_position(rows: DataFrame, name: str) -> DataFrame:
         {"_part": F.col("_metadata.file_name"), "_line": F.monotonically_increasing_id() % _ROWS_PER_TASK}
     )
     position = F.col("_part_no") * _ROWS_PER_TASK + F.col("_line")
-    return counted.join(parts, "_part", "left").withColumn(name, position).drop("_part", "_part_no", "_line")
+    return counted.join(parts, "_part", "left").withColumn(ROW_POSITION, position).drop("_part", "_part_no", "_line")
 
 
 def _without_carriage_returns(rows: DataFrame, header: list[str]) -> DataFrame:

@@ -33,7 +33,7 @@ def split_cells(line: Column) -> Column:
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add each file's ``header`` cells; none if its first line is absent, empty or badly quoted."""
-    first_line = F.regexp_replace(F.split("content", _LINE_BREAK, 2)[0], r"\A﻿", "")
+    first_line = F.regexp_replace(F.split("content", _LINE_BREAK, 2)[0], r"\A\ufeff", "")
     line = F.col("first_line")
     header = F.coalesce(F.when(line != "", split_cells(line)), F.array())
     return files.withColumn("first_line", first_line).withColumn("header", header).drop("first_line")

@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vouchline.session import is_local
 from vouchline.sources.folders import child, make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -15,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="vouchline-")
     if context.getCheckpointDir() is None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vouchline.operators.collapse import aggregate
-from vouchline.session import temporary_defaults
+from vouchline.session import is_local, temporary_defaults
 from vouchline.sources.catalog import Tables
 from vouchline.sources.folders import child
 from vouchline.sources.schemas import SourceTable
@@ -63,7 +63,11 @@ class StreamJob(ABC):
             .option("checkpointLocation", child(self.folder, "checkpoint"))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with temporary_defaults(self.spark, STATE_SETTINGS):
+        settings = dict(STATE_SETTINGS)
+        if is_local(self.spark):
+            # State partitions are never coalesced, and Spark's default of 200 would swamp one machine.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with temporary_defaults(self.spark, settings):
             return writer.start()
 
 
