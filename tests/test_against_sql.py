@@ -14,10 +14,10 @@ from vouchline.quality import sql as quality_sql
 from vouchline.streaming import sql as streaming_sql
 
 EQUIVALENT_SQL = {
-    queries.referral_report: plans_sql.REPORT_SQL,
-    queries.load_sources: profiling_sql.LOAD_TOTALS_SQL,
-    queries.profile_catalog: profiling_sql.CATALOG_PROFILE_SQL,
-    queries.parse_referral_files: plans_sql.EXTRACTED_REFERRALS_SQL,
+    queries.referral_report: jobs_sql.REPORT_SQL,
+    queries.load_sources: jobs_sql.LOAD_TOTALS_SQL,
+    queries.profile_catalog: jobs_sql.CATALOG_PROFILE_SQL,
+    queries.parse_referral_files: jobs_sql.EXTRACTED_REFERRALS_SQL,
     queries.publish_report_months: jobs_sql.MONTHLY_REPORT_TOTALS_SQL,
     queries.clean_referrals: plans_sql.CLEAN_REFERRALS_SQL,
     queries.clean_referral_logs: plans_sql.CLEAN_REFERRAL_LOGS_SQL,

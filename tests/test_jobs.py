@@ -14,8 +14,9 @@ from vouchline.jobs.dictionary import DICTIONARY_NAME
 from vouchline.jobs.profile import PROFILE_NAME
 from vouchline.jobs.publish import MONTHLY_REPORT_NAME
 from vouchline.jobs.report import REPORT_NAME
+from vouchline.jobs.sql import REPORT_SQL
 from vouchline.plans.report import REPORT_COLUMNS
-from vouchline.plans.sql import REPORT_SQL, RULE_CHECKS_SQL
+from vouchline.plans.sql import RULE_CHECKS_SQL
 from vouchline.quality.quarantine import QUARANTINE_NAME
 from vouchline.quality.sql import CONSTRAINT_VIOLATIONS_SQL, UNREADABLE_CELLS_SQL
 from vouchline.sources.schemas import LEADS, REWARDS, ROW_POSITION, SOURCE_TABLES, STATUSES

@@ -9,12 +9,12 @@ from tests.compare import rows_of, run_sql
 from tests.programme import read_folder
 from vouchline import queries
 from vouchline.functions.text import MISSING_TOKENS
+from vouchline.jobs.sql import CATALOG_PROFILE_SQL
 from vouchline.operators.cells import to_cells
 from vouchline.plans.sql import CLEAN_REFERRAL_LOGS_SQL, CLEAN_REFERRALS_SQL, LATEST_MEMBER_SQL
 from vouchline.profiling.columns import profile_parquet, profile_tables
 from vouchline.profiling.overlap import column_overlaps
 from vouchline.profiling.sketches import JOIN_COLUMNS
-from vouchline.profiling.sql import CATALOG_PROFILE_SQL
 from vouchline.profiling.suggestions import draft_constraints
 from vouchline.sources.schemas import GROWING_TABLES
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import plan_of, rows_of
 from vouchline import queries
 from vouchline.operators import ordered
-from vouchline.operators.joins import GrainError
+from vouchline.operators.joins import GrainError, lookup
 from vouchline.operators.moving import moving_counts
 from vouchline.operators.ranking import number_rows
 from vouchline.plans.enrich import Dimensions, with_referrer
@@ -102,6 +102,11 @@ def test_a_hot_referrer_is_split_although_members_were_just_grouped(spark, skewe
     assert joined.selectExpr("count(*)", "count(referrer_zone)").first() == (ROWS, ROWS * 2 // 3)
 
 
+def test_lookup_matches_equal_keys_of_different_types(spark):
+    names = spark.sql("VALUES (1, 'one'), (NULL, 'nothing') AS t(id, name)")
+    assert rows_of(lookup(spark.sql("VALUES 1L, NULL AS t(id)"), names, "id")) == [(1, "one"), (None, None)]
+
+
 def test_the_report_joins_force_no_broadcast_and_use_no_single_partition(spark, small_dir, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     plan = plan_of(queries.enrich_referrals(spark, small_dir))

@@ -1,6 +1,6 @@
 """The fraud analyses in DuckDB SQL, which the tests compare with the Spark results."""
 
-from vouchline.functions.sql import count_where, filled, local, micros, total, with_tables
+from vouchline.functions.sql import count_where, filled, local, micros, total, union_of, with_tables
 from vouchline.plans.sql import (
     ASSESSED_SQL,
     CLEAN_MEMBERS_SQL,
@@ -54,7 +54,7 @@ GROUP BY referral_month, reason
 """
 
 RULE_IMPACT_SQL = with_tables(
-    "\nUNION ALL\n".join(
+    union_of(
         f"""SELECT '{rule}' AS rule_name, count(*) AS checked, {count_where(f"NOT {rule}")} AS failed,
             {count_where(f"NOT {rule} AND failures = 1")} AS failed_alone,
             {total("whole_days", f"NOT {rule} AND failures = 1")} AS reward_days_alone

@@ -4,6 +4,8 @@ Each package states the results of its queries as plain single-machine SQL in a
 raw tables under their own names. The Spark code never runs that SQL; the tests compare the two.
 """
 
+from collections.abc import Iterable
+
 from vouchline.functions.text import MISSING_TOKENS
 
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
@@ -18,6 +20,11 @@ def with_tables(query: str, **tables: str) -> str:
     return f"WITH {definitions}\n{query}"
 
 
+def union_of(queries: Iterable[str]) -> str:
+    """All rows of all the queries."""
+    return "\nUNION ALL\n".join(queries)
+
+
 def text(column: str) -> str:
     """The cell, or null for a missing token."""
     return f"CASE WHEN {column} NOT IN {MISSING_TOKENS} THEN {column} END"

@@ -1,6 +1,7 @@
 """The stored tables as full rebuilds in DuckDB SQL, which the tests compare with the Spark results."""
 
-from vouchline.plans.sql import CLEAN_REFERRALS_SQL, EXTRACTED_REFERRALS_SQL, VERDICTS_SQL, assessed_sql
+from vouchline.jobs.sql import EXTRACTED_REFERRALS_SQL
+from vouchline.plans.sql import CLEAN_REFERRALS_SQL, VERDICTS_SQL, assessed_sql
 
 NEWEST_REFERRALS_SQL = f"""
 SELECT * EXCLUDE (row_pos, line_no)

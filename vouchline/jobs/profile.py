@@ -7,23 +7,23 @@ from pyspark.sql import functions as F
 
 from vouchline.profiling.columns import FILE_ORDER, NO_VALUE, profile_tables
 from vouchline.session import concurrently
-from vouchline.sources.catalog import as_csv_folder, with_nulls
-from vouchline.sources.csv_files import read_source_csv, write_csv
+from vouchline.sources.catalog import as_csv_folder, read_as_stored, with_nulls
+from vouchline.sources.csv_files import write_csv
 from vouchline.sources.folders import child
 from vouchline.sources.schemas import ROW_POSITION, SOURCE_TABLES, SourceTable
 from vouchline.sources.scratch import checkpoint, scratch_folder
 
 log = logging.getLogger(__name__)
 
-PROFILE_NAME = "profiling_report.csv"
+PROFILE_NAME = "source_profile.csv"
 
 
-def read_available(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
-    """The exports that a folder has, by table name and with their file order. The others are logged."""
+def read_available(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The sources that a folder has, by table name and with their file order. The others are logged."""
 
     def read(table: SourceTable) -> DataFrame | None:
         try:
-            raw = read_source_csv(spark, child(csv_dir, table.file_name), table)
+            raw = read_as_stored(spark, data_dir, table)
         except FileNotFoundError as error:
             log.warning("Skipping %s. %s", table.name, error)
             return None
@@ -35,8 +35,8 @@ def read_available(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
 
 
 def write_profile(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame | None:
-    """Profile a folder's exports, uncleaned, into one CSV and return it. Without any, nothing is written."""
-    tables = read_available(spark, as_csv_folder(spark, data_dir))
+    """Profile a folder's sources, uncleaned, into one CSV and return it. Without any, nothing is written."""
+    tables = read_available(spark, data_dir)
     if not tables:
         log.warning("No source file found in %s; no profile is written", data_dir)
         return None
@@ -46,8 +46,8 @@ def write_profile(spark: SparkSession, data_dir: str, output_dir: str) -> DataFr
 
 
 def profile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null, distinct, range and sample statistics of every source column, from a run into scratch space."""
-    profile = write_profile(spark, data_dir, scratch_folder(spark, "profile"))
+    """Null, distinct, range and sample statistics of every source column, as the job makes them from CSV."""
+    profile = write_profile(spark, as_csv_folder(spark, data_dir), scratch_folder(spark, "profile"))
     if profile is None:
         raise FileNotFoundError(f"No source file found in {data_dir}")
     return profile

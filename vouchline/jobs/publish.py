@@ -23,8 +23,8 @@ def publish(report: DataFrame, path: str, month: str | None = None) -> None:
         rows = rows.where(F.col(MONTH) == month)
         if rows.isEmpty():
             raise ValueError(f"The report has no rows for {month}; publish it whole to withdraw a month")
-    # Rebalancing splits a large month over many tasks and gathers a small one into few files.
-    writer = rows.hint("rebalance", MONTH).write.partitionBy(MONTH)
+    # The report's partitions are even and in file order, which is nearly time order, so no shuffle is needed.
+    writer = rows.write.partitionBy(MONTH)
     writer.option("partitionOverwriteMode", "static" if month is None else "dynamic").parquet(path, mode="overwrite")
 
 

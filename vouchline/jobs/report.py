@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vouchline.operators.cells import to_cells
 from vouchline.operators.collapse import aggregate
 from vouchline.plans.report import build_report
-from vouchline.sources.catalog import Tables, as_csv_folder, load_csv_sources, with_nulls
+from vouchline.sources.catalog import Tables, as_csv_folder, read_sources, with_nulls
 from vouchline.sources.csv_files import write_csv
 from vouchline.sources.folders import child
 from vouchline.sources.scratch import scratch_folder
@@ -14,11 +14,11 @@ REPORT_NAME = "referral_report.csv"
 
 
 def write_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Build the report from a folder's CSV exports, write it in order of its row numbers, and return it.
+    """Build the report from a folder's seven sources, write it in order of its row numbers, and return it.
 
     A missing source, or a join that multiplies referrals, fails the run before the earlier report is touched.
     """
-    report = build_report(load_csv_sources(spark, as_csv_folder(spark, data_dir)))
+    report = build_report(read_sources(spark, data_dir))
     write_csv(report, child(output_dir, REPORT_NAME))
     return report
 
@@ -32,10 +32,10 @@ def load_totals(tables: Tables) -> DataFrame:
 
 
 def referral_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 22-column report that flags referrals breaking the reward rules, from a run into scratch space."""
-    return write_report(spark, data_dir, scratch_folder(spark, "report"))
+    """The 22-column report that flags referrals breaking the reward rules, as the job makes it from CSV."""
+    return write_report(spark, as_csv_folder(spark, data_dir), scratch_folder(spark, "report"))
 
 
 def load_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the seven sources from CSV, and give control totals that show that no cell was lost."""
-    return load_totals(load_csv_sources(spark, as_csv_folder(spark, data_dir)))
+    return load_totals(read_sources(spark, as_csv_folder(spark, data_dir)))

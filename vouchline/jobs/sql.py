@@ -1,7 +1,31 @@
 """What the batch jobs write, in DuckDB SQL, which the tests compare with the Spark results."""
 
-from vouchline.functions.sql import count_where, total
-from vouchline.plans.sql import REPORT_SQL
+from vouchline.functions.sql import count_where, total, union_of
+from vouchline.plans.sql import ASSESSED_WITH_CHANNEL_SQL, CLEAN_REFERRAL_FIELDS, EXTRACT_RECORDS_SQL
+from vouchline.profiling.sql import column_values, raw_columns
+from vouchline.sources.schemas import REFERRAL_FIELDS, ROW_POSITION, SOURCE_TABLES
+
+
+def _texts(*columns: str) -> str:
+    return ", ".join(f"coalesce(nullif({column}, 'nan'), '') AS {column}" for column in columns)
+
+
+def _printed(clock: str) -> str:
+    return f"coalesce(strftime({clock}, '%Y-%m-%d %H:%M:%S'), '')"
+
+
+REPORT_SQL = f"""
+SELECT row_number() OVER (ORDER BY row_pos) AS referral_details_id,
+    {_texts("referral_id", "referral_source", "referral_source_category")},
+    {_printed("referral_at_local")} AS referral_at,
+    {_texts("referrer_id", "referrer_name", "referrer_phone_number", "referrer_homeclub")},
+    {_texts("referee_id", "referee_name", "referee_phone", "referral_status")},
+    whole_days AS num_reward_days, {_texts("transaction_id", "transaction_status")},
+    {_printed("transaction_at_local")} AS transaction_at, {_texts("transaction_location", "transaction_type")},
+    {_printed("updated_at_local")} AS updated_at, {_printed("log_at_local")} AS reward_granted_at,
+    is_business_logic_valid
+FROM ({ASSESSED_WITH_CHANNEL_SQL})
+"""
 
 MONTHLY_REPORT_TOTALS_SQL = f"""
 SELECT coalesce(nullif(referral_at[1:7], ''), 'unknown') AS referral_month, count(*) AS referrals,
@@ -10,3 +34,40 @@ SELECT coalesce(nullif(referral_at[1:7], ''), 'unknown') AS referral_month, coun
 FROM ({REPORT_SQL})
 GROUP BY 1
 """
+
+LOAD_TOTALS_SQL = union_of(
+    f"""SELECT '{table.name}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
+        count(*) - count(value) AS missing_count, {total("length(value::VARCHAR)")} AS total_chars
+    FROM ({column_values(table, name, raw_type)})"""
+    for table, name, raw_type in raw_columns(SOURCE_TABLES)
+)
+
+CATALOG_PROFILE_SQL = union_of(
+    f"""SELECT '{table.name}' AS table_name, '{name}' AS column_name, '{raw_type}' AS data_type,
+        {total("n")} AS total_rows, {total("n", "value IS NULL")} AS null_count,
+        round_even(null_count * 10000 / greatest(total_rows, 1), 0) / 100 AS null_pct,
+        count(value) AS distinct_count,
+        coalesce(min(value)::VARCHAR, 'nan') AS min_value, coalesce(max(value)::VARCHAR, 'nan') AS max_value,
+        coalesce(array_to_string(
+            (list(value ORDER BY position) FILTER (WHERE value IS NOT NULL))[1:3], ' | '), '') AS sample_values
+    FROM (SELECT value, count(*) AS n, min(position) AS position
+        FROM ({column_values(table, name, raw_type)}) GROUP BY value)"""
+    for table, name, raw_type in raw_columns(SOURCE_TABLES)
+    if name != ROW_POSITION
+)
+
+
+def _lookup_id(column: str) -> str:
+    return rf"try_cast(regexp_extract({column}, '^(\d{{1,18}})(\.0)?$', 1) AS BIGINT) AS {column}"
+
+
+EXTRACTED_REFERRALS_SQL = f"""
+SELECT file_id, line_no, {CLEAN_REFERRAL_FIELDS}
+FROM (
+    SELECT * REPLACE ({_lookup_id("referral_reward_id")}, {_lookup_id("user_referral_status_id")})
+    FROM (
+        SELECT file_id, line_no,
+            {", ".join(f"cells[list_position(header, '{name}')] AS {name}" for name in REFERRAL_FIELDS)}
+        FROM ({EXTRACT_RECORDS_SQL})
+        WHERE outcome = 'accepted'))
+"""

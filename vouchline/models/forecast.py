@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vouchline.functions.literals import array_literal
 from vouchline.functions.times import utc_date
 from vouchline.operators.collapse import aggregate
+from vouchline.operators.filters import where_computed
 from vouchline.plans.cleaning import clean_referrals
 from vouchline.plans.enrich import Dimensions, with_referrer
 from vouchline.sources.scratch import materialize
@@ -59,7 +60,7 @@ def forecast_daily(referrals: DataFrame, first_day: date = FIRST_DAY, horizon: i
     """Forecast the UTC days from ``first_day`` for each club with an earlier referral, beside the actual counts."""
     daily = materialize(
         aggregate(
-            referrals.where(f"{CLUB} IS NOT NULL AND referral_at IS NOT NULL"),
+            where_computed(referrals.where(f"{CLUB} IS NOT NULL"), "referral_at IS NOT NULL"),
             [CLUB, F.date_diff(utc_date("referral_at"), F.lit(first_day)).alias("offset")],
             actual="count(*)",
         )

@@ -13,7 +13,7 @@ from vouchline.session import concurrently
 from vouchline.sources.scratch import materialize
 
 SEGMENTS = 5
-STARTS = 4
+STARTS = 2
 FEATURES = {
     "log_referrals": "ln(referrals)",
     "success_share": "successful / referrals",
@@ -26,7 +26,7 @@ Centres = list[Sequence[float]]
 def cluster(rows: DataFrame, features: Sequence[str], count: int) -> DataFrame:
     """Add a k-means ``segment`` from 0 to ``count - 1``, with each feature scaled to mean 0 and deviation 1.
 
-    Equal rows are clustered as one weighted point, and the best of several starts is kept.
+    Equal rows are clustered as one weighted point, and the tightest result of the starts is kept.
     """
     moments = rows.selectExpr(*(f"struct(nvl(avg({name}), 0), stddev_pop({name}))" for name in features)).first()
     scaled = (

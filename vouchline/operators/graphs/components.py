@@ -9,6 +9,8 @@ from vouchline.operators.graphs.forests import trace_ancestry
 from vouchline.operators.joins import lookup, union_all
 from vouchline.sources.scratch import materialize
 
+_ITERATIONS_PER_HASH = 3
+
 # Two disjoint copies of a graph, the second reversed, so that one job searches in both directions.
 _BOTH_WAYS = """stack(2,
     struct(true AS forward, src AS id), struct(true AS forward, dst AS id),
@@ -27,11 +29,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of an undirected graph a ``component``, which is one of that component's nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): each
-    node merges into the neighbour, or itself, with the least hash. The graph shrinks by a constant factor each
-    time, whatever its shape, so the number of iterations is logarithmic.
+    node merges into the neighbour, or itself, with the least hash. A fresh hash shrinks the graph by a constant
+    factor, whatever its shape, so the number of iterations is logarithmic.
     """
     merges = []
-    for seed in count():
+    for iteration in count():
+        # Under the hash that formed it, a merged node is low, and so draws in all its neighbours at once.
+        seed = iteration // _ITERATIONS_PER_HASH
         neighbours = edges.selectExpr("stack(4, src, src, src, dst, dst, src, dst, dst) AS (node, neighbour)")
         merges.append(
             materialize(aggregate(neighbours, ["node"], component=f"min_by(neighbour, xxhash64({seed}, neighbour))"))

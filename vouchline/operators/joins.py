@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from vouchline.session import set_defaults
 
-# Have AQE split an oversized join partition early, even where that costs a later shuffle.
+# Have AQE split an oversized join partition early, even where that costs a later shuffle. Rows here are narrow
+# and costly to process, so Spark's default of 256 MB would already be a long straggler.
 SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16MB",
 }
 
 
@@ -35,8 +37,11 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     """
     set_defaults(facts.sparkSession, SKEW_SETTINGS)
     aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
-    equalities = [*aliases.items(), (f"hash({', '.join(aliases)})", f"hash({', '.join(aliases.values())})")]
-    condition = F.expr(" AND ".join(f"{left} = {right}" for left, right in equalities))
+    fact_types, dimension_types = dict(facts.dtypes), dict(dimension.dtypes)
+    equalities = [f"{key} = {alias}" for key, alias in aliases.items()]
+    # Equal values of different types, such as int and bigint, have different hashes.
+    equalities += [f"hash({key}) = hash({aliases[key]})" for key in aliases if fact_types[key] == dimension_types[key]]
+    condition = F.expr(" AND ".join(equalities))
     return facts.join(dimension.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 

@@ -1,9 +1,8 @@
 """The report's stages in DuckDB SQL, which the tests compare with the Spark results."""
 
 from vouchline.functions.sql import filled, flag, label, local, text, time, usable, with_tables, zone
-from vouchline.sources.schemas import REFERRAL_FIELDS
 
-_REFERRAL_FIELDS = f"""
+CLEAN_REFERRAL_FIELDS = f"""
     {text("referral_id")} AS referral_id, {time("referral_at")} AS referral_at,
     {text("referee_id")} AS referee_id, {text("referee_name")} AS referee_name,
     {text("referee_phone")} AS referee_phone, referral_reward_id, {label("referral_source")} AS referral_source,
@@ -11,7 +10,7 @@ _REFERRAL_FIELDS = f"""
     {time("updated_at")} AS updated_at, user_referral_status_id
 """
 
-CLEAN_REFERRALS_SQL = f"SELECT {_REFERRAL_FIELDS}, row_pos FROM user_referrals"
+CLEAN_REFERRALS_SQL = f"SELECT {CLEAN_REFERRAL_FIELDS}, row_pos FROM user_referrals"
 
 CLEAN_REFERRAL_LOGS_SQL = f"""
 SELECT id, {text("user_referral_id")} AS user_referral_id,
@@ -224,28 +223,6 @@ VERDICTS_SQL = f"""
 SELECT referral_id, referral_status, is_business_logic_valid, invalid_reason FROM ({ASSESSED_SQL})
 """
 
-
-def _texts(*columns: str) -> str:
-    return ", ".join(f"coalesce(nullif({column}, 'nan'), '') AS {column}" for column in columns)
-
-
-def _printed(clock: str) -> str:
-    return f"coalesce(strftime({clock}, '%Y-%m-%d %H:%M:%S'), '')"
-
-
-REPORT_SQL = f"""
-SELECT row_number() OVER (ORDER BY row_pos) AS referral_details_id,
-    {_texts("referral_id", "referral_source", "referral_source_category")},
-    {_printed("referral_at_local")} AS referral_at,
-    {_texts("referrer_id", "referrer_name", "referrer_phone_number", "referrer_homeclub")},
-    {_texts("referee_id", "referee_name", "referee_phone", "referral_status")},
-    whole_days AS num_reward_days, {_texts("transaction_id", "transaction_status")},
-    {_printed("transaction_at_local")} AS transaction_at, {_texts("transaction_location", "transaction_type")},
-    {_printed("updated_at_local")} AS updated_at, {_printed("log_at_local")} AS reward_granted_at,
-    is_business_logic_valid
-FROM ({ASSESSED_WITH_CHANNEL_SQL})
-"""
-
 _CELL = '"([^"]|"")*"|[^",]*'
 
 EXTRACT_LINES_SQL = rf"""
@@ -275,19 +252,3 @@ EXTRACT_RECORDS_SQL = with_tables(
     """,
     file_lines=EXTRACT_LINES_SQL,
 )
-
-
-def _lookup_id(column: str) -> str:
-    return rf"try_cast(regexp_extract({column}, '^(\d{{1,18}})(\.0)?$', 1) AS BIGINT) AS {column}"
-
-
-EXTRACTED_REFERRALS_SQL = f"""
-SELECT file_id, line_no, {_REFERRAL_FIELDS}
-FROM (
-    SELECT * REPLACE ({_lookup_id("referral_reward_id")}, {_lookup_id("user_referral_status_id")})
-    FROM (
-        SELECT file_id, line_no,
-            {", ".join(f"cells[list_position(header, '{name}')] AS {name}" for name in REFERRAL_FIELDS)}
-        FROM ({EXTRACT_RECORDS_SQL})
-        WHERE outcome = 'accepted'))
-"""

@@ -6,9 +6,9 @@ A value that fills most of a column therefore costs one row per task.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, TimestampNTZType, TimestampType
 
 from vouchline.functions.literals import quoted
 from vouchline.functions.text import value_shape
@@ -83,19 +83,30 @@ def _samples(cells: Cells, counts: DataFrame) -> DataFrame:
 
 
 def profile_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Profile one Parquet table, with the range of a numeric column as numbers and any other as text."""
+    """Profile one Parquet table. Numeric ranges are numbers; others are text, with times in whole seconds."""
     frame = spark.read.parquet(path)
+
+    def is_of(*types: type) -> Column:
+        return F.col("column_name").isin([field.name for field in frame.schema if isinstance(field.dataType, types)])
+
+    def as_number(bound: str) -> Column:
+        return F.when(is_of(NumericType), F.col(bound)).cast("double")
+
+    def as_text(bound: str) -> Column:
+        in_seconds = F.when(is_of(TimestampType, TimestampNTZType), F.substring_index(bound, ".", 1))
+        return in_seconds.when(~is_of(NumericType), F.col(bound))
+
     # Parquet stores columns apart, so giving each its own tasks reads no byte twice and keeps their counts dense.
-    columns = {name: frame.select(quoted(name)) for name in frame.columns}
-    is_numeric = F.col("column_name").isin([f.name for f in frame.schema if isinstance(f.dataType, NumericType)])
-    return profile_tables(columns).select(
+    return profile_tables({name: frame.select(quoted(name)) for name in frame.columns}).select(
         "column_name",
         "data_type",
         "total_rows",
         "null_count",
         "distinct_count",
-        *(F.when(is_numeric, F.col(f"{end}_value")).cast("double").alias(f"{end}_number") for end in ("min", "max")),
-        *(F.when(~is_numeric, F.col(f"{end}_value")).alias(f"{end}_text") for end in ("min", "max")),
+        as_number("min_value").alias("min_number"),
+        as_number("max_value").alias("max_number"),
+        as_text("min_value").alias("min_text"),
+        as_text("max_value").alias("max_text"),
         "sample_values",
     )
 

@@ -2,53 +2,31 @@
 
 from collections.abc import Sequence
 
-from vouchline.functions.sql import count_where, text, total, with_tables
+from vouchline.functions.sql import count_where, text, total, union_of, with_tables
 from vouchline.plans.sql import CLEAN_REFERRALS_SQL, EXTRACT_RECORDS_SQL
-from vouchline.sources.schemas import GROWING_TABLES, ROW_POSITION, SOURCE_TABLES, SourceTable
+from vouchline.sources.schemas import GROWING_TABLES, ROW_POSITION, SourceTable
 
-_UNION = "\nUNION ALL\n"
 
-
-def _columns(tables: Sequence[SourceTable]) -> list[tuple[SourceTable, str, str]]:
+def raw_columns(tables: Sequence[SourceTable]) -> list[tuple[SourceTable, str, str]]:
+    """The table, name and raw type of each column."""
     return [(table, name, kind.raw_type) for table in tables for name, kind in table.columns.items()]
 
 
-def _values(table: SourceTable, name: str, raw_type: str) -> str:
+def column_values(table: SourceTable, name: str, raw_type: str) -> str:
+    """One column as ``value``, with missing tokens as null, beside its ``position`` in the file."""
     value = text(name) if raw_type == "string" else name
     return f"SELECT {value} AS value, {table.order_column} AS position FROM {table.name}"
 
 
 def _cells(*raw_types: str) -> str:
-    return _UNION.join(
+    return union_of(
         f"""SELECT '{table.name}' AS table_name, '{name}' AS column_name, value::VARCHAR AS value
-        FROM ({_values(table, name, raw_type)})"""
-        for table, name, raw_type in _columns(GROWING_TABLES)
+        FROM ({column_values(table, name, raw_type)})"""
+        for table, name, raw_type in raw_columns(GROWING_TABLES)
         if raw_type in raw_types and name != ROW_POSITION
     )
 
 
-LOAD_TOTALS_SQL = _UNION.join(
-    f"""SELECT '{table.name}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
-        count(*) - count(value) AS missing_count, {total("length(value::VARCHAR)")} AS total_chars
-    FROM ({_values(table, name, raw_type)})"""
-    for table, name, raw_type in _columns(SOURCE_TABLES)
-)
-
-CATALOG_PROFILE_SQL = _UNION.join(
-    f"""SELECT '{table.name}' AS table_name, '{name}' AS column_name, '{raw_type}' AS data_type,
-        {total("n")} AS total_rows, {total("n", "value IS NULL")} AS null_count,
-        round_even(null_count * 10000 / greatest(total_rows, 1), 0) / 100 AS null_pct,
-        count(value) AS distinct_count,
-        coalesce(min(value)::VARCHAR, 'nan') AS min_value, coalesce(max(value)::VARCHAR, 'nan') AS max_value,
-        coalesce(array_to_string(
-            (list(value ORDER BY position) FILTER (WHERE value IS NOT NULL))[1:3], ' | '), '') AS sample_values
-    FROM (SELECT value, count(*) AS n, min(position) AS position
-        FROM ({_values(table, name, raw_type)}) GROUP BY value)"""
-    for table, name, raw_type in _columns(SOURCE_TABLES)
-    if name != ROW_POSITION
-)
-
-
 def _typed_profile(name: str, value: str, as_number: str, as_text: str) -> str:
     return f"""SELECT '{name}' AS column_name, count(*) AS total_rows, count(*) - count(value) AS null_count,
         count(DISTINCT value) AS distinct_count,
@@ -62,7 +40,7 @@ _LINEITEM_NUMBERS = (
 )
 
 # Leaves out the type's spelling and the choice of samples, which SQL does not fix.
-LINEITEM_STATISTICS_SQL = _UNION.join(
+LINEITEM_STATISTICS_SQL = union_of(
     [
         *(_typed_profile(name, f"if(isnan({name}), NULL, {name})", "value", "NULL") for name in _LINEITEM_NUMBERS),
         *(_typed_profile(name, name, "NULL", "value") for name in ("l_returnflag", "l_linestatus")),

@@ -14,14 +14,13 @@ from vouchline.functions.times import parse_instant
 from vouchline.functions.zones import repair_zone, usable_zone
 from vouchline.operators.cells import to_cells
 from vouchline.operators.collapse import aggregate
-from vouchline.operators.ranking import top_per_group
 from vouchline.profiling.inputs import source_values
 from vouchline.sources.catalog import DataFolder
 from vouchline.sources.schemas import SOURCE_TABLES
 from vouchline.sources.scratch import materialize
 
 MIN_SUPPORT = {"required": 0.98, "unique": 0.98, "format": 0.95, "allowed_values": 0.95}
-MAX_ALLOWED_VALUES = 12
+MAX_ALLOWED_VALUES = 20
 # A value is taken for a category, and not for a slip, when it has this share of the column and this many rows.
 MIN_CATEGORY_SHARE = 0.01
 MIN_CATEGORY_ROWS = 3
@@ -36,6 +35,7 @@ def _formats(text: Column) -> dict[str, Column]:
         "time": parse_instant(text).isNotNull(),
         "flag": parse_flag(text).isNotNull(),
         "zone": text.rlike("/|UTC") & usable_zone(repair_zone(text)).isNotNull(),
+        "upper_case": text.rlike(r"\A\p{Lu}\P{Ll}*+\z"),
     }
 
 
@@ -51,7 +51,7 @@ def draft_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     # Times differ only by coincidence, so they make no key.
     candidates = """stack(4,
         'required', 'a value on every row', total_rows, filled,
-        'unique', 'no value twice', filled, if(format IN ('date', 'time'), 0, distinct_values),
+        'unique', 'no value twice', filled, if(is_mostly_times, 0, distinct_values),
         'format', format, filled, format_rows,
         'allowed_values', categories, filled, category_rows
     ) AS (constraint_name, definition, checked_rows, obeying)"""
@@ -86,22 +86,26 @@ def _column_facts(counts: DataFrame) -> DataFrame:
         "* EXCEPT (best)",
         f"if(best.rows >= filled * {MIN_SUPPORT['format']}, best.name, NULL) AS format",
         "best.rows AS format_rows",
+        "best.name IN ('date', 'time') AND best.rows > filled / 2 AS is_mostly_times",
     )
 
 
 def _categories(counts: DataFrame, columns: DataFrame) -> DataFrame:
     """Per column: its frequent labels, with spellings that differ in case or padding taken together."""
     # Only free text and integer codes form categories. One row per column bounds the broadcast.
-    eligible = F.broadcast(columns.where("nvl(format, 'integer') = 'integer'").select("column_no", "filled"))
+    eligible = F.broadcast(columns.where("format IS NULL OR format IN ('integer', 'upper_case')"))
     values = counts.where("text IS NOT NULL").join(eligible, "column_no").withColumn("text", label("text"))
     labels = aggregate(values, ["column_no", "filled", "text"], row_count="sum(row_count)")
     frequent = labels.where(f"row_count >= greatest({MIN_CATEGORY_ROWS}, filled * {MIN_CATEGORY_SHARE})")
-    return aggregate(
-        top_per_group(frequent, ["column_no"], [F.desc("row_count"), "text"], MAX_ALLOWED_VALUES, "place"),
+    # A list holds at most 1 / MIN_CATEGORY_SHARE labels.
+    lists = aggregate(
+        frequent,
         ["column_no"],
-        categories="array_join(array_sort(collect_list(text)), ' | ')",
+        categories="array_join(array_sort(collect_list(struct(try_cast(text AS bigint), text))).text, ' | ')",
         category_rows="sum(row_count)",
+        category_count="count(*)",
     )
+    return lists.where(f"category_count <= {MAX_ALLOWED_VALUES}")
 
 
 def suggest_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

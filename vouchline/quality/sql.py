@@ -1,24 +1,22 @@
 """The quality checks in DuckDB SQL, which the tests compare with the Spark results."""
 
-from vouchline.functions.sql import count_where, flag, text, time, total, usable, with_tables, zone
+from vouchline.functions.sql import count_where, flag, text, time, total, union_of, usable, with_tables, zone
+from vouchline.jobs.sql import REPORT_SQL
 from vouchline.plans.sql import (
     CLEAN_REFERRAL_LOGS_SQL,
     CLEAN_REFERRALS_SQL,
     COLLAPSED_LOGS_SQL,
     EXTRACT_LINES_SQL,
     EXTRACT_RECORDS_SQL,
-    REPORT_SQL,
 )
 from vouchline.sources.schemas import REFERRAL_FIELDS, SOURCE_TABLES
 
-_UNION = "\nUNION ALL\n"
-
 
 def _keys(table: str, column: str) -> str:
     return f"SELECT {text(f'{column}::VARCHAR')} AS key FROM {table}"
 
 
-SOURCE_CENSUS_SQL = _UNION.join(
+SOURCE_CENSUS_SQL = union_of(
     f"""SELECT '{table.name}' AS table_name, '{table.key}' AS key_column, {total("n")} AS row_count,
         (SELECT count(*) FROM (SELECT DISTINCT * FROM {table.name})) AS distinct_rows,
         {total("n", "key IS NULL")} AS missing_keys, count(key) AS distinct_keys,
@@ -45,7 +43,7 @@ def _matches(table: str, column: str, target: str, target_column: str) -> str:
         LEFT JOIN (SELECT key, count(*) AS n FROM ({_keys(target, target_column)}) GROUP BY key) USING (key)"""
 
 
-JOIN_GRAIN_SQL = _UNION.join(
+JOIN_GRAIN_SQL = union_of(
     f"""SELECT '{link[2]}' AS table_name, count(*) AS referral_rows,
         {total("greatest(matches, 1)")} AS joined_rows, {count_where("matches >= 2")} AS multiplied_referrals,
         coalesce(max(matches), 0) AS max_matches, joined_rows = referral_rows AS keeps_grain
@@ -53,7 +51,7 @@ JOIN_GRAIN_SQL = _UNION.join(
     for link in [("user_referrals", "referral_id", "user_referral_logs", "user_referral_id"), *_REFERRAL_LINKS]
 )
 
-ORPHAN_KEYS_SQL = _UNION.join(
+ORPHAN_KEYS_SQL = union_of(
     f"""SELECT '{link[0]}' AS table_name, '{link[1]}' AS column_name, count(*) - count(key) AS missing_rows,
         {count_where("matches > 0")} AS matched_rows, count(key) FILTER (WHERE matches = 0) AS orphan_rows,
         count(DISTINCT key) FILTER (WHERE matches = 0) AS orphan_values
@@ -112,7 +110,7 @@ _VIOLATION_COUNTS = [
 ]
 
 CONSTRAINT_VIOLATIONS_SQL = with_tables(
-    _UNION.join(
+    union_of(
         f"""SELECT '{name}' AS constraint_name, '{column}' AS column_name, {count} AS violations
         FROM (SELECT *, {column} AS value FROM report)"""
         for name, count, columns in _VIOLATION_COUNTS
@@ -144,7 +142,7 @@ _PARSED_COLUMNS = [
     ("paid_transactions", "transaction_id", "timezone_transaction", "bad_zone"),
 ]
 
-UNREADABLE_CELLS_SQL = _UNION.join(
+UNREADABLE_CELLS_SQL = union_of(
     f"""SELECT '{table}' AS table_name, row_key, '{column}' AS column_name, cell AS raw_value,
         '{problem}' AS problem
     FROM (SELECT DISTINCT {key}::VARCHAR AS row_key, {text(column)} AS cell FROM {table})

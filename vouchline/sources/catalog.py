@@ -42,12 +42,23 @@ def parquet_path(data_dir: str, table_name: str) -> str:
     return child(data_dir, f"{table_name}.parquet")
 
 
-def read_source(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:
-    """One raw source with its declared schema: from Parquet if the folder has that, else from CSV."""
+def read_as_stored(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:
+    """One raw source: its Parquet table if the folder has that, else all columns of its CSV export."""
     path = parquet_path(data_dir, table.name)
     if exists(spark, path):
         return spark.read.schema(table.schema).parquet(path)
-    return _load_csv(spark, data_dir, table)
+    return read_source_csv(spark, child(data_dir, table.file_name), table)
+
+
+def read_source(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:
+    """One raw source with exactly its declared schema. A missing file is an error that names its path."""
+    return bind_schema(read_as_stored(spark, data_dir, table), table)
+
+
+def read_sources(spark: SparkSession, data_dir: str) -> Tables:
+    """All seven raw sources, opened at once, so that a missing one fails before any work is done."""
+    frames = concurrently(spark, lambda table: read_source(spark, data_dir, table), SOURCE_TABLES)
+    return dict(zip(SOURCE_TABLES, frames, strict=True))
 
 
 def read_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,26 +73,22 @@ def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(parquet_path(data_dir, "referral_reviews"))
 
 
-def load_csv_sources(spark: SparkSession, csv_dir: str) -> Tables:
-    """All seven CSV exports with their declared schemas. A missing file is an error that names its path."""
-    frames = concurrently(spark, lambda table: _load_csv(spark, csv_dir, table), SOURCE_TABLES)
-    return dict(zip(SOURCE_TABLES, frames, strict=True))
+def export_csv_sources(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Write the sources that a data folder has as CSV exports, cell for cell."""
 
+    def export(table: SourceTable) -> None:
+        if exists(spark, parquet_path(data_dir, table.name)) or exists(spark, child(data_dir, table.file_name)):
+            write_csv(read_as_stored(spark, data_dir, table), child(output_dir, table.file_name))
 
-def export_csv_sources(spark: SparkSession, tables: Tables, csv_dir: str) -> None:
-    """Write raw tables under the file names of their CSV exports."""
-    concurrently(spark, lambda table: write_csv(tables[table], child(csv_dir, table.file_name)), tables)
+    concurrently(spark, export, SOURCE_TABLES)
 
 
 def as_csv_folder(spark: SparkSession, data_dir: str) -> str:
     """A folder with the sources as CSV: ``data_dir`` itself, or a scratch export if it holds Parquet."""
-    as_csv = [table for table in SOURCE_TABLES if exists(spark, child(data_dir, table.file_name))]
-    as_parquet = [table for table in SOURCE_TABLES if exists(spark, parquet_path(data_dir, table.name))]
-    if not as_parquet:
+    if not any(exists(spark, parquet_path(data_dir, table.name)) for table in SOURCE_TABLES):
         return data_dir
     csv_dir = scratch_folder(spark, "csv")
-    tables = {table: read_source(spark, data_dir, table) for table in {*as_parquet, *as_csv}}
-    export_csv_sources(spark, tables, csv_dir)
+    export_csv_sources(spark, data_dir, csv_dir)
     return csv_dir
 
 
@@ -93,7 +100,3 @@ def with_nulls(raw: DataFrame) -> DataFrame:
 @cache
 def _nulled(name: str) -> Column:
     return null_if_missing(quoted(name))
-
-
-def _load_csv(spark: SparkSession, csv_dir: str, table: SourceTable) -> DataFrame:
-    return bind_schema(read_source_csv(spark, child(csv_dir, table.file_name), table), table)

@@ -40,7 +40,8 @@ def read_csv(spark: SparkSession, path: str, order_column: str | None = None) ->
     """
     if not exists(spark, path):
         raise FileNotFoundError(f"Source file not found: {path}")
-    first_line = spark.read.text(path, lineSep="\n").where(F.col("value").rlike(r"\S")).first()
+    opening_lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    first_line = opening_lines.where(F.col("value").rlike(r"\S")).first()
     if first_line is None:
         raise ValueError(f"{path} has no header")
     header = next(csv.reader([first_line.value.removeprefix("\ufeff")]))

@@ -32,11 +32,11 @@ class BatchTable:
         """The ascending numbers of the complete batches, or of those below ``before``."""
         names = [name for name in list_names(self.spark, self.path) if name.startswith(f"{_BATCH}=")]
         numbers = sorted(int(name.partition("=")[2]) for name in names)
-        return [
-            number
-            for number in numbers
-            if (before is None or number < before) and exists(self.spark, child(self._folder(number), "_SUCCESS"))
-        ]
+        numbers = [number for number in numbers if before is None or number < before]
+        # Batches are written one after another, so only the newest can have been cut short.
+        while numbers and not exists(self.spark, child(self._folder(numbers[-1]), "_SUCCESS")):
+            numbers.pop()
+        return numbers
 
     def write(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store one batch, and return it as read back."""

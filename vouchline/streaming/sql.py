@@ -1,8 +1,8 @@
 """The final results of the streaming jobs as batch DuckDB SQL, which the tests compare with them."""
 
 from vouchline.functions.sql import count_where, micros, with_tables
+from vouchline.jobs.sql import CATALOG_PROFILE_SQL
 from vouchline.plans.sql import ASSESSED_SQL, CLEAN_REFERRAL_LOGS_SQL, CLEAN_REFERRALS_SQL, CLEAN_TRANSACTIONS_SQL
-from vouchline.profiling.sql import CATALOG_PROFILE_SQL
 
 INGESTED_LOGS_SQL = f"SELECT DISTINCT *, created_at::DATE AS log_date FROM ({CLEAN_REFERRAL_LOGS_SQL})"
 
