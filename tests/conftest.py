@@ -7,7 +7,7 @@ import pytest
 
 from tests.programme import write_awkward_programme, write_folder
 from vouchline.operators.slicing import MIN_SLICE_ROWS_SETTING
-from vouchline.session import build_session
+from vouchline.session import build_session, concurrently
 
 
 @pytest.fixture(scope="session")
@@ -23,7 +23,7 @@ def spark():
         # Slice even small groups, so that the tests take the path of a hot key.
         MIN_SLICE_ROWS_SETTING: "2",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -47,6 +47,23 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def on_each(spark):
+    """Run a check on several data folders at once. Small Spark jobs mostly wait, so this saves much time."""
+
+    def run(folders, check):
+        def checked(folder):
+            try:
+                check(folder)
+            except Exception as error:
+                error.add_note(f"on the data in {folder}")
+                raise
+
+        concurrently(spark, checked, folders)
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

@@ -86,13 +86,14 @@ EQUIVALENT_SQL = {
 UNWANTED_OPERATORS = ("EvalPython", "InPandas", "InArrow", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", EQUIVALENT_SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, folder):
-    data_dir = request.getfixturevalue(folder)
-    result = query(spark, data_dir)
-    assert [name for name in UNWANTED_OPERATORS if name in plan_of(result)] == []
-    assert_matches_sql(result, EQUIVALENT_SQL[query], data_dir)
+def test_query_matches_its_sql(spark, on_each, medium_dir, awkward_dir, empty_dir, query):
+    def check(data_dir):
+        result = query(spark, data_dir)
+        assert [name for name in UNWANTED_OPERATORS if name in plan_of(result)] == []
+        assert_matches_sql(result, EQUIVALENT_SQL[query], data_dir)
+
+    on_each([medium_dir, awkward_dir, empty_dir], check)
 
 
 def test_typed_profile_matches_its_sql(spark, medium_dir):

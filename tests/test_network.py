@@ -36,11 +36,6 @@ def tangled_dir(tmp_path_factory):
     )
 
 
-@pytest.fixture(params=["tangled_dir", "awkward_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def records(sql: str, data_dir: str) -> list[SimpleNamespace]:
     columns, rows = run_sql(sql, data_dir)
     return [SimpleNamespace(**dict(zip(columns, row, strict=True))) for row in rows]
@@ -72,34 +67,31 @@ def sponsor_lines(data_dir: str) -> tuple[dict, dict]:
     return sponsors, {person: None if line[-1] in sponsors else line for person, line in lines.items()}
 
 
-def test_chains(spark, data_dir):
+def expected_chains(data_dir: str) -> list[tuple]:
     sponsors, lines = sponsor_lines(data_dir)
-    expected = [(p, sponsors.get(p), line and line[-1], line and len(line) - 1) for p, line in lines.items()]
-    assert_same_rows(rows_of(queries.referral_chains(spark, data_dir)), expected)
+    return [(p, sponsors.get(p), line and line[-1], line and len(line) - 1) for p, line in lines.items()]
 
 
-def test_downline(spark, data_dir):
+def expected_downline(data_dir: str) -> list[tuple]:
     below = defaultdict(list)
     for line in filter(None, sponsor_lines(data_dir)[1].values()):
         for distance, sponsor in enumerate(line[1:], 1):
             below[sponsor].append(distance)
-    expected = [(person, found.count(1), len(found), max(found)) for person, found in below.items()]
-    assert_same_rows(rows_of(queries.referral_downline(spark, data_dir)), expected)
+    return [(person, found.count(1), len(found), max(found)) for person, found in below.items()]
 
 
-def test_cycles(spark, data_dir):
+def expected_cycles(data_dir: str) -> list[tuple]:
     edges = links(data_dir)
     reach = {person: steps_from(person, edges) for person in {person for edge in edges for person in edge}}
     rings = {person: {other for other in reach[person] if person in reach[other]} for person in reach}
-    expected = [
+    return [
         (person, min(ring), len(ring), sum(set(edge) <= ring for edge in edges))
         for person, ring in rings.items()
         if len(ring) > 1
     ]
-    assert_same_rows(rows_of(queries.referral_cycles(spark, data_dir)), expected)
 
 
-def test_linked_groups(spark, data_dir):
+def expected_linked_groups(data_dir: str) -> list[tuple]:
     rows = [row for row in records(CLEAN_REFERRALS_SQL, data_dir) if row.referrer_id is not None]
     volume = Counter(row.referrer_id for row in rows)
     held = {(row.referrer_id, ("phone", row.referee_phone)) for row in rows}
@@ -108,11 +100,10 @@ def test_linked_groups(spark, data_dir):
     edges = [(who, what) for who, what in held if who in volume and (what[1] or "").strip() not in ("", "nan")]
     edges += [edge[::-1] for edge in edges]
     groups = {referrer: volume.keys() & steps_from(referrer, edges) for referrer in volume}
-    expected = [(who, min(group), len(group), sum(map(volume.get, group))) for who, group in groups.items()]
-    assert_same_rows(rows_of(queries.linked_referrer_groups(spark, data_dir)), expected)
+    return [(who, min(group), len(group), sum(map(volume.get, group))) for who, group in groups.items()]
 
 
-def test_influence(spark, data_dir):
+def expected_influence(data_dir: str) -> list[tuple]:
     edges = set(links(data_dir))
     persons = {person for edge in edges for person in edge}
     heirs = {person: [a for a, b in edges if b == person] or persons for person in persons}
@@ -122,11 +113,10 @@ def test_influence(spark, data_dir):
         for person, score in scores.items():
             received.update(dict.fromkeys(heirs[person], score / len(heirs[person])))
         scores = {person: 0.15 / len(persons) + 0.85 * received[person] for person in persons}
-    expected = [(person, score, sum(a == person for a, _ in edges)) for person, score in scores.items()]
-    assert_same_rows(rows_of(queries.referrer_influence(spark, data_dir)), expected)
+    return [(person, score, sum(a == person for a, _ in edges)) for person, score in scores.items()]
 
 
-def test_distance_from_fraud(spark, data_dir):
+def expected_distance_from_fraud(data_dir: str) -> list[tuple]:
     edges = links(data_dir)
     edges += [edge[::-1] for edge in edges]
     confirmed = f"SELECT * FROM ({CLEAN_REFERRALS_SQL}) JOIN referral_reviews USING (referral_id) WHERE is_fraud"
@@ -134,8 +124,25 @@ def test_distance_from_fraud(spark, data_dir):
     for culprit in {row.referrer_id for row in records(confirmed, data_dir)} - {None}:
         for person, hops in steps_from(culprit, edges).items():
             options[person].append((hops, culprit))
-    expected = [(person, *min(found)) for person, found in options.items()]
-    assert_same_rows(rows_of(queries.distance_from_fraud(spark, data_dir)), expected)
+    return [(person, *min(found)) for person, found in options.items()]
+
+
+BRUTE_FORCE = {
+    queries.referral_chains: expected_chains,
+    queries.referral_downline: expected_downline,
+    queries.referral_cycles: expected_cycles,
+    queries.linked_referrer_groups: expected_linked_groups,
+    queries.referrer_influence: expected_influence,
+    queries.distance_from_fraud: expected_distance_from_fraud,
+}
+
+
+@pytest.mark.parametrize("query", BRUTE_FORCE, ids=lambda query: query.__name__)
+def test_query_matches_brute_force(spark, on_each, small_dir, tangled_dir, awkward_dir, empty_dir, query):
+    def check(data_dir):
+        assert_same_rows(rows_of(query(spark, data_dir)), BRUTE_FORCE[query](data_dir))
+
+    on_each([small_dir, tangled_dir, awkward_dir, empty_dir], check)
 
 
 def test_a_deep_chain_takes_few_iterations(spark):

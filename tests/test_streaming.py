@@ -67,6 +67,18 @@ def test_late_referrals_join_two_sessions_and_move_their_start(spark, tmp_path):
     on_time = sessions_after("first", "10:00", "10:10", "10:20", "11:20", "11:25", "11:55")
     assert on_time == [("10:00", "10:20", 3), ("11:20", "11:55", 3)]
     assert sessions_after("late", "10:50", "09:30", "08:59") == [("09:30", "11:55", 8)]
+    assert sessions_after("onward", "12:25", "20:00", "20:30") == [("09:30", "12:25", 9)]
+    assert sessions_after("third", "21:00") == [("09:30", "12:25", 9), ("20:00", "21:00", 3)]
+
+
+def test_a_small_batch_raises_the_same_alerts_as_a_large_one(spark, small_dir, tmp_path):
+    job = ReferralAlerts(spark, str(tmp_path / "job"), DataFolder(spark, small_dir))
+    rows = sorted(read_folder(small_dir)["user_referrals"], key=lambda row: row["user_referral_status_id"] != 2)
+    few = [row for row in rows if row["transaction_id"] is None][:10] + [r for r in rows if r["transaction_id"]][:10]
+    for name, batch in {"few": few, "rest": [row for row in rows if row not in few]}.items():
+        deliver(tmp_path, "user_referrals", name, batch)
+        job.start(str(tmp_path)).awaitTermination()
+    assert_matches_sql(job.result(), sql.REFERRAL_ALERTS_SQL, small_dir)
 
 
 def test_a_pair_appears_once_both_sides_have_arrived(spark, tmp_path):

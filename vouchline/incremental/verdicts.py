@@ -6,7 +6,6 @@ from vouchline.incremental.referrals import update_referrals
 from vouchline.plans.cleaning import clean_referrals
 from vouchline.plans.enrich import Dimensions
 from vouchline.plans.rules import assess
-from vouchline.sources.catalog import DataFolder
 from vouchline.sources.folders import child
 from vouchline.sources.scratch import materialize, scratch_folder
 from vouchline.sources.stored import KeyedTable
@@ -49,14 +48,14 @@ def refresh(table: KeyedTable, stored_referrals: DataFrame, dimensions: Dimensio
     count = outdated.count()
     if count:
         starting = verdicts.join(outdated, "referral_id", "left_semi").select("referral_id", "was_valid", "old_reason")
-        renewed = assess(outdated, dimensions).select(*_VERDICT, *_VERSION)
+        renewed = assess(outdated, dimensions.limited_to(outdated)).select(*_VERDICT, *_VERSION)
         table.upsert(renewed.join(starting, "referral_id", "left"), table.next_batch_no())
     return count
 
 
 def update_verdicts(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
     """Bring the stored referrals and verdicts up to date, and return each verdict beside its starting one."""
-    dimensions = Dimensions(DataFolder(spark, data_dir), keep=materialize)
+    dimensions = Dimensions.read(spark, data_dir)
     table = verdict_table(spark, store_dir)
     start_verdict_table(table, clean_referrals(spark, data_dir), dimensions)
     refresh(table, update_referrals(spark, data_dir, store_dir), dimensions)

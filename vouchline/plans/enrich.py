@@ -5,13 +5,14 @@ History is collapsed before it is joined, so only a repeated payment or lookup i
 """
 
 from collections.abc import Callable
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.functions.times import local_clock
-from vouchline.operators.joins import lookup, require_same_row_count
+from vouchline.operators.joins import lookup, require_same_row_count, union_all
 from vouchline.plans.cleaning import clean, clean_referrals, clean_tables
 from vouchline.plans.history import collapse_leads, collapse_logs, collapse_members
 from vouchline.sources.catalog import DataFolder, Tables
@@ -121,6 +122,24 @@ class Dimensions:
             "transaction_type",
         )
 
+    def limited_to(self, referrals: DataFrame) -> "Dimensions":
+        """Just the rows that a few referrals can join.
+
+        An outer join would shuffle each large dimension whole. A semi-join with the few keys can filter it as
+        it is scanned, even before its history is collapsed.
+        """
+
+        def with_keys(dimension: DataFrame, keys: DataFrame) -> DataFrame:
+            return dimension.join(keys.distinct(), keys.columns, "left_semi")
+
+        limited = copy(self)
+        limited.statuses, limited.rewards = self.statuses, self.rewards
+        limited.referrers = with_keys(self.referrers, referrals.select("referrer_id"))
+        limited.logs = with_keys(self.logs, referrals.select("referral_id"))
+        named = [referrals.select("transaction_id"), limited.logs.select("source_transaction_id")]
+        limited.payments = with_keys(self.payments, union_all(keys.toDF("transaction_key") for keys in named))
+        return limited
+
     def _cleaned(self, table: SourceTable) -> DataFrame:
         return clean(self._tables[table], table)
 

@@ -134,7 +134,9 @@ def value_shapes(cells: Cells) -> DataFrame:
     """How many of each text column's values have each format, with the least of them as an example."""
     shaped = cells.rows.where("value IS NOT NULL").withColumn("shape", value_shape("value"))
     shapes = aggregate(shaped, ["column_no", "shape"], row_count="count(*)", example="min(value)")
-    return shapes.join(cells.names(), "column_no").select("table_name", "column_name", "shape", "row_count", "example")
+    # One row per column bounds the broadcast.
+    named = shapes.join(F.broadcast(cells.names()), "column_no")
+    return named.select("table_name", "column_name", "shape", "row_count", "example")
 
 
 def profile_table(spark: SparkSession, data_dir: str, table_name: str = "lineitem") -> DataFrame:

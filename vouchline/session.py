@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SETTINGS_LOCK = RLock()
+
 # Settings that Spark only reads at start-up. No result depends on them.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -46,13 +49,14 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
 
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Like :func:`set_defaults`, for the length of a ``with`` block."""
-    applied = set_defaults(spark, settings)
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)
+    """Like :func:`set_defaults`, for the length of a ``with`` block, which one thread enters at a time."""
+    with _SETTINGS_LOCK:
+        applied = set_defaults(spark, settings)
+        try:
+            yield
+        finally:
+            for name in applied:
+                spark.conf.unset(name)
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

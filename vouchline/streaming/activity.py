@@ -81,8 +81,11 @@ class ReferrerSessions(StreamJob):
             last_at="max(referral_at)",
             referrals="count(*)",
         )
-        active = self._activity.write(per_phone, batch_no).select("referrer_id").distinct()
-        activity = lookup(self._activity.read_numbered(self._activity.batches()), active, "referrer_id", "left_semi")
+        new = self._activity.write(per_phone, batch_no)
+        activity = self._activity.read_numbered(self._activity.batches())
+        if batch_no > 0:
+            recent = activity.where(F.col("slot") >= self._earliest_affected_slot(new, batch_no))
+            activity = lookup(recent, new.select("referrer_id").distinct(), "referrer_id", "left_semi")
         slots = _slots_of_changed_sessions(activity, batch_no)
         sessions = aggregate(
             lookup(activity, slots, ["referrer_id", "slot"], "inner"),
@@ -99,6 +102,14 @@ class ReferrerSessions(StreamJob):
     def result(self) -> DataFrame:
         return self._sessions.read().where("referrals IS NOT NULL").drop("slot")
 
+    def _earliest_affected_slot(self, new: DataFrame, batch_no: int) -> int:
+        """No session that the new activity can extend starts before this slot, so older files are skipped."""
+        first_new = new.selectExpr("nvl(min(slot), 0)").first()[0]
+        in_reach = F.unix_micros("ended_at") >= (first_new - 1) * SESSION_GAP_MICROS
+        # Sessions too small to be stored reach back by at most one slot per referral.
+        unstored = F.lit(first_new - (MIN_SESSION_REFERRALS - 1))
+        return self._sessions.read(batch_no).where(in_reach).agg(F.least(F.min("slot"), unstored)).first()[0]
+
 
 def _slots_of_changed_sessions(activity: DataFrame, batch_no: int) -> DataFrame:
     """Each ``slot``, with its session's ``first_slot``, of the large enough sessions that a batch added to."""

@@ -1,5 +1,7 @@
 """Applying the reward rules to referrals as they arrive."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchline.operators.filters import where_computed
@@ -16,6 +18,9 @@ from vouchline.streaming.replay import replay
 
 ALERT_COLUMNS = ("referral_id", "referrer_id", "referral_at", "num_reward_days", "invalid_reason")
 
+# For a batch below this share of all referrals, filtering the static tables first is cheaper than joining them.
+SMALL_BATCH_SHARE = 0.1
+
 
 class ReferralAlerts(StreamJob):
     """Appends one alert per invalid referral. The other ``tables`` are static, and collapsed only once."""
@@ -28,15 +33,22 @@ class ReferralAlerts(StreamJob):
         self._alerts = BatchTable(spark, child(folder, "alerts"))
 
     def changes(self, streams: Tables) -> DataFrame:
-        return clean(streams[REFERRALS], REFERRALS)
+        return streams[REFERRALS]
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        invalid = where_computed(assess(batch, self._dimensions), "NOT is_business_logic_valid")
+        referrals, dimensions = clean(batch, REFERRALS), self._dimensions
+        if batch.count() < SMALL_BATCH_SHARE * self._logged_referrals:
+            dimensions = dimensions.limited_to(referrals)
+        invalid = where_computed(assess(referrals, dimensions), "NOT is_business_logic_valid")
         self._alerts.write(invalid.select(*ALERT_COLUMNS), batch_no)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
+    @cached_property
+    def _logged_referrals(self) -> int:
+        return self._dimensions.logs.count()
+
 
 def stream_validate_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for referrals that break the reward rules, after a folder's referrals have been replayed."""
