@@ -58,6 +58,9 @@ CASES = {
         "2024-05-01T12:00:00+07:00": datetime(2024, 5, 1, 5),
         "2024-05-01 12:00:00.5-03:30": datetime(2024, 5, 1, 15, 30, 0, 500_000),
         "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30),
+        " 2024-05-01T12:00:00Z": datetime(2024, 5, 1, 12),
+        "2024-05-01T12:00:00+07:00\t": datetime(2024, 5, 1, 5),
+        **dict.fromkeys(["2024-05-01T12:00:00ZZ", "2024-05-01T12:00:00+07:00Z", "2024-05-01T12:00:00 Z"]),
         "\xa02024-02-29\n": datetime(2024, 2, 29),
         **dict.fromkeys(["2025-02-29", "2025-01-01T24:00:00Z", "2025-01-01T23:59:60Z", "0000-01-01"]),
         **dict.fromkeys(["2025", "2025-1-1", "2025-01-01T10:00", "2025-01-01Z", "2025-01-01T10:00:00.1234567", "now"]),

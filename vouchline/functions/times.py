@@ -21,15 +21,12 @@ _AFTER_ALL_TIMES = 2**63 - 1
 
 def parse_instant(text: Column | str) -> Column:
     """Read ISO text as an instant, in UTC unless it has an offset. Other or impossible times give null."""
-    text, bare = as_column(text), strip(text)
-
-    def has_layout(layout: str) -> Column:
-        return text.rlike(rf"\A{_PADDING}{layout}{_PADDING}\z")
-
+    text, bare, complete = as_column(text), strip(text), _DATE + _CLOCK + _OFFSET
     with_offset = (
-        F.when(has_layout(_DATE + _CLOCK + _OFFSET), bare)
-        .when(has_layout(_DATE + _CLOCK), F.concat(bare, F.lit("Z")))
-        .when(has_layout(_DATE), F.concat(bare, F.lit("T00:00:00Z")))
+        F.when(text.rlike(rf"\A{complete}\z"), text)
+        .when(text.rlike(rf"\A{_PADDING}{_DATE}{_PADDING}\z"), F.concat(bare, F.lit("T00:00:00Z")))
+        # The added Z completes a time without an offset, and is dropped again after one that has its own.
+        .otherwise(F.regexp_extract(F.concat(bare, F.lit("Z")), rf"\A({complete})Z?\z", 1))
     )
     return with_offset.try_cast("timestamp")
 

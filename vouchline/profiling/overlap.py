@@ -28,7 +28,9 @@ def column_overlaps(cells: Cells) -> DataFrame:
     column_sets = aggregate(memberships, list(words), size="count(*)").selectExpr(
         "size", f"filter(sequence(0, {last_column}), n -> {is_member}) AS holders"
     )
-    pairs = column_sets.selectExpr("*", "explode(holders) AS from_no").selectExpr("*", "explode(holders) AS to_no")
+    # A plain explode would imply a filter on ``holders``, which Spark would evaluate for every single value.
+    each_holder = F.explode_outer("holders")
+    pairs = column_sets.withColumn("from_no", each_holder).withColumn("to_no", each_holder)
     # A column paired with itself shares all its values, which gives the size of its set.
     overlaps = aggregate(pairs, ["from_no", "to_no"], shared_values="sum(size)").selectExpr(
         "*",
