@@ -77,6 +77,12 @@ def test_a_repeated_lookup_key_fails_before_the_earlier_report_is_touched(export
     assert (exports / REPORT_NAME).read_text() == "earlier"
 
 
+def test_exporting_never_replaces_a_source(exports):
+    before = {path: path.read_bytes() for path in exports.iterdir()}
+    assert run("export", exports, exports) == 1
+    assert {path: path.read_bytes() for path in exports.iterdir()} == before
+
+
 def test_the_profile_skips_and_reports_missing_files(tmp_path, caplog):
     (tmp_path / REWARDS.file_name).write_text("id,desk\n10,b\n9,NA\n11,a\n12,b\n13,d\n14,c\n")
     assert run("profile", tmp_path, tmp_path) == 0

@@ -4,7 +4,9 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from vouchline.jobs.report import write_report
 from vouchline.operators.joins import GrainError
 from vouchline.quality.quarantine import write_quarantine
 from vouchline.session import build_session
-from vouchline.sources.catalog import DataFolder
+from vouchline.sources.catalog import DataFolder, export_csv_sources
 from vouchline.sources.csv_files import write_csv
 from vouchline.sources.folders import child
 from vouchline.sources.scratch import write_parquet
@@ -92,34 +94,46 @@ _ARGUMENTS = {
     "--csv": {"action": "store_true", "help": "write CSV instead of Parquet"},
 }
 
-# Each command's function, and the arguments that it takes after the session.
-COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
-    "report": (write_report, ["data_dir", "output_dir"]),
-    "profile": (write_profile, ["data_dir", "output_dir"]),
-    "dictionary": (write_dictionary, ["data_dir", "output_dir"]),
-    "quarantine": (write_quarantine, ["data_dir", "output_dir"]),
-    "extracts": (write_extracts, ["data_dir", "output_dir"]),
-    "publish": (write_monthly_report, ["data_dir", "output_dir", "--month"]),
-    "update-referrals": (update_referrals, ["data_dir", "store_dir"]),
-    "update-verdicts": (update_verdicts, ["data_dir", "store_dir"]),
-    "update-members": (update_members, ["inbox", "store_dir"]),
-    "stream": (run_stream, ["stream", "inbox", "store_dir", "--static", "--every", "--output", "--csv"]),
-    "query": (run_query, ["query", "data_dir", "--output", "--csv"]),
-}
-
 
-def _summary(function: Callable) -> str:
-    return function.__doc__.splitlines()[0].replace("``", "")
+@dataclass(frozen=True)
+class Command:
+    """A function, the arguments that it takes after the session, and its line of help."""
+
+    run: Callable
+    arguments: Sequence[str]
+    summary: str
+
+
+_JOB = ("data_dir", "output_dir")
+_UPDATE = ("data_dir", "store_dir")
+_RESULT = ("--output", "--csv")
+
+COMMANDS = {
+    "report": Command(write_report, _JOB, "Write the referral report."),
+    "profile": Command(write_profile, _JOB, "Write a profile of every column of the sources present."),
+    "dictionary": Command(write_dictionary, _JOB, "Write the data dictionary's three sheets."),
+    "quarantine": Command(write_quarantine, _JOB, "List the cells that cleaning cannot read."),
+    "extracts": Command(write_extracts, _JOB, "Load follow-up extracts, and set their broken lines aside."),
+    "export": Command(export_csv_sources, _JOB, "Write the raw sources as CSV, cell for cell."),
+    "publish": Command(write_monthly_report, (*_JOB, "--month"), "Store the report by month, or rebuild one month."),
+    "update-referrals": Command(update_referrals, _UPDATE, "Merge new extracts into the stored referrals."),
+    "update-verdicts": Command(update_verdicts, _UPDATE, "Merge new extracts, and validate what they changed."),
+    "update-members": Command(update_members, ("inbox", "store_dir"), "Merge new batches of member snapshots."),
+    "stream": Command(
+        run_stream, ("stream", "inbox", "store_dir", "--static", "--every", *_RESULT), "Run a streaming job."
+    ),
+    "query": Command(run_query, ("query", "data_dir", *_RESULT), "Print or write the result of a query."),
+}
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vouchline", description="Referral reporting, fraud checks and profiling.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, (function, arguments) in COMMANDS.items():
-        command = commands.add_parser(name, help=_summary(function), description=_summary(function))
-        for argument in arguments:
-            command.add_argument(argument, **_ARGUMENTS[argument])
-    commands.add_parser("list", help="List the queries and what each is for.")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, command in COMMANDS.items():
+        subparser = subparsers.add_parser(name, help=command.summary, description=command.summary)
+        for argument in command.arguments:
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
+    subparsers.add_parser("list", help="List the queries and what each is for.")
     return parser
 
 
@@ -129,12 +143,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     command = arguments.pop("command")
     if command == "list":
         for name in queries.__all__:
-            print(f"{name:28}{_summary(getattr(queries, name))}")
+            print(f"{name:28}{getattr(queries, name).__doc__.splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
-        COMMANDS[command][0](SparkSession.getActiveSession() or build_session(), **arguments)
-    except (FileNotFoundError, GrainError, ValueError) as error:
+        COMMANDS[command].run(SparkSession.getActiveSession() or build_session(), **arguments)
+    except (AnalysisException, FileNotFoundError, GrainError, ValueError) as error:
         print(f"vouchline {command}: {error}", file=sys.stderr)
         return 1
     return 0

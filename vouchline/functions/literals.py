@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+MAX_BIGINT = 2**63 - 1
+
 _BUCKETS = 64
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vouchline.functions.literals import as_column
+from vouchline.functions.literals import MAX_BIGINT, as_column
 from vouchline.functions.text import strip
 
 MICROS_PER_SECOND = 1_000_000
@@ -16,8 +16,6 @@ _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 _PADDING = r"\p{IsWhite_Space}*+"
 
-_AFTER_ALL_TIMES = 2**63 - 1
-
 
 def parse_instant(text: Column | str) -> Column:
     """Read ISO text as an instant, in UTC unless it has an offset. Other or impossible times give null."""
@@ -78,9 +76,9 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def oldest_first(instant: Column | str) -> Column:
     """A never-null integer that sorts instants from oldest to newest, with nulls last."""
-    return F.coalesce(F.unix_micros(instant), F.lit(_AFTER_ALL_TIMES))
+    return F.coalesce(F.unix_micros(instant), F.lit(MAX_BIGINT))
 
 
 def newest_first(instant: Column | str) -> Column:
     """A never-null integer that sorts instants from newest to oldest, with nulls last."""
-    return F.coalesce(F.negative(F.unix_micros(instant)), F.lit(_AFTER_ALL_TIMES))
+    return F.coalesce(F.negative(F.unix_micros(instant)), F.lit(MAX_BIGINT))

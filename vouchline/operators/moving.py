@@ -1,5 +1,6 @@
 """Counting a group's rows within a moving span of time."""
 
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -19,23 +20,21 @@ def moving_counts(frame: DataFrame, key: str, time: str, row_id: str, spans: Map
     Each row becomes a +1 where it enters a span, a -1 where it leaves, and a probe that reads the running
     sums. The work is linear however dense a burst is, and a busy key is sliced like any ordered group.
     """
+
+    def event(offset: int, probe_id: str, steps: Mapping[str, int]) -> str:
+        fields = ", ".join(f"{steps.get(name, 0)} AS {name}_step" for name in spans)
+        return f"struct(unix_micros({time}) + {offset} AS moment, {probe_id} AS {row_id}, {fields})"
+
     # A row at t lies in the span of the rows from t - end up to, but not including, t - start.
-    offsets = sorted({-bound for span in spans.values() for bound in span})
-    steps = [
-        [f"{offset}L", "NULL", *(str((offset == -end) - (offset == -start)) for start, end in spans.values())]
-        for offset in offsets
-    ]
-    probe = ["0L", row_id, *("0" for _ in spans)]
-    cells = ", ".join(cell for event in (*steps, probe) for cell in event)
+    steps_at = defaultdict(Counter)
+    for name, (start, end) in spans.items():
+        steps_at[-end][name] += 1
+        steps_at[-start][name] -= 1
+    per_row = [event(0, row_id, {}), *(event(offset, "NULL", steps) for offset, steps in steps_at.items())]
     events = (
         where_computed(frame, f"{key} IS NOT NULL AND {time} IS NOT NULL")
-        .selectExpr(
-            key,
-            time,
-            f"xxhash64({row_id}) AS tie",
-            f"stack({len(steps) + 1}, {cells}) AS (offset, {row_id}, {', '.join(f'{name}_step' for name in spans)})",
-        )
-        .selectExpr("* EXCEPT (offset)", f"unix_micros({time}) + offset AS moment", f"{row_id} IS NOT NULL AS is_probe")
+        .selectExpr(key, time, f"xxhash64({row_id}) AS tie", f"inline(array({', '.join(per_row)}))")
+        .selectExpr("*", f"{row_id} IS NOT NULL AS is_probe")
     )
     # Probes come after the steps of their moment. The hash lets even rows of one moment fall in several slices.
     timeline = ordered_groups(events, [key], ["moment", "is_probe", "tie"])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vouchline.functions.literals import array_literal
+from vouchline.functions.literals import MAX_BIGINT, array_literal
 from vouchline.operators.joins import GrainError
 from vouchline.operators.slicing import sample_positions, slice_of
 from vouchline.sources.scratch import checkpoint
@@ -23,7 +23,7 @@ def number_rows(
     If ``frame`` is ``source`` with more columns joined on, only the cheaper ``source`` is sampled for the
     slices, and :class:`GrainError` is raised unless both have the same number of rows.
     """
-    position = {"_order": F.expr(f"nvl(bigint({order}), {2**63 - 1})"), "_tie": F.xxhash64(row_id)}
+    position = {"_order": F.expr(f"nvl(bigint({order}), {MAX_BIGINT})"), "_tie": F.xxhash64(row_id)}
     sample = sample_positions((frame if source is None else source).withColumns(position).select(*position))
     counted = checkpoint(
         frame.withColumns(position)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType, TimestampType
 
-from vouchline.functions.literals import quoted
+from vouchline.functions.literals import MAX_BIGINT, quoted
 from vouchline.functions.text import value_shape
 from vouchline.operators.cells import Cells, to_cells
 from vouchline.operators.collapse import aggregate
@@ -40,7 +40,7 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     }
     cells = to_cells(ordered, keep=[FILE_ORDER])
     # Both summaries read every column of the counts, unfiltered, which lets Spark give them one shuffle.
-    counts = cells.value_counts(F.expr(f"nvl(min({FILE_ORDER}), {2**63 - 1}) AS first_seen"))
+    counts = cells.value_counts(F.expr(f"nvl(min({FILE_ORDER}), {MAX_BIGINT}) AS first_seen"))
     return (
         cells.names()
         .join(_statistics(cells, counts), "column_no", "left")

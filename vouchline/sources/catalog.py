@@ -74,11 +74,11 @@ def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_csv_sources(spark: SparkSession, data_dir: str, output_dir: str) -> None:
-    """Write the sources that a data folder has as CSV exports, cell for cell."""
+    """Write the sources that a data folder has as CSV exports, cell for cell. No file is ever replaced."""
 
     def export(table: SourceTable) -> None:
         if exists(spark, parquet_path(data_dir, table.name)) or exists(spark, child(data_dir, table.file_name)):
-            write_csv(read_as_stored(spark, data_dir, table), child(output_dir, table.file_name))
+            write_csv(read_as_stored(spark, data_dir, table), child(output_dir, table.file_name), "errorifexists")
 
     concurrently(spark, export, SOURCE_TABLES)
 

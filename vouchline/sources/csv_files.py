@@ -17,11 +17,11 @@ log = logging.getLogger(__name__)
 _ROWS_PER_TASK = 2**33
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a folder of CSV parts, each with a header, in partition order. An earlier one is replaced."""
+def write_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a folder of CSV parts, each with a header, in partition order; by default in place of an earlier one."""
     frame.write.csv(
         path,
-        mode="overwrite",
+        mode=mode,
         header=True,
         escape='"',
         emptyValue="",
