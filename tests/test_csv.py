@@ -3,6 +3,7 @@
 import csv
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.compare import rows_of
 from tests.programme import write_folder
@@ -10,7 +11,7 @@ from vouchline.functions.literals import literal_table
 from vouchline.jobs.extracts import REJECTED_NAME, write_extracts
 from vouchline.plans.history import first_lead
 from vouchline.sources.catalog import read_extract_files, read_source
-from vouchline.sources.csv_files import read_csv, write_csv
+from vouchline.sources.csv_files import MAX_TASK_BYTES_SETTING, read_csv, write_csv
 from vouchline.sources.extracts import LINES_PER_BLOCK, split_records
 from vouchline.sources.schemas import LEADS, REFERRALS, REWARDS
 
@@ -18,14 +19,49 @@ CELLS = [" a ", " ", "a,b", '"', '""', 'say "hi"', "a\\", '\\"', "a\nb", "a\r\nb
 ROWS = [(cell, f"{number:02}", cell) for number, cell in enumerate(CELLS)]
 
 
-def test_written_cells_are_read_back_unchanged(spark, tmp_path):
+@pytest.fixture
+def shared_files(configure):
+    """Share even small files among tasks, in blocks so short that records straddle them."""
+    configure({MAX_TASK_BYTES_SETTING: 1, "spark.sql.files.maxPartitionBytes": 2_500})
+
+
+@pytest.fixture(params=["one task per file", "many tasks per file"])
+def either_reader(request):
+    if request.param == "many tasks per file":
+        request.getfixturevalue("shared_files")
+
+
+def test_records_that_straddle_tasks_are_put_together_in_order(spark, tmp_path, shared_files):
+    rows = [(str(number), 'a,"b"\n\n' * (number % 7) ** 3 + "end", "x\ny") for number in range(60)]
+    with open(tmp_path / "t.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("n", "note", "last"), *rows])
+    read = rows_of(read_csv(spark, str(tmp_path / "t.csv"), "row_pos"), "row_pos", "n", "note", "last")
+    assert [row[1:] for row in read] == rows
+
+
+def test_a_stray_quote_in_a_shared_file_is_refused(spark, tmp_path, shared_files):
+    (tmp_path / "t.csv").write_text('a,b\n1,2\n3,5" disk\n6,7\n')
+    with pytest.raises(SparkRuntimeException, match="stray quote on line 3"):
+        read_csv(spark, str(tmp_path / "t.csv"))
+
+
+@pytest.mark.parametrize(("long_line", "line_end"), [("1,2,3", "\n"), ("1,,3", "\r\n")])
+def test_a_short_line_is_padded_and_a_long_one_refused(spark, tmp_path, either_reader, long_line, line_end):
+    (tmp_path / "short.csv").write_text("a,b\n1\n2,3\n", newline=line_end)
+    assert rows_of(read_csv(spark, str(tmp_path / "short.csv"))) == [("1", None), ("2", "3")]
+    (tmp_path / "long.csv").write_text(f"a,b\n{long_line}\n", newline=line_end)
+    with pytest.raises(SparkRuntimeException, match="more cells than its header"):
+        read_csv(spark, str(tmp_path / "long.csv")).count()
+
+
+def test_written_cells_are_read_back_unchanged(spark, tmp_path, either_reader):
     write_csv(literal_table(spark, ROWS, "first string, n string, last string"), str(tmp_path / "t.csv"))
     assert rows_of(read_csv(spark, str(tmp_path / "t.csv"))) == sorted(ROWS)
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
-def test_a_spreadsheet_export_with_crlf_is_read_unchanged(spark, tmp_path, quoting, encoding):
+def test_a_spreadsheet_export_with_crlf_is_read_unchanged(spark, tmp_path, either_reader, quoting, encoding):
     with open(tmp_path / "t.csv", "w", newline="", encoding=encoding) as file:
         csv.writer(file, quoting=quoting).writerows([("first", "n", "last"), *ROWS, (), ("z", "z", "")])
     rows = read_csv(spark, str(tmp_path / "t.csv"))
@@ -47,7 +83,7 @@ def test_an_unusable_header_is_refused(spark, tmp_path, content, complaint):
         read_source(spark, str(tmp_path), REWARDS)
 
 
-def test_parts_without_positions_keep_their_file_order(spark, tmp_path):
+def test_parts_without_positions_keep_their_file_order(spark, tmp_path, either_reader):
     ids = [f"r{number * 37 % 1000}" for number in range(1000)]
     (tmp_path / REFERRALS.file_name).mkdir()
     for name, part in {"a 1": ids[:10], "b": ids[10:900], "c%": ids[900:]}.items():

@@ -133,11 +133,12 @@ def test_profiles_shuffle_values_once_and_cut_rankings_before_gathering_them(spa
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, configure, tmp_path):
+def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False})
     scratch.shared_folder(spark)
     configure({scratch.CHECKPOINT_SETTING: str(tmp_path)})
     assert all(str(tmp_path) in path for path in scratch.materialize(spark.range(3)).inputFiles())
+    assert scratch.checkpoint(spark.range(3)).count() == 3 and list(tmp_path.glob("*/rdd-*"))
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

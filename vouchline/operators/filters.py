@@ -1,6 +1,7 @@
-"""Filtering on columns that were costly to compute."""
+"""Filters that do more than ``where``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def where_computed(frame: DataFrame, condition: str) -> DataFrame:
@@ -11,3 +12,8 @@ def where_computed(frame: DataFrame, condition: str) -> DataFrame:
     of one row or none filters just as well, and stays where it is put.
     """
     return frame.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS _kept").drop("_kept")
+
+
+def refuse_rows(frame: DataFrame, is_bad: Column, complaint: Column) -> DataFrame:
+    """Keep all rows, but fail with a complaint on reading one for which ``is_bad`` is true."""
+    return frame.where(F.assert_true(~is_bad.eqNullSafe(True), complaint).isNull())

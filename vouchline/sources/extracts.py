@@ -8,15 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.functions.text import null_if_missing
+from vouchline.sources.csv_records import CELL_PATTERN
 from vouchline.sources.schemas import REFERRALS
 
 PROBLEMS = BAD_QUOTING, BAD_CELL_COUNT, MISSING_ID = ("bad_quoting", "bad_cell_count", "missing_id")
 LINES_PER_BLOCK = 1_000
 
-# A cell is wholly quoted, with inner quotes doubled, or has no quote. Possessive matching keeps the patterns
-# linear, and off the call stack, on lines of any length.
-_CELL = r'"(?:[^"]++|"")*+"|[^",]*+'
-_LINE = rf"\A(?>{_CELL})(?:,(?>{_CELL}))*+\z"
+_LINE = rf"\A(?>{CELL_PATTERN})(?:,(?>{CELL_PATTERN}))*+\z"
 _LINE_BREAK = r"\r?\n"
 
 
@@ -27,7 +25,7 @@ def split_cells(line: Column) -> Column:
         inner = cell.substr(F.lit(2), F.length(cell) - 2)
         return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
-    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CELL_PATTERN}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), F.transform(quoted_cells, unquote))
 
 

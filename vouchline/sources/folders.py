@@ -27,6 +27,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether a file, or any file in a folder, has more than ``size`` bytes."""
+    file_system, location = _resolve(spark, path)
+    if file_system.getContentSummary(location).getLength() <= size:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(f"length > {size}").isEmpty()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _resolve(spark, path)
