@@ -2,5 +2,8 @@
 
 Edges are tables with the columns ``src`` and ``dst``, of any orderable type and never null. No algorithm has
 a depth limit or gathers a node's neighbours in one place: hubs are reduced by partial aggregation and joined
-through ``lookup``. Iterations are stored in the shared scratch folder, so a lost executor repeats only one.
+through ``lookup``. Iterations are stored in the shared scratch folder, so a lost executor repeats little.
 """
+
+# How many steps of a propagation are planned as one job before their result is stored.
+STEPS_PER_PASS = 4

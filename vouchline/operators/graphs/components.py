@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from vouchline.operators.collapse import aggregate
+from vouchline.operators.graphs import STEPS_PER_PASS
 from vouchline.operators.graphs.forests import trace_ancestry
 from vouchline.operators.joins import lookup, union_all
 from vouchline.sources.scratch import materialize
@@ -114,14 +115,14 @@ def _least_upstream(edges: DataFrame, seed: int) -> DataFrame:
     labels = edges.selectExpr("explode(array(src, dst)) AS node").distinct().selectExpr("node", "node AS label")
     while True:
         reads = union_all([edges, labels.selectExpr("stack(2, node, node, label, node) AS (src, dst)")])
-        offers = lookup(reads, labels.selectExpr("node AS src", "label"), "src", "inner")
-        labels = materialize(
-            aggregate(
+        for _ in range(STEPS_PER_PASS):
+            offers = lookup(reads, labels.selectExpr("node AS src", "label"), "src", "inner")
+            labels = aggregate(
                 offers.withColumnRenamed("dst", "node"),
                 ["node"],
                 label=f"min(struct(xxhash64({seed}, label.id), label)).label",
                 previous="max(if(src = node, label, NULL))",
             )
-        )
+        labels = materialize(labels)
         if labels.where("label <> previous").isEmpty():
             return labels.drop("previous")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from vouchline.operators.collapse import aggregate
+from vouchline.operators.graphs import STEPS_PER_PASS
 from vouchline.operators.graphs.forests import trace_ancestry
 from vouchline.operators.joins import lookup, union_all
 from vouchline.sources.scratch import materialize
 
-STEPS_PER_PASS = 4
 LEVELS_BEFORE_SHORTCUTS = 24
 
 

@@ -41,11 +41,11 @@ def trace_ancestry(parents: DataFrame) -> Ancestry:
         jumps.append(climbing.select("node", "ancestor"))
         everyone = union_all([*arrived, climbing])
         onward = everyone.selectExpr("node AS ancestor", "struct(ancestor, depth, at_root) AS up")
-        state = materialize(
-            lookup(climbing, onward, "ancestor", "inner").selectExpr(
-                "node", "parent", "up.ancestor", "depth + up.depth AS depth", "up.at_root"
-            )
+        climbed = lookup(climbing, onward, "ancestor", "inner").selectExpr(
+            "node", "parent", "up.ancestor", "depth + up.depth AS depth", "up.at_root"
         )
+        # Once few nodes climb, they are broadcast, and would be written as one tiny file per file scanned.
+        state = materialize(climbed.hint("rebalance", "node"))
         arrived.append(state.where("at_root"))
         # Depths have no gaps: if no node has the greatest depth within reach, all still climbing are in cycles.
         if state.where(f"at_root AND depth = {2 ** len(jumps) - 1}").isEmpty():

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from vouchline.functions.literals import array_literal
 from vouchline.operators.collapse import aggregate
+from vouchline.operators.graphs import STEPS_PER_PASS
 from vouchline.operators.joins import lookup, union_all
 from vouchline.sources.scratch import materialize
 
-STEPS_PER_PASS = 4
-
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each ``node``'s ``rank`` after exactly ``iterations`` updates from a uniform start, and its ``in_degree``.
