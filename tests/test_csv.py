@@ -70,7 +70,7 @@ def test_a_spreadsheet_export_with_crlf_is_read_unchanged(spark, tmp_path, eithe
 
 
 def test_columns_bind_by_name_and_absent_ones_are_null(spark, tmp_path):
-    (tmp_path / REWARDS.file_name).write_text("desk,reward_type,id,reward_value\nA,NA,2.0,7 days\n")
+    (tmp_path / REWARDS.file_name).write_text(",front.desk,reward_type,id,reward_value\n0,A,NA,2.0,7 days\n")
     assert rows_of(read_source(spark, str(tmp_path), REWARDS)) == [(2, "7 days", None, None)]
 
 
@@ -92,6 +92,13 @@ def test_parts_without_positions_keep_their_file_order(spark, tmp_path, either_r
     assert [referral_id for _, referral_id in positions] == ids
 
 
+def test_parts_with_different_headers_are_refused(spark, tmp_path, either_reader):
+    (tmp_path / "first.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "second.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="header"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_history_without_ids_is_ordered_by_its_lines(spark, tmp_path):
     (tmp_path / LEADS.file_name).write_text("lead_id,source_category\nl,null\nl,online\nl,offline\n")
     assert rows_of(first_lead(spark, str(tmp_path)), "source_category") == [("Online",)]

@@ -12,7 +12,7 @@ from vouchline.operators import ordered
 from vouchline.operators.joins import GrainError, lookup
 from vouchline.operators.moving import moving_counts
 from vouchline.operators.ranking import number_rows
-from vouchline.plans.enrich import Dimensions, with_referrer
+from vouchline.plans.enrich import MAX_BROADCAST_REFERRALS, Dimensions, with_referrer
 from vouchline.sources import scratch
 from vouchline.sources.schemas import MEMBERS
 
@@ -113,6 +113,13 @@ def test_the_report_joins_force_no_broadcast_and_use_no_single_partition(spark,
     assert "Broadcast" not in plan and "SinglePartition" not in plan
 
 
+def test_only_a_counted_few_referrals_are_broadcast_to_filter_the_dimensions(spark, small_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    referrals, dimensions = queries.clean_referrals(spark, small_dir), Dimensions.read(spark, small_dir)
+    assert "SortMergeJoin" not in plan_of(dimensions.limited_to(referrals, referrals.count()).payments)
+    assert dimensions.limited_to(referrals, MAX_BROADCAST_REFERRALS + 1) is dimensions
+
+
 def test_cleaning_does_not_shuffle(spark, small_dir):
     assert "Exchange" not in plan_of(queries.clean_transactions(spark, small_dir))
 

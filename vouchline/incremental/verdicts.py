@@ -48,7 +48,7 @@ def refresh(table: KeyedTable, stored_referrals: DataFrame, dimensions: Dimensio
     count = outdated.count()
     if count:
         starting = verdicts.join(outdated, "referral_id", "left_semi").select("referral_id", "was_valid", "old_reason")
-        renewed = assess(outdated, dimensions.limited_to(outdated)).select(*_VERDICT, *_VERSION)
+        renewed = assess(outdated, dimensions.limited_to(outdated, count)).select(*_VERDICT, *_VERSION)
         table.upsert(renewed.join(starting, "referral_id", "left"), table.next_batch_no())
     return count
 

@@ -39,6 +39,8 @@ ENRICHED_COLUMNS = (
     "transaction_location", "transaction_type",
 )
 
+MAX_BROADCAST_REFERRALS = 500_000
+
 _REFERRAL_CLOCKS = ("referrer_zone", "referral_at_local", "updated_at_local")
 
 _CHANNEL = """
@@ -122,15 +124,17 @@ class Dimensions:
             "transaction_type",
         )
 
-    def limited_to(self, referrals: DataFrame) -> "Dimensions":
-        """Just the rows that a few referrals can join.
+    def limited_to(self, referrals: DataFrame, count: int) -> "Dimensions":
+        """Just the rows that these ``count`` referrals can join; all rows if their keys are too many to broadcast.
 
-        An outer join would shuffle each large dimension whole. A semi-join with the few keys can filter it as
-        it is scanned, even before its history is collapsed.
+        An outer join would shuffle each large dimension whole. A semi-join with the few keys filters it as it
+        is scanned, even before its history is collapsed.
         """
+        if count > MAX_BROADCAST_REFERRALS:
+            return self
 
         def with_keys(dimension: DataFrame, keys: DataFrame) -> DataFrame:
-            return dimension.join(keys.distinct(), keys.columns, "left_semi")
+            return dimension.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
 
         limited = copy(self)
         limited.statuses, limited.rewards = self.statuses, self.rewards

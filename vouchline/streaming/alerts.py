@@ -36,9 +36,9 @@ class ReferralAlerts(StreamJob):
         return streams[REFERRALS]
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        referrals, dimensions = clean(batch, REFERRALS), self._dimensions
-        if batch.count() < SMALL_BATCH_SHARE * self._logged_referrals:
-            dimensions = dimensions.limited_to(referrals)
+        referrals, count, dimensions = clean(batch, REFERRALS), batch.count(), self._dimensions
+        if count < SMALL_BATCH_SHARE * self._logged_referrals:
+            dimensions = dimensions.limited_to(referrals, count)
         invalid = where_computed(assess(referrals, dimensions), "NOT is_business_logic_valid")
         self._alerts.write(invalid.select(*ALERT_COLUMNS), batch_no)
 
