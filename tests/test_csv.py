@@ -1,6 +1,8 @@
 """Reading and writing CSV. The awkward cells and broken lines are made up for the tests."""
 
 import csv
+import io
+import random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -11,7 +13,7 @@ from vouchline.functions.literals import literal_table
 from vouchline.jobs.extracts import REJECTED_NAME, write_extracts
 from vouchline.plans.history import first_lead
 from vouchline.sources.catalog import read_extract_files, read_source
-from vouchline.sources.csv_files import MAX_TASK_BYTES_SETTING, read_csv, write_csv
+from vouchline.sources.csv_files import read_csv, write_csv
 from vouchline.sources.extracts import LINES_PER_BLOCK, split_records
 from vouchline.sources.schemas import LEADS, REFERRALS, REWARDS
 
@@ -22,11 +24,11 @@ ROWS = [(cell, f"{number:02}", cell) for number, cell in enumerate(CELLS)]
 @pytest.fixture
 def shared_files(configure):
     """Share even small files among tasks, in blocks so short that records straddle them."""
-    configure({MAX_TASK_BYTES_SETTING: 1, "spark.sql.files.maxPartitionBytes": 2_500})
+    configure({"spark.sql.files.maxPartitionBytes": 2_500})
 
 
 @pytest.fixture(params=["one task per file", "many tasks per file"])
-def either_reader(request):
+def any_split(request):
     if request.param == "many tasks per file":
         request.getfixturevalue("shared_files")
 
@@ -39,29 +41,69 @@ def test_records_that_straddle_tasks_are_put_together_in_order(spark, tmp_path,
     assert [row[1:] for row in read] == rows
 
 
-def test_a_stray_quote_in_a_shared_file_is_refused(spark, tmp_path, shared_files):
-    (tmp_path / "t.csv").write_text('a,b\n1,2\n3,5" disk\n6,7\n')
-    with pytest.raises(SparkRuntimeException, match="stray quote on line 3"):
-        read_csv(spark, str(tmp_path / "t.csv"))
+def read_text(spark, tmp_path, content: str) -> list[tuple]:
+    """The rows of a file with this content, in file order."""
+    (tmp_path / "t.csv").write_bytes(content.encode())
+    rows = read_csv(spark, str(tmp_path / "t.csv"), "row_pos")
+    return [row[1:] for row in rows_of(rows, "row_pos", *rows.columns[:-1])]
+
+
+@pytest.mark.parametrize("block_bytes", [2**27, 5])
+def test_odd_lines_mean_the_same_in_blocks_of_any_size(spark, tmp_path, configure, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+    content = '\na,b\n1,true\r\n3,5" disk\n4,6"\na,b\n\r\n5\n"x\r\n\n""y"",z","\r"\r\n"\n",last'
+    assert read_text(spark, tmp_path, content) == [
+        ("1", "true"),
+        ("3", '5" disk'),
+        ("4", '6"'),
+        ("a", "b"),
+        ("5", None),
+        ('x\r\n\n"y",z', "\r"),
+        ("\n", "last"),
+    ]
+
+
+def test_stray_quotes_among_records_of_many_lines_are_read_as_python_reads_them(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 150})
+    rng = random.Random(5)
+    cells = ["", "x", 'x"', 'x""', 'x"y', '""', '"\n"', '",\n,"', '"""\n"""', '"\nx,y\n\n"', '"x"']
+    content = "a,b,c\n" + "".join(",".join(rng.choices(cells, k=3)) + rng.choice(["\n", "\r\n"]) for _ in range(400))
+    _, *expected = csv.reader(io.StringIO(content, newline=""))
+    assert read_text(spark, tmp_path, content) == [tuple(cell or None for cell in row) for row in expected]
+
+
+@pytest.mark.parametrize(
+    ("lines", "complaint"),
+    [
+        ("1,2,,LOST", "more cells than its header on line 3"),
+        ("1,,,LOST", "more cells than its header on line 3"),
+        ("1,2,", "more cells than its header on line 3"),
+        ("1,,3\r", "more cells than its header on line 3"),
+        ('1,"2"x', "text after a closing quote on line 3"),
+        ('1,"open\n2,3\n4,5', "a quote on line 3 that is never closed"),
+        ('1,"open\n2,3\n4,"a\nb"', "a quote before line 5 that is never closed"),
+    ],
+)
+def test_whatever_would_lose_a_cell_fails_with_its_file_and_line(spark, tmp_path, configure, lines, complaint):
+    configure({"spark.sql.files.maxPartitionBytes": 7})
+    with pytest.raises((SparkRuntimeException, ValueError), match=f"t.csv has {complaint}"):
+        read_text(spark, tmp_path, f"a,b\n0,0\n{lines}\n")
 
 
-@pytest.mark.parametrize(("long_line", "line_end"), [("1,2,3", "\n"), ("1,,3", "\r\n")])
-def test_a_short_line_is_padded_and_a_long_one_refused(spark, tmp_path, either_reader, long_line, line_end):
-    (tmp_path / "short.csv").write_text("a,b\n1\n2,3\n", newline=line_end)
-    assert rows_of(read_csv(spark, str(tmp_path / "short.csv"))) == [("1", None), ("2", "3")]
-    (tmp_path / "long.csv").write_text(f"a,b\n{long_line}\n", newline=line_end)
-    with pytest.raises(SparkRuntimeException, match="more cells than its header"):
-        read_csv(spark, str(tmp_path / "long.csv")).count()
+def test_a_cell_that_is_no_integer_fails_with_its_file_and_column(spark, tmp_path):
+    (tmp_path / REWARDS.file_name).write_text("id,reward_type\n1,1\n2,gold\n")
+    with pytest.raises(SparkRuntimeException, match=f"{REWARDS.file_name} .* column reward_type .* gold"):
+        read_source(spark, str(tmp_path), REWARDS).collect()
 
 
-def test_written_cells_are_read_back_unchanged(spark, tmp_path, either_reader):
+def test_written_cells_are_read_back_unchanged(spark, tmp_path, any_split):
     write_csv(literal_table(spark, ROWS, "first string, n string, last string"), str(tmp_path / "t.csv"))
     assert rows_of(read_csv(spark, str(tmp_path / "t.csv"))) == sorted(ROWS)
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
-def test_a_spreadsheet_export_with_crlf_is_read_unchanged(spark, tmp_path, either_reader, quoting, encoding):
+def test_a_spreadsheet_export_with_crlf_is_read_unchanged(spark, tmp_path, any_split, quoting, encoding):
     with open(tmp_path / "t.csv", "w", newline="", encoding=encoding) as file:
         csv.writer(file, quoting=quoting).writerows([("first", "n", "last"), *ROWS, (), ("z", "z", "")])
     rows = read_csv(spark, str(tmp_path / "t.csv"))
@@ -83,7 +125,7 @@ def test_an_unusable_header_is_refused(spark, tmp_path, content, complaint):
         read_source(spark, str(tmp_path), REWARDS)
 
 
-def test_parts_without_positions_keep_their_file_order(spark, tmp_path, either_reader):
+def test_parts_without_positions_keep_their_file_order(spark, tmp_path, any_split):
     ids = [f"r{number * 37 % 1000}" for number in range(1000)]
     (tmp_path / REFERRALS.file_name).mkdir()
     for name, part in {"a 1": ids[:10], "b": ids[10:900], "c%": ids[900:]}.items():
@@ -92,7 +134,7 @@ def test_parts_without_positions_keep_their_file_order(spark, tmp_path, either_r
     assert [referral_id for _, referral_id in positions] == ids
 
 
-def test_parts_with_different_headers_are_refused(spark, tmp_path, either_reader):
+def test_parts_with_different_headers_are_refused(spark, tmp_path, any_split):
     (tmp_path / "first.csv").write_text("a,b\n1,2\n")
     (tmp_path / "second.csv").write_text("b,a\n2,1\n")
     with pytest.raises(Exception, match="header"):

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from vouchline.functions.literals import quoted
 from vouchline.functions.text import null_if_missing
 from vouchline.session import concurrently
-from vouchline.sources.csv_files import bind_schema, read_source_csv, write_csv
+from vouchline.sources.csv_files import bind_schema, read_csv, with_integers, write_csv
 from vouchline.sources.folders import child, exists
 from vouchline.sources.schemas import SOURCE_TABLES, SourceTable
 from vouchline.sources.scratch import scratch_folder
@@ -43,16 +43,19 @@ def parquet_path(data_dir: str, table_name: str) -> str:
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:
-    """One raw source: its Parquet table if the folder has that, else all columns of its CSV export."""
+    """One raw source: its Parquet table if the folder has that, else its CSV export as text, with its file order."""
     path = parquet_path(data_dir, table.name)
     if exists(spark, path):
         return spark.read.schema(table.schema).parquet(path)
-    return read_source_csv(spark, child(data_dir, table.file_name), table)
+    # History without ids is numbered by its lines, but a lookup's id is its key and cannot be made up.
+    order_column = None if table.order_column == table.key else table.order_column
+    return read_csv(spark, child(data_dir, table.file_name), order_column)
 
 
 def read_source(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:
     """One raw source with exactly its declared schema. A missing file is an error that names its path."""
-    return bind_schema(read_as_stored(spark, data_dir, table), table)
+    stored = read_as_stored(spark, data_dir, table)
+    return bind_schema(with_integers(stored, child(data_dir, table.file_name), table), table)
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> Tables:
@@ -77,8 +80,11 @@ def export_csv_sources(spark: SparkSession, data_dir: str, output_dir: str) -> N
     """Write the sources that a data folder has as CSV exports, cell for cell. No file is ever replaced."""
 
     def export(table: SourceTable) -> None:
-        if exists(spark, parquet_path(data_dir, table.name)) or exists(spark, child(data_dir, table.file_name)):
-            write_csv(read_as_stored(spark, data_dir, table), child(output_dir, table.file_name), "errorifexists")
+        target, csv_path = child(output_dir, table.file_name), child(data_dir, table.file_name)
+        if exists(spark, parquet_path(data_dir, table.name)):
+            write_csv(read_as_stored(spark, data_dir, table), target, "errorifexists")
+        elif exists(spark, csv_path):
+            write_csv(read_csv(spark, csv_path), target, "errorifexists")
 
     concurrently(spark, export, SOURCE_TABLES)
 

@@ -2,36 +2,18 @@
 
 import csv
 import logging
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.functions.literals import literal_table, quoted
-from vouchline.functions.text import parse_integer
-from vouchline.operators.filters import refuse_rows
-from vouchline.operators.joins import lookup
-from vouchline.sources.csv_records import read_records
-from vouchline.sources.folders import exists, has_file_over
-from vouchline.sources.schemas import ROW_POSITION, Kind, SourceTable
-from vouchline.sources.scratch import materialize
+from vouchline.functions.literals import array_literal
+from vouchline.functions.text import null_if_missing, parse_integer
+from vouchline.sources.csv_records import read_records, split_cells
+from vouchline.sources.folders import exists
+from vouchline.sources.schemas import Kind, SourceTable
 
 log = logging.getLogger(__name__)
 
-# A file larger than this is shared among tasks, at the price of a shuffle.
-MAX_TASK_BYTES_SETTING = "spark.vouchline.maxCsvTaskBytes"
-DEFAULT_MAX_TASK_BYTES = 2**30
-
-# ``monotonically_increasing_id`` counts a task's rows in its lower 33 bits.
-_ROWS_PER_TASK = 2**33
-_MAX_LINES_PER_PART = 2**40
-_SURPLUS = "_surplus"
-
-
-class _Header(NamedTuple):
-    line: str
-    names: list[str]
-
 
 def write_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a folder of CSV parts, each with a header, in partition order; by default in place of an earlier one."""
@@ -50,32 +32,44 @@ def write_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:
 def read_csv(spark: SparkSession, path: str, order_column: str | None = None) -> DataFrame:
     """Read a CSV file, or a folder of parts with equal headers, as text columns named by the header.
 
-    A short line is padded with nulls, and a line with cells beyond the header is an error. If the header lacks
-    ``order_column``, a ``row_pos`` is added that rises in file order, with parts taken in name order.
+    An empty cell is null, a short record is padded with nulls, and a quote inside an unquoted cell is an ordinary
+    character. Whatever would lose a cell fails, naming file and line: surplus cells, even empty ones, an unclosed
+    quote, or text after a closing one. If the header lacks ``order_column``, that column is added, and rises in
+    file order, with parts taken in name order.
     """
-    header = _read_header(spark, path)
-    is_large = has_file_over(spark, path, int(spark.conf.get(MAX_TASK_BYTES_SETTING, str(DEFAULT_MAX_TASK_BYTES))))
-    read = _read_by_record if is_large else _read_by_file
-    return read(spark, path, header, order_column is not None and order_column not in header.names)
+    names = _read_header(spark, path)
+    # Generating the cells, instead of projecting them, stops later filters from parsing the record again.
+    records = read_records(spark, path).withColumn("cells", F.explode(F.array(split_cells(F.col("record")))))
+    problem = (
+        F.when(F.isnull("cells"), "text after a closing quote")
+        .when(F.col("is_header") & (F.col("cells") != array_literal(names, "string")), "another header")
+        .when(F.size("cells") > len(names), "more cells than its header")
+    )
+    complaint = F.raise_error(F.format_string("%s has %s on line %d", "part", problem, "line_no"))
+    rows = records.where(F.when(problem.isNull(), ~F.col("is_header")).otherwise(complaint))
+    columns = [F.expr(f"nullif(get(cells, {place}), '')").alias(name) for place, name in enumerate(names)]
+    if order_column is not None and order_column not in names:
+        columns.append(F.col("position").alias(order_column))
+    return rows.select(*columns)
 
 
-def read_source_csv(spark: SparkSession, path: str, table: SourceTable) -> DataFrame:
-    """Read one export with all the columns of its header, the declared integers typed, and its file order."""
-    rows = read_csv(spark, path, table.order_column)
+def with_integers(rows: DataFrame, path: str, table: SourceTable) -> DataFrame:
+    """Type the declared integer columns of the export at ``path``. Reading a cell that is no integer fails."""
     types = dict(rows.dtypes)
-    integers = [name for name in table.columns_of(Kind.INTEGER) if types.get(name) == "string"]
-    return rows.withColumns({name: parse_integer(name) for name in integers})
+    typed = {}
+    for name in (name for name in table.columns_of(Kind.INTEGER) if types.get(name) == "string"):
+        complaint = F.concat(F.lit(f"{path} has a cell in its column {name} that is no whole number: "), name)
+        typed[name] = F.coalesce(parse_integer(name), null_if_missing(name, F.raise_error(complaint)))
+    return rows.withColumns(typed)
 
 
 def bind_schema(rows: DataFrame, table: SourceTable) -> DataFrame:
     """Give an export exactly its declared columns, by name.
 
-    The key must exist. History without ids is numbered by its file order, and other absent columns are null.
+    The key must exist. Other absent columns are null.
     """
     if table.key not in rows.columns:
         raise ValueError(f"{table.file_name} lacks its key column {table.key}")
-    if table.order_column not in rows.columns:
-        rows = rows.withColumnRenamed(ROW_POSITION, table.order_column)
     absent = [name for name in table.columns if name not in rows.columns]
     if absent:
         log.warning("%s lacks the columns %s; they are read as null", table.file_name, ", ".join(absent))
@@ -87,85 +81,17 @@ def bind_schema(rows: DataFrame, table: SourceTable) -> DataFrame:
     )
 
 
-def _read_header(spark: SparkSession, path: str) -> _Header:
+def _read_header(spark: SparkSession, path: str) -> list[str]:
     if not exists(spark, path):
         raise FileNotFoundError(f"Source file not found: {path}")
     opening_lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    first = opening_lines.where(F.col("value").rlike(r"\S")).first()
+    first = opening_lines.where(~F.col("value").isin("", "\r")).first()
     if first is None:
         raise ValueError(f"{path} has no header")
-    names = next(csv.reader([first.value.removeprefix("\ufeff")]))
+    try:
+        names = next(csv.reader([first.value], strict=True))
+    except csv.Error as error:
+        raise ValueError(f"{path} has a header that is badly quoted, or not on one line") from error
     if len({name.lower() for name in names}) < len(names):
         raise ValueError(f"{path} repeats a column name in its header")
-    return _Header(first.value, names)
-
-
-def _read_by_file(spark: SparkSession, path: str, header: _Header, add_position: bool) -> DataFrame:
-    """Read with Spark's own CSV source, which gives each file to one task."""
-    # Left to detect CRLF by itself, the source would also rewrite the line breaks inside quoted cells.
-    *leading, last = header.names
-    last_as_read = last + "\r" if header.line.endswith(last + "\r") else last
-    rows = spark.read.csv(
-        path,
-        schema=_text_schema([*leading, last_as_read, "_misfit"]),
-        columnNameOfCorruptRecord="_misfit",
-        header=True,
-        enforceSchema=False,
-        multiLine=True,
-        escape='"',
-        lineSep="\n",
-    )
-    if add_position:
-        # One task reads a part from top to bottom, so its counter rises with the lines.
-        line_no = F.monotonically_increasing_id() % _ROWS_PER_TASK
-        rows = _with_position(rows.withColumns({"_part": F.col("_metadata.file_name"), "_line_no": line_no}), path)
-    if header.line.endswith("\r"):
-        rows = _without_carriage_returns(rows.withColumnRenamed(last_as_read, last), header.names)
-    # A line that does not fit is too long if it reaches the last column, or has a value beyond it.
-    reaches_end = F.col(quoted(last)).isNotNull() | _parse(F.col("_misfit"), header)[_SURPLUS].rlike(r"\S")
-    return _refuse_long_lines(rows, F.isnotnull("_misfit") & reaches_end, path).drop("_misfit")
-
-
-def _read_by_record(spark: SparkSession, path: str, header: _Header, add_position: bool) -> DataFrame:
-    """Read with many tasks per file, once, into a scratch table."""
-    text = F.regexp_replace("record", r"\r\z", "")
-    records = read_records(spark, path).where(~text.isin("", header.line.removesuffix("\r")))
-    records = refuse_rows(records, F.expr("line_no = 1"), F.format_string("%s has another header", "part"))
-    rows = records.select(
-        F.inline(F.array(_parse(text, header))), F.col("part").alias("_part"), F.col("line_no").alias("_line_no")
-    )
-    rows = _refuse_long_lines(rows, F.isnotnull(_SURPLUS), path).drop(_SURPLUS)
-    return materialize(_with_position(rows, path) if add_position else rows.drop("_part", "_line_no"))
-
-
-def _text_schema(names: list[str]) -> str:
-    return ", ".join(f"{quoted(name)} string" for name in names)
-
-
-def _parse(record: Column, header: _Header) -> Column:
-    return F.from_csv(record, _text_schema([*header.names, _SURPLUS]), {"escape": '"'})
-
-
-def _refuse_long_lines(rows: DataFrame, is_long: Column, path: str) -> DataFrame:
-    return refuse_rows(rows, is_long, F.lit(f"{path} has a line with more cells than its header"))
-
-
-def _with_position(rows: DataFrame, path: str) -> DataFrame:
-    """Turn ``_part`` and ``_line_no`` into one number that rises with the part's name and then with the line."""
-    spark = rows.sparkSession
-    names = sorted(file.rsplit("/", 1)[-1] for file in spark.read.text(path).inputFiles())
-    numbered = lookup(rows, literal_table(spark, enumerate(names), "_part_no bigint, _part string"), "_part")
-    position = F.col("_part_no") * _MAX_LINES_PER_PART + F.col("_line_no")
-    return numbered.withColumn(ROW_POSITION, position).drop("_part", "_part_no", "_line_no")
-
-
-def _without_carriage_returns(rows: DataFrame, names: list[str]) -> DataFrame:
-    """Drop the CR that ends each line of a CRLF file, and the blank lines that consist of nothing else."""
-
-    def trimmed(name: str) -> Column:
-        cell = F.col(quoted(name))
-        may_end_line = F.isnotnull("_misfit") | F.lit(name == names[-1])
-        return F.when(may_end_line, F.nullif(F.regexp_replace(cell, r"\r\z", ""), F.lit(""))).otherwise(cell)
-
-    is_blank = F.col(quoted(names[0])).eqNullSafe("\r") & (F.isnotnull("_misfit") | F.lit(len(names) == 1))
-    return rows.where(~is_blank).withColumns({name: trimmed(name) for name in names})
+    return names

@@ -1,43 +1,152 @@
-"""Finding the records of a very large CSV file with many tasks.
+"""Finding the records of CSV files of any size with many tasks.
 
-Spark gives a whole CSV file to one task if its cells may hold line breaks, because a task that starts in the
-middle cannot tell whether it is inside quotes. The number of quotes before that point can: it is a running sum.
+Spark gives a whole CSV file to one task if its cells may hold line breaks, because a task that starts in the middle
+cannot tell whether it is inside quotes. Here the files are read as lines, block by block. The few lines that can
+open or close a quoted cell are reduced to one summary row per block, and these rows tell each block how it starts.
+Only the lines of records that span several are then gathered.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.operators.collapse import aggregate
 from vouchline.operators.filters import refuse_rows
-from vouchline.operators.ordered import ordered_groups, row_number, running_sum
+from vouchline.operators.joins import union_all
 from vouchline.sources.scratch import materialize
 
-# A cell is wholly quoted, with inner quotes doubled, or has no quote. Possessive matching keeps the patterns
-# linear, and off the call stack, on lines of any length.
+# A cell is wholly quoted, with inner quotes doubled, or does not start with a quote. Possessive matching keeps the
+# patterns linear, and off the call stack, on lines of any length.
 _OPEN_CELL = r'"(?:[^"]++|"")*+'
-CELL_PATTERN = rf'{_OPEN_CELL}"|[^",]*+'
-_ENDS_INSIDE_QUOTES = rf"\A(?:(?>{CELL_PATTERN}),)*+{_OPEN_CELL}\z"
+QUOTED_CELL = f'{_OPEN_CELL}"'
+_CELL = rf'{QUOTED_CELL}|(?!")[^,]*+'
+_ENDS_INSIDE_QUOTES = rf"\A(?:(?>{_CELL}),)*+{_OPEN_CELL}\z"
+_ENDS_A_RECORD = rf"\A(?:(?>{_CELL}),)*+(?>{_CELL})\r?\z"
+
+# The number of a block's turns before a line, by binary search.
+_TURNS_PASSED = """if(size(turns) = 0, 0, aggregate(sequence(int(log2(size(turns))) + 1, 0), 0, (passed, bit) ->
+    if(try_element_at(turns, passed + shiftleft(1, bit)) < counter, passed + shiftleft(1, bit), passed)))"""
+
+
+def split_cells(record: Column, cell_pattern: str = _CELL) -> Column:
+    """The unquoted cells of one record, or null if it is badly quoted."""
+
+    def unquote(cell: Column) -> Column:
+        inner = cell.substr(F.lit(2), F.length(cell) - 2)
+        return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+
+    is_well_formed = record.rlike(rf"\A(?>{cell_pattern})(?:,(?>{cell_pattern}))*+\z")
+    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({cell_pattern}),"), 1)
+    return F.when(~record.contains('"'), F.split(record, ",")).when(is_well_formed, F.transform(cells, unquote))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The text of each ``record`` of a file or folder, with its ``part`` file and its first ``line_no``."""
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_name").alias("part"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("counter"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("is_odd"),
-    )
-    # A line with an odd number of quotes opens a record of several lines, and the next such line closes it.
-    in_file_order = ordered_groups(materialize(lines), ["part"], ["block", "counter"])
-    numbered = in_file_order.measure(line_no=row_number(), odd_lines=running_sum("is_odd")).rows
-    is_whole = F.expr("is_odd = 0 AND odd_lines % 2 = 0")
-    is_stray = F.expr("is_odd = 1 AND odd_lines % 2 = 1") & ~F.col("line").rlike(_ENDS_INSIDE_QUOTES)
-    complaint = F.format_string("%s has a stray quote on line %d", "part", "line_no")
-    joined = aggregate(
-        refuse_rows(numbered.where(~is_whole), is_stray, complaint),
-        ["part", F.expr("(odd_lines + 1) DIV 2 AS record_no")],
+    """Each ``record`` of a file or folder, with its ``part`` file, its first ``line_no`` and whether it ``is_header``.
+
+    A record ends at LF or CRLF outside quotes, and empty lines are skipped. Its ``position`` rises with the part's
+    name and then with the line. A part that ends inside quotes fails here, naming the line on which they open.
+    """
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").selectExpr(
+            "value AS line",
+            "_metadata.file_path AS part",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS counter",
+            r"value IN ('', '\r') AS is_empty",
+            f"""contains(value, '"') AND value RLIKE r'{_ENDS_INSIDE_QUOTES}' AS opens""",
+            f"""contains(value, '"') AND '"' || value RLIKE r'{_ENDS_A_RECORD}' AS closes""",
+        )
+    )
+    blocks = materialize(_place_blocks(_summarise_blocks(lines)))
+    if unclosed := blocks.where("is_unclosed").select("part", "last_turn").first():
+        raise ValueError(f"{unclosed.part} has a quote on line {unclosed.last_turn} that is never closed")
+    placed = (
+        lines.join(blocks, ["part", "block"])
+        .selectExpr("*", f"explode(array({_TURNS_PASSED})) AS passed")
+        .selectExpr(
+            "part",
+            "line",
+            "is_empty",
+            "opens",
+            "closes",
+            "header_line",
+            "lines_before_part",
+            "counter + line_shift AS line_no",
+            "turns_before + passed AS turn_no",
+        )
+    )
+    is_whole = F.expr("turn_no % 2 = 0 AND NOT opens")
+    whole = placed.where(is_whole).where("NOT is_empty").withColumnRenamed("line", "record")
+    return union_all([whole, _join_lines(placed.where(~is_whole))]).selectExpr(
+        "part",
+        "line_no",
+        "line_no = header_line AS is_header",
+        "lines_before_part + line_no AS position",
+        r"if(endswith(record, '\r'), left(record, length(record) - 1), record) AS record",
+    )
+
+
+def _with_quote_state(steps: DataFrame, order: str) -> DataFrame:
+    """Add ``inside`` and ``inside_else``: whether a step starts in quotes if the first does not, or else does.
+
+    A step ``opens`` if it leads from outside quotes to inside, and ``closes`` if it leads the other way. One that
+    does both reverses the state, and one that does only either leaves the same state whatever came before.
+    """
+    before = f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        steps.selectExpr("*", f"count_if(opens AND closes) {before} % 2 = 1 AS reversed")
+        .selectExpr("*", f"last(if(opens = closes, NULL, opens <> reversed), true) {before} AS known")
+        .selectExpr("*", "nvl(known, false) <> reversed AS inside", "nvl(known, true) <> reversed AS inside_else")
+    )
+
+
+def _summarise_blocks(lines: DataFrame) -> DataFrame:
+    """Per block: its lines, and for either way of starting the *turns*, the lines that really open or close quotes."""
+    steps = _with_quote_state(lines.where("opens OR closes"), "PARTITION BY part, block ORDER BY counter")
+    turns = "sort_array(collect_list(if(if({}, closes, opens), counter, NULL)))"
+    sizes = aggregate(
+        lines,
+        ["part", "block"],
+        size="count(*)",
+        first_counter="min(counter)",
+        first_filled="min(if(is_empty, NULL, counter))",
+    )
+    quotes = aggregate(steps, ["part", "block"], turns=turns.format("inside"), turns_else=turns.format("inside_else"))
+    return sizes.join(quotes, ["part", "block"], "left").withColumns(
+        {name: F.expr(f"nvl({name}, array())") for name in ("turns", "turns_else")}
+    )
+
+
+def _place_blocks(blocks: DataFrame) -> DataFrame:
+    """Tell each block its real turns, and what came before it. These windows hold one row per block."""
+    in_part, earlier = "PARTITION BY part ORDER BY block", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    in_folder = "PARTITION BY regexp_replace(part, '[^/]*$', '') ORDER BY part, block"
+    steps = blocks.selectExpr("*", "size(turns) % 2 = 1 AS opens", "size(turns_else) % 2 = 1 AS closes")
+    return (
+        _with_quote_state(steps.repartition(1), in_part)
+        .withColumn("turns", F.expr("if(inside, turns_else, turns)"))
+        .selectExpr("*", f"nvl(sum(size) OVER ({in_part} {earlier}), 0) AS lines_before")
+        .selectExpr("*", "lines_before + 1 - first_counter AS line_shift")
+        .selectExpr(
+            "part",
+            "block",
+            "turns",
+            "line_shift",
+            f"nvl(sum(size(turns)) OVER ({in_part} {earlier}), 0) AS turns_before",
+            f"nvl(sum(size) OVER ({in_folder} {earlier}), 0) - lines_before AS lines_before_part",
+            "min(first_filled + line_shift) OVER (PARTITION BY part) AS header_line",
+            "sum(size(turns)) OVER (PARTITION BY part) % 2 = 1 AS is_unclosed",
+            "max(try_element_at(turns, -1) + line_shift) OVER (PARTITION BY part) AS last_turn",
+        )
+    )
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Put together the records of several lines. One that a later cell's quote has cut off fails beforehand."""
+    is_cut_off = F.expr(f"""turn_no % 2 = 1 AND NOT closes AND '"' || line NOT RLIKE r'{_ENDS_INSIDE_QUOTES}'""")
+    complaint = F.format_string("%s has a quote before line %d that is never closed", "part", "line_no")
+    return aggregate(
+        refuse_rows(lines, is_cut_off, complaint),
+        ["part", "header_line", "lines_before_part", F.expr("turn_no DIV 2 AS record_no")],
         line_no="min(line_no)",
-        record=r"array_join(array_sort(collect_list(struct(line_no, line))).line, '\n')",
+        record=r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')",
     )
-    return numbered.where(is_whole).selectExpr("part", "line_no", "line AS record").union(joined.drop("record_no"))

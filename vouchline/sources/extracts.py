@@ -8,32 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.functions.text import null_if_missing
-from vouchline.sources.csv_records import CELL_PATTERN
+from vouchline.sources.csv_records import QUOTED_CELL, split_cells
 from vouchline.sources.schemas import REFERRALS
 
 PROBLEMS = BAD_QUOTING, BAD_CELL_COUNT, MISSING_ID = ("bad_quoting", "bad_cell_count", "missing_id")
 LINES_PER_BLOCK = 1_000
 
-_LINE = rf"\A(?>{CELL_PATTERN})(?:,(?>{CELL_PATTERN}))*+\z"
+# In an extract, a cell that is not wholly quoted may have no quote at all.
+_STRICT_CELL = f'{QUOTED_CELL}|[^",]*+'
 _LINE_BREAK = r"\r?\n"
 
 
-def split_cells(line: Column) -> Column:
-    """The unquoted cells of one line, or null if it is badly quoted."""
-
-    def unquote(cell: Column) -> Column:
-        inner = cell.substr(F.lit(2), F.length(cell) - 2)
-        return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CELL_PATTERN}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), F.transform(quoted_cells, unquote))
-
-
 def with_header(files: DataFrame) -> DataFrame:
     """Add each file's ``header`` cells; none if its first line is absent, empty or badly quoted."""
     first_line = F.regexp_replace(F.split("content", _LINE_BREAK, 2)[0], r"\A\ufeff", "")
     line = F.col("first_line")
-    header = F.coalesce(F.when(line != "", split_cells(line)), F.array())
+    header = F.coalesce(F.when(line != "", split_cells(line, _STRICT_CELL)), F.array())
     return files.withColumn("first_line", first_line).withColumn("header", header).drop("first_line")
 
 
@@ -59,7 +49,7 @@ def split_records(files: DataFrame) -> DataFrame:
         .where("line <> ''")
     )
     # Generating the cells, instead of projecting them, stops later filters from parsing the line again.
-    cells = F.explode(F.array(split_cells(F.col("line")))).alias("cells")
+    cells = F.explode(F.array(split_cells(F.col("line"), _STRICT_CELL))).alias("cells")
     problem = (
         F.when(F.isnull("cells"), BAD_QUOTING)
         .when(F.size("cells") != F.size("header"), BAD_CELL_COUNT)

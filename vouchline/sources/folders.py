@@ -1,5 +1,8 @@
 """Folder operations on whatever file system Spark itself reads: HDFS, an object store or a local disk."""
 
+from collections.abc import Callable
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -39,14 +42,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether a file, or any file in a folder, has more than ``size`` bytes."""
-    file_system, location = _resolve(spark, path)
-    if file_system.getContentSummary(location).getLength() <= size:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(f"length > {size}").isEmpty()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _resolve(spark, path)
@@ -54,13 +49,24 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"Cannot create the folder {path}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that lasts until the application exits. An existing path is refused."""
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file from this machine. An existing path is refused."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Create a new folder, which lasts until the application exits or the returned function is called.
+
+    An existing path is refused, so nothing is ever removed that was not made here.
+    """
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     make_folder(spark, path)
     file_system.deleteOnExit(location)
+    return lambda: file_system.cancelDeleteOnExit(location) and file_system.delete(location, True)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

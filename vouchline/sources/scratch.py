@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,9 @@ from vouchline.sources.folders import child, make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For each table that :func:`materialize` returned, the function that removes its folder.
+_REMOVERS = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may leave it unset."""
@@ -20,7 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="vouchline-")
+        folder = _new_name(tempfile.gettempdir(), "session")
+        make_temporary_folder(spark, folder)
     if in_use is None or urlparse(folder).path.rstrip("/") not in in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -28,11 +33,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder inside the shared folder. It is removed when the application exits."""
-    path = child(shared_folder(spark), f"vouchline-{purpose}-{uuid.uuid4().hex}")
+    path = _new_name(shared_folder(spark), purpose)
     make_temporary_folder(spark, path)
     return path
 
 
+def _new_name(parent: str, purpose: str) -> str:
+    return child(parent, f"vouchline-{purpose}-{uuid.uuid4().hex}")
+
+
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Write a table, replacing an earlier version, and return it as read back."""
     frame.write.parquet(path, mode="overwrite")
@@ -45,7 +54,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table can be read column by column, and its true size is known to the planner.
     Estimated sizes would multiply with every self-join of an iterative job.
     """
-    return write_parquet(frame, child(scratch_folder(frame.sparkSession, "step"), "rows"))
+    folder = _new_name(shared_folder(frame.sparkSession), "step")
+    remove = make_temporary_folder(frame.sparkSession, folder)
+    stored = write_parquet(frame, child(folder, "rows"))
+    _REMOVERS[stored] = remove
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of :func:`materialize` that nothing will read again. Any other frame is left alone."""
+    for table in tables:
+        if remove := _REMOVERS.pop(table, None):
+            remove()
+
+
+def supersede(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, and release the state that it was computed from."""
+    stored = materialize(new)
+    release(old)
+    return stored
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
