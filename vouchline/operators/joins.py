@@ -6,17 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchline.session import set_defaults
-
-# Have AQE split an oversized join partition early, even where that costs a later shuffle. Rows here are narrow
-# and costly to process, so Spark's default of 256 MB would already be a long straggler.
-SKEW_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16MB",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16MB",
-}
-
 
 class GrainError(RuntimeError):
     """Joins that should have kept one row per input row dropped or multiplied some."""
@@ -35,7 +24,6 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     the join key would be joined in place instead, leaving a hot key in one task. Joining on the key's hash as
     well changes no match, but gets the dimension the shuffle of its own that splitting needs.
     """
-    set_defaults(facts.sparkSession, SKEW_SETTINGS)
     aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     fact_types, dimension_types = dict(facts.dtypes), dict(dimension.dtypes)
     equalities = [f"{key} = {alias}" for key, alias in aliases.items()]

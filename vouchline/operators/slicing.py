@@ -15,7 +15,6 @@ from vouchline.functions.literals import array_literal
 
 MIN_SLICE_ROWS_SETTING = "spark.vouchline.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
-MAX_SLICES = 8_192
 _SAMPLES_PER_SLICE = 8
 _MIN_SAMPLES = 512
 
@@ -32,17 +31,17 @@ class Sample:
 
     @property
     def cuts(self) -> Sequence[Position]:
-        """The ascending positions at which a new slice starts; fewer than :data:`MAX_SLICES`."""
+        """The ascending positions at which a new slice starts; fewer than two per shuffle partition."""
         return self.positions[self.spacing :: self.spacing]
 
 
 def sample_positions(positions: DataFrame) -> Sample:
     """Sample a table of never-null integer columns in one pass, for two slices per shuffle partition.
 
-    Each of a fixed number of hash buckets yields one position, which bounds what is collected.
+    Each of 16 hash buckets per shuffle partition yields one position, which bounds what is collected.
     """
     settings = positions.sparkSession.conf
-    max_slices = min(2 * int(settings.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    max_slices = 2 * int(settings.get("spark.sql.shuffle.partitions"))
     buckets = max(max_slices * _SAMPLES_PER_SLICE, _MIN_SAMPLES)
     columns = ", ".join(positions.columns)
     drawn = (

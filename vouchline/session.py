@@ -14,9 +14,14 @@ Result = TypeVar("Result")
 
 _SETTINGS_LOCK = RLock()
 
-# Settings that Spark only reads at start-up. No result depends on them.
+# The settings that jobs start with. No result depends on them, and a session built elsewhere is never changed.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Have AQE split an oversized join partition early, even where that costs a later shuffle. Rows here are narrow
+    # and costly to process, so Spark's default of 256 MB would already be a long straggler.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # Above 2,000 partitions Spark averages shuffle block sizes, which would hide hot keys from AQE.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
