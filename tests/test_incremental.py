@@ -6,14 +6,14 @@ from tests.compare import assert_matches_sql, rows_of
 from tests.programme import deliver, read_folder, write_folder
 from vouchline.functions.literals import literal_table
 from vouchline.incremental.members import member_table, update_members
-from vouchline.incremental.referrals import newest_versions, referral_table, update_referrals
+from vouchline.incremental.referrals import merged_files, newest_versions, referral_table, update_referrals
 from vouchline.incremental.sql import NEWEST_REFERRALS_SQL, REFRESHED_VERDICTS_SQL
 from vouchline.incremental.verdicts import refresh, update_verdicts, verdict_table
 from vouchline.plans.enrich import Dimensions
 from vouchline.plans.extracts import accepted_referrals
 from vouchline.sources.catalog import read_extract_files
 from vouchline.sources.extracts import split_records
-from vouchline.sources.stored import KeyedTable
+from vouchline.sources.stored import KeyedTable, TimedTable
 
 
 def test_a_keyed_table_is_right_before_and_after_compaction(spark, tmp_path):
@@ -27,6 +27,19 @@ def test_a_keyed_table_is_right_before_and_after_compaction(spark, tmp_path):
     assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["batch_no=0", "batch_no=3"]
 
 
+def test_a_timed_table_retires_rows_and_folds_its_folders(spark, tmp_path):
+    table = TimedTable(spark, str(tmp_path), "id", fan_in=2)
+    for batch_no in range(7):
+        added = spark.range(10 * batch_no, 10 * batch_no + 2)
+        retired = spark.range(60).where(f"id = {10 * batch_no - 10}")
+        table.write(added, retired, batch_no)
+    for before, folders in {1: 1, 2: 1, 3: 2, 4: 1, 6: 2, 7: 3}.items():
+        rows = table.read(before)
+        assert rows_of(rows) == sorted([(10 * before - 10,), *((10 * batch_no + 1,) for batch_no in range(before))])
+        assert len({file.rpartition("/")[0] for file in rows.inputFiles()}) == folders
+    assert spark.read.parquet(str(tmp_path / "batch_no=3")).count() == 5
+
+
 def test_a_half_written_batch_is_invisible_and_then_replaced(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(spark.range(0, 2), 0)
@@ -41,7 +54,7 @@ def test_referral_merges_resume_after_a_stop_and_ignore_repeats(spark, awkward_d
     merge = KeyedTable.merge
 
     def merge_once(table, rows, combine):
-        if table.receipts():
+        if merged_files(table).next_batch_no():
             raise InterruptedError
         merge(table, rows, combine)
 
@@ -53,19 +66,21 @@ def test_referral_merges_resume_after_a_stop_and_ignore_repeats(spark, awkward_d
 
     table = referral_table(spark, str(tmp_path))
     batches = table.next_batch_no()
-    assert batches == 1 + len(table.receipts())
+    assert batches == 1 + merged_files(table).next_batch_no()
     update_referrals(spark, awkward_dir, str(tmp_path))
     assert table.next_batch_no() == batches
     table.merge(accepted_referrals(split_records(read_extract_files(spark, awkward_dir))), newest_versions)
     assert rows_of(table.read(), *resumed.columns) == rows_of(resumed)
 
 
-def test_verdicts_follow_files_as_they_arrive_and_then_rest(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("first_to_arrive", [slice(3), slice(3, None)], ids=["in order", "lowest ids last"])
+def test_verdicts_follow_files_as_they_arrive_and_then_rest(spark, awkward_dir, tmp_path, first_to_arrive):
     store, tables = str(tmp_path / "store"), read_folder(awkward_dir)
-    tables["referral_files"] = sorted(tables["referral_files"], key=lambda file: file["file_id"])[:3]
+    tables["referral_files"] = sorted(tables["referral_files"], key=lambda file: file["file_id"])[first_to_arrive]
     update_verdicts(spark, write_folder(tmp_path / "earlier", **tables), store)
     assert_matches_sql(update_verdicts(spark, awkward_dir, store), REFRESHED_VERDICTS_SQL, awkward_dir)
     stored = referral_table(spark, store).read()
+    assert_matches_sql(stored.drop("line_no"), NEWEST_REFERRALS_SQL, awkward_dir)
     assert refresh(verdict_table(spark, store), stored, Dimensions.read(spark, awkward_dir)) == 0
 
 

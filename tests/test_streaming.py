@@ -1,6 +1,6 @@
 """Streaming jobs under crashes and late rows. All rows are made up for the tests."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,8 +8,11 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import assert_matches_sql, rows_of
 from tests.programme import deliver, read_folder
 from vouchline.cli import main
+from vouchline.functions.literals import literal_table
 from vouchline.plans.sql import COLLAPSED_LOGS_SQL
 from vouchline.sources.catalog import DataFolder
+from vouchline.sources.schemas import REFERRALS, TRANSACTIONS
+from vouchline.sources.stored import BatchTable, TimedTable
 from vouchline.streaming import sql
 from vouchline.streaming.activity import ReferralWindows, ReferrerSessions
 from vouchline.streaming.alerts import ReferralAlerts
@@ -94,3 +97,57 @@ def test_a_pair_appears_once_both_sides_have_arrived(spark, tmp_path):
     times = (datetime(2025, 1, 1), datetime(2025, 2, 1), 31 * 86_400_000)
     assert pairs_after("r1", claimed="t1", paid="t2") == []
     assert pairs_after("r2", claimed="t2", paid="t1") == [("r1", "t1", *times), ("r2", "t2", *times)]
+
+
+@pytest.fixture
+def rows_read(monkeypatch):
+    """The stored rows, retired ones included, that meet the filter of each read of a timed table."""
+    counts, read = [], TimedTable.read
+
+    def counting_read(table, before, condition="true"):
+        counts.append(table._folders.read(table._in_use(before)).where(condition).count())
+        return read(table, before, condition)
+
+    monkeypatch.setattr(TimedTable, "read", counting_read)
+    return counts
+
+
+def store(job, batch_no: int, **rows: list[dict]) -> None:
+    """Hand a job one batch of raw rows, without starting a stream."""
+    cells = {table: [[row.get(name) for name in table.columns] for row in rows[table.name]] for table in job.sources}
+    tables = {table: literal_table(job.spark, values, table.schema) for table, values in cells.items()}
+    job.store(job.changes(tables), batch_no)
+
+
+def test_an_always_busy_referrer_does_not_make_batches_reread_their_history(spark, tmp_path, rows_read, monkeypatch):
+    job, start, opened, read = ReferrerSessions(spark, str(tmp_path)), datetime(2025, 1, 1), [], BatchTable.read
+
+    def noting_read(table, batches):
+        opened.append((table.path, batches))
+        return read(table, batches)
+
+    monkeypatch.setattr(BatchTable, "read", noting_read)
+    for day in range(5):
+        times = [start + timedelta(days=day, minutes=20 * step) for step in range(72)]
+        rows = [{"referrer_id": "u", "referral_at": str(at), "referee_phone": f"{at.hour}"} for at in times]
+        store(job, day, user_referrals=rows)
+    assert rows_read == [1, 1, 1, 1]
+    assert [batches for path, batches in opened if path.endswith("phones")] == [[day] for day in range(5)]
+    assert rows_of(job.result()) == [("u", start, times[-1], 5 * 72, 24)]
+
+
+def test_matched_claims_are_retired_and_a_late_row_reads_only_its_own_days(spark, tmp_path, rows_read):
+    job = PaymentMatcher(spark, str(tmp_path))
+
+    def claim(year: int) -> dict:
+        return {"referral_id": f"r{year}", "transaction_id": f"t{year}", "referral_at": f"{year}-01-01"}
+
+    def payment(year: int) -> dict:
+        return {"transaction_id": f"t{year}", "transaction_status": "PAID", "transaction_at": f"{year}-01-09"}
+
+    store(job, 0, **{REFERRALS.name: list(map(claim, range(2001, 2011))), TRANSACTIONS.name: [payment(2005)]})
+    store(job, 1, **{REFERRALS.name: [], TRANSACTIONS.name: [payment(2001), payment(2010)]})
+    assert rows_read == [2]
+    assert rows_of(job.result(), "referral_id") == [("r2001",), ("r2005",), ("r2010",)]
+    waiting = rows_of(job.waiting.read(2, "NOT is_payment"), "referral_id")
+    assert waiting == [(f"r{year}",) for year in (2002, 2003, 2004, 2006, 2007, 2008, 2009)]

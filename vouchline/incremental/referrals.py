@@ -12,11 +12,10 @@ from vouchline.sources.catalog import read_extract_files
 from vouchline.sources.extracts import split_records
 from vouchline.sources.folders import child
 from vouchline.sources.schemas import REFERRAL_FIELDS
-from vouchline.sources.scratch import scratch_folder
+from vouchline.sources.scratch import materialize, release, scratch_folder
 from vouchline.sources.stored import KeyedTable
 
 BACKLOG_BATCHES = 2
-_RECEIPT_PREFIX = "files-through-"
 
 
 def referral_table(spark: SparkSession, store_dir: str) -> KeyedTable:
@@ -32,21 +31,27 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return greatest_row(versions, ["referral_id"], ["updated_at", "file_id", "line_no"])
 
 
+def merged_files(table: KeyedTable) -> KeyedTable:
+    """The ``file_id`` of every extract that has been merged into a referral table."""
+    return KeyedTable(table.spark, child(table.path, "merged_files"), ["file_id"])
+
+
 def merge_new_files(table: KeyedTable, files: DataFrame, batches: int = BACKLOG_BATCHES) -> None:
-    """Merge the extracts that arrived since the last merge, in ``batches`` ranges of their rising ``file_id``."""
-    if receipts := table.receipts():
-        files = files.where(F.col("file_id") > max(int(name.removeprefix(_RECEIPT_PREFIX)) for name in receipts))
-    first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
-    if first is None:
-        return
-    bounds = sorted({first + (last + 1 - first) * index // batches for index in range(batches + 1)})
-    deliveries = {
-        f"{_RECEIPT_PREFIX}{end - 1}": accepted_referrals(
-            split_records(files.where(F.col("file_id").between(start, end - 1)))
-        )
-        for start, end in pairwise(bounds)
-    }
-    table.merge_deliveries(deliveries, newest_versions)
+    """Merge the extracts that are not merged yet, whenever they arrived, in ``batches`` ranges of ``file_id``.
+
+    A stop between a merge and the noting of its files repeats that merge, which changes nothing.
+    """
+    merged, new_ids = merged_files(table), files.select("file_id").distinct()
+    if merged.next_batch_no() > 0:
+        new_ids = materialize(new_ids.join(merged.read(), "file_id", "left_anti"))
+        files = files.join(new_ids, "file_id", "left_semi")
+    first, last = new_ids.agg(F.min("file_id"), F.max("file_id")).first()
+    bounds = {first + (last + 1 - first) * index // batches for index in range(batches + 1) if first is not None}
+    for start, end in pairwise(sorted(bounds)):
+        in_batch = F.col("file_id").between(start, end - 1)
+        table.merge(accepted_referrals(split_records(files.where(in_batch))), newest_versions)
+        merged.upsert(new_ids.where(in_batch), merged.next_batch_no())
+    release(new_ids)
 
 
 def start_referral_table(table: KeyedTable, referrals: DataFrame) -> None:

@@ -8,14 +8,15 @@ A table has one writer at a time.
 from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vouchline.sources.folders import child, exists, list_names, make_folder
-from vouchline.sources.scratch import materialize
+from vouchline.sources.scratch import materialize, release
 
 _BATCH = "batch_no"
+_RETIRED = "is_retired"
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -110,11 +111,13 @@ class KeyedTable:
 
         ``combine`` reduces rows, its own results among them, to one per key.
         """
-        rows, batch_no = combine(rows), self.next_batch_no()
-        if batch_no > 0:
-            rows = materialize(rows)
-            rows = combine(rows.unionByName(self.read().join(rows, self.keys, "left_semi")))
-        self.upsert(rows, batch_no)
+        batch_no = self.next_batch_no()
+        if batch_no == 0:
+            self.upsert(combine(rows), batch_no)
+            return
+        rows = materialize(combine(rows))
+        self.upsert(combine(rows.unionByName(self.read().join(rows, self.keys, "left_semi"))), batch_no)
+        release(rows)
 
     def merge_deliveries(self, deliveries: Mapping[str, DataFrame], combine: Combine) -> None:
         """Merge named deliveries in turn, skipping those that have a receipt from an earlier run.
@@ -140,3 +143,51 @@ class KeyedTable:
 
     def _replace(self, old: DataFrame, new: DataFrame) -> DataFrame:
         return new.unionByName(old.join(new, self.keys, "left_anti"))
+
+
+class TimedTable:
+    """A table in which a batch adds rows and retires rows, and from which it reads only the times that it touches.
+
+    A retired row is written again with a mark, so any filter applies to both alike and reaches the Parquet files,
+    which are sorted by ``time``. Every ``fan_in``-th batch folds the ones before it into its own folder, and so on for
+    each power of ``fan_in``. A row is therefore rewritten, and a read opens folders, only logarithmically often.
+    Batches are numbered from 0 without gaps.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, time: str, fan_in: int = 8):
+        self._folders = BatchTable(spark, path)
+        self._time = time
+        self._fan_in = fan_in
+
+    def next_batch_no(self) -> int:
+        """The number after the last complete batch; 0 for a new table."""
+        return max(self._folders.batches(), default=-1) + 1
+
+    def read(self, before: int, condition: Column | str = "true") -> DataFrame:
+        """The rows that met ``condition``, and were not retired, before batch ``before``."""
+        return self._remaining(self._folders.read(self._in_use(before)).where(condition), retired=False)
+
+    def write(self, added: DataFrame, retired: DataFrame, batch_no: int) -> None:
+        """Store one batch. Each retired row must equal a stored one."""
+        rows = added.withColumn(_RETIRED, F.lit(False)).unionByName(retired.withColumn(_RETIRED, F.lit(True)))
+        if folded := sorted(set(self._in_use(batch_no)) - set(self._in_use(batch_no + 1))):
+            rows = rows.unionByName(self._folders.read(folded))
+            live, marks = (self._remaining(rows, flag).withColumn(_RETIRED, F.lit(flag)) for flag in (False, True))
+            rows = live.union(marks).repartitionByRange(self._time)
+        self._folders.write(rows.sortWithinPartitions(self._time), batch_no)
+
+    def _in_use(self, before: int) -> list[int]:
+        """The batches whose folders together hold all batches below ``before``."""
+        batches, span = [], 1
+        while before:
+            while before % (span * self._fan_in) == 0:
+                span *= self._fan_in
+            batches.append(before - 1)
+            before -= span
+        return batches
+
+    @staticmethod
+    def _remaining(rows: DataFrame, retired: bool) -> DataFrame:
+        """The rows, or the marks, that find no counterpart."""
+        own, other = (rows.where(F.col(_RETIRED) == flag).drop(_RETIRED) for flag in (retired, not retired))
+        return own.exceptAll(other)

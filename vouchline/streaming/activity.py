@@ -1,6 +1,6 @@
 """Watching the referral stream for surges in volume and for bursts by single members."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.functions.text import blank_if_absent
@@ -12,9 +12,10 @@ from vouchline.plans.cleaning import clean
 from vouchline.sources.catalog import DataFolder, Tables
 from vouchline.sources.folders import child
 from vouchline.sources.schemas import REFERRALS
-from vouchline.sources.scratch import scratch_folder
-from vouchline.sources.stored import BatchTable, KeyedTable
+from vouchline.sources.scratch import materialize, release, scratch_folder
+from vouchline.sources.stored import BatchTable, KeyedTable, TimedTable
 from vouchline.streaming.job import StreamJob
+from vouchline.streaming.periods import days_of, overlaps
 from vouchline.streaming.replay import replay
 
 WINDOW_LENGTH = "24 hours"
@@ -22,6 +23,8 @@ WINDOW_STEP = "6 hours"
 SESSION_GAP_MICROS = 1_800 * MICROS_PER_SECOND
 MIN_SESSION_REFERRALS = 3
 
+_SUMMARY = {"first_at": "min(first_at)", "last_at": "max(last_at)", "referrals": "sum(referrals)"}
+
 
 def _dated_referrals(streams: Tables) -> DataFrame:
     return where_computed(clean(streams[REFERRALS], REFERRALS), "referral_at IS NOT NULL")
@@ -56,79 +59,71 @@ class ReferralWindows(StreamJob):
 class ReferrerSessions(StreamJob):
     """Keeps the bursts in which a member made three or more referrals, at most half an hour apart.
 
-    Spark's ``session_window`` would drop late rows, and give one task all rows of a busy referrer. Here time
-    is cut into slots as long as the gap, so a slot lies wholly in one session. Sessions are chained from a
-    referrer's slots, of which there are at most 48 a day, and stored under their first slot.
+    Spark's ``session_window`` would drop late rows, and give one task all rows of a busy referrer. Here time is cut
+    into slots as long as the gap, so a slot lies wholly in one session. A batch's slots are merged with the stored
+    one-row summaries of the sessions near them, so it costs the same however long those have been running. Phones
+    are only appended, by slot, and are counted when the result is read.
     """
 
     sources = (REFERRALS,)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._activity = BatchTable(spark, child(folder, "activity"))
-        self._sessions = KeyedTable(spark, child(folder, "sessions"), ["referrer_id", "slot"])
+        self._phones = BatchTable(spark, child(folder, "phones"))
+        self._sessions = TimedTable(spark, child(folder, "summaries"), "last_at")
 
     def changes(self, streams: Tables) -> DataFrame:
         referrals = _dated_referrals(streams).where("referrer_id IS NOT NULL")
-        slot = whole_units(F.unix_micros("referral_at"), SESSION_GAP_MICROS)
-        return referrals.select("referrer_id", slot.alias("slot"), "referee_phone", "referral_at")
+        return referrals.select("referrer_id", "referee_phone", F.unix_micros("referral_at").alias("at"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         per_phone = aggregate(
             batch,
-            ["referrer_id", "slot", "referee_phone"],
-            first_at="min(referral_at)",
-            last_at="max(referral_at)",
+            ["referrer_id", _slot("at").alias("slot"), "referee_phone"],
+            first_at="min(at)",
+            last_at="max(at)",
             referrals="count(*)",
         )
-        new = self._activity.write(per_phone, batch_no)
-        activity = self._activity.read_numbered(self._activity.batches())
+        new = self._phones.write(per_phone, batch_no)
+        parts = aggregate(new, ["referrer_id", "slot"], **_SUMMARY).drop("slot").withColumn("is_new", F.lit(True))
         if batch_no > 0:
-            recent = activity.where(F.col("slot") >= self._earliest_affected_slot(new, batch_no))
-            activity = lookup(recent, new.select("referrer_id").distinct(), "referrer_id", "left_semi")
-        slots = _slots_of_changed_sessions(activity, batch_no)
-        sessions = aggregate(
-            lookup(activity, slots, ["referrer_id", "slot"], "inner"),
-            ["referrer_id", F.col("first_slot").alias("slot")],
-            started_at="min(first_at)",
-            ended_at="max(last_at)",
-            referrals="sum(referrals)",
+            is_near = overlaps("first_at", "last_at", days_of(new, "first_at"), SESSION_GAP_MICROS, SESSION_GAP_MICROS)
+            active = new.select("referrer_id").distinct()
+            near = lookup(self._sessions.read(batch_no, is_near), active, "referrer_id", "left_semi")
+            parts = union_all([parts, near.withColumn("is_new", F.lit(False))])
+        changed = materialize(_in_changed_sessions(parts))
+        merged = aggregate(changed, ["referrer_id", "session_no"], **_SUMMARY).drop("session_no")
+        self._sessions.write(merged, changed.where("NOT is_new").select(merged.columns), batch_no)
+        release(changed)
+
+    def result(self) -> DataFrame:
+        batches = self._sessions.next_batch_no()
+        bursts = self._sessions.read(batches, f"referrals >= {MIN_SESSION_REFERRALS}")
+        slots = bursts.withColumn("slot", F.explode(F.sequence(_slot("first_at"), _slot("last_at"))))
+        phones = self._phones.read(range(batches)).select("referrer_id", "slot", "referee_phone")
+        times = [F.timestamp_micros("first_at").alias("started_at"), F.timestamp_micros("last_at").alias("ended_at")]
+        return aggregate(
+            lookup(phones, slots, ["referrer_id", "slot"], "inner"),
+            ["referrer_id", *times, "referrals"],
             referee_phones="count(DISTINCT referee_phone)",
         )
-        # A late row can move a session's start or join two, so whatever its other slots held is blanked.
-        absorbed = slots.where("slot <> first_slot").drop("first_slot")
-        self._sessions.upsert(union_all([sessions, absorbed]), batch_no)
 
-    def result(self) -> DataFrame:
-        return self._sessions.read().where("referrals IS NOT NULL").drop("slot")
-
-    def _earliest_affected_slot(self, new: DataFrame, batch_no: int) -> int:
-        """No session that the new activity can extend starts before this slot, so older files are skipped."""
-        first_new = new.selectExpr("nvl(min(slot), 0)").first()[0]
-        in_reach = F.unix_micros("ended_at") >= (first_new - 1) * SESSION_GAP_MICROS
-        # Sessions too small to be stored reach back by at most one slot per referral.
-        unstored = F.lit(first_new - (MIN_SESSION_REFERRALS - 1))
-        return self._sessions.read(batch_no).where(in_reach).agg(F.least(F.min("slot"), unstored)).first()[0]
-
-
-def _slots_of_changed_sessions(activity: DataFrame, batch_no: int) -> DataFrame:
-    """Each ``slot``, with its session's ``first_slot``, of the large enough sessions that a batch added to."""
-    slots = aggregate(
-        activity,
-        ["referrer_id", "slot"],
-        first_at="unix_micros(min(first_at))",
-        last_at="unix_micros(max(last_at))",
-        referrals="sum(referrals)",
-        is_changed=f"any(batch_no = {batch_no})",
-    )
-    in_time_order = "OVER (PARTITION BY referrer_id ORDER BY slot)"
-    in_session = "OVER (PARTITION BY referrer_id, first_slot)"
+
+def _slot(micros: str) -> Column:
+    return whole_units(F.col(micros), SESSION_GAP_MICROS)
+
+
+def _in_changed_sessions(parts: DataFrame) -> DataFrame:
+    """Number the sessions that slots and earlier sessions form, and keep those with a part that ``is_new``.
+
+    A referrer has at most 96 parts for each day that the batch touches, however many referrals they made.
+    """
+    in_time_order = "PARTITION BY referrer_id ORDER BY first_at, is_new ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return (
-        slots.selectExpr("*", f"first_at - lag(last_at) {in_time_order} <= {SESSION_GAP_MICROS} AS continues")
-        .selectExpr("*", f"max(if(continues, NULL, slot)) {in_time_order} AS first_slot")
-        .selectExpr("*", f"sum(referrals) {in_session} AS session_size", f"any(is_changed) {in_session} AS has_grown")
-        .where(f"has_grown AND session_size >= {MIN_SESSION_REFERRALS}")
-        .select("referrer_id", "slot", "first_slot")
+        parts.selectExpr("*", f"first_at - max(last_at) OVER ({in_time_order} 1 PRECEDING) AS gap")
+        .selectExpr("*", f"count_if(gap > {SESSION_GAP_MICROS}) OVER ({in_time_order} CURRENT ROW) AS session_no")
+        .selectExpr("*", "any(is_new) OVER (PARTITION BY referrer_id, session_no) AS has_changed")
+        .where("has_changed")
     )
 
 

@@ -10,9 +10,10 @@ from vouchline.plans.cleaning import clean
 from vouchline.sources.catalog import DataFolder, Tables
 from vouchline.sources.folders import child
 from vouchline.sources.schemas import REFERRALS, TRANSACTIONS
-from vouchline.sources.scratch import scratch_folder
-from vouchline.sources.stored import BatchTable
+from vouchline.sources.scratch import materialize, release, scratch_folder
+from vouchline.sources.stored import BatchTable, TimedTable
 from vouchline.streaming.job import StreamJob
+from vouchline.streaming.periods import days_of, overlaps
 from vouchline.streaming.replay import replay
 
 MAX_DELAY_MICROS = 31 * MICROS_PER_DAY
@@ -21,53 +22,53 @@ MAX_DELAY_MICROS = 31 * MICROS_PER_DAY
 class PaymentMatcher(StreamJob):
     """Appends a referral and the paid transaction that it names, once, in the batch that completes the pair.
 
-    A stream-stream join would keep all claims on one payment in one task's state. Here both sides wait in a
-    table, and each batch is joined to the part of it that is near enough in time, with hot payments split.
+    A stream-stream join would keep all claims on one payment in one task's state. Here payments, and claims
+    until they are matched, wait in a table. A batch reads only the days within reach of its own, and is joined to
+    them once, with hot payments split.
     """
 
     sources = (REFERRALS, TRANSACTIONS)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._arrivals = BatchTable(spark, child(folder, "arrivals"))
+        self.waiting = TimedTable(spark, child(folder, "waiting"), "at")
         self._pairs = BatchTable(spark, child(folder, "pairs"))
 
     def changes(self, streams: Tables) -> DataFrame:
         # Times are kept as integers, by whose Parquet statistics a scan can skip old batches.
         claims = clean(streams[REFERRALS], REFERRALS).selectExpr(
-            "transaction_id", "unix_micros(referral_at) AS at", "referral_id"
+            "transaction_id", "unix_micros(referral_at) AS at", "referral_id", "false AS is_payment"
         )
         paid = clean(streams[TRANSACTIONS], TRANSACTIONS).where("transaction_status = 'Paid'")
         payments = paid.selectExpr("transaction_id", "unix_micros(transaction_at) AS at", "true AS is_payment")
         return where_computed(union_all([claims, payments]), "transaction_id IS NOT NULL AND at IS NOT NULL")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        new = self._arrivals.write(batch, batch_no)
-        pairs = _match(new, new)
-        if earlier := self._arrivals.batches(before=batch_no):
-            first, last = new.selectExpr("nvl(min(at), 0)", "nvl(max(at), 0)").first()
-            near = F.col("at").between(first - MAX_DELAY_MICROS, last + MAX_DELAY_MICROS)
-            waiting = self._arrivals.read(earlier).where(near)
-            pairs = union_all([pairs, _match(new, waiting), _match(waiting, new)])
-        self._pairs.write(pairs, batch_no)
-
-    def result(self) -> DataFrame:
-        return self._pairs.read()
-
-
-def _match(with_claims: DataFrame, with_payments: DataFrame) -> DataFrame:
-    payments = with_payments.where("is_payment").selectExpr("transaction_id", "at AS paid_at")
-    return (
-        lookup(with_claims.where("is_payment IS NULL"), payments, "transaction_id", "inner")
-        .where(f"paid_at - at BETWEEN 1 AND {MAX_DELAY_MICROS}")
-        .selectExpr(
+        new = materialize(batch)
+        known = new.withColumn("is_new", F.lit(True))
+        if batch_no > 0:
+            may_be_claimed = overlaps("at", "at", days_of(new.where("NOT is_payment"), "at"), after=MAX_DELAY_MICROS)
+            may_be_paid = overlaps("at", "at", days_of(new.where("is_payment"), "at"), before=MAX_DELAY_MICROS)
+            near = self.waiting.read(batch_no, f"is_payment AND {may_be_claimed} OR NOT is_payment AND {may_be_paid}")
+            known = union_all([known, near.withColumn("is_new", F.lit(False))])
+        payments = known.where("is_payment").selectExpr("transaction_id", "at AS paid_at")
+        is_matched = F.expr(f"nvl(paid_at - at BETWEEN 1 AND {MAX_DELAY_MICROS}, false)")
+        claims = lookup(known.where("NOT is_payment"), payments, "transaction_id").withColumn("is_matched", is_matched)
+        claims = materialize(claims.where("is_new OR is_matched"))
+        pairs = claims.where("is_matched").selectExpr(
             "referral_id",
             "transaction_id",
             "timestamp_micros(at) AS referral_at",
             "timestamp_micros(paid_at) AS transaction_at",
             "(paid_at - at) DIV 1000 AS delay_ms",
         )
-    )
+        self._pairs.write(pairs, batch_no)
+        unmatched, retired = (claims.where(kind).select(new.columns) for kind in ("NOT is_matched", "NOT is_new"))
+        self.waiting.write(new.where("is_payment").union(unmatched), retired, batch_no)
+        release(new, claims)
+
+    def result(self) -> DataFrame:
+        return self._pairs.read()
 
 
 def stream_match_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
