@@ -4,7 +4,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.compare import plan_of
 from tests.programme import write_awkward_programme, write_folder
 from vouchline.operators.slicing import MIN_SLICE_ROWS_SETTING
 from vouchline.session import build_session, concurrently
@@ -47,6 +49,26 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def stage_plans(spark, monkeypatch):
+    """The plans of all that a query writes or checkpoints, of which its returned plan shows only a scan."""
+    plans = []
+
+    def record(owner, name, frame_of):
+        original = getattr(owner, name)
+
+        def recorded(self, *arguments, **options):
+            plans.append(plan_of(frame_of(self)))
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, recorded)
+
+    record(type(spark.range(0)), "checkpoint", lambda frame: frame)
+    for file_format in ("parquet", "csv"):
+        record(DataFrameWriter, file_format, lambda writer: writer._df)
+    return plans
+
+
 @pytest.fixture
 def on_each(spark):
     """Run a check on several data folders at once. Small Spark jobs mostly wait, so this saves much time."""
@@ -66,6 +88,8 @@ def on_each(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

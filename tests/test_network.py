@@ -3,7 +3,9 @@
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -15,6 +17,7 @@ from vouchline.operators.graphs.components import connected_components, strong_c
 from vouchline.operators.graphs.distances import nearest_sources
 from vouchline.operators.graphs.forests import count_descendants, trace_ancestry
 from vouchline.plans.sql import CLEAN_MEMBERS_SQL, CLEAN_REFERRALS_SQL
+from vouchline.sources.scratch import shared_folder
 
 
 @pytest.fixture(scope="module")
@@ -168,3 +171,14 @@ def test_a_long_ring_is_found_without_its_long_tail(spark):
     assert ring == [(node, ring[0][1]) for node in range(260, 300)]
     whole = rows_of(connected_components(edges))
     assert whole == [(node, whole[0][1]) for node in range(300)]
+
+
+def test_a_long_zigzag_takes_few_passes_and_leaves_only_its_results(spark, stage_plans):
+    length = 1_000
+    edges = spark.range(length).selectExpr("id + id % 2 AS src", "id + 1 - id % 2 AS dst")
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    before = set(scratch.iterdir())
+    found = nearest_sources(edges, spark.range(1).toDF("node"))
+    assert rows_of(found) == [(node, node, 0) for node in range(length + 1)]
+    assert len(stage_plans) <= 3 * length.bit_length()
+    assert set(scratch.iterdir()) - before == {Path(urlparse(file).path).parents[1] for file in found.inputFiles()}

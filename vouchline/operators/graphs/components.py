@@ -8,7 +8,7 @@ from vouchline.operators.collapse import aggregate
 from vouchline.operators.graphs import STEPS_PER_PASS
 from vouchline.operators.graphs.forests import trace_ancestry
 from vouchline.operators.joins import lookup, union_all
-from vouchline.sources.scratch import materialize
+from vouchline.sources.scratch import materialize, release, supersede
 
 _ITERATIONS_PER_HASH = 3
 
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node merges into the neighbour, or itself, with the least hash. A fresh hash shrinks the graph by a constant
     factor, whatever its shape, so the number of iterations is logarithmic.
     """
-    merges = []
+    merges, edges = [], edges.select("src", "dst")
     for iteration in count():
         # Under the hash that formed it, a merged node is low, and so draws in all its neighbours at once.
         seed = iteration // _ITERATIONS_PER_HASH
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contracted = _with_ends(edges, merges[-1], "component").selectExpr(
             "least(src_component, dst_component) AS src", "greatest(src_component, dst_component) AS dst"
         )
-        edges = materialize(contracted.where("src <> dst").distinct())
+        edges = supersede(edges, contracted.where("src <> dst").distinct())
         if edges.isEmpty():
             break
 
@@ -77,9 +77,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
                 ends="struct(max(if(forward, label, NULL)) AS above, max(if(forward, NULL, label)) AS below)",
             )
         )
+        release(labels)
         found.append(extremes.where("ends.above = ends.below").selectExpr("node", "ends.above AS component"))
         alike = _with_ends(edges, extremes, "ends").where("src_ends = dst_ends")
-        edges = materialize(alike.where("src_ends.above <> src_ends.below").select("src", "dst"))
+        edges = supersede(edges, alike.where("src_ends.above <> src_ends.below").select("src", "dst"))
         if edges.isEmpty():
             break
     members = union_all(found)
@@ -103,7 +104,7 @@ def _without_dead_ends(edges: DataFrame) -> DataFrame:
     parents = aggregate(ways_in, ["node"], parent="if(count(way_in) > 1, node, min(way_in))")
     dead = trace_ancestry(parents).nodes.where("root IS NOT NULL").selectExpr("node.id AS node", "true AS is_dead")
     alive = _with_ends(edges, dead.distinct(), "is_dead").where("src_is_dead IS NULL AND dst_is_dead IS NULL")
-    return materialize(alive.select("src", "dst"))
+    return supersede(edges, alive.select("src", "dst"))
 
 
 def _least_upstream(edges: DataFrame, seed: int) -> DataFrame:
@@ -114,6 +115,7 @@ def _least_upstream(edges: DataFrame, seed: int) -> DataFrame:
     """
     labels = edges.selectExpr("explode(array(src, dst)) AS node").distinct().selectExpr("node", "node AS label")
     while True:
+        stored = labels
         reads = union_all([edges, labels.selectExpr("stack(2, node, node, label, node) AS (src, dst)")])
         for _ in range(STEPS_PER_PASS):
             offers = lookup(reads, labels.selectExpr("node AS src", "label"), "src", "inner")
@@ -123,6 +125,6 @@ def _least_upstream(edges: DataFrame, seed: int) -> DataFrame:
                 label=f"min(struct(xxhash64({seed}, label.id), label)).label",
                 previous="max(if(src = node, label, NULL))",
             )
-        labels = materialize(labels)
+        labels = supersede(stored, labels)
         if labels.where("label <> previous").isEmpty():
-            return labels.drop("previous")
+            return labels

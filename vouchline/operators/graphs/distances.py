@@ -1,14 +1,18 @@
 """Shortest distances from many sources at once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vouchline.operators.collapse import aggregate
 from vouchline.operators.graphs import STEPS_PER_PASS
 from vouchline.operators.graphs.forests import trace_ancestry
 from vouchline.operators.joins import lookup, union_all
-from vouchline.sources.scratch import materialize
+from vouchline.operators.ranking import top_per_group
+from vouchline.sources.scratch import materialize, release, supersede
 
-LEVELS_BEFORE_SHORTCUTS = 24
+LEVELS_BEFORE_SHORTCUTS = 12
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -26,45 +30,75 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     reached = [materialize(sources.select("node").distinct().selectExpr("node", "0L AS hops", "node AS source"))]
     level = 0
     while not (wave := reached[-1].where(f"hops = {level}")).isEmpty():
-        arcs = materialize(lookup(arcs, reached[-1].selectExpr("node AS dst"), "dst", "left_anti"))
+        arcs = supersede(arcs, lookup(arcs, reached[-1].selectExpr("node AS dst"), "dst", "left_anti"))
         if level >= LEVELS_BEFORE_SHORTCUTS:
-            reached.append(_relax_until_settled(_with_shortcuts(arcs), wave))
+            walks = trace_ancestry(union_all([_steps_upstream(arcs), _steps_onward(arcs)]))
+            arcs = supersede(arcs, _with_shortcuts(arcs, walks.jumps))
+            release(*walks.tables)
+            reached.append(_relax_until_settled(arcs, wave))
             break
         for frontier in range(level, level + STEPS_PER_PASS):
             wave = _relax(arcs, wave, f"length = 0 OR hops = {frontier}")
-        reached.append(materialize(wave.drop("has_changed")))
+        reached.append(materialize(wave))
         level += STEPS_PER_PASS
+    release(arcs)
     return union_all(reached)
 
 
+def _best(results: DataFrame) -> DataFrame:
+    return aggregate(results, ["node"], best="min(struct(hops, source))").select("node", "best.*")
+
+
 def _relax(arcs: DataFrame, wave: DataFrame, is_useful: str = "true") -> DataFrame:
     """Offer each node's result along its arcs, and let each receiver keep the best offer."""
-    received = aggregate(
-        lookup(arcs, wave, "node", "inner").where(is_useful),
-        ["dst"],
-        best="min(struct(hops + length AS hops, source))",
-        own="min(if(length = 0, struct(hops, source), NULL))",
-    )
-    return received.selectExpr("dst AS node", "best.*", "best IS DISTINCT FROM own AS has_changed")
+    offers = lookup(arcs, wave, "node", "inner").where(is_useful)
+    return _best(offers.selectExpr("dst AS node", "hops + length AS hops", "source"))
 
 
-def _with_shortcuts(arcs: DataFrame) -> DataFrame:
-    """Add arcs that span 2, 4, 8, ... edges of a chain. Each stands for a real path, so no distance changes."""
-    ends = arcs.selectExpr("stack(2, dst, if(is_forward, node, NULL), node, NULL) AS (node, way_in)")
-    jumps = trace_ancestry(aggregate(ends, ["node"], parent="min(way_in)")).jumps
+def _with_shortcuts(arcs: DataFrame, jumps: Sequence[DataFrame]) -> DataFrame:
+    """Add arcs that span 2, 4, 8, ... edges of a chain. Each stands for a real walk, so no distance changes."""
     shortcuts = [
-        jump.selectExpr("stack(2, node, ancestor, ancestor, node) AS (node, dst)", f"{2**power}L AS length")
+        jump.selectExpr("stack(2, node.at, ancestor.at, ancestor.at, node.at) AS (node, dst)", f"{2**power}L AS length")
         for power, jump in enumerate(jumps[1:], 1)
     ]
-    unreached = arcs.where("length = 0").select("dst")
-    return materialize(lookup(union_all([arcs, *shortcuts]), unreached, "dst", "left_semi"))
+    shortest = aggregate(union_all([arcs, *shortcuts]), ["node", "dst"], length="min(length)")
+    return lookup(shortest, arcs.where("length = 0").select("dst"), "dst", "left_semi")
+
+
+def _steps_upstream(arcs: DataFrame) -> DataFrame:
+    """The walk against the direction of the edges, which climbs a deep tree however much it branches."""
+    ends = arcs.selectExpr("stack(2, dst, if(is_forward, node, NULL), node, NULL) AS (at, way_in)")
+    return aggregate(ends, ["at"], up="min(way_in)").selectExpr(
+        "struct(at AS came_from, at) AS node", "if(up IS NULL, NULL, struct(up AS came_from, up AS at)) AS parent"
+    )
+
+
+def _steps_onward(arcs: DataFrame) -> DataFrame:
+    """The walk that never turns back and prefers well-connected neighbours. It follows a chain of any direction."""
+    steps = arcs.where("length = 1").select("node", "dst").distinct()
+    degrees = aggregate(steps, ["node"], degree="count(*)").withColumnRenamed("node", "dst")
+    ranked = top_per_group(lookup(steps, degrees, "dst"), ["node"], [F.desc("degree"), "dst"], 2, "place")
+    exits = aggregate(ranked, ["node"], best="min_by(dst, place)", other="max_by(dst, place)")
+    onward = "coalesce(nullif(best, came_from), nullif(other, came_from)) AS onward"
+    return (
+        lookup(steps.toDF("came_from", "at"), exits.withColumnRenamed("node", "at"), "at")
+        .selectExpr("*", onward)
+        .selectExpr(
+            "struct(came_from, at) AS node", "if(onward IS NULL, NULL, struct(at AS came_from, onward AS at)) AS parent"
+        )
+    )
 
 
 def _relax_until_settled(arcs: DataFrame, wave: DataFrame) -> DataFrame:
-    """Bellman-Ford: with arcs of unequal length a result can still improve, until a step improves none."""
-    while True:
+    """Bellman-Ford: with arcs of unequal length a result can still improve. Only improved results travel on."""
+    improvements = []
+    while not wave.isEmpty():
         for _ in range(STEPS_PER_PASS):
             wave = _relax(arcs, wave)
-        wave = materialize(wave)
-        if wave.where("has_changed").isEmpty():
-            return wave.drop("has_changed")
+        if improvements:
+            known = union_all(improvements).selectExpr("node AS known_node", "struct(hops, source) AS known")
+            wave = wave.join(known, F.expr("node = known_node AND known <= struct(hops, source)"), "left_anti")
+        improvements.append(wave := materialize(wave))
+    settled = materialize(_best(union_all(improvements)))
+    release(*improvements)
+    return settled

@@ -14,11 +14,13 @@ from vouchline.sources.scratch import materialize
 class Ancestry:
     """``nodes`` has ``node``, ``parent``, ``root`` and ``depth``; the last two are null in or below a cycle.
 
-    ``jumps[k]`` maps each ``node`` that has one to its ``ancestor`` exactly 2**k steps up.
+    ``jumps[k]`` maps each ``node`` that has one to its ``ancestor`` exactly 2**k steps up. Both read the stored
+    ``tables``, which a caller that is done with them may release.
     """
 
     nodes: DataFrame
     jumps: Sequence[DataFrame]
+    tables: Sequence[DataFrame]
 
 
 def trace_ancestry(parents: DataFrame) -> Ancestry:
@@ -35,7 +37,7 @@ def trace_ancestry(parents: DataFrame) -> Ancestry:
             "parent IS NULL AS at_root",
         )
     )
-    arrived, jumps = [state.where("at_root")], []
+    arrived, jumps, tables = [state.where("at_root")], [], [state]
     while True:
         climbing = state.where("NOT at_root")
         jumps.append(climbing.select("node", "ancestor"))
@@ -46,12 +48,13 @@ def trace_ancestry(parents: DataFrame) -> Ancestry:
         )
         # Once few nodes climb, they are broadcast, and would be written as one tiny file per file scanned.
         state = materialize(climbed.hint("rebalance", "node"))
+        tables.append(state)
         arrived.append(state.where("at_root"))
         # Depths have no gaps: if no node has the greatest depth within reach, all still climbing are in cycles.
         if state.where(f"at_root AND depth = {2 ** len(jumps) - 1}").isEmpty():
             break
     rooted = union_all(arrived).selectExpr("node", "parent", "ancestor AS root", "depth")
-    return Ancestry(union_all([rooted, state.where("NOT at_root").select("node", "parent")]), jumps)
+    return Ancestry(union_all([rooted, state.where("NOT at_root").select("node", "parent")]), jumps, tables)
 
 
 def count_descendants(ancestry: Ancestry) -> DataFrame:

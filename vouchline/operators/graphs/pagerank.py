@@ -9,7 +9,7 @@ from vouchline.functions.literals import array_literal
 from vouchline.operators.collapse import aggregate
 from vouchline.operators.graphs import STEPS_PER_PASS
 from vouchline.operators.joins import lookup, union_all
-from vouchline.sources.scratch import materialize
+from vouchline.sources.scratch import materialize, release, supersede
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -27,6 +27,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     start = nodes.selectExpr("node", "0 AS step", "1D AS mass", "in_degree")
     arcs = lookup(edges.withColumnRenamed("src", "node"), nodes.drop("in_degree"), "node", "inner")
     walks = union_all([start, *_walk(start, arcs, iterations)])
+    release(edges)
 
     totals = dict(walks.groupBy("step").sum("mass").collect())
     weights = _walk_weights([totals.get(step, 0.0) for step in range(iterations + 1)], damping) if totals else []
@@ -38,19 +39,21 @@ def _walk(mass: DataFrame, arcs: DataFrame, steps: int) -> list[DataFrame]:
     """The ``mass`` on each ``node`` after each ``step``, stored a few steps at a time."""
     passes = []
     for done in range(0, steps, STEPS_PER_PASS):
+        in_use = arcs
         if passes:
             mass = passes[-1].where(f"step = {done}")
             if mass.isEmpty():
                 break
             # A node that no walk of this length reaches is reached by no longer one either.
-            arcs = lookup(arcs, mass.select("node"), "node", "left_semi")
-        arcs = materialize(arcs)
+            in_use = lookup(arcs, mass.select("node"), "node", "left_semi")
+        arcs = supersede(arcs, in_use)
         layers = []
         for step in range(done + 1, min(done + STEPS_PER_PASS, steps) + 1):
             moved = lookup(arcs, mass.select("node", "mass"), "node", "inner")
             mass = aggregate(moved, [F.col("dst").alias("node")], mass="sum(mass / out_degree)")
             layers.append(mass.selectExpr("*", f"{step} AS step"))
         passes.append(materialize(union_all(layers)))
+    release(arcs)
     return passes
 
 
