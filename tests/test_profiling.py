@@ -8,7 +8,8 @@ import pytest
 from tests.compare import rows_of, run_sql
 from tests.programme import read_folder
 from vouchline import queries
-from vouchline.functions.text import MISSING_TOKENS
+from vouchline.functions.literals import literal_table
+from vouchline.functions.text import MISSING_TOKENS, plain_decimal
 from vouchline.jobs.sql import CATALOG_PROFILE_SQL
 from vouchline.operators.cells import to_cells
 from vouchline.plans.sql import CLEAN_REFERRAL_LOGS_SQL, CLEAN_REFERRALS_SQL, LATEST_MEMBER_SQL
@@ -76,6 +77,26 @@ def test_constraints_are_drafted_despite_a_little_dirt(spark):
     ]
 
 
+def test_thirty_categories_are_all_allowed(spark):
+    drafted = draft_constraints({"t": spark.range(300).selectExpr("id % 30 AS code")})
+    allowed = drafted.where("constraint_name = 'allowed_values'")
+    assert rows_of(allowed, "definition", "violations") == [(" | ".join(map(str, range(30))), 0)]
+
+
+def test_a_table_without_a_file_order_shows_its_three_least_values(spark, tmp_path):
+    table = spark.sql("VALUES (10, 'b'), (9, NULL), (100, 'b'), (9, 'a'), (11, 'a') AS t(n, s)")
+    table.write.parquet(str(tmp_path / "t.parquet"))
+    profile = queries.profile_table(spark, str(tmp_path), "t")
+    assert rows_of(profile, "column_name", "sample_values") == [("n", "9 | 10 | 11"), ("s", "a | b")]
+
+
+def test_doubles_are_printed_shortest_and_without_exponent(spark):
+    printed = ["900.0", "-0.5", "0.0000001", "-0.00012", "12345678.9", "0.30000000000000004", "2" + "0" * 23 + ".0"]
+    printed += ["0.0", "NaN", "-Infinity", None]
+    numbers = literal_table(spark, enumerate(printed), "place int, text string")
+    assert rows_of(numbers.select("place", plain_decimal(numbers["text"].cast("double")))) == list(enumerate(printed))
+
+
 def test_the_draft_recovers_the_documented_constraints(spark, medium_dir, empty_dir):
     drafted = {tuple(row[:3]): row.definition for row in queries.suggest_constraints(spark, medium_dir).collect()}
     assert drafted["user_referrals", "referral_source", "allowed_values"] == "Draft Transaction | Lead | User Sign Up"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vouchline.functions.literals import as_column, is_one_of
+from vouchline.functions.literals import array_literal, as_column, is_one_of
 
 # The spellings of "no value" that spreadsheet and data-frame exports leave in CSV cells.
 MISSING_TOKENS = (
@@ -82,6 +82,25 @@ def first_number(text: Column | str) -> Column:
     return F.regexp_extract(text, r"[0-9]+(\.[0-9]+)?", 0).try_cast("double")
 
 
+def plain_decimal(number: Column) -> Column:
+    """A double as the shortest decimal that reads back equal, with a fraction and without an exponent or ``-0``."""
+
+    def expanded(scientific: Column) -> Column:
+        digits = F.regexp_replace(scientific, r"[-.]|e.*", "")
+        whole = F.substring_index(scientific, "e", -1).cast("int") + 1
+        padded = F.concat(F.repeat(F.lit("0"), 1 - whole), digits, F.repeat(F.lit("0"), whole + 1 - F.length(digits)))
+        with_point = F.overlay(padded, F.lit("."), F.greatest(whole, F.lit(1)) + 1, 0)
+        return F.concat(F.when(number < 0, "-").otherwise(""), with_point)
+
+    printed = number.cast("string")
+    # Java's own text is the shortest up to 15 digits. Beyond that it can be longer, so each length is tried.
+    layouts = array_literal((f"%.{places}e" for places in range(18)), "string")
+    attempts = F.transform(layouts, lambda layout: F.printf(layout, number))
+    exact = F.filter(attempts, lambda attempt: attempt.cast("double") == number)
+    is_plain = ~printed.contains("E") & (F.length(printed) <= 16)
+    return F.when(number == 0, "0.0").when(is_plain, printed).when(~is_plain, F.transform(exact, expanded)[0])
+
+
 def value_shape(text: Column | str) -> Column:
     """A value's format: ``hash``, or its text with each run of digits or same-case letters as 9, A or a."""
     shape = text = as_column(text)

@@ -1,48 +1,84 @@
-"""The profiling job: one CSV that describes every column of every source file present."""
+"""The profiling jobs: one CSV that describes every column of the sources present, or of any named tables."""
 
 import logging
+from collections.abc import Mapping, Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.profiling.columns import FILE_ORDER, NO_VALUE, profile_tables
+from vouchline.profiling.types import with_inferred_types
 from vouchline.session import concurrently
-from vouchline.sources.catalog import as_csv_folder, read_as_stored, with_nulls
-from vouchline.sources.csv_files import write_csv
-from vouchline.sources.folders import child
-from vouchline.sources.schemas import ROW_POSITION, SOURCE_TABLES, SourceTable
+from vouchline.sources.catalog import as_csv_folder, parquet_path, read_source, with_nulls
+from vouchline.sources.csv_files import read_csv, write_csv
+from vouchline.sources.folders import child, exists
+from vouchline.sources.schemas import ROW_POSITION, SOURCE_TABLES, Kind, SourceTable
 from vouchline.sources.scratch import checkpoint, scratch_folder
 
 log = logging.getLogger(__name__)
 
 PROFILE_NAME = "source_profile.csv"
+TABLE_PROFILE_NAME = "table_profile.csv"
 
 
 def read_available(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The sources that a folder has, by table name and with their file order. The others are logged."""
+    """The sources that a folder has, by table name and with their file order. The others are logged.
+
+    Declared text stays text, and a declared integer column stays text only if some cell of it is no integer. The
+    types of any further CSV columns are inferred.
+    """
 
     def read(table: SourceTable) -> DataFrame | None:
-        try:
-            raw = read_as_stored(spark, data_dir, table)
-        except FileNotFoundError as error:
-            log.warning("Skipping %s. %s", table.name, error)
+        path = child(data_dir, table.file_name)
+        if exists(spark, parquet_path(data_dir, table.name)):
+            rows = with_nulls(read_source(spark, data_dir, table))
+        elif exists(spark, path):
+            rows = read_csv(spark, path, FILE_ORDER)
+            undeclared = [name for name in rows.columns if name not in (*table.columns, FILE_ORDER)]
+            integers = [name for name in table.columns_of(Kind.INTEGER) if name in rows.columns]
+            rows = with_inferred_types(with_nulls(rows), undeclared, integers)
+        else:
+            log.warning("Skipping %s. Source file not found: %s", table.name, path)
             return None
-        order = table.order_column if table.order_column in raw.columns else ROW_POSITION
-        return with_nulls(raw).withColumn(FILE_ORDER, F.col(order)).drop(ROW_POSITION)
+        if (table.order_column, "bigint") in rows.dtypes:
+            rows = rows.withColumn(FILE_ORDER, F.col(table.order_column))
+        return rows.drop(ROW_POSITION)
 
     frames = concurrently(spark, read, SOURCE_TABLES)
     return {table.name: frame for table, frame in zip(SOURCE_TABLES, frames, strict=True) if frame is not None}
 
 
+def read_any_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table named ``*.parquet`` as it is. Any other is read as CSV, with inferred types and its file order."""
+    if PurePosixPath(path).suffix == ".parquet":
+        return spark.read.parquet(path)
+    rows = with_nulls(read_csv(spark, path, FILE_ORDER))
+    return with_inferred_types(rows, [name for name in rows.columns if name != FILE_ORDER])
+
+
+def _write(tables: Mapping[str, DataFrame], path: str) -> DataFrame:
+    profile = checkpoint(profile_tables(tables).fillna(NO_VALUE, ["min_value", "max_value"]))
+    write_csv(profile, path)
+    return profile
+
+
 def write_profile(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame | None:
     """Profile a folder's sources, uncleaned, into one CSV and return it. Without any, nothing is written."""
     tables = read_available(spark, data_dir)
     if not tables:
         log.warning("No source file found in %s; no profile is written", data_dir)
         return None
-    profile = checkpoint(profile_tables(tables).fillna(NO_VALUE, ["min_value", "max_value"]))
-    write_csv(profile, child(output_dir, PROFILE_NAME))
-    return profile
+    return _write(tables, child(output_dir, PROFILE_NAME))
+
+
+def write_table_profile(spark: SparkSession, tables: Sequence[str], output_dir: str) -> DataFrame:
+    """Profile any CSV or Parquet tables, each named after its file or folder, into one CSV and return it."""
+    names = [PurePosixPath(path).stem for path in tables]
+    if len(set(names)) < len(names):
+        raise ValueError(f"The tables need different names, but have {', '.join(names)}")
+    frames = concurrently(spark, lambda path: read_any_table(spark, path), tables)
+    return _write(dict(zip(names, frames, strict=True)), child(output_dir, TABLE_PROFILE_NAME))
 
 
 def profile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

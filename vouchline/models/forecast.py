@@ -23,8 +23,6 @@ from vouchline.sources.scratch import materialize
 FIRST_DAY = date(2025, 12, 1)
 HORIZON_DAYS = 28
 HALF_LIFE_WEEKS = 8
-# After this many weeks a weight is below one in a thousand million, and no longer changes their sum.
-FADED_WEEKS = 30 * HALF_LIFE_WEEKS
 MIN_TREND_WEEKS = 12
 # The chain's weekly pattern counts for as much as this many of a club's own recent referrals.
 CHAIN_PATTERN_WEIGHT = 2_000
@@ -46,7 +44,7 @@ def _chain_outlook(history: DataFrame, weeks_ahead: int) -> ChainOutlook:
     volume = sum(row[1] for row in by_day)
     if not volume:
         return ChainOutlook([1 / 7] * 7, [0.0] * weeks_ahead)
-    weeks = np.arange(max(min(row[3] for row in by_day), -FADED_WEEKS), 0)
+    weeks = np.arange(min(row[3] for row in by_day), 0)
     weights = 2.0 ** (weeks / HALF_LIFE_WEEKS)
     centre, growth = np.average(weeks, weights=weights), 0.0
     if len(weeks) >= MIN_TREND_WEEKS:

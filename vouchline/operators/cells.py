@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vouchline.functions.literals import literal_table, quoted
+from vouchline.functions.text import plain_decimal
 from vouchline.functions.times import utc_clock
 from vouchline.operators.joins import union_all
 
@@ -102,6 +103,8 @@ def to_cells(tables: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> Cells
 def _as_text(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.TimestampType):
         return utc_clock(value).cast("string")
+    if isinstance(data_type, T.DoubleType):
+        return plain_decimal(value)
     if isinstance(data_type, T.BooleanType):
         return F.when(value, "True").when(~value, "False")
     return F.hex(value) if isinstance(data_type, T.BinaryType) else value.cast("string")

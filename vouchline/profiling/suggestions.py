@@ -20,7 +20,6 @@ from vouchline.sources.schemas import SOURCE_TABLES
 from vouchline.sources.scratch import materialize
 
 MIN_SUPPORT = {"required": 0.98, "unique": 0.98, "format": 0.95, "allowed_values": 0.95}
-MAX_ALLOWED_VALUES = 20
 # A value is taken for a category, and not for a slip, when it has this share of the column and this many rows.
 MIN_CATEGORY_SHARE = 0.01
 MIN_CATEGORY_ROWS = 3
@@ -98,14 +97,12 @@ def _categories(counts: DataFrame, columns: DataFrame) -> DataFrame:
     labels = aggregate(values, ["column_no", "filled", "text"], row_count="sum(row_count)")
     frequent = labels.where(f"row_count >= greatest({MIN_CATEGORY_ROWS}, filled * {MIN_CATEGORY_SHARE})")
     # A list holds at most 1 / MIN_CATEGORY_SHARE labels.
-    lists = aggregate(
+    return aggregate(
         frequent,
         ["column_no"],
         categories="array_join(array_sort(collect_list(struct(try_cast(text AS bigint), text))).text, ' | ')",
         category_rows="sum(row_count)",
-        category_count="count(*)",
     )
-    return lists.where(f"category_count <= {MAX_ALLOWED_VALUES}")
 
 
 def suggest_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Inferring the types of CSV columns that come without a schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.functions.literals import is_one_of
-from vouchline.functions.text import FALSE_WORDS, TRUE_WORDS, null_if_missing
+from vouchline.functions.literals import is_one_of, quoted
+from vouchline.functions.text import FALSE_WORDS, TRUE_WORDS, null_if_missing, parse_flag, parse_integer
 from vouchline.sources.catalog import read_extract_files
 from vouchline.sources.extracts import split_records
 
@@ -18,6 +20,32 @@ _NARROWEST_TYPE = """
     END
 """
 
+_PARSERS = {"bigint": parse_integer, "double": lambda text: text.cast("double"), "boolean": parse_flag}
+
+
+def _fits(value: Column) -> dict[str, Column]:
+    """Whether a raw value fits each type, narrowest first."""
+    return {
+        "bigint": value.rlike(r"\A[+-]?[0-9]{1,18}\z"),
+        "double": value.rlike(r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"),
+        "boolean": is_one_of(value, TRUE_WORDS + FALSE_WORDS),
+    }
+
+
+def with_inferred_types(rows: DataFrame, names: Sequence[str], integers: Sequence[str] = ()) -> DataFrame:
+    """Give each text column in ``names`` the narrowest type that fits all its values, judged in one scan.
+
+    The columns in ``integers`` are expected to hold whole numbers, also written like ``2.0``. Any column that has a
+    value which does not fit stays text, so no value is lost.
+    """
+    values = {name: F.col(quoted(name)) for name in (*names, *integers)}
+    tests = {(name, kind): F.every(fits) for name in names for kind, fits in _fits(values[name]).items()}
+    tests |= {(name, "bigint"): F.count(values[name]) == F.count(parse_integer(values[name])) for name in integers}
+    if not tests:
+        return rows
+    fitting = [test for test, holds in zip(tests, rows.agg(*tests.values()).first(), strict=True) if holds]
+    return rows.withColumns({name: _PARSERS[kind](values[name]) for name, kind in reversed(fitting)})
+
 
 def infer_types(cells: DataFrame) -> DataFrame:
     """The narrowest type that fits every raw ``value`` of each ``column_name``, and how many fit each type.
@@ -25,14 +53,15 @@ def infer_types(cells: DataFrame) -> DataFrame:
     One odd value decides the type, so the counts show which columns only just missed one.
     """
     value = F.col("value")
+    fits = _fits(value)
     counts = (
         cells.withColumn("value", null_if_missing(value))
         .groupBy("column_name")
         .agg(
             F.count(value).alias("value_count"),
-            F.count_if(value.rlike(r"\A[+-]?[0-9]{1,18}\z")).alias("integer_count"),
-            F.count_if(value.rlike(r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z")).alias("number_count"),
-            F.count_if(is_one_of(value, TRUE_WORDS + FALSE_WORDS)).alias("boolean_count"),
+            F.count_if(fits["bigint"]).alias("integer_count"),
+            F.count_if(fits["double"]).alias("number_count"),
+            F.count_if(fits["boolean"]).alias("boolean_count"),
         )
     )
     return counts.withColumn("inferred_type", F.expr(_NARROWEST_TYPE))
