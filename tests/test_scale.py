@@ -14,6 +14,7 @@ from vouchline.operators.moving import moving_counts
 from vouchline.operators.ranking import number_rows
 from vouchline.plans.enrich import MAX_BROADCAST_REFERRALS, Dimensions, with_referrer
 from vouchline.sources import scratch
+from vouchline.sources.folders import exists
 from vouchline.sources.schemas import MEMBERS
 
 ROWS = 6_000
@@ -102,6 +103,42 @@ def test_a_hot_referrer_is_split_although_members_were_just_grouped(spark, skewe
     assert joined.selectExpr("count(*)", "count(referrer_zone)").first() == (ROWS, ROWS * 2 // 3)
 
 
+def test_a_query_splits_its_hot_keys_in_a_plain_session_and_changes_no_setting(spark, large_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "1KB")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.unset("spark.sql.adaptive.skewJoin.skewedPartitionFactor")
+    before = session.conf.getAll
+    verdicts = queries.validate_referrals(session, large_dir).groupBy("is_business_logic_valid").count()
+    assert "skew=true" in executed_plan(verdicts)
+    assert session.conf.getAll == before
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (queries.enrich_referrals, "user_referral_logs"),
+        (queries.check_report_constraints, "user_referral_logs"),
+        (queries.data_dictionary, "user_referral_logs"),
+        (queries.parse_referral_files, "referral_files"),
+        (queries.member_versions, "user_logs"),
+        (queries.lead_status_transitions, "lead_logs"),
+    ],
+)
+def test_a_large_source_is_scanned_once(spark, awkward_dir, configure, stage_plans, monkeypatch, query, table):
+    configure({"spark.sql.maxMetadataStringLength": 1_000})
+    frame_type = type(spark.range(0))
+    collect = frame_type.collect
+    monkeypatch.setattr(frame_type, "collect", lambda frame: stage_plans.append(plan_of(frame)) or collect(frame))
+    query(spark, awkward_dir).collect()
+    assert "".join(stage_plans).count(f"/{table}.parquet") == 1
+    assert not any("Expand" in plan for plan in stage_plans)
+
+
 def test_lookup_matches_equal_keys_of_different_types(spark):
     names = spark.sql("VALUES (1, 'one'), (NULL, 'nothing') AS t(id, name)")
     assert rows_of(lookup(spark.sql("VALUES 1L, NULL AS t(id)"), names, "id")) == [(1, "one"), (None, None)]
@@ -152,3 +189,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_a_materialized_table_itself_can_be_released(spark, tmp_path):
+    own, foreign = scratch.materialize(spark.range(3)), scratch.write_parquet(spark.range(3), str(tmp_path))
+    scratch.release(own.select("id"), foreign)
+    assert own.count() == foreign.count() == 3
+    assert scratch.supersede(own, own.where("id > 0")).count() == 2
+    assert not any(exists(spark, file) for file in own.inputFiles())

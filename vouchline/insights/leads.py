@@ -17,9 +17,10 @@ def count_transitions(leads: DataFrame) -> DataFrame:
     keyed = leads.where("lead_id IS NOT NULL").select("id", "lead_id", "created_at", "current_status")
     entries = where_computed(keyed, "created_at IS NOT NULL AND current_status IS NOT NULL")
     moves = (
-        ordered_groups(entries, ["lead_id"], [oldest_first("created_at"), "id"], distinct=True)
+        ordered_groups(materialize(entries.distinct()), ["lead_id"], [oldest_first("created_at"), "id"])
         .measure(from_status=last_before("current_status"))
         .where("from_status IS DISTINCT FROM current_status")
+        .stored()
         .measure(stay_began=last_before("created_at"))
         .where("from_status IS NOT NULL")
     )

@@ -59,9 +59,10 @@ def build_versions(members: DataFrame) -> DataFrame:
     snapshots = members.where("user_id IS NOT NULL").select("user_id", "id", *VERSIONED_FIELDS)
     changes = " OR ".join(f"({name} IS NOT NULL AND {name} IS DISTINCT FROM old_{name})" for name in VERSIONED_FIELDS)
     versions = (
-        ordered_groups(snapshots, ["user_id"], ["id"], distinct=True)
+        ordered_groups(materialize(snapshots.distinct()), ["user_id"], ["id"])
         .measure(**{f"old_{name}": last_before(name) for name in ("id", *VERSIONED_FIELDS)})
         .where(f"old_id IS NULL OR {changes}")
+        .stored()
         .measure(version_no=row_number(), to_id=next_value("id"))
     )
     state = (f"coalesce({name}, old_{name}) AS {name}" for name in VERSIONED_FIELDS)

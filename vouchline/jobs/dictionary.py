@@ -5,19 +5,22 @@ from pyspark.sql import functions as F
 
 from vouchline.fraud.policy import SIGNALS
 from vouchline.functions.literals import literal_table
-from vouchline.plans.report import REPORT_LAYOUT, ROW_NUMBER, build_report
+from vouchline.plans.report import REPORT_LAYOUT, ROW_NUMBER
 from vouchline.plans.rules import EARNS_REWARD, RULES, assessed_referrals
 from vouchline.quality.census import take_census
-from vouchline.quality.constraints import CONSTRAINT_INPUTS, REPORT_CONSTRAINTS, count_violations
+from vouchline.quality.constraints import REPORT_CONSTRAINTS, ROW_CONSTRAINTS, count_repeats, unnumbered_report
 from vouchline.sources.catalog import DataFolder, Tables
 from vouchline.sources.csv_files import write_csv
 from vouchline.sources.folders import child
+from vouchline.sources.schemas import ROW_POSITION
 
 DICTIONARY_NAME = "data_dictionary"
 
 
-def describe_columns(report: DataFrame) -> DataFrame:
+def describe_columns(tables: Tables) -> DataFrame:
     """Per report column: its meaning and constraints, its first value, and its empty and violating cells."""
+    # Of the row numbers only the first is shown, and none is empty, so the rows need not be sorted for them.
+    report = unnumbered_report(tables).withColumn(ROW_NUMBER, F.lit(1).cast("bigint"))
     types = dict(report.dtypes)
     statements = {
         column.name: " ".join(each.statement for each in REPORT_CONSTRAINTS if each.column == column.name)
@@ -25,19 +28,22 @@ def describe_columns(report: DataFrame) -> DataFrame:
     }
     described = literal_table(
         report.sparkSession,
-        [(no, c.name, types[c.name], c.meaning, statements[c.name]) for no, c in enumerate(REPORT_LAYOUT, 1)],
+        [(no, c.name, types[c.name], c.description, statements[c.name]) for no, c in enumerate(REPORT_LAYOUT, 1)],
         "position int, column_name string, data_type string, meaning string, constraints string",
     )
-    facts = ", ".join(
-        f"""struct(
+
+    def facts(name: str) -> str:
+        counts = [f"count_if({each.is_broken})" for each in ROW_CONSTRAINTS if each.column == name]
+        return f"""struct(
             '{name}' AS column_name,
-            nvl(min_by(string({name}), if(string({name}) = '', NULL, {ROW_NUMBER})), '') AS example,
-            count_if(string({name}) = '') AS empty_rows)"""
-        for name in statements
-    )
-    measured = report.selectExpr(f"array({facts}) AS facts").selectExpr("inline(facts)")
-    violations = count_violations(report).groupBy("column_name").agg(F.sum("violations").alias("violations"))
-    return _in_sheet_order(described.join(measured, "column_name").join(violations, "column_name", "left").fillna(0))
+            nvl(min_by(string({name}), if(string({name}) = '', NULL, {ROW_POSITION})), '') AS example,
+            count_if(string({name}) = '') AS empty_rows,
+            {" + ".join(["0L", *counts])} AS violations)"""
+
+    measured = report.selectExpr(f"array({', '.join(map(facts, statements))}) AS facts").selectExpr("inline(facts)")
+    repeats = count_repeats(tables).selectExpr("column_name", "violations AS repeats")
+    sheet = described.join(measured, "column_name").join(repeats, "column_name", "left")
+    return _in_sheet_order(sheet.withColumn("violations", F.expr("violations + nvl(repeats, 0)")).drop("repeats"))
 
 
 def describe_rules(assessed: DataFrame) -> DataFrame:
@@ -77,7 +83,7 @@ def _in_sheet_order(sheet: DataFrame) -> DataFrame:
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each report column means and promises, with a real example and how well it keeps its promise."""
-    return describe_columns(build_report(DataFolder(spark, data_dir), CONSTRAINT_INPUTS))
+    return describe_columns(DataFolder(spark, data_dir))
 
 
 def rule_book(spark: SparkSession, data_dir: str) -> DataFrame:

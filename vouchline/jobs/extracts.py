@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vouchline.plans.extracts import accepted_referrals, rejected_lines
+from vouchline.plans.extracts import judged_lines
 from vouchline.session import concurrently
 from vouchline.sources.catalog import read_extract_files
 from vouchline.sources.extracts import split_records
 from vouchline.sources.folders import child
-from vouchline.sources.scratch import scratch_folder, write_parquet
+from vouchline.sources.scratch import materialize, release, scratch_folder, write_parquet
 
 ACCEPTED_NAME = "extracted_referrals.parquet"
 REJECTED_NAME = "rejected_lines.parquet"
@@ -15,9 +15,13 @@ REJECTED_NAME = "rejected_lines.parquet"
 
 def write_extracts(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write the accepted records and the quarantine of rejected lines; return the former as read back."""
-    records = split_records(read_extract_files(spark, data_dir))
-    outputs = {ACCEPTED_NAME: accepted_referrals(records), REJECTED_NAME: rejected_lines(records)}
+    lines = materialize(judged_lines(split_records(read_extract_files(spark, data_dir))))
+    outputs = {
+        ACCEPTED_NAME: lines.where("rejection IS NULL").drop("rejection"),
+        REJECTED_NAME: lines.where("rejection IS NOT NULL").select("file_id", "line_no", "rejection.*"),
+    }
     accepted, _ = concurrently(spark, lambda name: write_parquet(outputs[name], child(output_dir, name)), outputs)
+    release(lines)
     return accepted
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vouchline.functions.literals import as_column
 from vouchline.operators.slicing import sample_positions, slice_of
+from vouchline.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -128,12 +129,16 @@ class OrderedGroups:
         """Keep some rows. Later measures see only these, and reuse the same shuffle."""
         return replace(self, frame=self.frame.where(condition))
 
+    def stored(self) -> "OrderedGroups":
+        """Cut the lineage before a further measure, which reads its input twice if any group is sliced."""
+        return self if self.is_sliced is None else replace(self, frame=materialize(self.frame))
+
     def measure(self, **measures: Measure) -> "OrderedGroups":
         """Add one column per keyword."""
         window = Window.partitionBy("_group", *self.keys, "_slice").orderBy(*self.order)
         rows = self.frame.withColumns({name: m.over_rows(m.value, window) for name, m in measures.items()})
         if self.is_sliced is not None:
-            # At most two summaries exist per cut, so ``2 * MAX_SLICES`` rows bound the broadcast.
+            # At most two summaries exist per cut, so four rows per shuffle partition bound the broadcast.
             carried = F.broadcast(self._carried(measures))
             rows = (
                 rows.join(carried, F.struct(*self.keys, "_slice") == F.col("_carried_to"), "left")

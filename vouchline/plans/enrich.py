@@ -124,6 +124,12 @@ class Dimensions:
             "transaction_type",
         )
 
+    def repeats_a_key(self) -> bool:
+        """Whether one of the three tables that are joined without being collapsed has a key twice."""
+        tables = enumerate([self.statuses, self.rewards, self.payments])
+        keys = union_all(rows.selectExpr(f"{n} AS table_no", f"string({rows.columns[0]}) AS key") for n, rows in tables)
+        return not keys.groupBy("table_no", "key").count().where("count > 1 AND key IS NOT NULL").isEmpty()
+
     def limited_to(self, referrals: DataFrame, count: int) -> "Dimensions":
         """Just the rows that these ``count`` referrals can join; all rows if their keys are too many to broadcast.
 
@@ -167,16 +173,20 @@ def with_channel(referrals: DataFrame, dimensions: Dimensions) -> DataFrame:
     return with_lead.withColumn("referral_source_category", F.expr(_CHANNEL))
 
 
-def with_log_and_payment(referrals: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Add the audit state, and the payment that the referral names or, if it names none, that its log does."""
+def with_log(referrals: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Add the audit state, and as ``transaction_key`` the payment that the referral names, or else its log."""
     # Both sides have one row per referral, so this join cannot be skewed and reuses the collapse's shuffle.
-    with_log = referrals.join(dimensions.logs, "referral_id", "left").withColumns(
+    return referrals.join(dimensions.logs, "referral_id", "left").withColumns(
         {
             "has_log": F.expr("has_log IS NOT NULL"),
             "transaction_key": F.expr("coalesce(transaction_id, source_transaction_id)"),
         }
     )
-    return lookup(with_log, dimensions.payments, "transaction_key")
+
+
+def with_log_and_payment(referrals: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Add the audit state, and the payment that the referral names or, if it names none, that its log does."""
+    return lookup(with_log(referrals, dimensions), dimensions.payments, "transaction_key")
 
 
 def with_referrer(referrals: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -203,6 +213,17 @@ def enrich(referrals: DataFrame, dimensions: Dimensions) -> DataFrame:
     return with_rule_inputs(with_channel(referrals, dimensions), dimensions)
 
 
+def enrich_checked(referrals: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Like :func:`enrich`, but fail at once unless the joins keep one row per referral.
+
+    Only a repeated key can multiply a referral, so the joins are run for counting only if there is one.
+    """
+    enriched = enrich(referrals, dimensions)
+    if dimensions.repeats_a_key():
+        require_same_row_count(enriched, referrals)
+    return enriched
+
+
 def localize_tables(tables: Tables) -> Tables:
     """Clean raw tables, and put referrals and their audit rows, which have no zone, on the referrer's clock."""
     cleaned = dict(clean_tables(tables))
@@ -217,10 +238,8 @@ def localize_tables(tables: Tables) -> Tables:
 
 def enrich_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven tables as one typed row per referral. Fails if the joins would change the row count."""
-    referrals = clean_referrals(spark, data_dir)
-    enriched = enrich(referrals, Dimensions.read(spark, data_dir)).selectExpr(*ENRICHED_COLUMNS)
-    require_same_row_count(enriched, referrals)
-    return enriched
+    enriched = enrich_checked(clean_referrals(spark, data_dir), Dimensions.read(spark, data_dir))
+    return enriched.selectExpr(*ENRICHED_COLUMNS)
 
 
 def resolve_status_and_reward(spark: SparkSession, data_dir: str) -> DataFrame:

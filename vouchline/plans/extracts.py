@@ -23,6 +23,7 @@ def accepted_referrals(records: DataFrame) -> DataFrame:
     return clean(accepted.select("file_id", "line_no", *map(_raw_field, REFERRAL_FIELDS)), REFERRALS)
 
 
-def rejected_lines(records: DataFrame) -> DataFrame:
-    """The other lines, with their file, number, text and the first reason that applies."""
-    return records.where("problem IS NOT NULL").selectExpr("file_id", "line_no", "line", "problem AS reason")
+def judged_lines(records: DataFrame) -> DataFrame:
+    """Every line as a cleaned referral. The ``rejection`` of a broken one has its text and the first reason."""
+    rejection = F.expr("if(problem IS NULL, NULL, struct(line, problem AS reason)) AS rejection")
+    return clean(records.select("file_id", "line_no", *map(_raw_field, REFERRAL_FIELDS), rejection), REFERRALS)

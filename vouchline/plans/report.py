@@ -26,6 +26,12 @@ class ReportColumn:
     meaning: str
     source: str | None = None
 
+    @property
+    def description(self) -> str:
+        """The meaning, followed for a time by its layout."""
+        is_time = (self.source or "").endswith("_local")
+        return f"{self.meaning} Written as yyyy-MM-dd HH:mm:ss." if is_time else self.meaning
+
 
 REPORT_LAYOUT = (
     ReportColumn(ROW_NUMBER, "The row's number, from 1 without gaps, in the order of the referral file."),
@@ -64,22 +70,28 @@ def _displayed(source: str, data_type: str) -> Column:
     return blank_if_absent(source) if data_type == "string" else F.col(source)
 
 
-def format_report(assessed: DataFrame, referrals: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def _sources(assessed: DataFrame) -> dict[str, str]:
+    sources = {column.name: column.source or column.name for column in REPORT_LAYOUT}
+    return {name: source for name, source in sources.items() if source in assessed.columns}
+
+
+def lay_out(assessed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Show assessed referrals as the report does. Columns whose source is absent are skipped; ``extra`` ones follow."""
+    types = dict(assessed.dtypes)
+    shown = (_displayed(source, types[source]).alias(name) for name, source in _sources(assessed).items())
+    return assessed.select(*shown, *extra)
+
+
+def format_report(assessed: DataFrame, referrals: DataFrame) -> DataFrame:
     """Number assessed referrals and lay them out as the report, sorted by their number.
 
-    Report columns whose source is absent are skipped, and the ``extra`` columns follow unchanged. The rows are
-    computed here, once, into a checkpoint, and must be exactly as many as the ``referrals`` they came from.
+    The rows are computed here, once, into a checkpoint, and must be exactly as many as the ``referrals``.
     """
-    types = dict(assessed.dtypes)
-    sources = {column.name: column.source or column.name for column in REPORT_LAYOUT}
-    sources = {name: source for name, source in sources.items() if source in types}
-    needed = assessed.selectExpr(ROW_POSITION, *sources.values(), *extra)
-    return number_rows(needed, ROW_POSITION, "referral_id", ROW_NUMBER, referrals).select(
-        ROW_NUMBER, *(_displayed(source, types[source]).alias(name) for name, source in sources.items()), *extra
-    )
+    needed = assessed.selectExpr(ROW_POSITION, *_sources(assessed).values())
+    return lay_out(number_rows(needed, ROW_POSITION, "referral_id", ROW_NUMBER, referrals))
 
 
-def build_report(tables: Tables, extra: Sequence[str] = ()) -> DataFrame:
+def build_report(tables: Tables) -> DataFrame:
     """Turn the seven raw tables into the report. Fails unless it has exactly one row per referral."""
     referrals = clean(tables[REFERRALS], REFERRALS)
-    return format_report(apply_rules(enrich(referrals, Dimensions(tables))), referrals, extra)
+    return format_report(apply_rules(enrich(referrals, Dimensions(tables))), referrals)

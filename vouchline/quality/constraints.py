@@ -8,28 +8,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchline.functions.text import HASH_PATTERN
-from vouchline.plans.report import build_report
-from vouchline.plans.rules import FAILED, PENDING, SUCCESSFUL
-from vouchline.sources.catalog import DataFolder
+from vouchline.operators.joins import union_all
+from vouchline.plans.cleaning import clean
+from vouchline.plans.enrich import Dimensions, enrich_checked
+from vouchline.plans.report import ROW_NUMBER, lay_out
+from vouchline.plans.rules import FAILED, PENDING, SUCCESSFUL, apply_rules
+from vouchline.sources.catalog import DataFolder, Tables
+from vouchline.sources.schemas import REFERRALS, ROW_POSITION
 
 
 @dataclass(frozen=True)
 class Constraint:
-    """A statement about one column, and the SQL aggregate that counts the rows that break it."""
+    """A statement about one column. If single rows can break it, ``is_broken`` is the SQL condition for that."""
 
     name: str
     column: str
     statement: str
-    violations: str
+    is_broken: str | None = None
 
 
 def _each(name: str, statement: str, is_broken: str, *columns: str) -> list[Constraint]:
     """A row-level constraint on several columns. In ``is_broken``, ``$`` stands for the column."""
-    return [Constraint(name, column, statement, f"count_if({is_broken.replace('$', column)})") for column in columns]
-
-
-def _unique(*columns: str) -> list[Constraint]:
-    return [Constraint("unique", name, "No value twice.", f"count(*) - count(DISTINCT {name})") for name in columns]
+    return [Constraint(name, column, statement, is_broken.replace("$", column)) for column in columns]
 
 
 def _allowed(column: str, *values: str) -> list[Constraint]:
@@ -40,8 +40,7 @@ def _allowed(column: str, *values: str) -> list[Constraint]:
 _HASHED = ("referrer_id", "referrer_name", "referrer_phone_number", "referee_name", "referee_phone")
 _FROM_PAYMENT = ("transaction_status", "transaction_at", "transaction_location", "transaction_type")
 
-REPORT_CONSTRAINTS = (
-    *_unique("referral_details_id", "referral_id"),
+ROW_CONSTRAINTS = (
     *_each("code", "32 ASCII letters or digits.", r"$ NOT RLIKE r'\A[A-Za-z0-9]{32}\z'", "referral_id"),
     *_each("hash", "Empty, or 32 lower-case hex digits.", f"$ <> '' AND $ NOT RLIKE r'{HASH_PATTERN}'", *_HASHED),
     *_allowed("referral_source", "User Sign Up", "Draft Transaction", "Lead"),
@@ -53,19 +52,36 @@ REPORT_CONSTRAINTS = (
     *_each("needs_transaction", "Empty without a transaction_id.", "$ <> '' AND transaction_id = ''", *_FROM_PAYMENT),
     *_each("needs_grant", "Empty until granted.", "$ <> '' AND is_reward_granted IS NOT TRUE", "reward_granted_at"),
 )
+UNIQUE_CONSTRAINTS = tuple(Constraint("unique", name, "No value twice.") for name in (ROW_NUMBER, "referral_id"))
+REPORT_CONSTRAINTS = UNIQUE_CONSTRAINTS + ROW_CONSTRAINTS
+
 
-# What the constraints look at besides the report's own columns.
-CONSTRAINT_INPUTS = ("is_reward_granted",)
+def unnumbered_report(tables: Tables) -> DataFrame:
+    """The report's rows for counting, unsorted: with ``row_pos`` in place of their number, and the grant flag."""
+    enriched = enrich_checked(clean(tables[REFERRALS], REFERRALS), Dimensions(tables))
+    return lay_out(apply_rules(enriched), (ROW_POSITION, "is_reward_granted"))
 
 
-def count_violations(rows: DataFrame, constraints: tuple[Constraint, ...] = REPORT_CONSTRAINTS) -> DataFrame:
-    """One row per constraint, zeros included, from a single aggregation."""
-    counts = ", ".join(f"struct('{each.name}', '{each.column}', {each.violations})" for each in constraints)
-    return rows.selectExpr(f"array({counts}) AS counts").selectExpr(
-        "inline(counts) AS (constraint_name, column_name, violations)"
+def count_repeats(tables: Tables) -> DataFrame:
+    """The violations of the two ``unique`` constraints.
+
+    The report has one row per referral, numbered 1 to N. So its numbers never repeat, and its ids need no join.
+    """
+    ids = lay_out(clean(tables[REFERRALS], REFERRALS).select("referral_id"))
+    return ids.selectExpr("count(*) - count(DISTINCT referral_id) AS repeats").selectExpr(
+        "'unique' AS constraint_name",
+        f"stack(2, '{ROW_NUMBER}', 0L, 'referral_id', repeats) AS (column_name, violations)",
     )
 
 
+def count_violations(rows: DataFrame, constraints: tuple[Constraint, ...] = ROW_CONSTRAINTS) -> DataFrame:
+    """One row per row-level constraint, zeros included, from a single aggregation."""
+    counts = rows.selectExpr(*(f"count_if({each.is_broken}) AS count_{no}" for no, each in enumerate(constraints)))
+    named = ", ".join(f"'{each.name}', '{each.column}', count_{no}" for no, each in enumerate(constraints))
+    return counts.selectExpr(f"stack({len(constraints)}, {named}) AS (constraint_name, column_name, violations)")
+
+
 def check_report_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many report rows break each column constraint of the data dictionary."""
-    return count_violations(build_report(DataFolder(spark, data_dir), CONSTRAINT_INPUTS))
+    tables = DataFolder(spark, data_dir)
+    return union_all([count_repeats(tables), count_violations(unnumbered_report(tables))])
