@@ -19,6 +19,10 @@ EQUIVALENT_SQL = {
     queries.profile_catalog: jobs_sql.CATALOG_PROFILE_SQL,
     queries.parse_referral_files: jobs_sql.EXTRACTED_REFERRALS_SQL,
     queries.publish_report_months: jobs_sql.MONTHLY_REPORT_TOTALS_SQL,
+    queries.settle_rewards: fraud_sql.REWARD_CORRECTIONS_SQL,
+    queries.repair_zones: quality_sql.ZONE_REPAIRS_SQL,
+    queries.rule_accuracy: fraud_sql.DETECTOR_ACCURACY_SQL,
+    queries.referral_timeline: fraud_sql.REFERRAL_TIMELINE_SQL,
     queries.clean_referrals: plans_sql.CLEAN_REFERRALS_SQL,
     queries.clean_referral_logs: plans_sql.CLEAN_REFERRAL_LOGS_SQL,
     queries.clean_members: plans_sql.CLEAN_MEMBERS_SQL,
@@ -87,13 +91,14 @@ UNWANTED_OPERATORS = ("EvalPython", "InPandas", "InArrow", "CartesianProduct", "
 
 
 @pytest.mark.parametrize("query", EQUIVALENT_SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, on_each, medium_dir, awkward_dir, empty_dir, query):
+def test_query_matches_its_sql(spark, on_each, stage_plans, medium_dir, awkward_dir, empty_dir, query):
     def check(data_dir):
         result = query(spark, data_dir)
-        assert [name for name in UNWANTED_OPERATORS if name in plan_of(result)] == []
+        stage_plans.append(plan_of(result))
         assert_matches_sql(result, EQUIVALENT_SQL[query], data_dir)
 
     on_each([medium_dir, awkward_dir, empty_dir], check)
+    assert [name for name in UNWANTED_OPERATORS for plan in stage_plans if name in plan] == []
 
 
 def test_typed_profile_matches_its_sql(spark, medium_dir):

@@ -10,16 +10,18 @@ from tests.compare import rows_of, run_sql
 from tests.programme import read_folder, write_folder
 from vouchline import queries
 from vouchline.cli import main
+from vouchline.fraud.sql import REWARD_CORRECTIONS_SQL
 from vouchline.jobs.dictionary import DICTIONARY_NAME
-from vouchline.jobs.profile import PROFILE_NAME
+from vouchline.jobs.profile import PROFILE_NAME, TABLE_PROFILE_NAME
 from vouchline.jobs.publish import MONTHLY_REPORT_NAME
 from vouchline.jobs.report import REPORT_NAME
+from vouchline.jobs.settlement import CORRECTIONS_NAME
 from vouchline.jobs.sql import REPORT_SQL
 from vouchline.plans.report import REPORT_COLUMNS
 from vouchline.plans.sql import RULE_CHECKS_SQL
 from vouchline.quality.quarantine import QUARANTINE_NAME
 from vouchline.quality.sql import CONSTRAINT_VIOLATIONS_SQL, UNREADABLE_CELLS_SQL
-from vouchline.sources.schemas import LEADS, REWARDS, ROW_POSITION, SOURCE_TABLES, STATUSES
+from vouchline.sources.schemas import LEADS, REFERRAL_LOGS, REFERRALS, REWARDS, ROW_POSITION, SOURCE_TABLES, STATUSES
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -61,6 +63,24 @@ def test_the_report_is_written_in_order_and_replaces_what_a_stopped_run_left(exp
     assert exports.exists()
 
 
+def test_an_unclosed_quote_fails_the_report_instead_of_losing_referrals(exports, tmp_path, capsys):
+    lines = ["referral_id,referral_source", *(f"r{number},Lead" for number in range(400))]
+    lines[100] = 'r99,"Lead'
+    (exports / REFERRALS.file_name).write_text("\n".join(lines))
+    assert run("report", exports, tmp_path) == 1
+    assert f"{REFERRALS.file_name} has a quote on line 101 that is never closed" in capsys.readouterr().err
+    assert not (tmp_path / REPORT_NAME).exists()
+
+
+def test_mixed_line_endings_change_no_verdict(spark, exports, small_dir):
+    logs = read_folder(small_dir)[REFERRAL_LOGS.name]
+    with open(exports / REFERRAL_LOGS.file_name, "w", newline="") as file:
+        file.write(",".join(REFERRAL_LOGS.columns) + "\n")
+        csv.DictWriter(file, REFERRAL_LOGS.columns, lineterminator="\r\n").writerows(logs)
+    from_csv = rows_of(queries.validate_referrals(spark, str(exports)))
+    assert from_csv == rows_of(queries.validate_referrals(spark, small_dir))
+
+
 def test_a_missing_source_fails_the_report_and_is_named(exports, tmp_path, capsys):
     (exports / LEADS.file_name).unlink()
     assert run("report", exports, tmp_path) == 1
@@ -94,6 +114,41 @@ def test_the_profile_skips_and_reports_missing_files(tmp_path, caplog):
     ]
 
 
+def test_the_profile_infers_undeclared_types_and_shows_spoilt_integers_as_text(tmp_path):
+    (tmp_path / REWARDS.file_name).write_text("id,reward_value,reward_type,cost\n1,9,1,9\n2.0,10,gold,10\n3,,2.5,100\n")
+    assert run("profile", tmp_path, tmp_path) == 0
+    facts = itemgetter("column_name", "data_type", "null_count", "min_value", "max_value")
+    assert list(map(facts, read_parts(tmp_path / PROFILE_NAME))) == [
+        ("id", "bigint", "0", "1", "3"),
+        ("reward_value", "string", "1", "10", "9"),
+        ("reward_type", "string", "0", "1", "gold"),
+        ("cost", "bigint", "0", "9", "100"),
+    ]
+
+
+def test_any_csv_and_parquet_tables_are_profiled_together(spark, tmp_path):
+    lines = ["count,price.eur,flag,mixed,none", "100,2,TRUE,9,", "9,2.0,true,10,NA", "10,-0.0,False,n/a ,"]
+    lines.append(",90000000,,1,")
+    (tmp_path / "shop.csv").write_text("\n".join(lines))
+    spark.range(2).write.parquet(str(tmp_path / "pair.parquet"))
+    assert run("profile-tables", tmp_path / "shop.csv", tmp_path / "pair.parquet", tmp_path) == 0
+    assert [list(row.values()) for row in read_parts(tmp_path / TABLE_PROFILE_NAME)] == [
+        ["shop", "count", "bigint", "4", "1", "25.0", "3", "9", "100", "100 | 9 | 10"],
+        ["shop", "price.eur", "double", "4", "0", "0.0", "3", "0.0", "90000000.0", "2.0 | 0.0 | 90000000.0"],
+        ["shop", "flag", "boolean", "4", "1", "25.0", "2", "False", "True", "True | False"],
+        ["shop", "mixed", "string", "4", "0", "0.0", "4", "1", "n/a ", "9 | 10 | n/a "],
+        ["shop", "none", "string", "4", "4", "100.0", "0", "nan", "nan", ""],
+        ["pair", "id", "bigint", "2", "0", "0.0", "2", "0", "1", "0 | 1"],
+    ]
+
+
+def test_corrections_are_replaced_on_a_rerun(spark, small_dir, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / CORRECTIONS_NAME))
+    assert run("settle", small_dir, tmp_path) == 0
+    _, expected = run_sql(REWARD_CORRECTIONS_SQL, small_dir)
+    assert rows_of(spark.read.parquet(str(tmp_path / CORRECTIONS_NAME))) == expected
+
+
 def test_the_profile_writes_nothing_without_any_file(tmp_path):
     assert run("profile", tmp_path, tmp_path / "out") == 0
     assert list(tmp_path.iterdir()) == []

@@ -6,7 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +16,13 @@ from vouchline.incremental.referrals import update_referrals
 from vouchline.incremental.verdicts import update_verdicts
 from vouchline.jobs.dictionary import write_dictionary
 from vouchline.jobs.extracts import write_extracts
-from vouchline.jobs.profile import write_profile
+from vouchline.jobs.profile import write_profile, write_table_profile
 from vouchline.jobs.publish import write_monthly_report
 from vouchline.jobs.report import write_report
+from vouchline.jobs.settlement import write_corrections
 from vouchline.operators.joins import GrainError
 from vouchline.quality.quarantine import write_quarantine
+from vouchline.quality.zones import write_repaired_sources
 from vouchline.session import build_session
 from vouchline.sources.catalog import DataFolder, export_csv_sources
 from vouchline.sources.csv_files import write_csv
@@ -85,6 +87,7 @@ _ARGUMENTS = {
     "output_dir": {"help": "folder to write into; only the job's own tables in it are replaced"},
     "store_dir": {"help": "folder in which stored tables and checkpoints are kept between runs"},
     "inbox": {"help": "folder in which raw Parquet files arrive, under <table>/"},
+    "tables": {"nargs": "+", "metavar": "table", "help": "a CSV file or folder, or a Parquet one named *.parquet"},
     "query": {"choices": queries.__all__, "metavar": "query", "help": "a name from the list command"},
     "stream": {"choices": list(STREAMS)},
     "--month": {"help": "publish only this month, as yyyy-MM"},
@@ -111,6 +114,9 @@ _RESULT = ("--output", "--csv")
 COMMANDS = {
     "report": Command(write_report, _JOB, "Write the referral report."),
     "profile": Command(write_profile, _JOB, "Write a profile of every column of the sources present."),
+    "profile-tables": Command(write_table_profile, ("tables", "output_dir"), "Profile any CSV or Parquet tables."),
+    "settle": Command(write_corrections, _JOB, "Write the reward days to pay out, take back or hold."),
+    "repair-zones": Command(write_repaired_sources, _JOB, "Write copies of the sources with repaired time zones."),
     "dictionary": Command(write_dictionary, _JOB, "Write the data dictionary's three sheets."),
     "quarantine": Command(write_quarantine, _JOB, "List the cells that cleaning cannot read."),
     "extracts": Command(write_extracts, _JOB, "Load follow-up extracts, and set their broken lines aside."),
@@ -148,7 +154,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         COMMANDS[command].run(SparkSession.getActiveSession() or build_session(), **arguments)
-    except (AnalysisException, FileNotFoundError, GrainError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, GrainError, SparkRuntimeException, ValueError) as error:
         print(f"vouchline {command}: {error}", file=sys.stderr)
         return 1
     return 0

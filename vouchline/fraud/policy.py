@@ -37,10 +37,12 @@ SIGNALS = {
     ),
 }
 
-_WRITTEN_RULES = " AND ".join(rule for rule in RULES if rule != "reward_granted")
+# A SQL condition on an assessed referral: the written policy, which has no grant check, owes it the reward.
+IS_DUE = " AND ".join(["is_successful", *(rule for rule in RULES if rule != "reward_granted")])
+
 _GAP = f"""
     CASE
-        WHEN is_successful AND {_WRITTEN_RULES} AND NOT reward_granted THEN 'undocumented_grant_check'
+        WHEN {IS_DUE} AND NOT reward_granted THEN 'undocumented_grant_check'
         WHEN is_business_logic_valid AND signal_count > 0 THEN 'signal_ignored'
         WHEN is_business_logic_valid AND is_successful AND NOT has_log THEN 'grant_without_log'
     END

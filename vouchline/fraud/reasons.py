@@ -25,6 +25,8 @@ UNNAMED_BREACHES = {
     "membership_expired": "referrer_expiry <= referral_at",
     "account_deleted": "NOT not_deleted",
 }
+# A SQL condition on an assessed referral: repairing the data could lift its verdict.
+FAILS_ONLY_BY_GAPS = f"invalid_reason = '{UNNAMED_REASON}' AND ({' OR '.join(UNNAMED_BREACHES.values())}) IS NOT TRUE"
 
 
 def count_reasons(assessed: DataFrame) -> DataFrame:

@@ -3,9 +3,11 @@
 from vouchline.functions.sql import count_where, filled, local, micros, total, union_of, with_tables
 from vouchline.plans.sql import (
     ASSESSED_SQL,
+    CLEAN_LEADS_SQL,
     CLEAN_MEMBERS_SQL,
     CLEAN_REFERRAL_LOGS_SQL,
     CLEAN_REFERRALS_SQL,
+    CLEAN_TRANSACTIONS_SQL,
     RULE_FLAGS,
 )
 
@@ -160,3 +162,74 @@ FROM ({ASSESSED_SQL})
 WHERE referrer_id IS NOT NULL
 GROUP BY referrer_id
 """
+
+_DETECTORS = (
+    "invalid_verdict", "reward_on_wrong_status", "reward_without_transaction", "paid_but_unrewarded",
+    "successful_but_unrewarded", "transaction_came_first", "self_referral", "repeated_referee", "reused_transaction",
+)
+
+DETECTOR_ACCURACY_SQL = with_tables(
+    union_of(
+        f"""SELECT '{name}' AS detector, {count_where(name)} AS flagged,
+            {count_where(f"{name} AND is_fraud")} AS true_positives,
+            {count_where(f"{name} AND NOT is_fraud")} AS false_positives,
+            {count_where(f"NOT {name} AND is_fraud")} AS false_negatives,
+            {count_where(f"NOT {name} AND NOT is_fraud")} AS true_negatives,
+            true_positives / nullif(true_positives + false_positives, 0) AS precision,
+            true_positives / nullif(true_positives + false_negatives, 0) AS recall
+        FROM flags"""
+        for name in _DETECTORS
+    ),
+    flags=f"""
+    SELECT s.*, is_fraud, NOT is_business_logic_valid AS invalid_verdict,
+        referral_id IN (SELECT referral_id FROM ({SELF_REFERRALS_SQL})) AS self_referral,
+        referral_id IN (SELECT referral_id FROM ({REPEATED_PHONES_SQL})) AS repeated_referee,
+        (transaction_key IN (SELECT transaction_key FROM ({REUSED_PAYMENTS_SQL}))) IS TRUE AS reused_transaction
+    FROM ({ASSESSED_SQL}) JOIN ({FRAUD_SIGNALS_SQL}) s USING (referral_id)
+    LEFT JOIN referral_reviews USING (referral_id)
+    """,
+)
+
+REFERRAL_TIMELINE_SQL = with_tables(
+    f"""
+    SELECT referral_id, row_number() OVER history AS event_no, event_kind, source_key, event_at, detail,
+        {micros("lag(event_at) OVER history", "event_at")} // 1000000 AS gap_seconds
+    FROM happenings
+    WINDOW history AS (PARTITION BY referral_id ORDER BY event_at NULLS LAST, kind_no, try_cast(source_key AS BIGINT))
+    """,
+    assessed=ASSESSED_SQL,
+    happenings=f"""
+    SELECT DISTINCT referral_id, 1 AS kind_no, 'lead' AS event_kind, id::VARCHAR AS source_key,
+        created_at AS event_at, current_status AS detail
+    FROM assessed JOIN ({CLEAN_LEADS_SQL}) ON lead_id = referee_id
+    UNION ALL SELECT referral_id, 2, 'referred', referral_id, referral_at, referral_source FROM assessed
+    UNION ALL SELECT referral_id, 3, 'payment', t.transaction_id, t.transaction_at, t.transaction_status
+    FROM assessed JOIN ({CLEAN_TRANSACTIONS_SQL}) t ON t.transaction_id = transaction_key
+    UNION ALL SELECT DISTINCT referral_id, 4, 'log', id::VARCHAR, created_at, l.is_reward_granted::VARCHAR
+    FROM assessed JOIN ({CLEAN_REFERRAL_LOGS_SQL}) l ON user_referral_id = referral_id
+    UNION ALL SELECT referral_id, 5, 'updated', referral_id, updated_at, referral_status
+    FROM assessed JOIN ({CLEAN_REFERRALS_SQL}) USING (referral_id)
+    """,
+)
+
+REWARD_CORRECTIONS_SQL = with_tables(
+    """
+    SELECT *, if(referrer_id IS NULL, NULL, sum(adjustment_days) OVER (PARTITION BY referrer_id))::BIGINT
+        AS referrer_net_days
+    FROM corrections
+    """,
+    compared=f"""
+    SELECT *, succeeded AND {_FAILURES} = (NOT reward_granted)::INT AS is_due,
+        referral_id IN (SELECT user_referral_id FROM ({GRANT_HISTORY_SQL}) WHERE is_granted_now) AS is_granted,
+        referral_id IN (
+            SELECT referral_id FROM ({UNNAMED_FAILURE_CAUSES_SQL}) GROUP BY 1 HAVING bool_and(is_data_gap)) AS only_gaps
+    FROM ({ASSESSED_SQL})
+    WHERE has_reward
+    """,
+    corrections="""
+    SELECT referral_id, referrer_id, if(is_due, 'pay', if(only_gaps, 'hold', 'take_back')) AS correction,
+        whole_days AS reward_days, whole_days * if(is_due, 1, if(only_gaps, 0, -1)) AS adjustment_days
+    FROM compared
+    WHERE is_due <> is_granted
+    """,
+)

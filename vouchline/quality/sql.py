@@ -169,3 +169,27 @@ EXTRACT_AUDIT_SQL = with_tables(
     FROM referral_files f LEFT JOIN ({EXTRACT_LINES_SQL}) h ON h.file_id = f.file_id AND line_no = 1
     """,
 )
+
+_CLUBS_AND_ZONES = (
+    ("user_logs", "id", "homeclub", "timezone_homeclub"),
+    ("lead_logs", "id", "preferred_location", "timezone_location"),
+    ("paid_transactions", "transaction_id", "transaction_location", "timezone_transaction"),
+)
+
+ZONE_REPAIRS_SQL = with_tables(
+    """
+    SELECT table_name, row_key, club, old_zone, new_zone, support
+    FROM judged LEFT JOIN (SELECT * FROM shares WHERE support > 0.5) USING (club)
+    WHERE vote IS NULL
+    """,
+    listed=union_of(
+        f"""SELECT DISTINCT '{table}' AS table_name, {key}::VARCHAR AS row_key, {text(club)} AS club,
+            {zone(zone_column)} AS old_zone FROM {table}"""
+        for table, key, club, zone_column in _CLUBS_AND_ZONES
+    ),
+    judged=f"SELECT *, {usable('old_zone')} AS vote FROM listed",
+    shares="""
+    SELECT club, vote AS new_zone, count(*) / sum(count(*)) OVER (PARTITION BY club) AS support
+    FROM judged WHERE vote IS NOT NULL GROUP BY club, vote
+    """,
+)

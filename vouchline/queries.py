@@ -1,10 +1,12 @@
 """Every query in one namespace. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
 
+from vouchline.fraud.accuracy import rule_accuracy
 from vouchline.fraud.grants import reward_grant_history
 from vouchline.fraud.policy import audit_rules, month_rule_by_clock, verdict_policy_gaps
 from vouchline.fraud.reasons import invalid_reason_counts, review_sample, rule_failure_impact, unnamed_failure_causes
 from vouchline.fraud.referrers import referral_velocity, referrer_scorecard
 from vouchline.fraud.reuse import repeated_referees, reused_transactions, self_referrals
+from vouchline.fraud.timeline import referral_timeline
 from vouchline.incremental.referrals import upsert_referrals
 from vouchline.incremental.verdicts import refresh_verdicts
 from vouchline.insights.audit_delay import approx_log_delay_quantiles
@@ -17,6 +19,7 @@ from vouchline.jobs.extracts import parse_referral_files
 from vouchline.jobs.profile import profile_catalog
 from vouchline.jobs.publish import publish_report_months
 from vouchline.jobs.report import load_sources, referral_report
+from vouchline.jobs.settlement import settle_rewards
 from vouchline.models.anomalies import referrer_anomalies
 from vouchline.models.conversion import predict_conversion
 from vouchline.models.forecast import forecast_club_referrals
@@ -52,6 +55,7 @@ from vouchline.quality.constraints import check_report_constraints
 from vouchline.quality.extracts import audit_referral_files
 from vouchline.quality.links import check_grain, orphan_keys
 from vouchline.quality.quarantine import quarantine_bad_values
+from vouchline.quality.zones import repair_zones
 from vouchline.streaming.activity import stream_referral_windows, stream_referrer_sessions
 from vouchline.streaming.alerts import stream_validate_referrals
 from vouchline.streaming.audit_log import stream_collapse_logs, stream_ingest_logs
@@ -111,24 +115,28 @@ __all__ = [
     "referral_cycles",
     "referral_downline",
     "referral_report",
+    "referral_timeline",
     "referral_velocity",
     "referrer_anomalies",
     "referrer_cohorts",
     "referrer_influence",
     "referrer_scorecard",
     "refresh_verdicts",
+    "repair_zones",
     "repeated_referees",
     "resolve_status_and_reward",
     "reused_transactions",
     "review_sample",
     "reward_grant_history",
     "reward_ledger",
+    "rule_accuracy",
     "rule_book",
     "rule_checks",
     "rule_failure_impact",
     "score_fraud_risk",
     "segment_referrers",
     "self_referrals",
+    "settle_rewards",
     "source_category",
     "source_census",
     "stream_collapse_logs",
