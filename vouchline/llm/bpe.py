@@ -29,7 +29,9 @@ FIRST_WINDOW_CHARS = 128
 AGREEING_TOKENS = 24
 
 
-class _Node(NamedTuple):
+class EncodedText(NamedTuple):
+    """A node of the tree: a text and its ids."""
+
     text: str
     ids: np.ndarray
 
@@ -49,7 +51,8 @@ def encode_documents(
     is_long = f"nvl(octet_length(text), 0) > {leaf_chars} AND length(text) > {leaf_chars}"
     long_rows = rows.where(is_long).selectExpr("*", "unhex(sha2(text, 256)) AS digest")
 
-    leaves = map_slices(long_rows.select("digest", "text"), partial(_halve, leaf_chars), "digest binary, leaf int, text string")
+    halve = partial(_halve, leaf_chars)
+    leaves = map_slices(long_rows.select("digest", "text"), halve, "digest binary, leaf int, text string")
     encode_leaves = partial(_encode, tokenizer, packed=True, decode=False)
     trees = add_columns(leaves.distinct(), encode_leaves, "token_ids binary").groupBy("digest")
     joined = trees.applyInArrow(lambda tree: _join_tree(tokenizer, tree), "digest binary, token_ids binary")
@@ -104,20 +107,22 @@ def _join_tree(tokenizer: Broadcast, leaves: pa.Table) -> pa.Table:
     """Concatenate the encoded leaves of one text, which together are no larger than its row."""
     encoder = load_encoder(tokenizer.value)
 
-    def join(nodes: Sequence[_Node]) -> _Node:
+    def join(nodes: Sequence[EncodedText]) -> EncodedText:
         middle = len(nodes) // 2
-        return _concatenate(encoder, join(nodes[:middle]), join(nodes[middle:])) if middle else nodes[0]
+        return concatenate(encoder, join(nodes[:middle]), join(nodes[middle:])) if middle else nodes[0]
 
-    root = join([_Node(leaf["text"], np.frombuffer(leaf["token_ids"], "<i4")) for leaf in leaves.sort_by("leaf").to_pylist()])
+    in_order = leaves.sort_by("leaf").to_pylist()
+    root = join([EncodedText(leaf["text"], np.frombuffer(leaf["token_ids"], "<i4")) for leaf in in_order])
     return pa.table({"digest": leaves["digest"][:1], "token_ids": [root.ids.tobytes()]})
 
 
-def _concatenate(encoder: Encoder, left: _Node, right: _Node) -> _Node:
+def concatenate(encoder: Encoder, left: EncodedText, right: EncodedText) -> EncodedText:
     """Join two encoded texts. At worst the window grows to hold both, and then it is the answer itself."""
     radius = FIRST_WINDOW_CHARS
     while True:
         tail, head = left.text[-radius:], right.text[:radius]
-        tail_ids, head_ids, window = (np.frombuffer(ids, "<i4") for ids in encoder.encode_texts([tail, head, tail + head]))
+        encoded = encoder.encode_texts([tail, head, tail + head])
+        tail_ids, head_ids, window = (np.frombuffer(ids, "<i4") for ids in encoded)
         # The window's tokens that the join leaves alone, counted from its two outer ends.
         before, after = _common_start(tail_ids, window), _common_start(head_ids[::-1], window[::-1])
         after = min(after, len(window) - before)
@@ -126,7 +131,7 @@ def _concatenate(encoder: Encoder, left: _Node, right: _Node) -> _Node:
         if left_agrees and right_agrees:
             kept_left = left.ids[: len(left.ids) - len(tail_ids) + before]
             ids = np.concatenate([kept_left, window[before : len(window) - after], right.ids[len(head_ids) - after :]])
-            return _Node(left.text + right.text, ids)
+            return EncodedText(left.text + right.text, ids)
         radius *= 2
 
 

@@ -115,4 +115,6 @@ def _prune(conditions: Sequence[Condition], examples: Examples, is_target: np.nd
         hits = is_target[held_out & rule.holds(examples)]
         return (hits.sum() + 1) / (len(hits) + 2)
 
-    return max(candidates, key=precision)
+    # A later bound on the same side of a feature is the tighter one, and replaces the earlier.
+    bounds = {(each.feature, each.above): each for each in max(candidates, key=precision).conditions}
+    return Rule(tuple(bounds.values()))

@@ -91,7 +91,7 @@ def _ngrams(docs: DataFrame, order: int) -> DataFrame:
 
 def _discounts(counts: DataFrame) -> DataFrame:
     """The three ``discounts`` of each language and n-gram size, from its numbers of n-grams with counts 1 to 4."""
-    tallies = aggregate(counts, ["lang", "size"], **{f"n{times}": f"count_if(count = {times})" for times in range(1, 5)})
+    tallies = aggregate(counts, ["lang", "size"], **{f"n{k}": f"count_if(count = {k})" for k in range(1, 5)})
     discounts = []
     for times, fallback in enumerate(_FALLBACK_DISCOUNTS, 1):
         estimate = F.expr(f"{times} - {times + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{times + 1}, n{times})")

@@ -67,7 +67,10 @@ def score_perplexity(docs: DataFrame, model: LanguageModel, sizes: JoinSizes | N
         f"lane int, shard int, keys binary, {_SUMS}",
     )
     copies = weights.selectExpr(
-        f"explode(sequence(0, {lanes - 1})) AS lane", f"int(shiftrightunsigned(key, 48) % {shards}) AS shard", "key", "weight"
+        f"explode(sequence(0, {lanes - 1})) AS lane",
+        f"int(shiftrightunsigned(key, 48) % {shards}) AS shard",
+        "key",
+        "weight",
     )
     cells = requests.groupBy("lane", "shard").cogroup(copies.groupBy("lane", "shard"))
     totals = aggregate(

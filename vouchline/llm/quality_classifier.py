@@ -46,7 +46,8 @@ def classify_by_perplexity(docs: DataFrame, model: LanguageModel, quantile: floa
     histogram = aggregate(scores.where("n_words > 0 AND bin IS NOT NULL"), ["language", "bin"], size="count(*)")
     language = Window.partitionBy("language")
     share = F.sum("size").over(language.orderBy("bin")) / F.sum("size").over(language)
-    limits = aggregate(histogram.withColumn("share", share).where(F.col("share") >= quantile), ["language"], top="min(bin)")
+    beyond = histogram.withColumn("share", share).where(F.col("share") >= quantile)
+    limits = aggregate(beyond, ["language"], top="min(bin)")
     return lookup(scores, limits, "language").selectExpr(
         "doc_id",
         "lang",

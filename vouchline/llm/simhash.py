@@ -73,10 +73,8 @@ def link_fingerprints(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, segments: int = SEGMENTS, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Edges (``src``, ``dst``) that connect distinct fingerprints just as all pairs within the distance would."""
-    cuts = [_BITS * segment // segments for segment in range(segments + 1)]
-    values = [
-        F.shiftrightunsigned(F.shiftleft("fingerprint", _BITS - high), _BITS - high + low) for low, high in pairwise(cuts)
-    ]
+    spans = list(pairwise(_BITS * segment // segments for segment in range(segments + 1)))
+    values = [F.shiftrightunsigned(F.shiftleft("fingerprint", _BITS - high), _BITS - high + low) for low, high in spans]
     entries = fingerprints.select("fingerprint", F.posexplode(F.array(*values)).alias("segment", "value"))
     bucket = ["segment", "value"]
 
@@ -84,7 +82,7 @@ def link_fingerprints(
     tiled = lookup(entries, crowded, bucket).withColumn("tile", F.expr("pmod(xxhash64(fingerprint), nvl(tiles, 1))"))
     table = aggregate(tiled, [*bucket, "tile"], members="collect_list(fingerprint)").drop("tile")
 
-    ball = _hamming_ball(max(high - low for low, high in pairwise(cuts)), max_distance // segments)
+    ball = _hamming_ball(max(high - low for low, high in spans), max_distance // segments)
     probes = (
         entries.withColumn("flips", F.explode(array_literal(ball, "bigint")))
         # Each of a pair lies in the other's ball, so it is enough to look downwards.
@@ -131,7 +129,8 @@ def _fingerprint(shingle_words: int, rows: pa.RecordBatch) -> Columns:
 
 def _hamming_ball(bits: int, radius: int) -> list[int]:
     """Every mask that flips at most ``radius`` of the lowest ``bits`` bits, as a signed number."""
-    masks = [sum(1 << bit for bit in flipped) for size in range(radius + 1) for flipped in combinations(range(bits), size)]
+    choices = (flipped for size in range(radius + 1) for flipped in combinations(range(bits), size))
+    masks = [sum(1 << bit for bit in flipped) for flipped in choices]
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 

@@ -6,14 +6,21 @@ _PLAIN_WORDS = (
     rf"regexp_extract_all(translate(coalesce(text, ''), {_UPPER_TO_LOWER}), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 )
 
+
+def _windows(texts: str, key: str, size: int | str) -> str:
+    """Each ``passage`` of ``size`` consecutive ``words`` of the rows that ``key`` tells apart, with its ``place``."""
+    return f"""
+    SELECT * EXCLUDE (word, n), string_agg(word, ' ')
+        OVER (PARTITION BY {key} ORDER BY place ROWS BETWEEN CURRENT ROW AND {size} - 1 FOLLOWING) AS passage
+    FROM (SELECT * EXCLUDE (words), len(words) AS n, unnest(words) AS word, unnest(range(n)) AS place FROM {texts})
+    QUALIFY place + {size} <= n
+    """
+
+
 SUBSTRING_DEDUP_SQL = f"""
 WITH texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
-places AS (SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place FROM texts),
-windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 48)) AS place,
-        unnest([array_to_string(words[i : i + 49], ' ') FOR i IN range(1, len(words) - 48)]) AS passage
-    FROM texts
-),
+places AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts),
+windows AS ({_windows("texts", "doc_id", 50)}),
 late AS (SELECT doc_id, place FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)),
 removed AS (SELECT DISTINCT doc_id, unnest(range(place, place + 50)) AS place FROM late),
 kept AS (
@@ -28,18 +35,14 @@ FROM texts LEFT JOIN kept USING (doc_id)
 
 CONTAMINATION_SQL = f"""
 WITH texts AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
-items AS (SELECT item_id::VARCHAR AS item_id, {_PLAIN_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
-item_windows AS (
-    SELECT item_id, size,
-        unnest([array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS passage
-    FROM items WHERE size > 0
-),
-sized AS (SELECT *, unnest((SELECT list(DISTINCT size) FROM item_windows)) AS size FROM texts),
-windows AS (
-    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS place,
-        unnest([array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS passage
-    FROM sized
+items AS (
+    SELECT row_number() OVER () AS item_no, item_id::VARCHAR AS item_id, {_PLAIN_WORDS} AS words,
+        least(len(words), 10) AS size
+    FROM benchmark
 ),
+item_windows AS (SELECT item_id, size, passage FROM ({_windows("items", "item_no", "size")})),
+sized AS (SELECT * FROM texts, (SELECT DISTINCT size FROM item_windows)),
+windows AS ({_windows("sized", "doc_id, size", "size")}),
 hits AS (
     SELECT doc_id, item_id, unnest(range(place, place + size)) AS place
     FROM windows JOIN item_windows USING (size, passage)
@@ -73,11 +76,7 @@ WITH texts AS (
         [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ),
-windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS place,
-        unnest([array_to_string(words[i : i + 2], ' ') FOR i IN range(1, len(words) - 1)]) AS passage
-    FROM texts
-),
+windows AS ({_windows("(SELECT doc_id, words FROM texts)", "doc_id", 3)}),
 repeated AS (SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1),
 covered AS (SELECT doc_id, unnest(range(place, place + 3)) AS place FROM repeated),
 totals AS (SELECT doc_id, count(DISTINCT place) AS n_covered FROM covered GROUP BY doc_id)

@@ -9,12 +9,11 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from vouchline.sources.folders import as_uri, child
+from vouchline.sources.folders import as_uri, child, write_new_file
 from vouchline.sources.scratch import scratch_folder
 
 # Working arrays take some thirty times the size of the text that they describe.
@@ -36,9 +35,7 @@ def ship_package(spark: SparkSession) -> None:
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
     folder = as_uri(spark, scratch_folder(spark, "code"))
     uri = child(folder, f"{folder.rpartition('/')[2]}.zip")
-    file_system, path = FileSystem.from_uri(uri)
-    with file_system.open_output_stream(path) as file:
-        file.write(content.getvalue())
+    write_new_file(spark, uri, content.getvalue())
     spark.sparkContext.addPyFile(uri)
     _SUPPLIED_CONTEXTS.add(spark.sparkContext)
 

@@ -72,5 +72,6 @@ def _count_repeat_words(words: Column) -> Column:
         lambda item: item.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int"),
     )
     repeated = _with_a_twin(F.transform(suspects, text_and_start), lambda item: item["text"])
-    covered = F.transform(repeated, lambda item: F.array(*(item["start"] + step for step in range(REPEAT_WINDOW_WORDS))))
+    steps = range(REPEAT_WINDOW_WORDS)
+    covered = F.transform(repeated, lambda item: F.array(*(item["start"] + step for step in steps)))
     return F.when(F.size(words) > REPEAT_WINDOW_WORDS, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)

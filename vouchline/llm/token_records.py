@@ -78,7 +78,8 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     files = read_manifest(spark, path).where("endswith(name, '.records')")
     files = files.withColumn("start", F.coalesce(F.sum("n_tokens").over(files_before), F.lit(0)))
     ship_package(spark)
-    return deal_files(files).mapInArrow(partial(_read_indexes, as_uri(spark, path), arrow_schema(_LOCATIONS)), _LOCATIONS)
+    read = partial(_read_indexes, as_uri(spark, path), arrow_schema(_LOCATIONS))
+    return deal_files(files).mapInArrow(read, _LOCATIONS)
 
 
 def read_token_records(

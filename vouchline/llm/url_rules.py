@@ -35,9 +35,8 @@ def filter_urls(
         raise ValueError(f"The default verdict must be one of {VERDICTS}")
     index = stage(_index_rules(rules, prefix_bytes))
     url = F.coalesce("url", F.lit(""))
-    pages = narrow(pages, url="string").withColumns(
-        {"host": lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)), "path": F.regexp_extract(url, _HOST_AND_PATH, 2)}
-    )
+    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
+    pages = narrow(pages, url="string").withColumns({"host": lower_ascii(host), "path": path})
     expressions = _expand(pages.select("host", "path").distinct(), index, prefix_bytes)
     # Confirming inside the aggregate keeps Spark from making the long digest a second join key.
     confirmed = F.when(F.col("digest") == F.col("rule_digest"), F.col("precedence"))
@@ -47,7 +46,8 @@ def filter_urls(
         .agg(F.max(confirmed).alias("winner"))
     )
     verdict = F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
-    return widen(lookup(pages, winners, ["host", "path"]).select("url", "host", "path", "winner.rule", verdict, "extras"))
+    judged = lookup(pages, winners, ["host", "path"])
+    return widen(judged.select("url", "host", "path", "winner.rule", verdict, "extras"))
 
 
 def _digest(host: Column, path: Column) -> Column:
