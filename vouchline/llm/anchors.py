@@ -6,7 +6,6 @@ each, so a passage in a third of all documents costs one entry per bundle. The s
 several bundles have. A false hit only adds an excerpt that will match nothing.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple, Protocol
@@ -16,16 +15,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from vouchline.llm.frames import narrow_documents, parts_of, stage, text_bytes
+from vouchline.llm.frames import narrow_documents, parts_of, stage
 from vouchline.llm.tasks import arrow_schema, binary_array, flatten_binary, ship_package
 from vouchline.llm.words import Words
+from vouchline.operators.collapse import aggregate
 
 BUNDLE_BYTES = 4 << 20
 # A shard of the index serves this much text, which keeps false hits below one probe in ten thousand.
 SHARD_TEXT_BYTES = 64 << 20
 
-# ``before`` ends, and ``suffix`` starts, at each of the word ``positions``. Every word is followed by a space.
-EXCERPTS = "doc_id bigint, text_hash bigint, positions array<int>, before binary, suffix binary"
+# A stretch is ``n_words`` words of a document, from ``shift`` words after each of its ``positions``. With a null
+# ``suffix`` it is known to repeat an earlier document. Otherwise each of its windows is undecided, and its words are
+# those of ``before`` and ``suffix``, each followed by a space.
+STRETCHES = """doc_id bigint, text_hash bigint, positions array<int>,
+    shift int, n_words int, before binary, suffix binary"""
 
 _MIN_BUNDLE_BYTES = 64 << 10
 _LOW_BITS = np.uint64(0xFFFFFFFF)
@@ -50,17 +53,23 @@ class AnchorScheme(Protocol):
 
 
 def shared_excerpts(docs: DataFrame, scheme: AnchorScheme, bundle_bytes: int = BUNDLE_BYTES) -> DataFrame:
-    """The :data:`EXCERPTS` around anchors that documents with different ids share.
+    """The :data:`STRETCHES` around anchors that documents with different ids share. Each suffix starts at its anchor.
 
     Every window that holds such an anchor lies in the excerpt of the one with the least hash, so equal windows are
-    filed under equal anchors, at equal offsets. Equal excerpts of one document make one row.
+    filed under equal anchors, at equal offsets. Equal excerpts of one document make one row, and of those in one
+    bundle only the earliest stays undecided.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    docs = narrow_documents(docs).where("doc_id IS NOT NULL AND text IS NOT NULL")
-    total, partitions = text_bytes(docs), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs = narrow_documents(docs).where("doc_id IS NOT NULL AND text IS NOT NULL").drop("extras")
+    per_id = aggregate(docs, ["doc_id"], size="sum(octet_length(text))", n_rows="count(*)")
+    total, repeats_an_id = per_id.selectExpr("nvl(sum(size), 0)", "any(n_rows > 1)").first()
+    if repeats_an_id:
+        # Equal rows would all land in one bundle, however many they are.
+        docs = docs.distinct()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bundles = max(parts_of(total, bundle_bytes), min(parts_of(total, _MIN_BUNDLE_BYTES), 2 * partitions))
-    shards = max(parts_of(total, SHARD_TEXT_BYTES), min(bundles, 2 * spark.sparkContext.defaultParallelism))
+    shards = max(parts_of(total, SHARD_TEXT_BYTES), min(bundles, partitions))
     bundled = docs.selectExpr(
         "doc_id", "text", "xxhash64(text) AS text_hash", f"pmod(xxhash64(doc_id, text_hash), {bundles}) AS bundle"
     ).groupBy("bundle")
@@ -69,8 +78,8 @@ def shared_excerpts(docs: DataFrame, scheme: AnchorScheme, bundle_bytes: int = B
         _of_table(partial(_offer, scheme, shards)), "shard bigint, bundle bigint, indexed binary, probes binary"
     )
     answers = offers.groupBy("shard").applyInArrow(_of_table(_answer), "shard bigint, bundle bigint, shared binary")
-    cut = partial(_cut_excerpts, scheme, shards, arrow_schema(EXCERPTS))
-    return stage(bundled.cogroup(answers.groupBy("bundle")).applyInArrow(lambda docs, told: cut(docs, told), EXCERPTS))
+    cut = partial(_cut_excerpts, scheme, shards, arrow_schema(STRETCHES))
+    return stage(bundled.cogroup(answers.groupBy("bundle")).applyInArrow(lambda own, told: cut(own, told), STRETCHES))
 
 
 def elect(words: Words, anchors: Anchors, anchor_words: int, window_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,6 +96,13 @@ def elect(words: Words, anchors: Anchors, anchor_words: int, window_words: int)
     return windows, least[windows] & int(_LOW_BITS)
 
 
+def has_earlier_twin(kinds: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """Whether each item shares its kind, a number below the count of items, with one of a smaller id."""
+    earliest = np.full(len(kinds), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, kinds, doc_ids)
+    return doc_ids > earliest[kinds]
+
+
 def _of_table(function: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
     """Spark tells from a function's parameters whether to pass the group's key, so give it a plain one."""
     return lambda table: function(table)
@@ -137,16 +153,27 @@ def _cut_excerpts(scheme: AnchorScheme, shards: int, schema: pa.Schema, docs: pa
     hits = Anchors(*(values[is_hit] for values in anchors))
     windows, elected = elect(words, hits, scheme.anchor_words, scheme.window_words)
     positions, firsts, counts = np.unique(elected, return_index=True, return_counts=True)
-    rows = words.rows[positions]
-    before = words.passages(windows[firsts], positions)
-    suffixes = words.passages(positions, windows[firsts + counts - 1] + scheme.window_words)
-
-    places = defaultdict(list)
-    for position, *excerpt in zip((positions - words.bounds[rows]).tolist(), rows.tolist(), before, suffixes, strict=True):
-        places[tuple(excerpt)].append(position)
-    rows, before, suffixes = zip(*places, strict=True) if places else ((), (), ())
-    owners = docs.select(["doc_id", "text_hash"]).take(pa.array(rows, pa.int32()))
-    return pa.table([*owners.columns, list(places.values()), before, suffixes], schema=schema)
+    begins, stops, rows = windows[firsts], windows[firsts + counts - 1] + scheme.window_words, words.rows[positions]
+    excerpts = {
+        **{name: docs[name].take(rows) for name in ("doc_id", "text_hash")},
+        "position": (positions - words.bounds[rows]).astype(np.int32),
+        "shift": (begins - positions).astype(np.int32),
+        "n_words": (stops - begins).astype(np.int32),
+        "before": pa.array(words.passages(begins, positions), pa.binary()),
+        "suffix": pa.array(words.passages(positions, stops), pa.binary()),
+    }
+    return _fold_equal_excerpts(pa.table(excerpts), schema)
+
+
+def _fold_equal_excerpts(excerpts: pa.Table, schema: pa.Schema) -> pa.Table:
+    keys = [name for name in excerpts.column_names if name != "position"]
+    folded = excerpts.group_by(keys, use_threads=False).aggregate([("position", "list")])
+    texts = pc.binary_join_element_wise(folded["before"], folded["suffix"], b"\n")
+    kinds = texts.combine_chunks().dictionary_encode().indices.to_numpy()
+    is_repeat = has_earlier_twin(kinds, folded["doc_id"].to_numpy())
+    columns = {name: folded[name] for name in keys} | {"positions": folded["position_list"]}
+    columns |= {name: pc.if_else(is_repeat, None, folded[name]) for name in ("before", "suffix")}
+    return pa.table(columns, schema)
 
 
 def _is_shared(anchors: Anchors, keys: np.ndarray, doc_of_word: np.ndarray, answers: pa.Table) -> np.ndarray:

@@ -1,49 +1,47 @@
 """From matched stretches of words to documents with their repeats cut out."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vouchline.llm.frames import narrow_documents, stage, widen
 from vouchline.llm.tasks import Columns, add_columns, binary_array, running_offsets
 from vouchline.llm.words import Words
 from vouchline.operators.collapse import aggregate
-from vouchline.operators.joins import lookup
-
-# ``n_words`` words of a document, from ``shift`` words after each of its ``positions``. With null ``words`` they are
-# known to repeat an earlier document. Otherwise these are the words, and each window of them is still undecided.
-STRETCHES = "doc_id bigint, text_hash bigint, positions array<int>, shift int, n_words int, words binary"
+from vouchline.operators.joins import lookup, union_all
+from vouchline.sources.scratch import release
 
 _SPAN = "struct<first_word: bigint, n_words: bigint>"
-_WINDOWS = """explode(transform(sequence(0, n_words - {size}), step -> struct(
-    shift + step AS shift,
-    substring(unhex(sha2(substring_index(substring_index(text, ' ', step + {size}), ' ', -{size}), 256)), 1, 16) AS digest
-))) AS window"""
+_WINDOW = "substring_index(substring_index(text, ' ', step + {size}), ' ', -{size})"
+_WINDOWS = f"""explode(transform(sequence(0, n_words - {{size}}),
+    step -> struct(shift + step AS shift, substring(unhex(sha2({_WINDOW}, 256)), 1, 16) AS digest))) AS window"""
 
 
-def remove_stretches(docs: DataFrame, stretches: DataFrame, window_words: int) -> DataFrame:
-    """Decide the undecided :data:`STRETCHES`, merge all repeats into maximal spans, and cut them out of the texts.
+def remove_stretches(docs: DataFrame, steps: Sequence[DataFrame], window_words: int) -> DataFrame:
+    """Merge the repeats in staged tables of stretches into maximal spans, cut these out, and release the tables.
 
-    Undecided windows repeat if an equal undecided window, by 128 bits of SHA-256, has a smaller ``doc_id``.
+    Each of the ``steps`` took over what the one before left undecided. A window that the last leaves undecided
+    repeats if an equal undecided one, by 128 bits of SHA-256, has a smaller ``doc_id``.
     """
-    stretches = stage(stretches)
     windows = stage(
-        stretches.where("words IS NOT NULL")
-        .selectExpr("*", "string(words) AS text")
+        steps[-1]
+        .where("suffix IS NOT NULL")
+        .selectExpr("*", "string(before || suffix) AS text")
         .selectExpr("doc_id", "text_hash", "positions", _WINDOWS.format(size=window_words))
         .select("doc_id", "text_hash", "positions", "window.*")
     )
     earliest = aggregate(windows, ["digest"], first_id="min(doc_id)", last_id="max(doc_id)").where("first_id < last_id")
     late = lookup(windows, earliest, "digest", "inner").where("doc_id > first_id")
-    repeats = (
-        late.selectExpr("doc_id", "text_hash", "positions", "shift", f"{window_words} AS n_words")
-        .union(stretches.where("words IS NULL").drop("words"))
-        .selectExpr("doc_id", "text_hash", "explode(positions) AS position", "shift", "n_words")
-    )
+    known = union_all([late.withColumn("n_words", F.lit(window_words)), *steps]).where("suffix IS NULL")
+    repeats = known.selectExpr("doc_id", "text_hash", "explode(positions) AS position", "shift", "n_words")
     keys = ["doc_id", "text_hash"]
     # A document has fewer distinct stretches than words, so this set is bounded by the size of its own row.
     per_text = stage(aggregate(repeats, keys, repeats="collect_set(shiftleft(bigint(position + shift), 32) + n_words)"))
+    release(windows, *steps)
     rows = lookup(narrow_documents(docs).selectExpr("*", "xxhash64(text) AS text_hash"), per_text, keys)
     schema = f"text binary, n_words bigint, n_removed bigint, spans array<{_SPAN}>"
     cut = add_columns(rows, _cut, schema, drop=["text_hash", "repeats"])

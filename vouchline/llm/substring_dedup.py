@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.llm.anchors import BUNDLE_BYTES, Anchors, shared_excerpts
-from vouchline.llm.frames import words_of
+from vouchline.llm.frames import stage, words_of
 from vouchline.llm.repeat_spans import remove_stretches
 from vouchline.llm.words import Words
 from vouchline.operators.collapse import aggregate
@@ -52,8 +52,13 @@ def remove_repeated_substrings(
     null id neither loses nor takes anything.
     """
     scheme = FixedBlocks((window_words + 1) // 2, window_words)
-    hits = shared_excerpts(docs, scheme, bundle_bytes).selectExpr(
-        "* EXCEPT (before, suffix)",
+    excerpts = shared_excerpts(docs, scheme, bundle_bytes)
+    hits = excerpts.where("suffix IS NOT NULL").selectExpr(
+        "doc_id",
+        "text_hash",
+        "positions",
+        "shift AS first",
+        "shift + n_words AS stop",
         "string(before) AS before",
         "string(suffix) AS suffix",
         f"unhex(sha2(substring_index(string(suffix), ' ', {scheme.anchor_words}), 256)) AS block",
@@ -61,31 +66,26 @@ def remove_repeated_substrings(
     earliest = aggregate(
         hits, ["block"], source="min(struct(doc_id, before, suffix))", last_id="max(doc_id)", n_hits="count(*)"
     ).where("source.doc_id < last_id")
-    return remove_stretches(docs, _extend(lookup(hits, earliest, "block", "inner"), window_words), window_words)
+    extended = stage(_extend(lookup(hits, earliest, "block", "inner"), window_words))
+    return remove_stretches(docs, [excerpts, extended], window_words)
 
 
-def _common_words(own: Column, other: Column, backwards: bool = False) -> Column:
-    """How many words two excerpts share from their start, or from their end."""
+def _common_words(part: str, size: Column, backwards: bool = False) -> Column:
+    """How many of its ``size`` words a part of an excerpt shares with the source's, from the start or from the end."""
+    own, other = F.col(part), F.col("source")[part]
     sides = [F.reverse(words_of(text)) if backwards else words_of(text) for text in (own, other)]
     agreements = F.array_append(F.zip_with(*sides, lambda left, right: left.eqNullSafe(right)), False)
-    return F.when(own == other, _count_words(own)).otherwise(F.array_position(agreements, False) - 1).cast("int")
-
-
-def _count_words(excerpt: Column) -> Column:
-    return F.octet_length(excerpt) - F.octet_length(F.replace(excerpt, F.lit(" "), F.lit("")))
+    return F.when(own == other, size).otherwise(F.array_position(agreements, False) - 1).cast("int")
 
 
 def _extend(pairs: DataFrame, window_words: int) -> DataFrame:
     """Cut each hit's excerpt into the match with its source, and the windows that reach beyond it on either side.
 
-    Offsets count words from the block's start. The match runs from ``low`` up to ``high``.
+    Counted from the block's start, the excerpt runs from ``first`` to ``stop``, and the match from ``low`` to ``high``.
     """
-    before, suffix = F.col("before"), F.col("suffix")
     extents = F.struct(
-        (-_count_words(before)).alias("first"),
-        _count_words(suffix).alias("stop"),
-        (-_common_words(before, F.col("source.before"), backwards=True)).alias("low"),
-        _common_words(suffix, F.col("source.suffix")).alias("high"),
+        (-_common_words("before", -F.col("first"), backwards=True)).alias("low"),
+        _common_words("suffix", F.col("stop")).alias("high"),
     )
     has_match = f"high - low >= {window_words}"
     parts = f"""stack(3,
@@ -104,6 +104,7 @@ def _extend(pairs: DataFrame, window_words: int) -> DataFrame:
             "positions",
             "shift",
             "until - shift AS n_words",
-            f"if(is_undecided, binary({words}), NULL) AS words",
+            "X'' AS before",
+            f"if(is_undecided, binary({words} || ' '), NULL) AS suffix",
         )
     )

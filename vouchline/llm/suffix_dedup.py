@@ -5,8 +5,9 @@
 2. Suffixes whose minimiser no other document has can match nothing, and are discarded before the sort.
 3. The rest are range-sorted by their words, and each is compared with its neighbour. Runs of long common prefixes
    extend the matches to the right, and the same comparison of the preceding words extends them to the left.
-4. A run of suffixes with one minimiser may be cut by the edge of a task's slice, as a very common passage must be.
-   Each part then puts forward its earliest windows, and these are compared across the parts.
+4. A run of equal prefixes may reach the edge of a task's slice, as that of a very common passage must. Its earliest
+   windows are then sorted again by their preceding words and compared with their new neighbours. The few that reach
+   an edge in both orders are compared across the slices.
 """
 
 from dataclasses import dataclass
@@ -16,9 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vouchline.llm.anchors import BUNDLE_BYTES, Anchors, elect, shared_excerpts
-from vouchline.llm.repeat_spans import STRETCHES, remove_stretches
+from vouchline.llm.anchors import BUNDLE_BYTES, STRETCHES, Anchors, elect, has_earlier_twin, shared_excerpts
+from vouchline.llm.frames import stage
+from vouchline.llm.repeat_spans import remove_stretches
 from vouchline.llm.tasks import Columns, map_slices
 from vouchline.llm.words import Words
 
@@ -59,63 +62,73 @@ def remove_repeats_by_suffixes(
     null id neither loses nor takes anything.
     """
     scheme = Minimisers(min(minimiser_words, min_words), min_words)
-    order = ["suffix", "doc_id"]
-    suffix_array = shared_excerpts(docs, scheme, bundle_bytes).repartitionByRange(*order).sortWithinPartitions(*order)
-    return remove_stretches(docs, map_slices(suffix_array, partial(_match, scheme), STRETCHES, "suffix"), min_words)
+    minimiser = f"substring_index(string(suffix), ' ', {scheme.anchor_words})"
+    steps = [shared_excerpts(docs, scheme, bundle_bytes)]
+    for by_left, key in ((False, "suffix"), (True, f"binary({minimiser} || reverse(' ' || string(before)))")):
+        order = [F.expr(key), "doc_id"]
+        in_order = steps[-1].where("suffix IS NOT NULL").repartitionByRange(*order).sortWithinPartitions(*order)
+        steps.append(stage(map_slices(in_order, partial(_match, scheme, by_left), STRETCHES, sized_by="suffix")))
+    return remove_stretches(docs, steps, min_words)
 
 
-def _match(scheme: Minimisers, rows: pa.RecordBatch) -> Columns:
-    """Find the repeated stretches within a slice of the suffix array."""
+def _match(scheme: Minimisers, by_left: bool, rows: pa.RecordBatch) -> Columns:
+    """Find the repeated stretches within a slice of the suffix array, and those that it cannot decide."""
     size = scheme.window_words
     words = Words(pc.binary_join_element_wise(rows["before"], rows["suffix"], b""))
-    anchors = words.bounds[:-1] + pc.count_substring(rows["before"], " ").to_numpy()
-    verdicts = _judge_windows(scheme, words, anchors, rows["doc_id"].to_numpy())
+    anchors = words.bounds[:-1] - rows["shift"].to_numpy()
+    verdicts = _judge_windows(scheme, by_left, words, anchors, rows["doc_id"].to_numpy())
 
     # Neighbouring windows with one verdict make one stretch.
     changes = np.diff(verdicts, prepend=_UNIQUE, append=_UNIQUE) != 0
     owners, firsts = np.nonzero(changes[:, :-1] & (verdicts != _UNIQUE))
     _, lasts = np.nonzero(changes[:, 1:] & (verdicts != _UNIQUE))
     shifts, n_words = firsts - (size - scheme.anchor_words), lasts - firsts + size
-    passages = words.passages(anchors[owners] + shifts, anchors[owners] + shifts + n_words)
+    anchors, is_repeat = anchors[owners], verdicts[owners, firsts] == _REPEATED
     return {
         **{name: rows[name].take(owners) for name in ("doc_id", "text_hash", "positions")},
         "shift": shifts,
         "n_words": n_words,
-        "words": pa.array(passages, pa.binary(), mask=verdicts[owners, firsts] == _REPEATED),
+        "before": pa.array(words.passages(anchors + shifts, anchors), pa.binary(), mask=is_repeat),
+        "suffix": pa.array(words.passages(anchors, anchors + shifts + n_words), pa.binary(), mask=is_repeat),
     }
 
 
-def _judge_windows(scheme: Minimisers, words: Words, anchors: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+def _judge_windows(
+    scheme: Minimisers, by_left: bool, words: Words, anchors: np.ndarray, doc_ids: np.ndarray
+) -> np.ndarray:
     """A verdict for each sorted suffix (row) and each window that holds its minimiser (column, left to right)."""
     size, reach = scheme.window_words, scheme.window_words - scheme.anchor_words
     n_before, n_after = anchors - words.bounds[:-1], words.bounds[1:] - anchors
     numbers = words.numbered().indices.to_numpy()
 
-    def outwards(steps: np.ndarray, available: np.ndarray) -> np.ndarray:
-        found = numbers.take(anchors[:, None] + steps, mode="clip")
-        return np.where(np.arange(len(steps)) < available[:, None], found, -1)
-
-    common_right = _common_with_previous(outwards(np.arange(size), n_after))
-    families = np.cumsum(common_right < scheme.anchor_words)
-    leftwards = np.column_stack([families, outwards(-1 - np.arange(reach), n_before)])
-    by_left = np.lexsort(leftwards.T[::-1])
-    common_left = _common_with_previous(leftwards[by_left]) - 1
-    if_earliest = np.where((families == families[0]) | (families == families[-1]), _UNDECIDED, _UNIQUE)
+    def read(steps: np.ndarray) -> np.ndarray:
+        is_there = (-n_before[:, None] <= steps) & (steps < n_after[:, None])
+        return np.where(is_there, numbers.take(anchors[:, None] + steps, mode="clip"), -1)
 
+    rightwards = _Neighbours(read(np.arange(size)))
+    leftwards = _Neighbours(read(np.concatenate([np.arange(scheme.anchor_words), -1 - np.arange(reach)])))
     verdicts = np.full((len(anchors), reach + 1), _UNIQUE)
-    left_runs = np.empty(len(anchors), np.int64)
     for left in range(reach + 1):
         # Two windows are equal if their suffixes lie in one run of each of the two orders.
-        left_runs[by_left] = np.cumsum(common_left < left)
-        right_runs = np.cumsum(common_right < size - left)
+        right_runs, left_runs = rightwards.runs(size - left), leftwards.runs(scheme.anchor_words + left)
         held = np.flatnonzero((n_before >= left) & (n_after >= size - left))
         _, kinds = np.unique(right_runs[held] << 32 | left_runs[held], return_inverse=True)
-        earliest = np.full(len(held), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, kinds, doc_ids[held])
-        verdicts[held, reach - left] = np.where(doc_ids[held] > earliest[kinds], _REPEATED, if_earliest[held])
+        runs = left_runs if by_left else right_runs
+        if_earliest = np.where((runs[held] == runs[0]) | (runs[held] == runs[-1]), _UNDECIDED, _UNIQUE)
+        verdicts[held, reach - left] = np.where(has_earlier_twin(kinds, doc_ids[held]), _REPEATED, if_earliest)
     return verdicts
 
 
-def _common_with_previous(sequences: np.ndarray) -> np.ndarray:
-    """The length of the prefix that each row shares with the row before it; 0 for the first."""
-    return np.concatenate([[0], np.logical_and.accumulate(sequences[1:] == sequences[:-1], axis=1).sum(axis=1)])
+class _Neighbours:
+    """Sequences of word numbers in sorted order, with the length of the prefix that each shares with the one before."""
+
+    def __init__(self, sequences: np.ndarray):
+        self._order = sequences.view(f"V{sequences[0].nbytes}").ravel().argsort(kind="stable")
+        ordered = sequences[self._order]
+        self._common = np.append(0, np.logical_and.accumulate(ordered[1:] == ordered[:-1], axis=1).sum(axis=1))
+
+    def runs(self, length: int) -> np.ndarray:
+        """For each sequence, the number of its run of neighbours that agree in their first ``length`` words."""
+        numbers = np.empty(len(self._order), np.int64)
+        numbers[self._order] = np.cumsum(self._common < length)
+        return numbers
