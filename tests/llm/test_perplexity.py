@@ -92,7 +92,7 @@ def test_scores_equal_the_textbook_recursion_however_the_join_is_cut(spark, trus
         for doc_id, lang, text in rows
     ]
     for found, wanted in zip(sorted(rows_of(scores), key=repr), sorted(expected, key=repr), strict=True):
-        assert found == pytest.approx(wanted, rel=1e-6)
+        assert found == (*wanted[:3], wanted[3] and pytest.approx(wanted[3], rel=1e-6))
 
 
 def test_each_language_keeps_its_own_best_share_and_ties_stay_together(spark, trigrams):

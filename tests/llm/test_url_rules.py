@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import assert_carried, table, with_clashing_columns
 from vouchline.llm import queries
+from vouchline.llm.__main__ import main
 from vouchline.llm.sql import URL_VERDICTS_SQL
 from vouchline.llm.url_rules import filter_urls
 
@@ -71,3 +72,8 @@ def test_the_query_matches_its_sql_with_equi_joins_and_no_python(spark, medium_d
     verdicts = queries.url_verdicts(spark, medium_dir)
     assert not any(name in plan_of(verdicts) for name in ("Python", "Arrow", "NestedLoop", "Cartesian"))
     assert_matches_sql(verdicts, URL_VERDICTS_SQL, medium_dir)
+
+
+def test_the_command_line_writes_a_query(spark, small_dir, tmp_path):
+    main(["url_verdicts", small_dir, "--output", str(tmp_path)])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "url_verdicts.parquet")), URL_VERDICTS_SQL, small_dir)
