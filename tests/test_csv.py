@@ -7,24 +7,47 @@ import random
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.programme import write_folder
 from vouchline.functions.literals import literal_table
-from vouchline.jobs.extracts import REJECTED_NAME, write_extracts
+from vouchline.jobs.extracts import EXTRACTS_NAME, write_extracts
 from vouchline.plans.history import first_lead
+from vouchline.session import temporary_defaults
+from vouchline.sources import csv_records
 from vouchline.sources.catalog import read_extract_files, read_source
 from vouchline.sources.csv_files import read_csv, write_csv
 from vouchline.sources.extracts import LINES_PER_BLOCK, split_records
 from vouchline.sources.schemas import LEADS, REFERRALS, REWARDS
+from vouchline.sources.scratch import materialize
 
 CELLS = [" a ", " ", "a,b", '"', '""', 'say "hi"', "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#x", "\tÉ友🎉", "x" * 50_000]
 ROWS = [(cell, f"{number:02}", cell) for number, cell in enumerate(CELLS)]
 
 
 @pytest.fixture
-def shared_files(configure):
+def cut_into_blocks(spark, monkeypatch):
+    """Have CSV text read in blocks of a given size. The scratch tables made from it keep their usual splits."""
+
+    def cut(block_bytes: int) -> list[int]:
+        block_counts = []
+
+        def materialize_in_blocks(frame):
+            reads_text = "FileScan text" in plan_of(frame)
+            with temporary_defaults(spark, {"spark.sql.files.maxPartitionBytes": block_bytes} if reads_text else {}):
+                stored = materialize(frame)
+            block_counts.extend([stored.select("block").distinct().count()] if reads_text else [])
+            return stored
+
+        monkeypatch.setattr(csv_records, "materialize", materialize_in_blocks)
+        return block_counts
+
+    return cut
+
+
+@pytest.fixture
+def shared_files(cut_into_blocks):
     """Share even small files among tasks, in blocks so short that records straddle them."""
-    configure({"spark.sql.files.maxPartitionBytes": 2_500})
+    return cut_into_blocks(2_500)
 
 
 @pytest.fixture(params=["one task per file", "many tasks per file"])
@@ -38,7 +61,7 @@ def test_records_that_straddle_tasks_are_put_together_in_order(spark, tmp_path,
     with open(tmp_path / "t.csv", "w", newline="") as file:
         csv.writer(file).writerows([("n", "note", "last"), *rows])
     read = rows_of(read_csv(spark, str(tmp_path / "t.csv"), "row_pos"), "row_pos", "n", "note", "last")
-    assert [row[1:] for row in read] == rows
+    assert [row[1:] for row in read] == rows and shared_files[0] > 10
 
 
 def read_text(spark, tmp_path, content: str) -> list[tuple]:
@@ -49,8 +72,8 @@ def read_text(spark, tmp_path, content: str) -> list[tuple]:
 
 
 @pytest.mark.parametrize("block_bytes", [2**27, 5])
-def test_odd_lines_mean_the_same_in_blocks_of_any_size(spark, tmp_path, configure, block_bytes):
-    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+def test_odd_lines_mean_the_same_in_blocks_of_any_size(spark, tmp_path, cut_into_blocks, block_bytes):
+    cut_into_blocks(block_bytes)
     content = '\na,b\n1,true\r\n3,5" disk\n4,6"\na,b\n\r\n5\n"x\r\n\n""y"",z","\r"\r\n"\n",last'
     assert read_text(spark, tmp_path, content) == [
         ("1", "true"),
@@ -63,8 +86,8 @@ def test_odd_lines_mean_the_same_in_blocks_of_any_size(spark, tmp_path, configur
     ]
 
 
-def test_stray_quotes_among_records_of_many_lines_are_read_as_python_reads_them(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": 150})
+def test_stray_quotes_among_records_of_many_lines_are_read_as_python_reads_them(spark, tmp_path, cut_into_blocks):
+    cut_into_blocks(150)
     rng = random.Random(5)
     cells = ["", "x", 'x"', 'x""', 'x"y', '""', '"\n"', '",\n,"', '"""\n"""', '"\nx,y\n\n"', '"x"']
     content = "a,b,c\n" + "".join(",".join(rng.choices(cells, k=3)) + rng.choice(["\n", "\r\n"]) for _ in range(400))
@@ -84,8 +107,8 @@ def test_stray_quotes_among_records_of_many_lines_are_read_as_python_reads_them(
         ('1,"open\n2,3\n4,"a\nb"', "a quote before line 5 that is never closed"),
     ],
 )
-def test_whatever_would_lose_a_cell_fails_with_its_file_and_line(spark, tmp_path, configure, lines, complaint):
-    configure({"spark.sql.files.maxPartitionBytes": 7})
+def test_whatever_would_lose_a_cell_fails_with_its_file_and_line(spark, tmp_path, cut_into_blocks, lines, complaint):
+    cut_into_blocks(7)
     with pytest.raises((SparkRuntimeException, ValueError), match=f"t.csv has {complaint}"):
         read_text(spark, tmp_path, f"a,b\n0,0\n{lines}\n")
 
@@ -162,7 +185,8 @@ def test_extract_lines_are_accepted_or_quarantined_with_their_reason(spark, tmp_
         (2, "r1", 'Flyer, "Blue"', 2, None),
         (4, "r2", "Lead", None, None),
     ]
-    assert rows_of(spark.read.parquet(str(tmp_path / REJECTED_NAME))) == [
+    quarantine = spark.read.parquet(str(tmp_path / EXTRACTS_NAME / "outcome=rejected"))
+    assert rows_of(quarantine, "file_id", "line_no", "line", "reason") == [
         (5, 5, lines[4], "bad_quoting"),
         (5, 6, lines[5], "bad_cell_count"),
         (5, 7, lines[6], "missing_id"),

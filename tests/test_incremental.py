@@ -80,7 +80,7 @@ def test_verdicts_follow_files_as_they_arrive_and_then_rest(spark, awkward_dir,
     update_verdicts(spark, write_folder(tmp_path / "earlier", **tables), store)
     assert_matches_sql(update_verdicts(spark, awkward_dir, store), REFRESHED_VERDICTS_SQL, awkward_dir)
     stored = referral_table(spark, store).read()
-    assert_matches_sql(stored.drop("line_no"), NEWEST_REFERRALS_SQL, awkward_dir)
+    assert_matches_sql(update_referrals(spark, awkward_dir, store).drop("line_no"), NEWEST_REFERRALS_SQL, awkward_dir)
     assert refresh(verdict_table(spark, store), stored, Dimensions.read(spark, awkward_dir)) == 0
 
 

@@ -41,7 +41,7 @@ def merge_new_files(table: KeyedTable, files: DataFrame, batches: int = BACKLOG_
 
     A stop between a merge and the noting of its files repeats that merge, which changes nothing.
     """
-    merged, new_ids = merged_files(table), files.select("file_id").distinct()
+    merged, new_ids = merged_files(table), files.select("file_id")
     if merged.next_batch_no() > 0:
         new_ids = materialize(new_ids.join(merged.read(), "file_id", "left_anti"))
         files = files.join(new_ids, "file_id", "left_semi")

@@ -3,26 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchline.plans.extracts import judged_lines
-from vouchline.session import concurrently
 from vouchline.sources.catalog import read_extract_files
 from vouchline.sources.extracts import split_records
 from vouchline.sources.folders import child
-from vouchline.sources.scratch import materialize, release, scratch_folder, write_parquet
+from vouchline.sources.scratch import scratch_folder
 
-ACCEPTED_NAME = "extracted_referrals.parquet"
-REJECTED_NAME = "rejected_lines.parquet"
+EXTRACTS_NAME = "extracted_lines.parquet"
 
 
 def write_extracts(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Write the accepted records and the quarantine of rejected lines; return the former as read back."""
-    lines = materialize(judged_lines(split_records(read_extract_files(spark, data_dir))))
-    outputs = {
-        ACCEPTED_NAME: lines.where("rejection IS NULL").drop("rejection"),
-        REJECTED_NAME: lines.where("rejection IS NOT NULL").select("file_id", "line_no", "rejection.*"),
-    }
-    accepted, _ = concurrently(spark, lambda name: write_parquet(outputs[name], child(output_dir, name)), outputs)
-    release(lines)
-    return accepted
+    """Parse every line once into a typed table, and return its accepted records as read back.
+
+    The table has two partitions: ``outcome=accepted``, and ``outcome=rejected``, which is the quarantine.
+    """
+    lines, path = judged_lines(split_records(read_extract_files(spark, data_dir))), child(output_dir, EXTRACTS_NAME)
+    lines.write.partitionBy("outcome").option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    stored = spark.read.schema(lines.schema).parquet(path)
+    return stored.where("outcome = 'accepted'").drop("outcome", "line", "reason")
 
 
 def parse_referral_files(spark: SparkSession, data_dir: str) -> DataFrame:

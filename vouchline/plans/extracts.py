@@ -24,6 +24,8 @@ def accepted_referrals(records: DataFrame) -> DataFrame:
 
 
 def judged_lines(records: DataFrame) -> DataFrame:
-    """Every line as a cleaned referral. The ``rejection`` of a broken one has its text and the first reason."""
+    """Every line as a cleaned referral with its ``outcome``. A rejected one keeps its text and the first ``reason``."""
     rejection = F.expr("if(problem IS NULL, NULL, struct(line, problem AS reason)) AS rejection")
-    return clean(records.select("file_id", "line_no", *map(_raw_field, REFERRAL_FIELDS), rejection), REFERRALS)
+    lines = clean(records.select("file_id", "line_no", *map(_raw_field, REFERRAL_FIELDS), rejection), REFERRALS)
+    outcome = "if(rejection IS NULL, 'accepted', 'rejected') AS outcome"
+    return lines.selectExpr("* EXCEPT (rejection)", "rejection.*", outcome)

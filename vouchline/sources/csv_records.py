@@ -6,12 +6,11 @@ open or close a quoted cell are reduced to one summary row per block, and these
 Only the lines of records that span several are then gathered.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.operators.collapse import aggregate
 from vouchline.operators.filters import refuse_rows
-from vouchline.operators.joins import union_all
 from vouchline.sources.scratch import materialize
 
 # A cell is wholly quoted, with inner quotes doubled, or does not start with a quote. Possessive matching keeps the
@@ -22,6 +21,9 @@ _CELL = rf'{QUOTED_CELL}|(?!")[^,]*+'
 _ENDS_INSIDE_QUOTES = rf"\A(?:(?>{_CELL}),)*+{_OPEN_CELL}\z"
 _ENDS_A_RECORD = rf"\A(?:(?>{_CELL}),)*+(?>{_CELL})\r?\z"
 
+_BLOCK = ["part", "block"]
+_IN_PART = "PARTITION BY part ORDER BY block"
+_LINE_NO = "counter + line_shift AS line_no"
 # The number of a block's turns before a line, by binary search.
 _TURNS_PASSED = """if(size(turns) = 0, 0, aggregate(sequence(int(log2(size(turns))) + 1, 0), 0, (passed, bit) ->
     if(try_element_at(turns, passed + shiftleft(1, bit)) < counter, passed + shiftleft(1, bit), passed)))"""
@@ -45,43 +47,44 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     A record ends at LF or CRLF outside quotes, and empty lines are skipped. Its ``position`` rises with the part's
     name and then with the line. A part that ends inside quotes fails here, naming the line on which they open.
     """
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").selectExpr(
-            "value AS line",
-            "_metadata.file_path AS part",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS counter",
-            r"value IN ('', '\r') AS is_empty",
-            f"""contains(value, '"') AND value RLIKE r'{_ENDS_INSIDE_QUOTES}' AS opens""",
-            f"""contains(value, '"') AND '"' || value RLIKE r'{_ENDS_A_RECORD}' AS closes""",
-        )
-    )
-    blocks = materialize(_place_blocks(_summarise_blocks(lines)))
-    if unclosed := blocks.where("is_unclosed").select("part", "last_turn").first():
-        raise ValueError(f"{unclosed.part} has a quote on line {unclosed.last_turn} that is never closed")
-    placed = (
-        lines.join(blocks, ["part", "block"])
-        .selectExpr("*", f"explode(array({_TURNS_PASSED})) AS passed")
-        .selectExpr(
-            "part",
-            "line",
-            "is_empty",
-            "opens",
-            "closes",
-            "header_line",
-            "lines_before_part",
-            "counter + line_shift AS line_no",
-            "turns_before + passed AS turn_no",
-        )
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "value AS line",
+        "_metadata.file_path AS part",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS counter",
+        r"value IN ('', '\r') AS is_empty",
+        f"""contains(value, '"') AND value RLIKE r'{_ENDS_INSIDE_QUOTES}' AS opens""",
+        f"""contains(value, '"') AND '"' || value RLIKE r'{_ENDS_A_RECORD}' AS closes""",
     )
-    is_whole = F.expr("turn_no % 2 = 0 AND NOT opens")
-    whole = placed.where(is_whole).where("NOT is_empty").withColumnRenamed("line", "record")
-    return union_all([whole, _join_lines(placed.where(~is_whole))]).selectExpr(
+    seen = Observation()
+    lines = materialize(lines.observe(seen, F.expr("count_if(opens) AS openings")))
+    blocks = _number_blocks(lines)
+    if seen.get["openings"]:
+        records = _join_lines(lines, materialize(_with_turns(blocks, lines)))
+    else:
+        records = lines.where("NOT is_empty").join(materialize(blocks), _BLOCK).selectExpr("*", _LINE_NO)
+    return records.selectExpr(
         "part",
         "line_no",
         "line_no = header_line AS is_header",
         "lines_before_part + line_no AS position",
-        r"if(endswith(record, '\r'), left(record, length(record) - 1), record) AS record",
+        r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record",
+    )
+
+
+def _number_blocks(lines: DataFrame) -> DataFrame:
+    """Tell each block how many lines came before it. These windows hold one row per block."""
+    in_folder = "PARTITION BY regexp_replace(part, '[^/]*$', '') ORDER BY part, block"
+    blocks = aggregate(lines, _BLOCK, size="count(*)", first="min(counter)", filled="min(if(is_empty, NULL, counter))")
+    return (
+        blocks.coalesce(1)
+        .selectExpr("*", f"sum(size) OVER ({_IN_PART}) AS last_line")
+        .selectExpr(
+            *_BLOCK,
+            "last_line - size + 1 - first AS line_shift",
+            "min(last_line - size + 1 - first + filled) OVER (PARTITION BY part) AS header_line",
+            f"sum(size) OVER ({in_folder}) - last_line AS lines_before_part",
+        )
     )
 
 
@@ -99,54 +102,40 @@ def _with_quote_state(steps: DataFrame, order: str) -> DataFrame:
     )
 
 
-def _summarise_blocks(lines: DataFrame) -> DataFrame:
-    """Per block: its lines, and for either way of starting the *turns*, the lines that really open or close quotes."""
+def _with_turns(blocks: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each block's ``turns``, the lines that really open or close quotes, and the number of ``turns_before``."""
     steps = _with_quote_state(lines.where("opens OR closes"), "PARTITION BY part, block ORDER BY counter")
     turns = "sort_array(collect_list(if(if({}, closes, opens), counter, NULL)))"
-    sizes = aggregate(
-        lines,
-        ["part", "block"],
-        size="count(*)",
-        first_counter="min(counter)",
-        first_filled="min(if(is_empty, NULL, counter))",
+    either_way = aggregate(steps, _BLOCK, if_outside=turns.format("inside"), if_inside=turns.format("inside_else"))
+    whole_blocks = blocks.join(either_way, _BLOCK, "left").selectExpr(
+        "*", "nvl(size(if_outside) % 2 = 1, false) AS opens", "nvl(size(if_inside) % 2 = 1, false) AS closes"
     )
-    quotes = aggregate(steps, ["part", "block"], turns=turns.format("inside"), turns_else=turns.format("inside_else"))
-    return sizes.join(quotes, ["part", "block"], "left").withColumns(
-        {name: F.expr(f"nvl({name}, array())") for name in ("turns", "turns_else")}
-    )
-
-
-def _place_blocks(blocks: DataFrame) -> DataFrame:
-    """Tell each block its real turns, and what came before it. These windows hold one row per block."""
-    in_part, earlier = "PARTITION BY part ORDER BY block", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    in_folder = "PARTITION BY regexp_replace(part, '[^/]*$', '') ORDER BY part, block"
-    steps = blocks.selectExpr("*", "size(turns) % 2 = 1 AS opens", "size(turns_else) % 2 = 1 AS closes")
     return (
-        _with_quote_state(steps.repartition(1), in_part)
-        .withColumn("turns", F.expr("if(inside, turns_else, turns)"))
-        .selectExpr("*", f"nvl(sum(size) OVER ({in_part} {earlier}), 0) AS lines_before")
-        .selectExpr("*", "lines_before + 1 - first_counter AS line_shift")
+        _with_quote_state(whole_blocks, _IN_PART)
+        .selectExpr(*blocks.columns, "nvl(if(inside, if_inside, if_outside), array()) AS turns")
         .selectExpr(
-            "part",
-            "block",
-            "turns",
-            "line_shift",
-            f"nvl(sum(size(turns)) OVER ({in_part} {earlier}), 0) AS turns_before",
-            f"nvl(sum(size) OVER ({in_folder} {earlier}), 0) - lines_before AS lines_before_part",
-            "min(first_filled + line_shift) OVER (PARTITION BY part) AS header_line",
+            "*",
+            f"sum(size(turns)) OVER ({_IN_PART}) - size(turns) AS turns_before",
             "sum(size(turns)) OVER (PARTITION BY part) % 2 = 1 AS is_unclosed",
             "max(try_element_at(turns, -1) + line_shift) OVER (PARTITION BY part) AS last_turn",
         )
     )
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Put together the records of several lines. One that a later cell's quote has cut off fails beforehand."""
+def _join_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Make one ``line`` of each record. An unclosed quote fails before anything is gathered."""
+    if unclosed := blocks.where("is_unclosed").select("part", "last_turn").first():
+        raise ValueError(f"{unclosed.part} has a quote on line {unclosed.last_turn} that is never closed")
+    turn_no = f"explode(array(turns_before + {_TURNS_PASSED})) AS turn_no"
+    placed = lines.join(blocks, _BLOCK).selectExpr("*", _LINE_NO, turn_no)
+    is_whole = F.expr("turn_no % 2 = 0 AND NOT opens")
+    # An unclosed quote can also run into the quote that opens a later cell.
     is_cut_off = F.expr(f"""turn_no % 2 = 1 AND NOT closes AND '"' || line NOT RLIKE r'{_ENDS_INSIDE_QUOTES}'""")
     complaint = F.format_string("%s has a quote before line %d that is never closed", "part", "line_no")
-    return aggregate(
-        refuse_rows(lines, is_cut_off, complaint),
+    joined = aggregate(
+        refuse_rows(placed.where(~is_whole), is_cut_off, complaint),
         ["part", "header_line", "lines_before_part", F.expr("turn_no DIV 2 AS record_no")],
         line_no="min(line_no)",
-        record=r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')",
-    )
+        line=r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')",
+    ).drop("record_no")
+    return placed.where(is_whole & ~F.col("is_empty")).select(joined.columns).union(materialize(joined))
