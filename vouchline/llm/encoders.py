@@ -20,6 +20,8 @@ ID_BYTES = 4
 MAX_CACHED_PIECES = 1_000_000
 MAX_CACHED_PIECE_BYTES = 64
 
+_CACHE_SCHEMA = pa.schema({"piece": pa.binary(), "ids": pa.binary()})
+_MAX_CACHE_CHUNKS = 64
 _PIECES_PER_CALL = 256
 _PUNCTUATION = ".,;:!?"
 
@@ -58,7 +60,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_piece = _may_be_cut(json.loads(definition))
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = _CACHE_SCHEMA.empty_table()
         self.max_id = max(self._tokenizer.get_vocab().values())
 
     def encode_texts(self, texts: Sequence[str]) -> list[bytes]:
@@ -71,8 +73,7 @@ class Encoder:
         data, text_offsets = flatten_binary(texts)
         cuts = _piece_offsets(data, text_offsets) if self._by_piece else np.unique(text_offsets)
         pieces = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        packed, piece_offsets = flatten_binary(encoded.take(pieces.indices))
+        packed, piece_offsets = flatten_binary(self._look_up(pieces.dictionary).take(pieces.indices))
         return id_lists(packed, piece_offsets[np.searchsorted(cuts, text_offsets)])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -89,21 +90,25 @@ class Encoder:
     def _tokens(self) -> pa.StringArray:
         return pa.array(map(self._tokenizer.id_to_token, range(self.max_id + 2)), pa.string())
 
-    def _look_up(self, pieces: Sequence[bytes]) -> list[bytes]:
-        found = list(map(self._cache.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _PIECES_PER_CALL):
-            places = missing[first : first + _PIECES_PER_CALL]
-            texts = [pieces[place].decode(errors="replace") for place in places]
-            for place, ids in zip(places, self.encode_texts(texts), strict=True):
-                found[place] = ids
-                if len(pieces[place]) <= MAX_CACHED_PIECE_BYTES:
-                    self._cache[pieces[place]] = ids
+    def _look_up(self, pieces: pa.BinaryArray) -> pa.ChunkedArray:
+        """The packed ids of distinct pieces, from the cache where it has them."""
+        places = pc.index_in(self._cache["piece"], pieces)
+        cached = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(pieces)), cached)
+        new_pieces = pieces.take(missing)
+        texts = [piece.decode(errors="replace") for piece in new_pieces.to_numpy(zero_copy_only=False)]
+        calls = (texts[first : first + _PIECES_PER_CALL] for first in range(0, len(texts), _PIECES_PER_CALL))
+        new = pa.table([new_pieces, [ids for call in calls for ids in self.encode_texts(call)]], schema=_CACHE_SCHEMA)
+        found = pa.chunked_array(self._cache["ids"].filter(places.is_valid()).chunks + new["ids"].chunks, pa.binary())
+        self._remember(new.filter(pc.less_equal(pc.binary_length(new_pieces), MAX_CACHED_PIECE_BYTES)))
+        return found.take(np.argsort(np.concatenate([cached, missing])))
+
+    def _remember(self, new: pa.Table) -> None:
+        cache = pa.concat_tables([self._cache, new])
         # Frequent words were met first, so an overfull cache gives up its newer half.
-        if len(self._cache) > MAX_CACHED_PIECES:
-            for _ in range(len(self._cache) // 2):
-                self._cache.popitem()
-        return found
+        if len(cache) > MAX_CACHED_PIECES:
+            cache = cache.slice(0, MAX_CACHED_PIECES // 2)
+        self._cache = cache.combine_chunks() if cache["ids"].num_chunks > _MAX_CACHE_CHUNKS else cache
 
 
 @lru_cache(maxsize=1)
