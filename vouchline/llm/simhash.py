@@ -34,7 +34,8 @@ TILE_SIZE = 256
 _BITS = 64
 _LOWER_CASED = byte_table(lower=True)
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
-_ROW_KEY = "struct(doc_id, xxhash64(text) AS text_hash)"
+# Typed as it is read back from Parquet, so that a join on it needs no cast and can reuse a shuffle.
+_ROW_KEY = "CAST(struct(doc_id, xxhash64(text)) AS struct<doc_id: bigint, text_hash: bigint>)"
 
 
 def cluster_near_duplicates(
