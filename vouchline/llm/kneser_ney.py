@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vouchline.llm.frames import bind, lower_ascii, narrow, stage, words_of
 from vouchline.operators.collapse import aggregate
 from vouchline.operators.joins import lookup, union_all
+from vouchline.sources.scratch import release
 
 ORDER = 3
 
@@ -61,18 +62,28 @@ def train_model(trusted: DataFrame, order: int = ORDER) -> LanguageModel:
             "count",
             "element_at(discounts, int(least(count, 3))) AS discount",
             f"substring_index(ngram, ' ', {size - 1}) AS context",
-            f"substring_index(ngram, ' ', {1 - size}) AS shorter",
         )
-        backoff = "sum(discount) / sum(count)" + " / (count(*) + 1)" * (size == 1)
+        backoff = "sum(discount) / sum(count)" + (" / (count(*) + 1)" if size == 1 else "")
         contexts.append(stage(aggregate(rows, ["lang", "context"], total="sum(count)", backoff=backoff)))
-        rows = lookup(rows, contexts[-1], ["lang", "context"])
-        if ngrams:
-            below = ngrams[-1].selectExpr("lang", "ngram AS shorter", "probability AS below")
-            rows = lookup(rows, below, ["lang", "shorter"])
-        inherited = "backoff * below" if ngrams else "backoff"
-        probability = "(count - discount) / total + inherited AS probability"
-        ngrams.append(stage(rows.selectExpr("lang", "ngram", "count", f"{inherited} AS inherited", probability)))
-    return LanguageModel(order, union_all(ngrams), union_all(contexts).withColumnRenamed("total", "count"))
+        discounted = stage(
+            lookup(rows, contexts[-1], ["lang", "context"]).selectExpr(
+                "lang", "ngram", "count", "(count - discount) / total AS own", "backoff AS inherited"
+            )
+        )
+        release(counts[size])
+        ngrams.append(_interpolate(discounted, ngrams[-1], size) if ngrams else discounted)
+    probabilities = union_all(ngrams).selectExpr("* EXCEPT (own)", "own + inherited AS probability")
+    return LanguageModel(order, probabilities, union_all(contexts).withColumnRenamed("total", "count"))
+
+
+def _interpolate(discounted: DataFrame, order_below: DataFrame, size: int) -> DataFrame:
+    """Scale what each n-gram inherits by the probability of the n-gram without its first word."""
+    rows = discounted.selectExpr("*", f"substring_index(ngram, ' ', {1 - size}) AS shorter")
+    below = order_below.selectExpr("lang", "ngram AS shorter", "own + inherited AS below")
+    scaled = lookup(rows, below, ["lang", "shorter"]).withColumn("inherited", F.expr("inherited * below"))
+    interpolated = stage(scaled.select(discounted.columns))
+    release(discounted)
+    return interpolated
 
 
 def _ngrams(docs: DataFrame, order: int) -> DataFrame:

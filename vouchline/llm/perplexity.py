@@ -10,6 +10,7 @@ broadcasts of fixed size shrink the shuffle without changing any sum: the weight
 are added on the spot, and a Bloom filter that holds back most n-grams that the model does not have.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -112,8 +113,8 @@ def _hashes(texts: pa.Array) -> np.ndarray:
     return np.fromiter((xxh64_intdigest(value, XXHASH_SEED) for value in values), np.uint64, len(values))
 
 
-def _ngram_keys(order: int, words: Words, languages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The key and the row of each n-gram of 1 to ``order`` words that ends at the last start mark or after it."""
+def _ngram_keys(order: int, words: Words, languages: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size from 0 to ``order``, the key and the row of every n-gram that can have a weight."""
     numbered = words.numbered()
     start, end = _hashes(pa.array([START, END]))
     rows = np.repeat(np.arange(len(languages), dtype=np.int32), words.counts + order)
@@ -122,33 +123,39 @@ def _ngram_keys(order: int, words: Words, languages: pa.Array) -> tuple[np.ndarr
     distinct = _hashes(pc.binary_slice(numbered.dictionary, 0, -1))
     tokens[np.arange(len(words)) + (words.rows + 1) * order - 1] = distinct[numbered.indices.to_numpy()]
     tokens[bounds[1:] - 1] = end
-    counted = np.arange(len(rows)) >= bounds[rows] + order - 2
+    words_passed = np.arange(len(rows)) - bounds[rows] - (order - 2)
 
-    keys, found = _hashes(languages)[rows], []
+    # Every word and every end mark is predicted from the empty context, whose key is the language's.
+    keys = _hashes(languages)[rows]
+    yield keys[words_passed > 0], rows[words_passed > 0]
     for size in range(1, order + 1):
-        earlier = np.roll(keys, size > 1)
+        earlier = np.roll(keys, 1) if size > 1 else keys
         keys = (earlier << _KEY_ROTATION | earlier >> 64 - _KEY_ROTATION) ^ tokens
-        found.append(keys[counted])
-    return np.concatenate(found), np.tile(rows[counted], order)
+        yield keys[words_passed >= 0], rows[words_passed >= 0]
+
+
+def _passing(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The places of the keys that the model may have."""
+    filter_words, all_set = bloom[keys.view(np.int64) & (_FILTER_WORDS - 1)], np.uint64(1)
+    for shift in _FILTER_SHIFTS:
+        all_set = all_set & (filter_words >> (keys >> shift & 63))
+    return np.flatnonzero(all_set != 0)
 
 
 def _request(order: int, shards: int, summary: Broadcast, docs: pa.RecordBatch) -> Columns:
-    """For each document, the keys that it asks each shard for. Its first request also has what is known already."""
+    """For each document, the keys that it asks each shard for. One of its requests also has what is known already."""
     bloom, common_keys, common_weights = summary.value
     words = Words(docs["text"], _SEPARATED)
-    keys, rows = _ngram_keys(order, words, docs["lang"])
-    filter_words, may_be_known = bloom[keys.view(np.int64) & _FILTER_WORDS - 1], np.uint64(1)
-    for shift in _FILTER_SHIFTS:
-        may_be_known = may_be_known & filter_words >> (keys >> shift & 63)
-    passed = np.flatnonzero(may_be_known != 0)
-    # Every word and every end mark is also predicted from the empty context, whose key is the language's.
-    keys = np.concatenate([keys[passed], np.repeat(_hashes(docs["lang"]), words.counts + 1)])
-    rows = np.concatenate([rows[passed], np.repeat(np.arange(len(docs)), words.counts + 1)])
+    found = []
+    for keys, rows in _ngram_keys(order, words, docs["lang"]):
+        passed = _passing(bloom, keys)
+        found.append((keys[passed], rows[passed]))
+    keys, rows = map(np.concatenate, zip(*found, strict=True))
 
     places = pc.index_in(keys, pa.array(common_keys)).fill_null(-1).to_numpy()
     known_weights = np.zeros(len(docs), np.int64)
     np.add.at(known_weights, rows, np.append(common_weights, 0)[places])
-    keys, rows = keys[places < 0], rows[places < 0]
+    keys, rows = keys[places < 0], rows[places < 0].astype(np.int64)
 
     slots = rows * shards + (keys >> 48).view(np.int64) % shards
     by_slot = np.argsort(slots, kind="stable")
