@@ -47,7 +47,7 @@ def test_every_planted_case_is_caught_and_clean_documents_stay(spark, planted_di
     assert cut.n_chars == len(cut.decoded.replace(" ", "").replace("</w>", " ").strip())
 
 
-@pytest.mark.parametrize(("stage_no", "kept"), enumerate([0, 10, 15, 15, 15]))
+@pytest.mark.parametrize(("stage_no", "kept"), [(0, 0), (1, 10), (2, 15), (3, 15), (4, 15)])
 def test_each_stage_takes_odd_rows_and_clashing_columns(spark, planted_dir, stage_no, kept):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     result = corpus_pipeline.STAGES[stage_no][1](spark, docs, planted_dir)

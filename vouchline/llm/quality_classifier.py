@@ -29,11 +29,18 @@ def trusted_documents(
     labels = narrow(labels, doc_id="bigint", quality="int", toxic="int")
     trusted = aggregate(labels, ["doc_id"], is_trusted="every(quality <=> 1 AND toxic <=> 0)").where("is_trusted")
     if max_per_language is not None:
-        candidates = docs.select("doc_id", "lang").join(trusted, "doc_id", "left_semi").distinct()
-        trusted = top_per_group(candidates, ["lang"], [F.xxhash64("doc_id"), "doc_id"], max_per_language, "rank")
+        candidates = docs.selectExpr("doc_id", "nvl(lang, '') AS lang").join(trusted, "doc_id", "left_semi").distinct()
+        trusted = _draw_per_language(stage(candidates), max_per_language)
     return docs.join(stage(trusted.select("doc_id")), "doc_id", "left_semi")
 
 
+def _draw_per_language(candidates: DataFrame, count: int) -> DataFrame:
+    """Each language's ids with the least hashes. About twice as many are ranked, however large the language is."""
+    sized = lookup(candidates, aggregate(candidates, ["lang"], size="count(*)"), "lang")
+    shortlist = sized.where(f"(xxhash64(doc_id) / pow(2, 64) + 0.5) * size <= {2 * count + 100}")
+    return top_per_group(shortlist, ["lang"], [F.xxhash64("doc_id"), "doc_id"], count, "rank")
+
+
 def classify_by_perplexity(docs: DataFrame, model: LanguageModel, quantile: float = KEPT_QUANTILE) -> DataFrame:
     """Give each row's ``doc_id`` and ``lang`` its ``n_words``, ``perplexity``, ``threshold`` and ``kept``.
 
