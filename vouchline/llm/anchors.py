@@ -6,8 +6,6 @@ each, so a passage in a third of all documents costs one entry per bundle. The s
 several bundles have. A false hit only adds an excerpt that will match nothing.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -30,6 +28,8 @@ SHARD_TEXT_BYTES = 64 << 20
 STRETCHES = """doc_id bigint, text_hash bigint, positions array<int>,
     shift int, n_words int, before binary, suffix binary"""
 
+_OFFERS = "shard bigint, bundle bigint, indexed binary, probes binary"
+_ANSWERS = "shard bigint, bundle bigint, shared binary"
 _MIN_BUNDLE_BYTES = 64 << 10
 _LOW_BITS = np.uint64(0xFFFFFFFF)
 
@@ -74,12 +74,11 @@ def shared_excerpts(docs: DataFrame, scheme: AnchorScheme, bundle_bytes: int = B
         "doc_id", "text", "xxhash64(text) AS text_hash", f"pmod(xxhash64(doc_id, text_hash), {bundles}) AS bundle"
     ).groupBy("bundle")
 
-    offers = bundled.applyInArrow(
-        _of_table(partial(_offer, scheme, shards)), "shard bigint, bundle bigint, indexed binary, probes binary"
-    )
-    answers = offers.groupBy("shard").applyInArrow(_of_table(_answer), "shard bigint, bundle bigint, shared binary")
-    cut = partial(_cut_excerpts, scheme, shards, arrow_schema(STRETCHES))
-    return stage(bundled.cogroup(answers.groupBy("bundle")).applyInArrow(lambda own, told: cut(own, told), STRETCHES))
+    layout = arrow_schema(STRETCHES)
+    offers = bundled.applyInArrow(lambda own: _offer(scheme, shards, own), _OFFERS)
+    answers = offers.groupBy("shard").applyInArrow(_answer, _ANSWERS)
+    informed = bundled.cogroup(answers.groupBy("bundle"))
+    return stage(informed.applyInArrow(lambda own, told: _cut_excerpts(scheme, shards, layout, own, told), STRETCHES))
 
 
 def elect(words: Words, anchors: Anchors, anchor_words: int, window_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,19 +102,14 @@ def has_earlier_twin(kinds: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return doc_ids > earliest[kinds]
 
 
-def _of_table(function: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
-    """Spark tells from a function's parameters whether to pass the group's key, so give it a plain one."""
-    return lambda table: function(table)
-
-
 def _keys(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """A hash's shard, followed by the 32 bits that stand for it there."""
-    return (hashes >> 32) * np.uint64(shards) & ~_LOW_BITS | hashes & _LOW_BITS
+    """A hash's shard, then the 32 bits that stand for it there. A remainder spreads even low minimisers evenly."""
+    return (hashes >> 32) % np.uint64(shards) << 32 | hashes & _LOW_BITS
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
-    return ordered[np.concatenate([ordered[:1] == ordered[:1], ordered[1:] != ordered[:-1]])]
+    return np.delete(ordered, np.flatnonzero(ordered[1:] == ordered[:-1]))
 
 
 def _offer(scheme: AnchorScheme, shards: int, docs: pa.Table) -> pa.Table:
@@ -132,17 +126,13 @@ def _offer(scheme: AnchorScheme, shards: int, docs: pa.Table) -> pa.Table:
 
 def _answer(offers: pa.Table) -> pa.Table:
     """Tell each bundle which of its probes are indexed somewhere and probed by another bundle too."""
-    index = _distinct(flatten_binary(offers["indexed"])[0].view("<u4"))
-
-    def hits() -> Iterator[np.ndarray]:
-        for offer in offers["probes"]:
-            probes = np.frombuffer(offer.as_buffer(), "<u4") if len(index) else index
-            places = np.minimum(np.searchsorted(index, probes), len(index) - 1)
-            yield places[index[places] == probes]
-
-    found = list(hits())
-    is_shared = np.bincount(np.concatenate(found), minlength=len(index)) > 1
-    shared = pa.array([index[places[is_shared[places]]].tobytes() for places in found], pa.binary())
+    index = flatten_binary(offers["indexed"])[0].view("<u4")
+    data, offsets = flatten_binary(offers["probes"])
+    probes = data.view("<u4")
+    hits = np.flatnonzero(pc.is_in(probes, pa.array(index)))
+    _, kinds, bundle_counts = np.unique(probes[hits], return_inverse=True, return_counts=True)
+    told = hits[bundle_counts[kinds] > 1]
+    shared = binary_array(probes[told], 4 * np.searchsorted(told, offsets // 4))
     return offers.select(["shard", "bundle"]).append_column("shared", shared).filter(pc.not_equal(shared, b""))
 
 
