@@ -178,7 +178,7 @@ def _add_up(requests: pa.Table, shard: pa.Table) -> pa.Table:
     """Add to each request's weight those of its keys that the shard has."""
     known = pc.bit_wise_and(shard["key"].combine_chunks(), (1 << 8 * _KEY_BYTES) - 1)
     weights, sums = np.append(shard["weight"].to_numpy(), 0), [np.empty(0, np.int64)]
-    for part in slices(requests.combine_chunks().to_batches(), "keys"):
+    for part in slices(requests.to_batches(), "keys"):
         data, offsets = flatten_binary(part["keys"])
         keys = np.pad(data.reshape(-1, _KEY_BYTES), [(0, 0), (0, 8 - _KEY_BYTES)]).view("<i8").ravel()
         running = running_offsets(weights[pc.index_in(keys, known).fill_null(-1).to_numpy()])
