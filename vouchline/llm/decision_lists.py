@@ -4,6 +4,7 @@ Each rule is grown on two thirds of the examples that no earlier rule covers, an
 (Cohen, "Fast effective rule induction", 1995).
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -108,13 +109,16 @@ def _best_splits(feature: str, values: np.ndarray, is_target: np.ndarray) -> lis
 
 
 def _prune(conditions: Sequence[Condition], examples: Examples, is_target: np.ndarray, held_out: np.ndarray) -> Rule:
-    """Keep the leading conditions with the best smoothed precision on held-out examples; the fewest on a tie."""
-    candidates = [Rule(tuple(conditions[:size])) for size in range(1, len(conditions) + 1)]
+    """Keep the fewest leading conditions whose held-out precision is within one standard error of the best."""
 
-    def precision(rule: Rule) -> float:
+    def precision_and_error(rule: Rule) -> tuple[float, float]:
         hits = is_target[held_out & rule.holds(examples)]
-        return (hits.sum() + 1) / (len(hits) + 2)
+        precision = (hits.sum() + 1) / (len(hits) + 2)
+        return precision, math.sqrt(precision * (1 - precision) / (len(hits) + 2))
 
+    candidates = [Rule(tuple(conditions[:size])) for size in range(1, len(conditions) + 1)]
+    best, error = max(map(precision_and_error, candidates))
+    shortest = next(rule for rule in candidates if precision_and_error(rule)[0] >= best - error)
     # A later bound on the same side of a feature is the tighter one, and replaces the earlier.
-    bounds = {(each.feature, each.above): each for each in max(candidates, key=precision).conditions}
+    bounds = {(each.feature, each.above): each for each in shortest.conditions}
     return Rule(tuple(bounds.values()))
