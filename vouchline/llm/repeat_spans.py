@@ -36,7 +36,7 @@ def remove_stretches(docs: DataFrame, steps: Sequence[DataFrame], window_words:
     )
     earliest = aggregate(windows, ["digest"], first_id="min(doc_id)", last_id="max(doc_id)").where("first_id < last_id")
     late = lookup(windows, earliest, "digest", "inner").where("doc_id > first_id")
-    known = union_all([late.withColumn("n_words", F.lit(window_words)), *steps]).where("suffix IS NULL")
+    known = union_all([late.withColumn("n_words", F.lit(window_words)), union_all(steps).where("suffix IS NULL")])
     repeats = known.selectExpr("doc_id", "text_hash", "explode(positions) AS position", "shift", "n_words")
     keys = ["doc_id", "text_hash"]
     # A document has fewer distinct stretches than words, so this set is bounded by the size of its own row.
