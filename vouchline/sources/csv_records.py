@@ -6,7 +6,7 @@ open or close a quoted cell are reduced to one summary row per block, and these
 Only the lines of records that span several are then gathered.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.operators.collapse import aggregate
@@ -56,10 +56,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         f"""contains(value, '"') AND value RLIKE r'{_ENDS_INSIDE_QUOTES}' AS opens""",
         f"""contains(value, '"') AND '"' || value RLIKE r'{_ENDS_A_RECORD}' AS closes""",
     )
-    seen = Observation()
-    lines = materialize(lines.observe(seen, F.expr("count_if(opens) AS openings")))
+    lines = materialize(lines)
     blocks = _number_blocks(lines)
-    if seen.get["openings"]:
+    if not lines.where("opens").isEmpty():
         records = _join_lines(lines, materialize(_with_turns(blocks, lines)))
     else:
         records = lines.where("NOT is_empty").join(materialize(blocks), _BLOCK).selectExpr("*", _LINE_NO)
