@@ -81,6 +81,10 @@ def test_mixed_line_endings_change_no_verdict(spark, exports, small_dir):
     assert from_csv == rows_of(queries.validate_referrals(spark, small_dir))
 
 
+def test_a_model_can_be_fitted_and_applied_on_csv_sources(spark, exports):
+    assert len(queries.predict_conversion(spark, str(exports)).collect()) > 0
+
+
 def test_a_missing_source_fails_the_report_and_is_named(exports, tmp_path, capsys):
     (exports / LEADS.file_name).unlink()
     assert run("report", exports, tmp_path) == 1
