@@ -64,6 +64,26 @@ def test_records_that_straddle_tasks_are_put_together_in_order(spark, tmp_path,
     assert [row[1:] for row in read] == rows and shared_files[0] > 10
 
 
+def test_a_block_full_of_two_line_records_is_searched_in_place(spark, tmp_path):
+    count = 100_000
+    (tmp_path / "t.csv").write_text("n,note\n" + "".join(f'{number},"a\n{number}"\n' for number in range(count)))
+    rows = read_csv(spark, str(tmp_path / "t.csv"))
+    assert "lambdafunction" not in plan_of(rows)
+    assert tuple(rows.selectExpr("count(*)", r"count_if(note = 'a\n' || n)").first()) == (count, count)
+
+
+def test_lines_within_a_cell_that_look_like_records_are_kept_as_they_are(spark, tmp_path):
+    note = "x\n1,2\r\n,\n,3\n4,\r\n5,6\r\r\n7\n8,9,10\ny"
+    assert read_text(spark, tmp_path, f'a,b\n0,"{note}"\n') == [("0", note)]
+
+
+def test_a_scan_reads_only_the_cells_that_it_needs(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('a,b\n1,2\n3,"x\ny"\n')
+    first_column = read_csv(spark, str(tmp_path / "t.csv")).select("a")
+    assert rows_of(first_column) == [("1",), ("3",)]
+    assert "cell_0" in plan_of(first_column) and "cell_1" not in plan_of(first_column)
+
+
 def read_text(spark, tmp_path, content: str) -> list[tuple]:
     """The rows of a file with this content, in file order."""
     (tmp_path / "t.csv").write_bytes(content.encode())
@@ -119,6 +139,11 @@ def test_a_cell_that_is_no_integer_fails_with_its_file_and_column(spark, tmp_pat
         read_source(spark, str(tmp_path), REWARDS).collect()
 
 
+def test_a_filter_on_an_integer_sees_neither_the_header_nor_pieces_of_records(spark, tmp_path):
+    (tmp_path / REWARDS.file_name).write_text('id,reward_value\n1,"a\nb,c\nd"\n2,e\n')
+    assert rows_of(read_source(spark, str(tmp_path), REWARDS).where("id < 2"), "reward_value") == [("a\nb,c\nd",)]
+
+
 def test_written_cells_are_read_back_unchanged(spark, tmp_path, any_split):
     write_csv(literal_table(spark, ROWS, "first string, n string, last string"), str(tmp_path / "t.csv"))
     assert rows_of(read_csv(spark, str(tmp_path / "t.csv"))) == sorted(ROWS)

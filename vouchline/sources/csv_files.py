@@ -6,9 +6,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.functions.literals import array_literal
+from vouchline.functions.literals import quoted
 from vouchline.functions.text import null_if_missing, parse_integer
-from vouchline.sources.csv_records import read_records, split_cells
+from vouchline.sources.csv_records import cell_columns, read_records
 from vouchline.sources.folders import exists
 from vouchline.sources.schemas import Kind, SourceTable
 
@@ -38,19 +38,20 @@ def read_csv(spark: SparkSession, path: str, order_column: str | None = None) ->
     file order, with parts taken in name order.
     """
     names = _read_header(spark, path)
-    # Generating the cells, instead of projecting them, stops later filters from parsing the record again.
-    records = read_records(spark, path).withColumn("cells", F.explode(F.array(split_cells(F.col("record")))))
-    problem = (
-        F.when(F.isnull("cells"), "text after a closing quote")
-        .when(F.col("is_header") & (F.col("cells") != array_literal(names, "string")), "another header")
-        .when(F.size("cells") > len(names), "more cells than its header")
-    )
-    complaint = F.raise_error(F.format_string("%s has %s on line %d", "part", problem, "line_no"))
-    rows = records.where(F.when(problem.isNull(), ~F.col("is_header")).otherwise(complaint))
-    columns = [F.expr(f"nullif(get(cells, {place}), '')").alias(name) for place, name in enumerate(names)]
+    problem = f"""CASE
+        WHEN cell_count IS NULL THEN 'text after a closing quote'
+        WHEN is_header AND NOT equals_header THEN 'another header'
+        WHEN cell_count > {len(names)} THEN 'more cells than its header'
+    END"""
+    complaint = f"raise_error(format_string('%s has %s on line %d', part, {problem}, line_no))"
+    checked = f"CASE WHEN {problem} IS NOT NULL THEN {complaint} WHEN NOT is_header THEN array(true) END"
+    rows = read_records(spark, path, names).selectExpr("*", f"explode({checked}) AS is_row")
+    # Tying each cell to the generated column keeps later filters from running on headers and on pieces of records.
+    cells = zip(cell_columns(names), names, strict=True)
+    columns = [f"if(is_row, {cell}, NULL) AS {quoted(name)}" for cell, name in cells]
     if order_column is not None and order_column not in names:
-        columns.append(F.col("position").alias(order_column))
-    return rows.select(*columns)
+        columns.append(f"position AS {quoted(order_column)}")
+    return rows.selectExpr(*columns)
 
 
 def with_integers(rows: DataFrame, path: str, table: SourceTable) -> DataFrame:
