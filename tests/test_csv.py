@@ -68,7 +68,8 @@ def test_a_block_full_of_two_line_records_is_searched_in_place(spark, tmp_path):
     count = 100_000
     (tmp_path / "t.csv").write_text("n,note\n" + "".join(f'{number},"a\n{number}"\n' for number in range(count)))
     rows = read_csv(spark, str(tmp_path / "t.csv"))
-    assert "lambdafunction" not in plan_of(rows)
+    searches = [step for step in plan_of(rows).splitlines() if "turns#" in step]
+    assert searches and not any("lambdafunction" in step for step in searches)
     assert tuple(rows.selectExpr("count(*)", r"count_if(note = 'a\n' || n)").first()) == (count, count)
 
 
@@ -77,13 +78,6 @@ def test_lines_within_a_cell_that_look_like_records_are_kept_as_they_are(spark,
     assert read_text(spark, tmp_path, f'a,b\n0,"{note}"\n') == [("0", note)]
 
 
-def test_a_scan_reads_only_the_cells_that_it_needs(spark, tmp_path):
-    (tmp_path / "t.csv").write_text('a,b\n1,2\n3,"x\ny"\n')
-    first_column = read_csv(spark, str(tmp_path / "t.csv")).select("a")
-    assert rows_of(first_column) == [("1",), ("3",)]
-    assert "cell_0" in plan_of(first_column) and "cell_1" not in plan_of(first_column)
-
-
 def read_text(spark, tmp_path, content: str) -> list[tuple]:
     """The rows of a file with this content, in file order."""
     (tmp_path / "t.csv").write_bytes(content.encode())

@@ -4,17 +4,11 @@ Spark gives a whole CSV file to one task if its cells may hold line breaks, beca
 cannot tell whether it is inside quotes. Here the files are read as lines, block by block. The few lines that can
 open or close a quoted cell are reduced to one summary row per block, and these rows tell each block how it starts.
 Only the lines of records that span several are then gathered.
-
-Each line is split once, as if it were a whole record, and stored cell by cell. Later scans therefore parse nothing,
-and read only the columns that they need.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.functions.literals import MAX_BIGINT, array_literal
 from vouchline.operators.collapse import aggregate
 from vouchline.operators.filters import refuse_rows
 from vouchline.sources.scratch import materialize
@@ -31,11 +25,6 @@ _BLOCK = ["part", "block"]
 _IN_PART = "PARTITION BY part ORDER BY block"
 _LINE_NO = "counter + line_shift AS line_no"
 
-# A block's steps are its lines that can open quotes (o), close them (c) or both (b), with their counters: "o7o8c12".
-_STEP = "if(opens, if(closes, 'b', 'o'), 'c') || counter AS step"
-# Its turns are the steps that take effect: one that can open, and then the next that can close.
-_QUOTED_STRETCH = r"([ob]\d++)(?:o\d++)*+([cb]\d++)?|c\d++"
-
 
 def split_cells(record: Column, cell_pattern: str = _CELL) -> Column:
     """The unquoted cells of one record, or null if it is badly quoted."""
@@ -49,16 +38,8 @@ def split_cells(record: Column, cell_pattern: str = _CELL) -> Column:
     return F.when(~record.contains('"'), F.split(record, ",")).when(is_well_formed, F.transform(cells, unquote))
 
 
-def cell_columns(header: Sequence[str]) -> list[str]:
-    """The columns in which :func:`read_records` returns the cells under a header."""
-    return [f"cell_{place}" for place in range(len(header))]
-
-
-def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    """Each record of a file or folder, with its ``part`` file, its first ``line_no`` and whether it ``is_header``.
-
-    Its cells are in :func:`cell_columns`, null if empty or absent. ``cell_count`` tells how many it really has, null
-    if it is badly quoted, and ``equals_header`` whether they are the names in ``header``.
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``record`` of a file or folder, with its ``part`` file, its first ``line_no`` and whether it ``is_header``.
 
     A record ends at LF or CRLF outside quotes, and empty lines are skipped. Its ``position`` rises with the part's
     name and then with the line. A part that ends inside quotes fails here, naming the line on which they open.
@@ -69,92 +50,70 @@ def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataF
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS counter",
         r"value IN ('', '\r') AS is_empty",
-        r"endswith(value, '\r') AS has_return",
         f"""contains(value, '"') AND value RLIKE r'{_ENDS_INSIDE_QUOTES}' AS opens""",
         f"""contains(value, '"') AND '"' || value RLIKE r'{_ENDS_A_RECORD}' AS closes""",
     )
-    # A line that can be put together again from its cells is not stored twice.
-    unless_plain = F.expr(f"""if(cell_count = {len(header)} AND NOT contains(line, '"'), NULL, line)""")
-    lines = materialize(_with_cells(lines, header).withColumn("line", unless_plain))
-    blocks = materialize(_place_blocks(_summarise_blocks(lines)))
-    placed = lines.join(blocks, _BLOCK).selectExpr("*", _LINE_NO)
-    most_turns = _count_turns(blocks)
-    records = _join_lines(_with_turn_no(placed, most_turns), header) if most_turns else placed.where("NOT is_empty")
+    lines = materialize(lines)
+    blocks = _number_blocks(lines)
+    if not lines.where("opens").isEmpty():
+        records = _join_lines(lines, materialize(_with_turns(blocks, lines)))
+    else:
+        records = lines.where("NOT is_empty").join(materialize(blocks), _BLOCK).selectExpr("*", _LINE_NO)
     return records.selectExpr(
         "part",
         "line_no",
         "line_no = header_line AS is_header",
         "lines_before_part + line_no AS position",
-        "cell_count",
-        "equals_header",
-        *cell_columns(header),
+        r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record",
     )
 
 
-def _with_cells(lines: DataFrame, header: Sequence[str]) -> DataFrame:
-    """Read each ``line`` as a whole record."""
-    records = lines.selectExpr("*", r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record")
-    # Generating the cells, instead of projecting them, stops Spark from splitting the record again for each use.
-    split = records.withColumn("cells", F.explode(F.array(split_cells(F.col("record")))))
-    return split.withColumn("equals_header", F.col("cells") == array_literal(header, "string")).selectExpr(
-        "* EXCEPT (record, cells)",
-        "array_size(cells) AS cell_count",
-        *(f"nullif(get(cells, {place}), '') AS {name}" for place, name in enumerate(cell_columns(header))),
+def _number_blocks(lines: DataFrame) -> DataFrame:
+    """Tell each block how many lines came before it. These windows hold one row per block."""
+    in_folder = "PARTITION BY regexp_replace(part, '[^/]*$', '') ORDER BY part, block"
+    blocks = aggregate(lines, _BLOCK, size="count(*)", first="min(counter)", filled="min(if(is_empty, NULL, counter))")
+    return (
+        blocks.coalesce(1)
+        .selectExpr("*", f"sum(size) OVER ({_IN_PART}) AS last_line")
+        .selectExpr(
+            *_BLOCK,
+            "last_line - size + 1 - first AS line_shift",
+            "min(last_line - size + 1 - first + filled) OVER (PARTITION BY part) AS header_line",
+            f"sum(size) OVER ({in_folder}) - last_line AS lines_before_part",
+        )
     )
 
 
-def _turns(steps: str) -> str:
-    """SQL for the counters of those ``steps`` that really open or close quotes, if the first starts outside them."""
-    effective = f"regexp_replace({steps}, r'{_QUOTED_STRETCH}', '$1$2')"
-    return f"CAST(regexp_extract_all({effective}, '[0-9]+', 0) AS array<bigint>)"
-
+def _with_quote_state(steps: DataFrame, order: str) -> DataFrame:
+    """Add ``inside`` and ``inside_else``: whether a step starts in quotes if the first does not, or else does.
 
-def _summarise_blocks(lines: DataFrame) -> DataFrame:
-    """Each block's size, and its turns for both ways in which it may start: ``if_outside`` and ``if_inside`` quotes."""
-    blocks = aggregate(
-        lines,
-        _BLOCK,
-        size="count(*)",
-        first="min(counter)",
-        filled="min(if(is_empty, NULL, counter))",
-        steps=f"array_join(sort_array(collect_list(struct(counter, {_STEP})) FILTER (WHERE opens OR closes)).step, '')",
-    )
-    after_opening = _turns(f"'o{MAX_BIGINT}' || steps")
-    return blocks.selectExpr(
-        "* EXCEPT (steps)",
-        f"{_turns('steps')} AS if_outside",
-        f"array_remove({after_opening}, {MAX_BIGINT}) AS if_inside",
+    A step ``opens`` if it leads from outside quotes to inside, and ``closes`` if it leads the other way. One that
+    does both reverses the state, and one that does only either leaves the same state whatever came before.
+    """
+    before = f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        steps.selectExpr("*", f"count_if(opens AND closes) {before} % 2 = 1 AS reversed")
+        .selectExpr("*", f"last(if(opens = closes, NULL, opens <> reversed), true) {before} AS known")
+        .selectExpr("*", "nvl(known, false) <> reversed AS inside", "nvl(known, true) <> reversed AS inside_else")
     )
 
 
-def _place_blocks(summaries: DataFrame) -> DataFrame:
-    """Tell each block its ``turns``, and how many lines and turns came before it. The windows hold one row per block.
-
-    A block ``opens`` if it leads from outside quotes to inside, and ``closes`` if it leads the other way. One that
-    does both reverses the state, and one that does only either leaves the same state whatever came before.
-    """
-    before = f"OVER ({_IN_PART} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    in_folder = "PARTITION BY regexp_replace(part, '[^/]*$', '') ORDER BY part, block"
+def _with_turns(blocks: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each block's ``turns``, the lines that really open or close quotes, and the number of ``turns_before``."""
+    steps = _with_quote_state(lines.where("opens OR closes"), "PARTITION BY part, block ORDER BY counter")
+    turns = "sort_array(collect_list(if(if({}, closes, opens), counter, NULL)))"
+    either_way = aggregate(steps, _BLOCK, if_outside=turns.format("inside"), if_inside=turns.format("inside_else"))
+    whole_blocks = blocks.join(either_way, _BLOCK, "left").selectExpr(
+        "*", "nvl(size(if_outside) % 2 = 1, false) AS opens", "nvl(size(if_inside) % 2 = 1, false) AS closes"
+    )
     return (
-        summaries.selectExpr("*", "size(if_outside) % 2 = 1 AS opens", "size(if_inside) % 2 = 1 AS closes")
-        .selectExpr(
-            "*", f"sum(size) OVER ({_IN_PART}) AS last_line", f"count_if(opens AND closes) {before} % 2 = 1 AS reversed"
-        )
+        _with_quote_state(whole_blocks, _IN_PART)
+        .selectExpr(*blocks.columns, "nvl(if(inside, if_inside, if_outside), array()) AS turns")
         .selectExpr(
             "*",
-            "last_line - size + 1 - first AS line_shift",
-            f"""if(nvl(last(if(opens = closes, NULL, opens <> reversed), true) {before}, false) <> reversed,
-                if_inside, if_outside) AS turns""",
-        )
-        .selectExpr(
-            *_BLOCK,
-            "line_shift",
-            "turns",
             f"sum(size(turns)) OVER ({_IN_PART}) - size(turns) AS turns_before",
-            "min(line_shift + filled) OVER (PARTITION BY part) AS header_line",
             "sum(size(turns)) OVER (PARTITION BY part) % 2 = 1 AS is_unclosed",
             "max(try_element_at(turns, -1) + line_shift) OVER (PARTITION BY part) AS last_turn",
-            f"sum(size) OVER ({in_folder}) - last_line AS lines_before_part",
         )
     )
 
@@ -163,9 +122,9 @@ def _count_turns(blocks: DataFrame) -> int:
     """The most turns that any block has. An unclosed quote fails here, before anything is gathered."""
     summaries = blocks.selectExpr("is_unclosed", "size(turns) AS turn_count", "part", "last_turn")
     worst = summaries.orderBy(F.desc("is_unclosed"), F.desc("turn_count")).first()
-    if worst and worst.is_unclosed:
+    if worst.is_unclosed:
         raise ValueError(f"{worst.part} has a quote on line {worst.last_turn} that is never closed")
-    return worst.turn_count if worst else 0
+    return worst.turn_count
 
 
 def _with_turn_no(lines: DataFrame, most_turns: int) -> DataFrame:
@@ -181,19 +140,17 @@ def _with_turn_no(lines: DataFrame, most_turns: int) -> DataFrame:
     return lines.selectExpr("*", "explode(array(turns_before + passed)) AS turn_no")
 
 
-def _join_lines(placed: DataFrame, header: Sequence[str]) -> DataFrame:
-    """Make one row of each record, shuffling only the lines of those that span several."""
-    cells = ", ".join(cell_columns(header))
-    line = rf"nvl(line, array_join(array({cells}), ',', '') || if(has_return, '\r', ''))"
+def _join_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Make one ``line`` of each record, gathering only the lines of those that span several."""
+    placed = _with_turn_no(lines.join(blocks, _BLOCK).selectExpr("*", _LINE_NO), _count_turns(blocks))
     is_whole = F.expr("turn_no % 2 = 0 AND NOT opens")
     # An unclosed quote can also run into the quote that opens a later cell.
     is_cut_off = F.expr(f"""turn_no % 2 = 1 AND NOT closes AND '"' || line NOT RLIKE r'{_ENDS_INSIDE_QUOTES}'""")
     complaint = F.format_string("%s has a quote before line %d that is never closed", "part", "line_no")
     joined = aggregate(
-        refuse_rows(placed.where(~is_whole).withColumn("line", F.expr(line)), is_cut_off, complaint),
+        refuse_rows(placed.where(~is_whole), is_cut_off, complaint),
         ["part", "header_line", "lines_before_part", F.expr("turn_no DIV 2 AS record_no")],
         line_no="min(line_no)",
         line=r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')",
-    )
-    gathered = materialize(_with_cells(joined, header).drop("record_no", "line"))
-    return placed.where(is_whole & ~F.col("is_empty")).select(gathered.columns).union(gathered)
+    ).drop("record_no")
+    return placed.where(is_whole & ~F.col("is_empty")).select(joined.columns).union(materialize(joined))
