@@ -114,6 +114,17 @@ def test_trust_needs_good_labels_and_is_bounded_per_language(spark):
     assert rows_of(trusted_documents(docs, labels, 2), "lang") == [("de",), ("en",), ("en",)]
 
 
+def test_the_query_trains_on_every_trusted_document(spark, tmp_path):
+    # Made-up texts, each with a word of its own, so that leaving any one out changes the scores.
+    rows = [(n, "en", f"an w{n} en{n % 7}") for n in range(1_200)]
+    docs = table(spark, rows, DOCUMENTS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    model = TextbookModel([text for _, _, text in rows], 3)
+    scores = dict(rows_of(queries.perplexity_quality(spark, str(tmp_path)), "doc_id", "perplexity"))
+    assert scores == pytest.approx({doc_id: model.perplexity(text) for doc_id, _, text in rows}, rel=1e-6)
+
+
 def test_empty_tables_give_an_empty_model_and_no_scores(spark, trigrams):
     nothing = table(spark, [], DOCUMENTS)
     assert classify_by_perplexity(nothing, trigrams).isEmpty()

@@ -12,7 +12,6 @@ from vouchline.operators.joins import lookup
 from vouchline.operators.ranking import top_per_group
 from vouchline.session import temporary_defaults
 
-MAX_TRUSTED_PER_LANGUAGE = 1_000
 KEPT_QUANTILE = 0.9
 
 # Thresholds are multiples of a thousandth in log-perplexity, so a language's histogram has a bounded size.
@@ -21,13 +20,11 @@ _BIN = "bigint(ceil(1000 * ln(perplexity)))"
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 
 
-def trusted_documents(
-    docs: DataFrame, labels: DataFrame, max_per_language: int | None = MAX_TRUSTED_PER_LANGUAGE
-) -> DataFrame:
+def trusted_documents(docs: DataFrame, labels: DataFrame, max_per_language: int | None = None) -> DataFrame:
     """The ``doc_id``, ``lang`` and ``text`` of documents that every label calls good (quality 1) and not toxic (0).
 
-    Null ids and null labels earn no trust. Of each language, ``max_per_language`` ids are chosen by their hash,
-    which bounds the cost of training; ``None`` takes them all.
+    Null ids and null labels earn no trust. All trusted documents are returned, unless the caller asks for a sample
+    of ``max_per_language`` ids of each language, which are chosen by their hash.
     """
     docs = narrow(docs, doc_id="bigint", lang="string", text="string").drop("extras")
     labels = narrow(labels, doc_id="bigint", quality="int", toxic="int")
