@@ -3,10 +3,13 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.programme import LOOKUPS, read_folder, referrals, write_folder
 from vouchline import queries
+from vouchline.operators.ranking import number_rows
+from vouchline.plans.report import ROW_NUMBER
 from vouchline.quality.zones import write_repaired_sources
 
 JAKARTA, MAKASSAR = "Asia/Jakarta", "Asia/Makassar"
@@ -205,6 +208,15 @@ def test_constraint_violations(spark, data_dir):
     ]
 
 
+@pytest.mark.parametrize("query", [queries.check_report_constraints, queries.data_dictionary])
+def test_a_numbering_fault_shows_as_repeated_row_numbers(spark, data_dir, monkeypatch, query):
+    def stuck_at_five(*arguments):
+        return number_rows(*arguments).withColumn(ROW_NUMBER, F.least(ROW_NUMBER, F.lit(5)))
+
+    monkeypatch.setattr("vouchline.plans.report.number_rows", stuck_at_five)
+    assert dict(rows_of(query(spark, data_dir), "column_name", "violations"))[ROW_NUMBER] == 3
+
+
 def test_the_rule_book_counts_each_signal(spark, data_dir):
     signals = queries.rule_book(spark, data_dir).where("rule_kind <> 'condition'")
     assert [count for _, count in rows_of(signals, "position", "referrals")] == [2, 1, 5, 1, 1, 1, 1, 1]

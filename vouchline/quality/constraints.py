@@ -11,7 +11,7 @@ from vouchline.functions.text import HASH_PATTERN
 from vouchline.operators.joins import union_all
 from vouchline.plans.cleaning import clean
 from vouchline.plans.enrich import Dimensions, enrich_checked
-from vouchline.plans.report import ROW_NUMBER, lay_out
+from vouchline.plans.report import ROW_NUMBER, format_report, lay_out
 from vouchline.plans.rules import FAILED, PENDING, SUCCESSFUL, apply_rules
 from vouchline.sources.catalog import DataFolder, Tables
 from vouchline.sources.schemas import REFERRALS, ROW_POSITION
@@ -65,12 +65,18 @@ def unnumbered_report(tables: Tables) -> DataFrame:
 def count_repeats(tables: Tables) -> DataFrame:
     """The violations of the two ``unique`` constraints.
 
-    The report has one row per referral, numbered 1 to N. So its numbers never repeat, and its ids need no join.
+    The report has one row per referral, and its number depends only on ``row_pos`` and ``referral_id``. So these two
+    columns are numbered as the report numbers them, without its joins.
     """
-    ids = lay_out(clean(tables[REFERRALS], REFERRALS).select("referral_id"))
-    return ids.selectExpr("count(*) - count(DISTINCT referral_id) AS repeats").selectExpr(
-        "'unique' AS constraint_name",
-        f"stack(2, '{ROW_NUMBER}', 0L, 'referral_id', repeats) AS (column_name, violations)",
+    ids = clean(tables[REFERRALS], REFERRALS).select(ROW_POSITION, "referral_id")
+    numbered = format_report(ids, ids)
+    return union_all(
+        numbered.selectExpr(
+            f"'{each.name}' AS constraint_name",
+            f"'{each.column}' AS column_name",
+            f"count(*) - count(DISTINCT {each.column}) AS violations",
+        )
+        for each in UNIQUE_CONSTRAINTS
     )
 
 
