@@ -1,12 +1,13 @@
 """Fingerprints against counting bits one by one, and components against comparing all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
 from xxhash import xxh64_intdigest
 
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import (
     assert_carried,
     lower_ascii,
@@ -92,3 +93,9 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_query_matches_brute_force(spark, small_dir):
     expected = brute_force(read_rows(small_dir, "documents", "doc_id", "text"))
     assert_same_rows(rows_of(queries.simhash_components(spark, small_dir)), expected)
+
+
+def test_dropping_copies_broadcasts_neither_probes_nor_texts(spark, rows, stage_plans):
+    kept = drop_near_duplicates(table(spark, rows))
+    kept.collect()
+    assert not re.search(r"BroadcastHashJoin .* Inner", "\n".join([*stage_plans, plan_of(kept)]))

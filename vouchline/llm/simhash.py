@@ -58,7 +58,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each component: that with the least id, null last, with ties going by a text hash."""
     firsts = _cluster(docs, shingle_words, max_distance).where("row_key = first").select("row_key").distinct()
     keyed = narrow_documents(docs).withColumn("row_key", F.expr(_ROW_KEY))
-    return widen(keyed.dropDuplicates(["row_key"]).join(firsts, "row_key").drop("row_key"))
+    return widen(keyed.dropDuplicates(["row_key"]).join(firsts.hint("merge"), "row_key").drop("row_key"))
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -90,7 +90,8 @@ def link_fingerprints(
         .where("(value ^ flips) <= value")
         .selectExpr("fingerprint", "segment", "value ^ flips AS value")
     )
-    matches = lookup(probes, table, bucket, "inner").select("fingerprint", "members")
+    # Spark sizes the probes as if each fingerprint had one, not dozens, and would gather them all to broadcast them.
+    matches = lookup(probes, table.hint("merge"), bucket, "inner").select("fingerprint", "members")
     return map_slices(matches, partial(_verify, max_distance), "src bigint, dst bigint", sized_by="members")
 
 
