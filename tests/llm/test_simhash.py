@@ -99,3 +99,9 @@ def test_dropping_copies_broadcasts_neither_probes_nor_texts(spark, rows, stage_
     kept = drop_near_duplicates(table(spark, rows))
     kept.collect()
     assert not re.search(r"BroadcastHashJoin .* Inner", "\n".join([*stage_plans, plan_of(kept)]))
+
+
+def test_clustering_broadcasts_no_table_with_a_row_per_document(spark, rows):
+    clusters = cluster_near_duplicates(table(spark, rows))
+    clusters.collect()
+    assert "Broadcast" not in plan_of(clusters)

@@ -106,8 +106,9 @@ def _cluster(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
             "fingerprint", "row_key", "nvl(component, fingerprint) AS component"
         )
     )
-    firsts = lookup(placed.drop("row_key"), aggregate(placed, ["component"], first=least), "component")
-    return lookup(rows, firsts.drop("component"), "fingerprint")
+    # Both joined tables have nearly a row per document, and would take many times their stored size as broadcasts.
+    firsts = lookup(placed.drop("row_key"), aggregate(placed, ["component"], first=least).hint("merge"), "component")
+    return lookup(rows, firsts.drop("component").hint("merge"), "fingerprint")
 
 
 def _fingerprint(shingle_words: int, rows: pa.RecordBatch) -> Columns:
