@@ -7,12 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import plan_of, rows_of
+from tests.programme import referrals as made_up_referrals
+from tests.programme import write_folder
 from vouchline import queries
+from vouchline.fraud.accuracy import run_detectors
 from vouchline.operators import ordered
 from vouchline.operators.joins import GrainError, lookup
 from vouchline.operators.moving import moving_counts
 from vouchline.operators.ranking import number_rows
-from vouchline.plans.enrich import MAX_BROADCAST_REFERRALS, Dimensions, with_referrer
+from vouchline.plans.enrich import MAX_BROADCAST_REFERRALS, Dimensions, with_log_and_payment, with_referrer
+from vouchline.plans.rules import assessed_referrals
 from vouchline.sources import scratch
 from vouchline.sources.folders import exists
 from vouchline.sources.schemas import MEMBERS
@@ -31,6 +35,20 @@ def skewed(spark):
     )
 
 
+@pytest.fixture
+def unpaid_dir(tmp_path, configure):
+    """Made-up referrals without referrer, phone or payment, in a session that shuffles every join as planned."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    missing = dict.fromkeys(["referrer_id", "referee_phone", "transaction_id"])
+    rows = [{**missing, "referral_at": f"2025-01-01T00:{n // 60:02}:{n % 60:02}Z"} for n in range(400)]
+    return write_folder(tmp_path, user_referrals=made_up_referrals(*rows))
+
+
+def largest_share(frame) -> float:
+    sizes = frame.rdd.glom().map(len).collect()
+    return max(sizes) / sum(sizes)
+
+
 def executed_plan(frame) -> str:
     frame.collect()
     return plan_of(frame)
@@ -197,3 +215,11 @@ def test_only_a_materialized_table_itself_can_be_released(spark, tmp_path):
     assert own.count() == foreign.count() == 3
     assert scratch.supersede(own, own.where("id > 0")).count() == 2
     assert not any(exists(spark, file) for file in own.inputFiles())
+
+
+def test_referrals_without_a_key_are_spread_over_the_tasks(spark, unpaid_dir):
+    referrals, dimensions = queries.clean_referrals(spark, unpaid_dir), Dimensions.read(spark, unpaid_dir)
+    assert largest_share(with_log_and_payment(referrals, dimensions)) < 0.4
+    assert largest_share(with_referrer(referrals, dimensions)) < 0.4
+    flags = run_detectors(assessed_referrals(spark, unpaid_dir), queries.clean_members(spark, unpaid_dir))
+    assert largest_share(flags) < 0.4

@@ -36,8 +36,8 @@ def run_detectors(assessed: DataFrame, members: DataFrame) -> DataFrame:
         "repeated_referee": F.expr("nvl(claim_order > first_claim, false)"),
         "reused_transaction": F.isnotnull("payment_claims"),
     }
-    with_phones = lookup(rows, phones.where("phone_claims > 1"), "referee_phone")
-    with_payments = lookup(with_phones, payments.where("payment_claims > 1"), "payment")
+    with_phones = lookup(rows, phones.where("phone_claims > 1"), "referee_phone", spread_by="referral_id")
+    with_payments = lookup(with_phones, payments.where("payment_claims > 1"), "payment", spread_by="referral_id")
     return with_payments.withColumns(flags).select("referral_id", *DETECTORS)
 
 

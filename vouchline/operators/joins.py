@@ -14,7 +14,9 @@ class GrainError(RuntimeError):
         super().__init__(f"The joins turned {expected} rows into {actual}; does a joined table repeat a key?")
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left", spread_by: str | None = None
+) -> DataFrame:
     """Join many facts to a dimension with one row per key, splitting hot and null keys over many tasks.
 
     Both sides name the key columns alike, and null keys match nothing. No broadcast is forced: Spark chooses
@@ -23,12 +25,20 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     AQE splits a join only if both sides come straight from a shuffle. A dimension that was just grouped by
     the join key would be joined in place instead, leaving a hot key in one task. Joining on the key's hash as
     well changes no match, but gets the dimension the shuffle of its own that splitting needs.
+
+    AQE waits until a partition is very large. Where a key is often null, name a varied column of the facts as
+    ``spread_by``: the rows without a key are then dealt out by its hash, evenly at any size.
     """
+
+    def fact_hash(key: str) -> str:
+        return f"if({key} IS NULL, hash({spread_by}), hash({key}))" if spread_by else f"hash({key})"
+
     aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     fact_types, dimension_types = dict(facts.dtypes), dict(dimension.dtypes)
     equalities = [f"{key} = {alias}" for key, alias in aliases.items()]
     # Equal values of different types, such as int and bigint, have different hashes.
-    equalities += [f"hash({key}) = hash({aliases[key]})" for key in aliases if fact_types[key] == dimension_types[key]]
+    hashed = [key for key in aliases if fact_types[key] == dimension_types[key]]
+    equalities += [f"{fact_hash(key)} = hash({aliases[key]})" for key in hashed]
     condition = F.expr(" AND ".join(equalities))
     return facts.join(dimension.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 

@@ -186,13 +186,13 @@ def with_log(referrals: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def with_log_and_payment(referrals: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the audit state, and the payment that the referral names or, if it names none, that its log does."""
-    return lookup(with_log(referrals, dimensions), dimensions.payments, "transaction_key")
+    return lookup(with_log(referrals, dimensions), dimensions.payments, "transaction_key", spread_by="referral_id")
 
 
 def with_referrer(referrals: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the referrer's details, and the referral's two times on the clock of their home club."""
     clocks = {f"{time}_local": local_clock(time, "referrer_zone") for time in ("referral_at", "updated_at")}
-    return lookup(referrals, dimensions.referrers, "referrer_id").withColumns(clocks)
+    return lookup(referrals, dimensions.referrers, "referrer_id", spread_by="referral_at").withColumns(clocks)
 
 
 def with_rule_inputs(referrals: DataFrame, dimensions: Dimensions) -> DataFrame:
