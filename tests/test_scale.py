@@ -11,6 +11,7 @@ from tests.programme import referrals as made_up_referrals
 from tests.programme import write_folder
 from vouchline import queries
 from vouchline.fraud.accuracy import run_detectors
+from vouchline.models.risk import risk_features
 from vouchline.operators import ordered
 from vouchline.operators.joins import GrainError, lookup
 from vouchline.operators.moving import moving_counts
@@ -223,3 +224,8 @@ def test_referrals_without_a_key_are_spread_over_the_tasks(spark, unpaid_dir):
     assert largest_share(with_referrer(referrals, dimensions)) < 0.4
     flags = run_detectors(assessed_referrals(spark, unpaid_dir), queries.clean_members(spark, unpaid_dir))
     assert largest_share(flags) < 0.4
+
+
+def test_risk_features_spread_the_referrals_that_share_no_value(spark, unpaid_dir):
+    features = risk_features(assessed_referrals(spark, unpaid_dir), queries.clean_members(spark, unpaid_dir))
+    assert largest_share(features) < 0.4

@@ -35,7 +35,8 @@ def risk_features(assessed: DataFrame, members: DataFrame) -> DataFrame:
     bursts = moving_counts(referrals, "referrer_id", "referral_at", "referral_id", around)
     rows = referrals.join(bursts.select("referral_id", "burst_size"), "referral_id", "left")
     for name, column in _CROWDS.items():
-        rows = lookup(rows, aggregate(referrals.where(is_filled(column)), [column], **{name: "count(*)"}), column)
+        uses = aggregate(referrals.where(is_filled(column)), [column], **{name: "count(*)"})
+        rows = lookup(rows, uses, column, spread_by="referral_id")
     bands = (f"nvl(string(floor(2 * log2({name}))), 'none') AS {name}" for name in _COUNTS)
     return rows.selectExpr("referral_id", *_FLAGS, *bands)
 
