@@ -8,6 +8,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.programme import referrals, write_folder
@@ -182,3 +183,18 @@ def test_a_long_zigzag_takes_few_passes_and_leaves_only_its_results(spark, stage
     assert rows_of(found) == [(node, node, 0) for node in range(length + 1)]
     assert len(stage_plans) <= 3 * length.bit_length()
     assert set(scratch.iterdir()) - before == {Path(urlparse(file).path).parents[1] for file in found.inputFiles()}
+
+
+def test_text_nodes_are_stored_once_and_ties_still_go_by_code_point(spark, monkeypatch):
+    stored, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        stored.append(writer._df.schema.simpleString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    edges = literal_table(spark, list(pairwise(["é", "x", "a", "y", "Z", "m", "n"])), "src string, dst string")
+    found = nearest_sources(edges, spark.sql("VALUES 'é', 'a', 'a', 'Z', 'alone' AS t(node)"))
+    reached = [("x", 1, "a"), ("y", 1, "Z"), ("m", 1, "Z"), ("n", 2, "Z")]
+    assert_same_rows(rows_of(found), [*reached, *((node, 0, node) for node in ["é", "a", "Z", "alone"])])
+    assert sum("string" in schema for schema in stored) == 1

@@ -21,7 +21,29 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Edges count in both directions. The search is breadth-first: a pass advances several levels in one job and
     then drops the arcs into all nodes reached, so later passes work on an ever smaller remainder. What is left
     after many levels consists of long chains, and is finished with shortcuts.
+
+    Every pass shuffles the nodes again, so nodes that are text travel as numbers, which keep their order.
     """
+    if dict(edges.dtypes)["src"] != "string":
+        return _search(edges, sources)
+    ends = [edges.selectExpr("explode(array(src, dst)) AS node"), sources.selectExpr("node", "true AS given")]
+    nodes = aggregate(union_all(ends), ["node"], is_source="any(given)").orderBy("node")
+    numbers = materialize(nodes.selectExpr("node AS name", "monotonically_increasing_id() AS number", "is_source"))
+    to_number, to_name = numbers.select("name", "number"), numbers.select("number", "name")
+    source_names = numbers.where("is_source").select("number", "name")
+    numbered = _translate(_translate(edges.select("src", "dst"), "src", to_number), "dst", to_number)
+    found = _search(numbered, source_names.selectExpr("number AS node"))
+    return _translate(_translate(found, "source", source_names), "node", to_name)
+
+
+def _translate(rows: DataFrame, column: str, pairs: DataFrame) -> DataFrame:
+    """Replace each value of ``column``, which is the first of one of the ``pairs``, by the second."""
+    matched = lookup(rows, pairs.toDF(column, "translated").hint("merge"), column)
+    return matched.withColumn(column, F.col("translated")).drop("translated")
+
+
+def _search(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """The search itself. Its joins always shuffle, as stored numbers look far smaller than their broadcasts are."""
     # An arc of length 0 from each node to itself carries the node's result through the rest of a pass.
     arcs = edges.selectExpr(
         """stack(4, src, dst, 1L, true, dst, src, 1L, false, src, src, 0L, false, dst, dst, 0L, false)
@@ -30,7 +52,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     reached = [materialize(sources.select("node").distinct().selectExpr("node", "0L AS hops", "node AS source"))]
     level = 0
     while not (wave := reached[-1].where(f"hops = {level}")).isEmpty():
-        arcs = supersede(arcs, lookup(arcs, reached[-1].selectExpr("node AS dst"), "dst", "left_anti"))
+        arcs = supersede(arcs, lookup(arcs, reached[-1].selectExpr("node AS dst").hint("merge"), "dst", "left_anti"))
         if level >= LEVELS_BEFORE_SHORTCUTS:
             walks = trace_ancestry(union_all([_steps_upstream(arcs), _steps_onward(arcs)]))
             arcs = supersede(arcs, _with_shortcuts(arcs, walks.jumps))
@@ -51,7 +73,7 @@ def _best(results: DataFrame) -> DataFrame:
 
 def _relax(arcs: DataFrame, wave: DataFrame, is_useful: str = "true") -> DataFrame:
     """Offer each node's result along its arcs, and let each receiver keep the best offer."""
-    offers = lookup(arcs, wave, "node", "inner").where(is_useful)
+    offers = lookup(arcs, wave.hint("merge"), "node", "inner").where(is_useful)
     return _best(offers.selectExpr("dst AS node", "hops + length AS hops", "source"))
 
 
