@@ -3,7 +3,9 @@
 import csv
 from operator import itemgetter
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import rows_of, run_sql
@@ -21,6 +23,7 @@ from vouchline.plans.report import REPORT_COLUMNS
 from vouchline.plans.sql import RULE_CHECKS_SQL
 from vouchline.quality.quarantine import QUARANTINE_NAME
 from vouchline.quality.sql import CONSTRAINT_VIOLATIONS_SQL, UNREADABLE_CELLS_SQL
+from vouchline.sources.catalog import as_csv_folder, export_csv_sources, read_source
 from vouchline.sources.schemas import LEADS, REFERRAL_LOGS, REFERRALS, REWARDS, ROW_POSITION, SOURCE_TABLES, STATUSES
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -205,3 +208,16 @@ def test_any_query_can_be_listed_printed_or_written(exports, small_dir, tmp_path
     assert "user_referral_logs" in capsys.readouterr().out
     assert run("query", "audit_referral_files", small_dir, "--output", tmp_path, "--csv") == 0
     assert len(read_parts(tmp_path / "audit_referral_files.csv")) == len(read_folder(small_dir)["referral_files"])
+
+
+def test_scratch_copies_of_an_export_are_compressed_and_lose_nothing(spark, small_dir, tmp_path):
+    def size(folder) -> int:
+        return sum(part.stat().st_size for part in Path(folder, REFERRALS.file_name).glob("part-*"))
+
+    export_csv_sources(spark, small_dir, str(tmp_path))
+    staged = as_csv_folder(spark, small_dir)
+    assert 0 < size(urlparse(staged).path) < 0.6 * size(tmp_path)
+    referrals = read_source(spark, staged, REFERRALS)
+    assert rows_of(referrals) == rows_of(read_source(spark, str(tmp_path), REFERRALS))
+    columns = [pq.read_metadata(urlparse(file).path).row_group(0).column(0) for file in referrals.inputFiles()]
+    assert {column.compression for column in columns if column.path_in_schema == "line"} == {"ZSTD"}

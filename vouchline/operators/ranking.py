@@ -28,8 +28,9 @@ def number_rows(
     counted = checkpoint(
         frame.withColumns(position)
         .withColumn("_slice", slice_of(list(position), sample.cuts))
+        .drop(*position)
         .repartitionById(len(sample.cuts) + 1, "_slice")
-        .sortWithinPartitions(*position)
+        .sortWithinPartitions(*position.values())
         .withColumn("_counter", F.monotonically_increasing_id())
     )
     shifts, row_count = [0] * (len(sample.cuts) + 1), 0

@@ -76,25 +76,25 @@ def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(parquet_path(data_dir, "referral_reviews"))
 
 
-def export_csv_sources(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+def export_csv_sources(spark: SparkSession, data_dir: str, output_dir: str, compression: str | None = None) -> None:
     """Write the sources that a data folder has as CSV exports, cell for cell. No file is ever replaced."""
 
     def export(table: SourceTable) -> None:
         target, csv_path = child(output_dir, table.file_name), child(data_dir, table.file_name)
         if exists(spark, parquet_path(data_dir, table.name)):
-            write_csv(read_as_stored(spark, data_dir, table), target, "errorifexists")
+            write_csv(read_as_stored(spark, data_dir, table), target, "errorifexists", compression)
         elif exists(spark, csv_path):
-            write_csv(read_csv(spark, csv_path), target, "errorifexists")
+            write_csv(read_csv(spark, csv_path), target, "errorifexists", compression)
 
     concurrently(spark, export, SOURCE_TABLES)
 
 
 def as_csv_folder(spark: SparkSession, data_dir: str) -> str:
-    """A folder with the sources as CSV: ``data_dir`` itself, or a scratch export if it holds Parquet."""
+    """A folder with the sources as CSV: ``data_dir`` itself, or a compressed scratch export if it holds Parquet."""
     if not any(exists(spark, parquet_path(data_dir, table.name)) for table in SOURCE_TABLES):
         return data_dir
     csv_dir = scratch_folder(spark, "csv")
-    export_csv_sources(spark, data_dir, csv_dir)
+    export_csv_sources(spark, data_dir, csv_dir, "gzip")
     return csv_dir
 
 

@@ -15,11 +15,12 @@ from vouchline.sources.schemas import Kind, SourceTable
 log = logging.getLogger(__name__)
 
 
-def write_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(frame: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None) -> None:
     """Write a folder of CSV parts, each with a header, in partition order; by default in place of an earlier one."""
-    frame.write.csv(
+    frame.write.option("zlib.compress.level", "BEST_SPEED").csv(
         path,
         mode=mode,
+        compression=compression,
         header=True,
         escape='"',
         emptyValue="",

@@ -53,7 +53,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         f"""contains(value, '"') AND value RLIKE r'{_ENDS_INSIDE_QUOTES}' AS opens""",
         f"""contains(value, '"') AND '"' || value RLIKE r'{_ENDS_A_RECORD}' AS closes""",
     )
-    lines = materialize(lines)
+    # Spark's default codec hardly shrinks ids and hashes, which make up most of an export.
+    lines = materialize(lines, "zstd")
     blocks = _number_blocks(lines)
     if not lines.where("opens").isEmpty():
         records = _join_lines(lines, materialize(_with_turns(blocks, lines)))

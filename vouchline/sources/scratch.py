@@ -42,13 +42,13 @@ def _new_name(parent: str, purpose: str) -> str:
     return child(parent, f"vouchline-{purpose}-{uuid.uuid4().hex}")
 
 
-def write_parquet(frame: DataFrame, path: str) -> DataFrame:
+def write_parquet(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write a table, replacing an earlier version, and return it as read back."""
-    frame.write.parquet(path, mode="overwrite")
+    frame.write.parquet(path, mode="overwrite", compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a scratch table and cut its lineage.
 
     Unlike a checkpoint, the table can be read column by column, and its true size is known to the planner.
@@ -56,7 +56,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     folder = _new_name(shared_folder(frame.sparkSession), "step")
     remove = make_temporary_folder(frame.sparkSession, folder)
-    stored = write_parquet(frame, child(folder, "rows"))
+    stored = write_parquet(frame, child(folder, "rows"), compression)
     _REMOVERS[stored] = remove
     return stored
 
