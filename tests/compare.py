@@ -60,3 +60,15 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
 def plan_of(frame: DataFrame) -> str:
     """A frame's physical plan; after an action on that same frame, the plan that really ran."""
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run a frame, which was planned without adaptive execution, and count the rows that it shuffles."""
+    frame.collect()
+    nodes, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += map(node.children().apply, range(node.children().size()))
+    return total

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, rows_of, shuffled_rows
 from tests.programme import deliver, read_folder, write_folder
 from vouchline.functions.literals import literal_table
 from vouchline.incremental.members import member_table, update_members
@@ -95,3 +95,19 @@ def test_a_late_snapshot_fills_only_older_fields_without_rereading_history(spark
     members = update_members(spark, str(inbox), store)
     assert rows_of(members, "user_id", "id", "name", "homeclub") == [("u", 9, "new", "C")]
     assert member_table(spark, store).receipts() == ["first.parquet", "late.parquet", "repeat.parquet"]
+
+
+def test_a_merge_does_not_shuffle_the_rows_that_it_leaves_alone(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    table, shuffled = KeyedTable(spark, str(tmp_path), ["id"]), []
+    table.upsert(spark.range(5_000).selectExpr("id", "1L AS total"), 0)
+
+    def add_up(rows):
+        totals = rows.groupBy("id").sum("total").toDF("id", "total")
+        shuffled.append(shuffled_rows(totals))
+        return totals
+
+    for _ in range(3):
+        table.merge(spark.range(4_990, 5_010).selectExpr("id", "1L AS total"), add_up)
+    assert rows_of(table.read()) == [(key, (key < 5_000) + 3 * (key >= 4_990)) for key in range(5_010)]
+    assert 0 < max(shuffled) < 500

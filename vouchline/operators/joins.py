@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter of 4 MiB: the low bits of a key's hash choose a word, and four groups of high bits one bit each.
+_FILTER_WORDS = 1 << 19
+_FILTER_SHIFTS = (32, 38, 44, 50)
+
 
 class GrainError(RuntimeError):
     """Joins that should have kept one row per input row dropped or multiplied some."""
@@ -43,6 +47,22 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose keys occur in ``wanted``, and some others, found without shuffling ``rows``.
+
+    An exact join must follow. Only a Bloom filter of bounded size is broadcast, however many keys are wanted.
+    It holds back most other rows for up to some ten million keys, and gradually fewer beyond that.
+    """
+    # Equal values of different types, such as int and bigint, have different hashes.
+    if rows.select(*keys).dtypes != wanted.select(*keys).dtypes:
+        return rows
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"{hashed} & {_FILTER_WORDS - 1}")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in _FILTER_SHIFTS)
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & F.expr(f"(({bits}) & ~_bits) = 0"), "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vouchline.operators.joins import possible_matches
 from vouchline.sources.folders import child, exists, list_names, make_folder
 from vouchline.sources.scratch import materialize, release
 
@@ -85,11 +86,15 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before batch ``before``."""
+        return self._read(before, lambda layer: layer)
+
+    def _read(self, before: int | None, by_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Like :meth:`read`, for just the keys that the filter ``by_key`` lets through."""
         layers = self._layers(before)
-        snapshot, changed = self._snapshots.read(layers[:1]), layers[1:]
+        snapshot, changed = by_key(self._snapshots.read(layers[:1])), layers[1:]
         if not changed:
             return snapshot
-        changes = self._changes.read_numbered(changed)
+        changes = by_key(self._changes.read_numbered(changed))
         if len(changed) > 1:
             # A key has at most one row per batch, so this window holds at most ``max_changes`` rows.
             recency = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
@@ -116,7 +121,9 @@ class KeyedTable:
             self.upsert(combine(rows), batch_no)
             return
         rows = materialize(combine(rows))
-        self.upsert(combine(rows.unionByName(self.read().join(rows, self.keys, "left_semi"))), batch_no)
+        # Untouched rows leave as they are scanned, so even a batch too large to broadcast does not shuffle them.
+        touched = self._read(None, lambda layer: possible_matches(layer, rows, self.keys))
+        self.upsert(combine(rows.unionByName(touched.join(rows, self.keys, "left_semi"))), batch_no)
         release(rows)
 
     def merge_deliveries(self, deliveries: Mapping[str, DataFrame], combine: Combine) -> None:
