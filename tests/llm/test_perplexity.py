@@ -3,16 +3,19 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.compare import rows_of
 from tests.llm.corpus import lower_ascii, odd_rows, prose, read_rows, split_words, table, with_clashing_columns
-from vouchline.llm import queries
+from vouchline.llm import kneser_ney, queries
 from vouchline.llm.frames import read_documents, read_table
 from vouchline.llm.kneser_ney import END, START, train_model
 from vouchline.llm.perplexity import JoinSizes, score_perplexity
 from vouchline.llm.quality_classifier import classify_by_perplexity, trusted_documents
+from vouchline.sources import scratch
 
 DOCUMENTS = "doc_id bigint, lang string, text string"
 
@@ -139,3 +142,25 @@ def test_held_out_good_documents_are_kept_and_most_poor_ones_are_not(spark, medi
     labels = read_rows(medium_dir, "labels", "doc_id", "quality")
     outcomes = Counter((quality, kept[doc_id]) for doc_id, quality in labels if doc_id % 2)
     assert outcomes[1, True] > 15 * outcomes[1, False] and outcomes[0, False] > outcomes[0, True]
+
+
+def test_a_model_in_parts_scores_alike_in_little_scratch_space(spark, monkeypatch):
+    rng = random.Random(7)
+    # Made-up texts, in which hardly any trigram comes twice.
+    rows = [(n, "en", " ".join(f"word{rng.randrange(900)}" for _ in range(400))) for n in range(150)]
+    folders, peaks, write = [], [], scratch.write_parquet
+
+    def measured(frame, path, *options):
+        stored = write(frame, path, *options)
+        folders.append(Path(urlparse(path).path))
+        peaks.append(sum(file.stat().st_size for folder in folders for file in folder.glob("*.parquet")))
+        return stored
+
+    monkeypatch.setattr(scratch, "write_parquet", measured)
+    monkeypatch.setattr(kneser_ney, "_PART_TEXT_BYTES", 300_000)
+    docs, model = table(spark, rows, DOCUMENTS), TextbookModel([text for _, _, text in rows], 3)
+    scores = score_perplexity(docs, train_model(docs), JoinSizes(10_000, part_bytes=1, max_parts=4))
+    expected = {doc_id: model.perplexity(text) for doc_id, _, text in rows}
+    assert dict(rows_of(scores, "doc_id", "perplexity")) == pytest.approx(expected, rel=1e-6)
+    text_size = sum(len(text) for _, _, text in rows)
+    assert max(peaks) < 4 * text_size and peaks[-1] < 2 * text_size

@@ -65,10 +65,10 @@ def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame])
     return restored.select(*(quoted(names[key]) for key in dict.fromkeys(map(str.lower, docs.columns))))
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Store a step's result in the shared folder, and then free the shuffle files that led to it."""
     with temporary_defaults(frame.sparkSession, _FREE_SHUFFLE_FILES):
-        return materialize(frame)
+        return materialize(frame, compression)
 
 
 def text_bytes(docs: DataFrame) -> int:

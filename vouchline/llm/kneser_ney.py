@@ -7,104 +7,202 @@ With ``c`` the count of an n-gram at the top order, and below it the number of d
 ``D`` has three values per order, for counts of 1, 2, and 3 or more, and ``backoff(h)`` is the mass that they free
 (Chen and Goodman, "An empirical study of smoothing techniques for language modeling", 1999). Single words are
 interpolated with a uniform choice among the known words and one unknown word. No n-gram or word is pruned.
+
+Such a model is several times larger than its text, so it is never stored whole. Training keeps what depends on all
+the text: the discounts and the probabilities of single words. The rest is worked out one part at a time, when used.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from vouchline.llm.frames import bind, lower_ascii, narrow, stage, words_of
+from vouchline.llm.frames import narrow, parts_of, stage
+from vouchline.llm.ngrams import END, START, Ngrams, Part, continuations, count_ngrams, ngram_keys, sum_counts
+from vouchline.llm.packed import join_groups, map_groups, pack, run_starts, schema_of, shard_of, unpack
+from vouchline.llm.tasks import SMALL_BATCHES, Columns, map_slices
 from vouchline.operators.collapse import aggregate
-from vouchline.operators.joins import lookup, union_all
+from vouchline.operators.joins import union_all
+from vouchline.session import temporary_defaults
 from vouchline.sources.scratch import release
 
-ORDER = 3
+__all__ = ["END", "ORDER", "START", "WEIGHT_UNIT", "LanguageModel", "context_keys", "part_weights", "train_model"]
 
-# Words are lower-cased (A to Z), so none can equal these marks for the start and the end of a document.
-START, END = "<S>", "</S>"
-# Besides white space, this punctuation separates words.
-PUNCTUATION = ".,;:"
+ORDER = 3
+# Weights are whole multiples of this many nats, so that their sum does not depend on the order of adding.
+WEIGHT_UNIT = 2.0**-24
 
 # The discounts for counts of 1, 2, and 3 or more, where a language has too few n-grams to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# Counting needs some six times the size of the text as scratch space, which these many passes divide.
+_MAX_PARTS = 4
+_PART_TEXT_BYTES = 32 << 20
+_SHARD_TEXT_BYTES = 2 << 20
+_TERMS = ("keys", "weights", "counts")
+_TALLIES = "language bigint, size int, times bigint, ngrams bigint, total bigint"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A model as two tables. N-grams and contexts are words joined by spaces, and a null language is ``''``.
+    """The stored trusted ``texts``, and all that their parts share. A null language is ``''``.
 
-    ``ngrams`` has ``lang``, ``ngram``, ``count``, the last word's ``probability`` and the ``inherited`` part of it
-    that comes from the order below. ``contexts`` has ``lang``, ``context``, ``count`` and ``backoff``. The empty
-    context's backoff is the probability of an unknown word.
+    ``words`` has the packed counts of single words. The arrays are indexed by a language's place in ``languages``,
+    an n-gram size and a count, with 5 for all higher ones: ``tallies`` has the number of such n-grams, and ``totals``
+    the sum of their counts.
     """
 
     order: int
-    ngrams: DataFrame
-    contexts: DataFrame
+    texts: DataFrame
+    languages: Sequence[str]
+    words: DataFrame
+    tallies: np.ndarray
+    totals: np.ndarray
+
+    @property
+    def discounts(self) -> np.ndarray:
+        """By language and size, the three discounts, from the numbers of n-grams with counts 1 to 4."""
+        n, times = self.tallies, np.arange(1, 4)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            share = n[..., [1]] / (n[..., [1]] + 2 * n[..., [2]])
+            estimates = times - (times + 1) * share * (n[..., times + 1] / n[..., times])
+        return np.where((estimates > 0) & (estimates < times), estimates, _FALLBACK_DISCOUNTS)
+
+    @property
+    def unknown(self) -> np.ndarray:
+        """By language, the probability of an unknown word, which every known word inherits too."""
+        words = self.tallies[:, 1, 1:]
+        freed = (words * self.discounts[:, 1, [0, 1, 2, 2, 2]]).sum(axis=1)
+        return freed / self.totals[:, 1].sum(axis=1) / (words.sum(axis=1) + 1)
+
+    @property
+    def unknown_weights(self) -> np.ndarray:
+        """By language, the weight of the empty context, which counts for every word and end mark."""
+        return _weight(self.unknown)
 
 
 def train_model(trusted: DataFrame, order: int = ORDER) -> LanguageModel:
     """Train on every row of ``lang`` and ``text``. A null or empty text counts as a document that ends at once."""
     if order < 2:
         raise ValueError("Kneser-Ney smoothing needs an order of 2 or more")
-    counts = {order: stage(aggregate(_ngrams(trusted, order), ["lang", "ngram"], count="count(*)"))}
-    for size in range(order - 1, 0, -1):
-        continued = counts[size + 1].selectExpr("lang", f"substring_index(ngram, ' ', -{size}) AS ngram")
-        counts[size] = stage(aggregate(continued, ["lang", "ngram"], count="count(*)"))
-    discounts = stage(_discounts(union_all(table.withColumn("size", F.lit(size)) for size, table in counts.items())))
-
-    ngrams, contexts = [], []
-    for size in range(1, order + 1):
-        rows = lookup(counts[size], discounts.where(f"size = {size}"), "lang").selectExpr(
-            "lang",
-            "ngram",
-            "count",
-            "element_at(discounts, int(least(count, 3))) AS discount",
-            f"substring_index(ngram, ' ', {size - 1}) AS context",
-        )
-        backoff = "sum(discount) / sum(count)" + (" / (count(*) + 1)" if size == 1 else "")
-        contexts.append(stage(aggregate(rows, ["lang", "context"], total="sum(count)", backoff=backoff)))
-        discounted = stage(
-            lookup(rows, contexts[-1], ["lang", "context"]).selectExpr(
-                "lang", "ngram", "count", "(count - discount) / total AS own", "backoff AS inherited"
-            )
-        )
-        release(counts[size])
-        ngrams.append(_interpolate(discounted, ngrams[-1], size) if ngrams else discounted)
-    probabilities = union_all(ngrams).selectExpr("* EXCEPT (own)", "own + inherited AS probability")
-    return LanguageModel(order, probabilities, union_all(contexts).withColumnRenamed("total", "count"))
-
-
-def _interpolate(discounted: DataFrame, order_below: DataFrame, size: int) -> DataFrame:
+    texts = stage(narrow(trusted, lang="string", text="string").selectExpr("nvl(lang, '') AS lang", "text"), "zstd")
+    sizes = dict(aggregate(texts, ["lang"], size="sum(nvl(octet_length(text), 0))").collect())
+    languages, text_bytes = sorted(sizes), sum(sizes.values())
+    parts = min(parts_of(text_bytes, _PART_TEXT_BYTES), _MAX_PARTS)
+    shards = parts_of(text_bytes, parts * _SHARD_TEXT_BYTES)
+
+    words, tallies = [], np.zeros((len(languages), order + 1, 6, 2), np.int64)
+    with temporary_defaults(texts.sparkSession, SMALL_BATCHES):
+        for number in range(parts):
+            counts = count_ngrams(texts, languages, order, Part(number, parts, shards))
+            earlier, words = words, [sum_counts(union_all([*words, continuations(counts[2], 2, shards)]), 1)]
+            complete = counts | {1: words[0]} if number == parts - 1 else counts
+            found = (map_slices(rows, partial(_tally, size), _TALLIES, "words") for size, rows in complete.items())
+            sums = union_all(found).groupBy("language", "size", "times").sum("ngrams", "total")
+            for language, size, times, *figures in sums.collect():
+                tallies[language, size, times] += figures
+            release(*earlier, *counts.values())
+    return LanguageModel(order, texts, languages, words[0], tallies[..., 0], tallies[..., 1])
+
+
+def part_weights(model: LanguageModel, part: Part) -> DataFrame:
+    """Store one part of the model as a row per shard, of ascending ``keys`` with their ``weights`` and ``counts``.
+
+    An n-gram weighs the log of its probability over what it inherits, and a context the log of its backoff.
+    """
+    counts, discounts = count_ngrams(model.texts, model.languages, model.order, part), model.discounts
+    estimate = partial(_estimate_words, discounts, model.totals[:, 1].sum(axis=1), model.unknown)
+    estimates = schema_of(*_TERMS, "probabilities")
+    below = map_slices(model.words, partial(estimate, Part(0, 1, part.shards)), estimates, "words")
+    terms = [map_slices(model.words, partial(estimate, part), estimates, "words")]
+    for size, rows in sorted(counts.items()):
+        fields = schema_of("keys", "shorter", "own", "backoffs", "counts")
+        discounted = map_slices(rows, partial(_discount, discounts, size, part.shards), fields, "words")
+        kept = schema_of(*_TERMS) if size == model.order else estimates
+        known = below.select("shard", "keys", "probabilities")
+        below = stage(join_groups(discounted, known, ["shard"], partial(_interpolate, part.shards), kept), "zstd")
+        weigh_contexts = partial(_weigh_contexts, discounts, size, part.shards)
+        terms += [below, map_slices(rows, weigh_contexts, schema_of(*_TERMS), "words")]
+    every_term = union_all(table.select("shard", *_TERMS) for table in terms)
+    weights = stage(map_groups(every_term, ["shard"], _sum_terms, schema_of(*_TERMS)), "zstd")
+    release(*counts.values(), *terms)
+    return weights
+
+
+def context_keys(languages: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The keys of contexts. Only a single word is in the same part as an n-gram and as a context, and has one key."""
+    keys = ngram_keys(languages, words)
+    return keys if words.shape[1] == 1 else ~keys
+
+
+def _weight(ratios: np.ndarray) -> np.ndarray:
+    """32 bits hold 128 nats. The rare larger weight fails, instead of wrapping around."""
+    return pa.array(np.rint(np.log(ratios) / WEIGHT_UNIT)).cast(pa.int32()).to_numpy()
+
+
+def _tally(size: int, rows: pa.RecordBatch) -> Columns:
+    languages, _, counts = Ngrams.read(rows, size)
+    cells = languages * 6 + np.minimum(counts, 5)
+    ngrams, totals = np.bincount(cells), np.bincount(cells, counts).astype(np.int64)
+    used = np.flatnonzero(ngrams)
+    cell = {"language": used // 6, "size": [size] * len(used), "times": used % 6}
+    return cell | {"ngrams": ngrams[used], "total": totals[used]}
+
+
+def _estimate_words(
+    discounts: np.ndarray, totals: np.ndarray, unknown: np.ndarray, part: Part, rows: pa.RecordBatch
+) -> Columns:
+    found = Ngrams.read(rows, 1)
+    chosen = np.flatnonzero(part.has(found.words[:, 0]))
+    languages, words, counts = (field[chosen] for field in found)
+    own = (counts - discounts[languages, 1, np.minimum(counts, 3) - 1]) / totals[languages]
+    return _estimates(ngram_keys(languages, words), own, unknown[languages], counts, part.shards)
+
+
+def _estimates(keys: np.ndarray, own: np.ndarray, inherited: np.ndarray, counts: np.ndarray, shards: int) -> Columns:
+    probabilities = own + inherited
+    terms = {"keys": keys, "weights": _weight(probabilities / inherited), "counts": counts}
+    return pack(shard_of(keys, shards), terms | {"probabilities": probabilities})
+
+
+def _contexts(discounts: np.ndarray, ngrams: Ngrams) -> tuple[np.ndarray, ...]:
+    """The key, total count and backoff of each context, and then each n-gram's context and discount."""
+    languages, words, counts = ngrams
+    keys, places = np.unique(context_keys(languages, words[:, :-1]), return_inverse=True)
+    freed, totals = discounts[languages, words.shape[1], np.minimum(counts, 3) - 1], np.bincount(places, counts)
+    return keys, totals, np.bincount(places, freed) / totals, places, freed
+
+
+def _discount(discounts: np.ndarray, size: int, shards: int, rows: pa.RecordBatch) -> Columns:
+    """Send each n-gram's own probability and backoff to the shard of the n-gram without its first word."""
+    languages, words, counts = ngrams = Ngrams.read(rows, size)
+    _, totals, backoffs, places, freed = _contexts(discounts, ngrams)
+    fields = {"keys": ngram_keys(languages, words), "shorter": ngram_keys(languages, words[:, 1:]), "counts": counts}
+    shares = {"own": (counts - freed) / totals[places], "backoffs": backoffs[places]}
+    return pack(shard_of(fields["shorter"], shards), fields | shares)
+
+
+def _weigh_contexts(discounts: np.ndarray, size: int, shards: int, rows: pa.RecordBatch) -> Columns:
+    keys, totals, backoffs, *_ = _contexts(discounts, Ngrams.read(rows, size))
+    return pack(shard_of(keys, shards), {"keys": keys, "weights": _weight(backoffs), "counts": totals.astype(np.int64)})
+
+
+def _interpolate(shards: int, rows: pa.Table, order_below: pa.Table) -> Columns:
     """Scale what each n-gram inherits by the probability of the n-gram without its first word."""
-    rows = discounted.selectExpr("*", f"substring_index(ngram, ' ', {1 - size}) AS shorter")
-    below = order_below.selectExpr("lang", "ngram AS shorter", "own + inherited AS below")
-    scaled = lookup(rows, below, ["lang", "shorter"]).withColumn("inherited", F.expr("inherited * below"))
-    interpolated = stage(scaled.select(discounted.columns))
-    release(discounted)
-    return interpolated
-
-
-def _ngrams(docs: DataFrame, order: int) -> DataFrame:
-    """The n-gram that ends at each word, and at the end mark, of each document."""
-    words = words_of(lower_ascii(F.col("text")), rf"[^\x20\x09-\x0D{PUNCTUATION}]+")
-    ngrams = bind(
-        F.concat(F.array_repeat(F.lit(START), order - 1), words, F.array(F.lit(END))),
-        lambda padded: F.transform(
-            F.sequence(F.lit(0), F.size(padded) - order),
-            lambda start: F.concat_ws(" ", *(padded[start + step] for step in range(order))),
-        ),
-    )
-    docs = narrow(docs, lang="string", text="string")
-    return docs.select(F.expr("nvl(lang, '') AS lang"), F.explode_outer(ngrams).alias("ngram"))
-
-
-def _discounts(counts: DataFrame) -> DataFrame:
-    """The three ``discounts`` of each language and n-gram size, from its numbers of n-grams with counts 1 to 4."""
-    tallies = aggregate(counts, ["lang", "size"], **{f"n{k}": f"count_if(count = {k})" for k in range(1, 5)})
-    discounts = []
-    for times, fallback in enumerate(_FALLBACK_DISCOUNTS, 1):
-        estimate = F.expr(f"{times} - {times + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{times + 1}, n{times})")
-        discounts.append(F.when((estimate > 0) & (estimate < times), estimate).otherwise(fallback))
-    return tallies.select("lang", "size", F.array(*discounts).alias("discounts"))
+    places = pc.index_in(unpack(rows, "shorter", np.uint64), pa.array(unpack(order_below, "keys", np.uint64)))
+    below = unpack(order_below, "probabilities", np.float64)[places.to_numpy()]
+    own, inherited = unpack(rows, "own", np.float64), unpack(rows, "backoffs", np.float64) * below
+    return _estimates(unpack(rows, "keys", np.uint64), own, inherited, unpack(rows, "counts", np.int64), shards)
+
+
+def _sum_terms(rows: pa.Table) -> Columns:
+    keys = unpack(rows, "keys", np.uint64)
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    weights = np.add.reduceat(unpack(rows, "weights", np.int32)[order], starts, dtype=np.int32)
+    counts = np.maximum.reduceat(unpack(rows, "counts", np.int64)[order], starts)
+    shard = np.full(len(starts), rows["shard"][0].as_py())
+    return pack(shard, {"keys": keys[order[starts]], "weights": weights, "counts": counts})

@@ -2,15 +2,15 @@
 
 A word's log-probability telescopes over the orders. Each known n-gram adds the log of its probability over what it
 inherits, each known context adds the log of its backoff, and unknown ones add nothing. A document's log-probability
-is therefore a plain sum of one *weight* per n-gram occurrence, and every shard can add up its own share.
+is therefore a plain sum of one *weight* per n-gram occurrence, and every shard can add up its own share. So can every
+part of the model: one after another is built, joined with the corpus and freed, which divides the scratch space.
 
-The join is a grid. The model is cut into shards by hash, the corpus into lanes, and each cell joins one shard with
-the n-grams that one lane has for it. A passage in a third of all documents is thus spread over all lanes. Two
-broadcasts of fixed size shrink the shuffle without changing any sum: the weights of the commonest n-grams, which
-are added on the spot, and a Bloom filter that holds back most n-grams that the model does not have.
+The join is a grid. A part is cut into shards by hash, the corpus into lanes, and each cell joins one shard with
+the n-grams that one lane has for it. A passage in a third of all documents is thus spread over all lanes. A
+broadcast of fixed size shrinks the shuffle without changing any sum: the weights of the commonest n-grams, which
+are added on the spot. Documents ask in bundles, within which a small number stands for each.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,34 +19,39 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from vouchline.llm.frames import narrow, parts_of, stage, text_bytes
-from vouchline.llm.kneser_ney import END, PUNCTUATION, START, LanguageModel
-from vouchline.llm.tasks import Columns, binary_array, flatten_binary, map_slices, running_offsets, slices
-from vouchline.llm.words import WHITESPACE, XXHASH_SEED, Words, byte_table
+from vouchline.llm.kneser_ney import WEIGHT_UNIT, LanguageModel, context_keys, part_weights
+from vouchline.llm.ngrams import END_HASH, Part, find_ngrams, ngram_keys, number_languages
+from vouchline.llm.packed import join_groups, map_groups, pack, run_starts, shard_of, unpack
+from vouchline.llm.tasks import SLICE_BYTES, SMALL_BATCHES, Columns, binary_array, flatten_binary, map_slices
 from vouchline.operators.collapse import aggregate
+from vouchline.operators.joins import union_all
+from vouchline.session import temporary_defaults
+from vouchline.sources.scratch import release
 
-# Weights are whole multiples of this many nats, so that their sum does not depend on the order of adding.
-_WEIGHT_UNIT = 2.0**-24
-_KEY_ROTATION = 21
-# A key's top 16 bits choose its shard, where the other 48 stand for it.
+# A key's top bits choose its shard, where the low 48 stand for it.
 _KEY_BYTES = 6
-_MAX_SHARDS = 1 << 16
-_FILTER_WORDS = 1 << 20
-_FILTER_SHIFTS = (20, 26, 32, 38)
-_SEPARATED = byte_table(WHITESPACE + PUNCTUATION.encode(), lower=True)
-_SUMS = "doc_id bigint, text_hash bigint, lang string, n_words bigint, weight bigint"
+_BUNDLE = "bundle bigint, roster binary, owners binary"
+_SUMS = "doc_id bigint, text_hash bigint, lang string, n_words bigint, n_rows bigint, weight bigint"
+# 16 bits number the documents of a bundle, which is one slice, so even an empty text must take up some of that.
+_MAX_BUNDLE = 1 << 16
+_SIZE = f"nvl(octet_length(text), 0) + {SLICE_BYTES // _MAX_BUNDLE}L AS size"
 
 
 @dataclass(frozen=True)
 class JoinSizes:
-    """How the scoring join is cut up. No score depends on these."""
+    """How the scoring join is cut up. No score depends on these.
+
+    Each part takes one pass over the corpus, and ``max_parts`` keeps the time in proportion to its size.
+    """
 
     shard_ngrams: int = 500_000
     cell_text_bytes: int = 64 << 20
     common_ngrams: int = 1 << 17
+    part_bytes: int = 96 << 20
+    max_parts: int = 10
 
 
 def score_perplexity(docs: DataFrame, model: LanguageModel, sizes: JoinSizes | None = None) -> DataFrame:
@@ -57,130 +62,120 @@ def score_perplexity(docs: DataFrame, model: LanguageModel, sizes: JoinSizes | N
     """
     sizes = sizes or JoinSizes()
     docs = narrow(docs, doc_id="bigint", lang="string", text="string").drop("extras")
-    weights = stage(_weights(model))
-    shards = min(parts_of(weights.count(), sizes.shard_ngrams), _MAX_SHARDS)
-    lanes = parts_of(text_bytes(docs), shards * sizes.cell_text_bytes)
-    summary = docs.sparkSession.sparkContext.broadcast(_summarise(weights, sizes.common_ngrams))
-
-    requests = map_slices(
-        docs.selectExpr("*", "xxhash64(lang, 0, text) AS text_hash", f"pmod(hash(doc_id, text_hash), {lanes}) AS lane"),
-        partial(_request, model.order, shards, summary),
-        f"lane int, shard int, keys binary, {_SUMS}",
-    )
-    copies = weights.selectExpr(
-        f"explode(sequence(0, {lanes - 1})) AS lane",
-        f"int(shiftrightunsigned(key, 48) % {shards}) AS shard",
-        "key",
-        "weight",
-    )
-    cells = requests.groupBy("lane", "shard").cogroup(copies.groupBy("lane", "shard"))
-    totals = aggregate(
-        cells.applyInArrow(lambda asked, known: _add_up(asked, known), _SUMS),
-        ["doc_id", "text_hash"],
-        lang="max(lang)",
-        n_words="max(n_words)",
-        n_rows="count(n_words)",
-        weight="sum(weight)",
+    corpus_bytes, ngrams = text_bytes(docs), int(model.tallies.sum())
+    parts = min(parts_of(corpus_bytes + 16 * ngrams, sizes.part_bytes), sizes.max_parts)
+    shards = parts_of(ngrams, parts * sizes.shard_ngrams)
+    lanes = parts_of(corpus_bytes, shards * sizes.cell_text_bytes)
+    # Sorted rows fall into the same bundles, under the same numbers, when a task is run again.
+    numbered = (
+        docs.selectExpr("*", "xxhash64(lang, 0, text) AS text_hash")
+        .sortWithinPartitions("doc_id", "text_hash")
+        .selectExpr("*", "monotonically_increasing_id() AS number", _SIZE)
     )
+
+    totals = []
+    with temporary_defaults(docs.sparkSession, SMALL_BATCHES):
+        for part in (Part(number, parts, shards) for number in range(parts)):
+            weights = part_weights(model, part)
+            common = docs.sparkSession.sparkContext.broadcast(_commonest(weights, sizes.common_ngrams // shards))
+            ask = partial(_request, model.order, model.languages, model.unknown_weights, part, lanes, common)
+            requests = map_slices(numbered, ask, f"lane int, shard int, keys binary, {_BUNDLE}", sized_by="size")
+            copies = weights.selectExpr(f"explode(sequence(0, {lanes - 1})) AS lane", "shard", "keys", "weights")
+            answers = join_groups(requests, copies, ["lane", "shard"], _answer, f"{_BUNDLE}, sums binary")
+            sums = union_all([*totals, map_groups(answers, ["bundle"], _add_up, _SUMS)])
+            measures = {"lang": "max(lang)", "n_words": "max(n_words)", "n_rows": "sum(n_rows)"}
+            added = stage(aggregate(sums, ["doc_id", "text_hash"], **measures, weight="sum(weight)"))
+            release(weights, *totals)
+            common.destroy()
+            totals = [added]
     # Rows that are equal in every column were summed together, and are told apart again here.
-    perplexity = f"exp(-{_WEIGHT_UNIT!r}D * (nullif(weight, 0) DIV n_rows) / (n_words + 1)) AS perplexity"
-    return totals.selectExpr("*", "explode(sequence(1, n_rows))").selectExpr("doc_id", "lang", "n_words", perplexity)
+    perplexity = f"exp(-{WEIGHT_UNIT!r}D * (nullif(weight, 0) DIV n_rows) / (n_words + 1)) AS perplexity"
+    return added.selectExpr("*", "explode(sequence(1, n_rows))").selectExpr("doc_id", "lang", "n_words", perplexity)
+
+
+def _commonest(weights: DataFrame, per_shard: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and weights of the commonest n-grams, each at its key's low bits. Of two that clash, one is left out."""
+    found = map_slices(weights, partial(_most_counted, per_shard), "keys binary, weights binary", "keys").toArrow()
+    keys, values = unpack(found, "keys", np.uint64), unpack(found, "weights", np.int32)
+    slots = 4 << len(keys).bit_length()
+    places, firsts = np.unique(keys & (slots - 1), return_index=True)
+    table = np.zeros(slots, np.uint64), np.zeros(slots, np.int32)
+    table[0][places], table[1][places] = keys[firsts], values[firsts]
+    return table
+
+
+def _most_counted(per_shard: int, shards: pa.RecordBatch) -> Columns:
+    counts = unpack(shards, "counts", np.int64)
+    repeated = np.flatnonzero(counts > 1)
+    top = repeated[np.argsort(-counts[repeated])[: per_shard * len(shards)]]
+    fields = {"keys": np.uint64, "weights": np.int32}
+    return {name: [unpack(shards, name, dtype)[top].tobytes()] for name, dtype in fields.items()}
+
+
+def _request(
+    order: int, names: list[str], unknown: np.ndarray, part: Part, lanes: int, common: Broadcast, docs: pa.RecordBatch
+) -> Columns:
+    """The keys that a bundle asks each shard for, and one more row with its roster: what is known already."""
+    ngrams, rows, n_words = find_ngrams(docs["text"], order, part)
+    languages = number_languages(docs["lang"], names)
+    modelled = np.flatnonzero(languages[rows] >= 0)
+    ngrams, rows = ngrams.take(modelled, axis=0), rows[modelled]
+    found = [ngram_keys(languages[rows], ngrams[:, first:]) for first in range(order - 1)]
+    found += [context_keys(languages[rows], ngrams[:, first:-1]) for first in range(order - 1)]
+    ended = np.flatnonzero((languages >= 0) & part.has(END_HASH))
+    keys = np.append(np.column_stack(found), ngram_keys(languages[ended], np.full((len(ended), 1), END_HASH)))
+    rows = np.append(np.repeat(rows, len(found)), ended)
+
+    is_first = int(part.number == 0)
+    weights = is_first * (n_words + 1) * np.append(unknown, 0)[languages]
+    common_keys, common_weights = common.value
+    places = keys.view(np.int64) & (len(common_keys) - 1)
+    is_common = common_keys[places] == keys
+    np.add.at(weights, rows, (common_weights[places] * is_common).astype(np.int64))
+    asked = np.flatnonzero(~is_common)
+    keys, owners = keys[asked], rows[asked].astype(np.uint16)
+
+    known = {name: docs[name] for name in ("doc_id", "text_hash", "lang")}
+    roster = pa.record_batch(known | {"n_words": n_words, "n_rows": np.full(len(docs), is_first), "weight": weights})
+    stream = pa.BufferOutputStream()
+    with pa.ipc.new_stream(stream, roster.schema) as writer:
+        writer.write(roster)
+    short_keys = keys.view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
+    packed = pack(shard_of(keys, part.shards), {"keys": short_keys, "owners": owners})
+    bundle, count = docs["number"][0].as_py(), len(packed["shard"])
+    cell = xxh64_intdigest(bundle.to_bytes(8, "little")) % (lanes * part.shards)
+    return {
+        "lane": [cell // part.shards] * (count + 1),
+        "shard": np.append(packed["shard"], np.int32(cell % part.shards)),
+        "bundle": [bundle] * (count + 1),
+        "roster": [None] * count + [stream.getvalue().to_pybytes()],
+        **{name: pa.concat_arrays([packed[name], pa.array([b""])]) for name in ("keys", "owners")},
+    }
 
 
-def _weights(model: LanguageModel) -> DataFrame:
-    """One ``weight`` per ``key``, a hash of a language and an n-gram's words that :func:`_ngram_keys` forms alike."""
-    terms = model.ngrams.selectExpr("lang", "ngram", "count", "ln(probability / inherited) AS weight").union(
-        model.contexts.selectExpr("lang", "context", "count", "ln(backoff)")
-    )
-    key = f"""aggregate(array_remove(split(ngram, ' '), ''), xxhash64(lang), (key, word) ->
-        (shiftleft(key, {_KEY_ROTATION}) | shiftrightunsigned(key, {64 - _KEY_ROTATION})) ^ xxhash64(word))"""
-    keyed = terms.selectExpr(f"{key} AS key", "count", f"bigint(rint(weight / {_WEIGHT_UNIT!r}D)) AS weight")
-    return aggregate(keyed, ["key"], weight="sum(weight)", count="max(count)")
-
-
-def _summarise(weights: DataFrame, common_ngrams: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A Bloom filter of all keys (8 MiB), and the keys and weights of the commonest n-grams."""
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS)
-    filled = aggregate(weights, [F.expr(f"int(key & {_FILTER_WORDS - 1}) AS word")], bits=f"bit_or({bits})").toArrow()
-    bloom = np.zeros(_FILTER_WORDS, np.int64)
-    bloom[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    common = weights.where("count > 1").orderBy(F.desc("count"), "key").limit(common_ngrams).toArrow()
-    return bloom.view(np.uint64), common["key"].to_numpy().view(np.uint64), common["weight"].to_numpy()
-
-
-def _hashes(texts: pa.Array) -> np.ndarray:
-    values = texts.cast(pa.binary()).fill_null(b"").to_numpy(zero_copy_only=False)
-    return np.fromiter((xxh64_intdigest(value, XXHASH_SEED) for value in values), np.uint64, len(values))
-
-
-def _ngram_keys(order: int, words: Words, languages: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each size from 0 to ``order``, the key and the row of every n-gram that can have a weight."""
-    numbered = words.numbered()
-    start, end = _hashes(pa.array([START, END]))
-    rows = np.repeat(np.arange(len(languages), dtype=np.int32), words.counts + order)
-    bounds = running_offsets(words.counts + order)
-    tokens = np.full(len(rows), start)
-    distinct = _hashes(pc.binary_slice(numbered.dictionary, 0, -1))
-    tokens[np.arange(len(words)) + (words.rows + 1) * order - 1] = distinct[numbered.indices.to_numpy()]
-    tokens[bounds[1:] - 1] = end
-    words_passed = np.arange(len(rows)) - bounds[rows] - (order - 2)
-
-    # Every word and every end mark is predicted from the empty context, whose key is the language's.
-    keys = _hashes(languages)[rows]
-    yield keys[words_passed > 0], rows[words_passed > 0]
-    for size in range(1, order + 1):
-        earlier = np.roll(keys, 1) if size > 1 else keys
-        keys = (earlier << _KEY_ROTATION | earlier >> 64 - _KEY_ROTATION) ^ tokens
-        yield keys[words_passed >= 0], rows[words_passed >= 0]
-
-
-def _passing(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The places of the keys that the model may have."""
-    filter_words, all_set = bloom[keys.view(np.int64) & (_FILTER_WORDS - 1)], np.uint64(1)
-    for shift in _FILTER_SHIFTS:
-        all_set = all_set & (filter_words >> (keys >> shift & 63))
-    return np.flatnonzero(all_set != 0)
-
-
-def _request(order: int, shards: int, summary: Broadcast, docs: pa.RecordBatch) -> Columns:
-    """For each document, the keys that it asks each shard for. One of its requests also has what is known already."""
-    bloom, common_keys, common_weights = summary.value
-    words = Words(docs["text"], _SEPARATED)
-    found = []
-    for keys, rows in _ngram_keys(order, words, docs["lang"]):
-        passed = _passing(bloom, keys)
-        found.append((keys[passed], rows[passed]))
-    keys, rows = map(np.concatenate, zip(*found, strict=True))
-
-    places = pc.index_in(keys, pa.array(common_keys)).fill_null(-1).to_numpy()
-    known_weights = np.zeros(len(docs), np.int64)
-    np.add.at(known_weights, rows, np.append(common_weights, 0)[places])
-    keys, rows = keys[places < 0], rows[places < 0].astype(np.int64)
-
-    slots = rows * shards + (keys >> 48).view(np.int64) % shards
-    by_slot = np.argsort(slots, kind="stable")
-    own_slots = np.arange(len(docs)) * shards + docs["text_hash"].to_numpy() % shards
-    used = np.union1d(slots[by_slot][np.diff(slots[by_slot], prepend=-1) > 0], own_slots)
-    packed = np.ascontiguousarray(keys[by_slot].view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES])
-    owners = used // shards
-    if_own = pa.array(owners, mask=used != own_slots[owners])
+def _answer(requests: pa.Table, shard: pa.Table) -> Columns:
+    """For each request, the documents that have keys in the shard, and the sums of these keys' weights."""
+    data, offsets = flatten_binary(requests["keys"])
+    offsets, low_bits = offsets // _KEY_BYTES, np.uint64((1 << 8 * _KEY_BYTES) - 1)
+    keys = np.ndarray(offsets[-1], "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(_KEY_BYTES,)) & low_bits
+    places = pc.index_in(keys, pa.array(unpack(shard, "keys", np.uint64) & low_bits)).fill_null(-1).to_numpy()
+    hits = np.flatnonzero(places >= 0)
+    firsts = np.arange(len(offsets)) * _MAX_BUNDLE
+    askers = np.repeat(firsts[:-1], np.diff(np.searchsorted(hits, offsets)))
+    askers += unpack(requests, "owners", np.uint16)[hits]
+    starts = run_starts(askers)
+    sums = np.add.reduceat(unpack(shard, "weights", np.int32)[places[hits]], starts, dtype=np.int64)
+    bounds = np.searchsorted(askers[starts], firsts)
     return {
-        **{name: docs[name].take(owners) for name in ("lane", "doc_id", "text_hash")},
-        "shard": used % shards,
-        "keys": binary_array(packed.ravel(), _KEY_BYTES * np.append(np.searchsorted(slots[by_slot], used), len(slots))),
-        "lang": docs["lang"].take(if_own),
-        "n_words": pa.array(words.counts).take(if_own),
-        "weight": pa.array(known_weights).take(if_own).fill_null(0),
+        **{name: requests[name].combine_chunks() for name in ("bundle", "roster")},
+        "owners": binary_array(askers[starts].astype(np.uint16), 2 * bounds),
+        "sums": binary_array(sums, 8 * bounds),
     }
 
 
-def _add_up(requests: pa.Table, shard: pa.Table) -> pa.Table:
-    """Add to each request's weight those of its keys that the shard has."""
-    known = pc.bit_wise_and(shard["key"].combine_chunks(), (1 << 8 * _KEY_BYTES) - 1)
-    weights, sums = np.append(shard["weight"].to_numpy(), 0), [np.empty(0, np.int64)]
-    for part in slices(requests.to_batches(), "keys"):
-        data, offsets = flatten_binary(part["keys"])
-        keys = np.pad(data.reshape(-1, _KEY_BYTES), [(0, 0), (0, 8 - _KEY_BYTES)]).view("<i8").ravel()
-        running = running_offsets(weights[pc.index_in(keys, known).fill_null(-1).to_numpy()])
-        sums.append(np.diff(running[offsets // _KEY_BYTES]) + part["weight"].to_numpy())
-    return requests.select(["doc_id", "text_hash", "lang", "n_words"]).append_column("weight", [np.concatenate(sums)])
+def _add_up(answers: pa.Table) -> Columns:
+    """A bundle's roster, with all shards' answers added to its weights."""
+    roster = pa.ipc.open_stream(answers["roster"].drop_null()[0].as_py()).read_next_batch()
+    weights = roster["weight"].to_numpy().copy()
+    np.add.at(weights, unpack(answers, "owners", np.uint16), unpack(answers, "sums", np.int64))
+    return {name: roster[name] for name in roster.schema.names} | {"weight": weights}

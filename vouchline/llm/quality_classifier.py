@@ -6,18 +6,14 @@ from pyspark.sql import functions as F
 from vouchline.llm.frames import narrow, stage
 from vouchline.llm.kneser_ney import LanguageModel
 from vouchline.llm.perplexity import score_perplexity
-from vouchline.llm.tasks import SLICE_BYTES
 from vouchline.operators.collapse import aggregate
 from vouchline.operators.joins import lookup
 from vouchline.operators.ranking import top_per_group
-from vouchline.session import temporary_defaults
 
 KEPT_QUANTILE = 0.9
 
 # Thresholds are multiples of a thousandth in log-perplexity, so a language's histogram has a bounded size.
 _BIN = "bigint(ceil(1000 * ln(perplexity)))"
-# Larger batches would only wait in memory, on both sides of the Python worker, until they are sliced.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, max_per_language: int | None = None) -> DataFrame:
@@ -50,9 +46,7 @@ def classify_by_perplexity(docs: DataFrame, model: LanguageModel, quantile: floa
     included, is never kept. A language that the model lacks has null figures, and its documents are kept. Null is a
     language like any other. No other column is kept.
     """
-    with temporary_defaults(docs.sparkSession, _SMALL_BATCHES):
-        scores = stage(score_perplexity(docs, model))
-    scores = scores.selectExpr("*", "nvl(lang, '') AS language", f"{_BIN} AS bin")
+    scores = score_perplexity(docs, model).selectExpr("*", "nvl(lang, '') AS language", f"{_BIN} AS bin")
     histogram = aggregate(scores.where("n_words > 0 AND bin IS NOT NULL"), ["language", "bin"], size="count(*)")
     language = Window.partitionBy("language")
     share = F.sum("size").over(language.orderBy("bin")) / F.sum("size").over(language)

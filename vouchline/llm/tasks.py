@@ -18,6 +18,8 @@ from vouchline.sources.scratch import scratch_folder
 
 # Working arrays take some thirty times the size of the text that they describe.
 SLICE_BYTES = 2 << 20
+# Larger batches would only wait in memory, on both sides of the Python worker, until they are sliced.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 
 Columns = Mapping[str, pa.Array | np.ndarray | Sequence]
 

@@ -1,6 +1,6 @@
 """The words of a batch of texts as flat arrays, so that no Python code runs per word."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 import numpy as np
@@ -34,6 +34,11 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 29)
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A mix of 64-bit values that is thorough enough for hashes that nothing checks afterwards."""
+    return _mix(_mix(values))
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 
@@ -91,7 +96,7 @@ class Words:
     def window_hashes(self, size: int) -> np.ndarray:
         """A rolling 64-bit hash of the ``size`` words from each word on. Equal windows have equal hashes."""
         sums = np.zeros(len(self) + size, np.uint64)
-        np.cumsum(self._word_hashes() * _powers(_MULTIPLIER, len(self)), out=sums[1 : len(self) + 1])
+        np.cumsum(self.hashes() * _powers(_MULTIPLIER, len(self)), out=sums[1 : len(self) + 1])
         return _mix((sums[size:] - sums[:-size]) * _powers(pow(_MULTIPLIER, -1, 1 << 64), len(self)))
 
     def runs(self, is_marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,15 +116,16 @@ class Words:
         first = self.text_offsets[rows]
         return positions - first - (np.searchsorted(continuations, positions) - np.searchsorted(continuations, first))
 
-    def _word_hashes(self) -> np.ndarray:
+    def hashes(self, mix: Callable[[np.ndarray], np.ndarray] = _mix) -> np.ndarray:
+        """A 64-bit hash of each word."""
         lengths = self.ends - self.starts
         lanes = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
-        hashes = _mix(lanes[self.starts] & _LANE_MASKS[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
+        hashes = mix(lanes[self.starts] & _LANE_MASKS[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _SHORT_WORD_BYTES, 8):
             left = lengths[longer] - done
             lane = lanes[self.starts[longer] + done] & _LANE_MASKS[np.minimum(left, 8)]
-            hashes[longer] = _mix(hashes[longer] ^ lane)
+            hashes[longer] = mix(hashes[longer] ^ lane)
             longer = longer[left > 8]
         hashes[longer] = [xxh64_intdigest(self._bytes[self.starts[word] : self.ends[word]]) for word in longer]
         return hashes
