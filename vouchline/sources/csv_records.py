@@ -6,12 +6,17 @@ open or close a quoted cell are reduced to one summary row per block, and these
 Only the lines of records that span several are then gathered.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.operators.collapse import aggregate
 from vouchline.operators.filters import refuse_rows
-from vouchline.sources.scratch import materialize
+from vouchline.sources import scratch
+
+# Spark's default codec hardly shrinks ids and hashes, which make up most of an export.
+materialize = partial(scratch.materialize, compression="zstd")
 
 # A cell is wholly quoted, with inner quotes doubled, or does not start with a quote. Possessive matching keeps the
 # patterns linear, and off the call stack, on lines of any length.
@@ -53,8 +58,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         f"""contains(value, '"') AND value RLIKE r'{_ENDS_INSIDE_QUOTES}' AS opens""",
         f"""contains(value, '"') AND '"' || value RLIKE r'{_ENDS_A_RECORD}' AS closes""",
     )
-    # Spark's default codec hardly shrinks ids and hashes, which make up most of an export.
-    lines = materialize(lines, "zstd")
+    lines = materialize(lines)
     blocks = _number_blocks(lines)
     if not lines.where("opens").isEmpty():
         records = _join_lines(lines, materialize(_with_turns(blocks, lines)))
