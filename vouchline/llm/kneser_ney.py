@@ -18,12 +18,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from vouchline.llm.frames import narrow, parts_of, stage
 from vouchline.llm.ngrams import END, START, Ngrams, Part, continuations, count_ngrams, ngram_keys, sum_counts
-from vouchline.llm.packed import join_groups, map_groups, pack, run_starts, schema_of, shard_of, unpack
+from vouchline.llm.packed import find, join_groups, map_groups, pack, run_starts, schema_of, shard_of, unpack
 from vouchline.llm.tasks import SMALL_BATCHES, Columns, map_slices
 from vouchline.operators.collapse import aggregate
 from vouchline.operators.joins import union_all
@@ -39,7 +38,7 @@ WEIGHT_UNIT = 2.0**-24
 # The discounts for counts of 1, 2, and 3 or more, where a language has too few n-grams to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Counting needs some six times the size of the text as scratch space, which these many passes divide.
-_MAX_PARTS = 4
+_MAX_PARTS = 3
 _PART_TEXT_BYTES = 32 << 20
 _SHARD_TEXT_BYTES = 2 << 20
 _TERMS = ("keys", "weights", "counts")
@@ -123,7 +122,7 @@ def part_weights(model: LanguageModel, part: Part) -> DataFrame:
         discounted = map_slices(rows, partial(_discount, discounts, size, part.shards), fields, "words")
         kept = schema_of(*_TERMS) if size == model.order else estimates
         known = below.select("shard", "keys", "probabilities")
-        below = stage(join_groups(discounted, known, ["shard"], partial(_interpolate, part.shards), kept), "zstd")
+        below = stage(join_groups(discounted, known, ["shard"], partial(_interpolate, part.shards), kept))
         weigh_contexts = partial(_weigh_contexts, discounts, size, part.shards)
         terms += [below, map_slices(rows, weigh_contexts, schema_of(*_TERMS), "words")]
     every_term = union_all(table.select("shard", *_TERMS) for table in terms)
@@ -192,8 +191,8 @@ def _weigh_contexts(discounts: np.ndarray, size: int, shards: int, rows: pa.Reco
 
 def _interpolate(shards: int, rows: pa.Table, order_below: pa.Table) -> Columns:
     """Scale what each n-gram inherits by the probability of the n-gram without its first word."""
-    places = pc.index_in(unpack(rows, "shorter", np.uint64), pa.array(unpack(order_below, "keys", np.uint64)))
-    below = unpack(order_below, "probabilities", np.float64)[places.to_numpy()]
+    places = find(unpack(rows, "shorter", np.uint64), unpack(order_below, "keys", np.uint64))
+    below = unpack(order_below, "probabilities", np.float64)[places]
     own, inherited = unpack(rows, "own", np.float64), unpack(rows, "backoffs", np.float64) * below
     return _estimates(unpack(rows, "keys", np.uint64), own, inherited, unpack(rows, "counts", np.int64), shards)
 

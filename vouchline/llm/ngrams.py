@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from vouchline.llm.frames import stage
 from vouchline.llm.packed import map_groups, pack, run_starts, schema_of, shard_of, unpack
-from vouchline.llm.tasks import Columns, map_slices, running_offsets
+from vouchline.llm.tasks import Columns, map_slices
 from vouchline.llm.words import WHITESPACE, Words, byte_table, scramble
 
 # Words are lower-cased (A to Z), so none can equal these marks for the start and the end of a document.
@@ -24,11 +24,19 @@ START, END = "<S>", "</S>"
 # Besides white space, this punctuation separates words.
 PUNCTUATION = ".,;:"
 COUNTS = schema_of("languages", "words", "counts")
-START_HASH, END_HASH = Words(pa.array([START, END])).hashes(scramble)
 
 _SEPARATED = byte_table(WHITESPACE + PUNCTUATION.encode(), lower=True)
 
 
+def _word_hashes(words: Words, tags: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """A hash of each chosen word. Its top byte is the word's tag, so a part's words are found without hashing all."""
+    return words.hashes(scramble, chosen) >> 8 | tags[chosen].astype(np.uint64) << 56
+
+
+_MARKS = Words(pa.array([START, END]))
+START_HASH, END_HASH = _word_hashes(_MARKS, _MARKS.tags(), np.arange(2))
+
+
 class Part(NamedTuple):
     """The part with this ``number`` among ``count`` parts, cut into ``shards`` shards."""
 
@@ -38,7 +46,11 @@ class Part(NamedTuple):
 
     def has(self, words: np.ndarray) -> np.ndarray:
         """Whether each word's hash falls to this part."""
-        return shard_of(words, self.count) == self.number
+        return self.has_tags(words >> 56)
+
+    def has_tags(self, tags: np.ndarray) -> np.ndarray:
+        """Whether each word's tag falls to this part."""
+        return (tags >= 256 * self.number // self.count) & (tags < 256 * (self.number + 1) // self.count)
 
 
 class Ngrams(NamedTuple):
@@ -85,16 +97,19 @@ def number_languages(values: pa.Array, languages: Sequence[str]) -> np.ndarray:
 def find_ngrams(texts: pa.Array, order: int, part: Part) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The part's n-grams among those that end at each word and end mark, their rows, and each row's word count."""
     words = Words(texts, _SEPARATED)
-    bounds = running_offsets(words.counts + order)
-    marks = np.tile([*[START_HASH] * (order - 1), END_HASH], len(texts))
-    places = np.column_stack([*[words.bounds[:-1]] * (order - 1), words.bounds[1:]]).ravel()
-    tokens = np.insert(words.hashes(scramble), places, marks)
-    ends_context = part.has(tokens)
-    ends_context[bounds[1:] - 1] = False
-    ends_context[bounds[:-1, None] + np.arange(order - 2)] = False
-    chosen = np.flatnonzero(ends_context)
-    rows = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(np.searchsorted(chosen, bounds)))
-    return np.column_stack([tokens[chosen + step] for step in range(2 - order, 2)]), rows, words.counts
+    tags = words.tags()
+    chosen = np.flatnonzero(part.has_tags(tags))
+    bounds = np.searchsorted(chosen, words.bounds)
+    if part.has(START_HASH):
+        chosen, bounds = np.insert(chosen, bounds[:-1], words.bounds[:-1] - 1), bounds + np.arange(len(bounds))
+    rows = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    places = chosen[:, None] + np.arange(2 - order, 2)
+    ngrams = np.empty(places.shape, np.uint64)
+    if len(words):
+        ngrams = _word_hashes(words, tags, places.ravel().clip(0, len(words) - 1)).reshape(places.shape)
+    ngrams[places < words.bounds[rows, None]] = START_HASH
+    ngrams[places[:, -1] == words.bounds[rows + 1], -1] = END_HASH
+    return ngrams, rows, words.counts
 
 
 def count_ngrams(docs: DataFrame, languages: Sequence[str], order: int, part: Part) -> dict[int, DataFrame]:
@@ -115,7 +130,7 @@ def continuations(counts: DataFrame, size: int, shards: int) -> DataFrame:
 
 def sum_counts(counts: DataFrame, size: int) -> DataFrame:
     """Add up the counts of each shard, and store them."""
-    return stage(map_groups(counts, ["shard"], partial(_sum_shard, size), COUNTS), "zstd")
+    return stage(map_groups(counts, ["shard"], partial(_sum_shard, size), COUNTS))
 
 
 def _occurrences(languages: Sequence[str], order: int, part: Part, docs: pa.RecordBatch) -> Columns:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from vouchline.llm.tasks import Columns, arrow_schema, binary_array, flatten_binary, ship_package, to_batch
@@ -19,8 +20,8 @@ def schema_of(*fields: str) -> str:
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """The shard that the top bits of each 64-bit hash choose."""
-    return ((keys >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
+    """The shard of each 64-bit hash. All its bits count, so hashes that share some are still spread evenly."""
+    return ((keys * np.uint64(0x9E3779B97F4A7C15) >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
 
 
 def pack(shards: np.ndarray, fields: Mapping[str, np.ndarray]) -> Columns:
@@ -47,6 +48,20 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def find(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Each 64-bit hash's place among the ``known`` ones, or -1. Most are found directly by their low bits."""
+    if not len(known):
+        return np.full(len(keys), -1)
+    table = np.zeros(2 << len(known).bit_length(), np.int32)
+    slots, numbers = known.view(np.int64) & (len(table) - 1), np.arange(len(known), dtype=np.int32)
+    table[slots] = numbers
+    table[slots[table.take(slots) != numbers]] = -1
+    places = table.take(keys.view(np.int64) & (len(table) - 1))
+    clashing, unsure = np.flatnonzero(table.take(slots) < 0), np.flatnonzero(places < 0)
+    places[unsure] = clashing[pc.index_in(keys[unsure], pa.array(known[clashing])).fill_null(0).to_numpy()]
+    return np.where(known.take(places) == keys, places, -1)
+
+
 def map_groups(frame: DataFrame, keys: Sequence[str], function: Callable[..., Columns], schema: str) -> DataFrame:
     """Replace each group by the rows that ``function`` makes of its Arrow table."""
     ship_package(frame.sparkSession)

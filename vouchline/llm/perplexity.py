@@ -16,7 +16,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
@@ -24,14 +23,14 @@ from xxhash import xxh64_intdigest
 from vouchline.llm.frames import narrow, parts_of, stage, text_bytes
 from vouchline.llm.kneser_ney import WEIGHT_UNIT, LanguageModel, context_keys, part_weights
 from vouchline.llm.ngrams import END_HASH, Part, find_ngrams, ngram_keys, number_languages
-from vouchline.llm.packed import join_groups, map_groups, pack, run_starts, shard_of, unpack
+from vouchline.llm.packed import find, join_groups, map_groups, pack, run_starts, shard_of, unpack
 from vouchline.llm.tasks import SLICE_BYTES, SMALL_BATCHES, Columns, binary_array, flatten_binary, map_slices
 from vouchline.operators.collapse import aggregate
 from vouchline.operators.joins import union_all
 from vouchline.session import temporary_defaults
 from vouchline.sources.scratch import release
 
-# A key's top bits choose its shard, where the low 48 stand for it.
+# The whole key chooses its shard, where the low 48 bits stand for it.
 _KEY_BYTES = 6
 _BUNDLE = "bundle bigint, roster binary, owners binary"
 _SUMS = "doc_id bigint, text_hash bigint, lang string, n_words bigint, n_rows bigint, weight bigint"
@@ -51,7 +50,7 @@ class JoinSizes:
     cell_text_bytes: int = 64 << 20
     common_ngrams: int = 1 << 17
     part_bytes: int = 96 << 20
-    max_parts: int = 10
+    max_parts: int = 8
 
 
 def score_perplexity(docs: DataFrame, model: LanguageModel, sizes: JoinSizes | None = None) -> DataFrame:
@@ -65,7 +64,7 @@ def score_perplexity(docs: DataFrame, model: LanguageModel, sizes: JoinSizes | N
     corpus_bytes, ngrams = text_bytes(docs), int(model.tallies.sum())
     parts = min(parts_of(corpus_bytes + 16 * ngrams, sizes.part_bytes), sizes.max_parts)
     shards = parts_of(ngrams, parts * sizes.shard_ngrams)
-    lanes = parts_of(corpus_bytes, shards * sizes.cell_text_bytes)
+    lanes = parts_of(corpus_bytes, parts * shards * sizes.cell_text_bytes)
     # Sorted rows fall into the same bundles, under the same numbers, when a task is run again.
     numbered = (
         docs.selectExpr("*", "xxhash64(lang, 0, text) AS text_hash")
@@ -158,7 +157,7 @@ def _answer(requests: pa.Table, shard: pa.Table) -> Columns:
     data, offsets = flatten_binary(requests["keys"])
     offsets, low_bits = offsets // _KEY_BYTES, np.uint64((1 << 8 * _KEY_BYTES) - 1)
     keys = np.ndarray(offsets[-1], "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(_KEY_BYTES,)) & low_bits
-    places = pc.index_in(keys, pa.array(unpack(shard, "keys", np.uint64) & low_bits)).fill_null(-1).to_numpy()
+    places = find(keys, unpack(shard, "keys", np.uint64) & low_bits)
     hits = np.flatnonzero(places >= 0)
     firsts = np.arange(len(offsets)) * _MAX_BUNDLE
     askers = np.repeat(firsts[:-1], np.diff(np.searchsorted(hits, offsets)))

@@ -116,16 +116,24 @@ class Words:
         first = self.text_offsets[rows]
         return positions - first - (np.searchsorted(continuations, positions) - np.searchsorted(continuations, first))
 
-    def hashes(self, mix: Callable[[np.ndarray], np.ndarray] = _mix) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        lengths = self.ends - self.starts
+    def tags(self) -> np.ndarray:
+        """A quick 8-bit hash of each word, from its length and its first, middle and last byte."""
+        tags = (self.ends - self.starts).astype(np.uint8)
+        for places in (self.starts, (self.starts + self.ends) >> 1, self.ends - 1):
+            tags = (tags ^ tags >> 4 ^ self._bytes.take(places)) * 167
+        return tags
+
+    def hashes(self, mix: Callable = _mix, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A 64-bit hash of each chosen word."""
+        starts, ends = self.starts[chosen], self.ends[chosen]
+        lengths = ends - starts
         lanes = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
-        hashes = mix(lanes[self.starts] & _LANE_MASKS[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
+        hashes = mix(lanes[starts] & _LANE_MASKS[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _SHORT_WORD_BYTES, 8):
             left = lengths[longer] - done
-            lane = lanes[self.starts[longer] + done] & _LANE_MASKS[np.minimum(left, 8)]
+            lane = lanes[starts[longer] + done] & _LANE_MASKS[np.minimum(left, 8)]
             hashes[longer] = mix(hashes[longer] ^ lane)
             longer = longer[left > 8]
-        hashes[longer] = [xxh64_intdigest(self._bytes[self.starts[word] : self.ends[word]]) for word in longer]
+        hashes[longer] = [xxh64_intdigest(self._bytes[starts[word] : ends[word]]) for word in longer]
         return hashes
