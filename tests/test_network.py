@@ -198,3 +198,25 @@ def test_text_nodes_are_stored_once_and_ties_still_go_by_code_point(spark, monke
     reached = [("x", 1, "a"), ("y", 1, "Z"), ("m", 1, "Z"), ("n", 2, "Z")]
     assert_same_rows(rows_of(found), [*reached, *((node, 0, node) for node in ["é", "a", "Z", "alone"])])
     assert sum("string" in schema for schema in stored) == 1
+
+
+def test_dead_ends_get_exact_distances_without_being_stored(spark, monkeypatch):
+    stored, write = [], DataFrameWriter.parquet
+
+    def counted(writer, path, **options):
+        write(writer, path, **options)
+        stored.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    # Besides the fans: sources with one edge, a repeated edge, an edge in both directions, a loop and a lone pair.
+    edges = [*pairwise("sabct"), *map(tuple, ["cd", "cd", "ae", "ea", "bf", "ff", "uv", "xy"])]
+    edges += [(hub, f"{hub}{n}") if n % 2 else (f"{hub}{n}", hub) for hub in "abcz" for n in range(100)]
+    found = nearest_sources(
+        literal_table(spark, edges, "src string, dst string"), spark.sql("VALUES 't', 's', 'v' AS t(node)")
+    )
+    options = defaultdict(list)
+    for source in "tsv":
+        for node, hops in steps_from(source, [*edges, *(edge[::-1] for edge in edges)]).items():
+            options[node].append((hops, source))
+    assert_same_rows(rows_of(found), [(node, *min(offers)) for node, offers in options.items()])
+    assert sum(stored) < len(edges) / 4

@@ -7,7 +7,7 @@ from vouchline.network.reach import links
 from vouchline.operators.collapse import aggregate
 from vouchline.operators.graphs.components import connected_components, strong_components
 from vouchline.operators.graphs.distances import nearest_sources
-from vouchline.operators.joins import lookup, union_all
+from vouchline.operators.joins import lookup, possible_matches, union_all
 from vouchline.plans.cleaning import clean_members, clean_referrals
 from vouchline.sources.catalog import read_reviews
 from vouchline.sources.scratch import materialize
@@ -64,7 +64,8 @@ def group_linked_referrers(referrals: DataFrame, members: DataFrame) -> DataFram
 
 def measure_fraud_distance(referrals: DataFrame, reviews: DataFrame) -> DataFrame:
     """Everyone's fewest referral steps, in either direction, to a referrer with a referral confirmed as fraud."""
-    confirmed = referrals.join(reviews.where("is_fraud"), "referral_id", "left_semi")
+    frauds = reviews.where("is_fraud")
+    confirmed = possible_matches(referrals, frauds, ["referral_id"]).join(frauds, "referral_id", "left_semi")
     culprits = confirmed.where("referrer_id IS NOT NULL").selectExpr("referrer_id AS node")
     distances = nearest_sources(_invitations(referrals), culprits)
     return distances.selectExpr("node AS person_id", "hops", "source AS nearest_culprit")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vouchline.operators.collapse import aggregate
 from vouchline.operators.graphs import STEPS_PER_PASS
 from vouchline.operators.graphs.forests import trace_ancestry
-from vouchline.operators.joins import lookup, union_all
+from vouchline.operators.joins import lookup, possible_matches, union_all
 from vouchline.operators.ranking import top_per_group
 from vouchline.sources.scratch import materialize, release, supersede
 
@@ -22,26 +22,37 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     then drops the arcs into all nodes reached, so later passes work on an ever smaller remainder. What is left
     after many levels consists of long chains, and is finished with shortcuts.
 
-    Every pass shuffles the nodes again, so nodes that are text travel as numbers, which keep their order.
+    Every pass shuffles its nodes again, so only junctions take part: the sources, and nodes with several edges.
+    They travel as numbers, which keep their order. No path leads through any other node, so those are added last.
     """
-    if dict(edges.dtypes)["src"] != "string":
-        return _search(edges, sources)
     ends = [edges.selectExpr("explode(array(src, dst)) AS node"), sources.selectExpr("node", "true AS given")]
-    nodes = aggregate(union_all(ends), ["node"], is_source="any(given)").orderBy("node")
-    numbers = materialize(nodes.selectExpr("node AS name", "monotonically_increasing_id() AS number", "is_source"))
+    nodes = aggregate(union_all(ends), ["node"], is_source="any(given)", degree="count(*)")
+    junctions = nodes.where("is_source OR degree > 1").orderBy("node")
+    numbers = materialize(junctions.selectExpr("node AS name", "monotonically_increasing_id() AS number", "is_source"))
     to_number, to_name = numbers.select("name", "number"), numbers.select("number", "name")
-    source_names = numbers.where("is_source").select("number", "name")
-    numbered = _translate(_translate(edges.select("src", "dst"), "src", to_number), "dst", to_number)
+    names, source_names = numbers.select("name"), numbers.where("is_source").select("number", "name")
+    inner = edges.select("src", "dst")
+    for end in inner.columns:
+        inner = possible_matches(inner, names.toDF(end), [end])
+    numbered = _translate(_translate(inner, "dst", to_number), "src", to_number)
     found = _search(numbered, source_names.selectExpr("number AS node"))
-    return _translate(_translate(found, "source", source_names), "node", to_name)
+    found = _translate(_translate(found, "source", source_names), "node", to_name)
+    return union_all([found, _dead_ends(edges, names, found)])
 
 
 def _translate(rows: DataFrame, column: str, pairs: DataFrame) -> DataFrame:
-    """Replace each value of ``column``, which is the first of one of the ``pairs``, by the second."""
-    matched = lookup(rows, pairs.toDF(column, "translated").hint("merge"), column)
+    """Keep the rows whose value of ``column`` is the first of one of the ``pairs``, and replace it by the second."""
+    matched = lookup(rows, pairs.toDF(column, "translated").hint("merge"), column, "inner")
     return matched.withColumn(column, F.col("translated")).drop("translated")
 
 
+def _dead_ends(edges: DataFrame, junctions: DataFrame, found: DataFrame) -> DataFrame:
+    """The results of the nodes whose only edge leads to a junction that was ``found``."""
+    arcs = possible_matches(edges.selectExpr("stack(2, src, dst, dst, src) AS (node, dst)"), found, ["node"])
+    outward = lookup(arcs, junctions.toDF("dst").hint("merge"), "dst", "left_anti")
+    return lookup(outward, found.hint("merge"), "node", "inner").selectExpr("dst AS node", "hops + 1 AS hops", "source")
+
+
 def _search(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The search itself. Its joins always shuffle, as stored numbers look far smaller than their broadcasts are."""
     # An arc of length 0 from each node to itself carries the node's result through the rest of a pass.
@@ -73,7 +84,8 @@ def _best(results: DataFrame) -> DataFrame:
 
 def _relax(arcs: DataFrame, wave: DataFrame, is_useful: str = "true") -> DataFrame:
     """Offer each node's result along its arcs, and let each receiver keep the best offer."""
-    offers = lookup(arcs, wave.hint("merge"), "node", "inner").where(is_useful)
+    # Spark infers this filter for all steps of a pass but the last. Stating it lets them all share one shuffle.
+    offers = lookup(arcs.where("dst IS NOT NULL"), wave.hint("merge"), "node", "inner").where(is_useful)
     return _best(offers.selectExpr("dst AS node", "hops + length AS hops", "source"))
 
 
