@@ -164,3 +164,14 @@ def test_a_model_in_parts_scores_alike_in_little_scratch_space(spark, monkeypatc
     assert dict(rows_of(scores, "doc_id", "perplexity")) == pytest.approx(expected, rel=1e-6)
     text_size = sum(len(text) for _, _, text in rows)
     assert max(peaks) < 4 * text_size and peaks[-1] < 2 * text_size
+
+
+def test_training_stores_only_words_and_the_parts_of_a_score_are_added_once(spark, trusted_rows, stage_plans):
+    rows = [row for row in trusted_rows if row[1] == "en"]
+    docs, textbook = table(spark, rows, DOCUMENTS), TextbookModel([text for _, _, text in rows], 4)
+    model = train_model(docs, 4)
+    assert len(stage_plans) == 2
+    scores = score_perplexity(docs, model, JoinSizes(500, part_bytes=1, max_parts=2))
+    expected = {doc_id: textbook.perplexity(text) for doc_id, _, text in rows}
+    assert dict(rows_of(scores, "doc_id", "perplexity")) == pytest.approx(expected, rel=1e-6)
+    assert sum("sum(weight" in plan for plan in stage_plans) == 1

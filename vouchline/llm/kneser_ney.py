@@ -21,8 +21,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vouchline.llm.frames import narrow, parts_of, stage
-from vouchline.llm.ngrams import END, START, Ngrams, Part, continuations, count_ngrams, ngram_keys, sum_counts
-from vouchline.llm.packed import find, join_groups, map_groups, pack, run_starts, schema_of, shard_of, unpack
+from vouchline.llm.ngrams import COUNTS, END, START, Ngrams, Part, count_ngrams, ngram_keys, occurrences, sum_shard
+from vouchline.llm.packed import (
+    PLAIN_FILES,
+    find,
+    join_groups,
+    map_groups,
+    pack,
+    pack_shard,
+    run_starts,
+    schema_of,
+    shard_of,
+    unpack,
+)
 from vouchline.llm.tasks import SMALL_BATCHES, Columns, map_slices
 from vouchline.operators.collapse import aggregate
 from vouchline.operators.joins import union_all
@@ -43,6 +54,8 @@ _PART_TEXT_BYTES = 32 << 20
 _SHARD_TEXT_BYTES = 2 << 20
 _TERMS = ("keys", "weights", "counts")
 _TALLIES = "language bigint, size int, times bigint, ngrams bigint, total bigint"
+_TALLY_LIST = f"array<struct<{_TALLIES}>>"
+_TALLIED_COUNTS = f"{COUNTS}, tallies {_TALLY_LIST}"
 
 
 @dataclass(frozen=True)
@@ -94,17 +107,22 @@ def train_model(trusted: DataFrame, order: int = ORDER) -> LanguageModel:
     shards = parts_of(text_bytes, parts * _SHARD_TEXT_BYTES)
 
     words, tallies = [], np.zeros((len(languages), order + 1, 6, 2), np.int64)
-    with temporary_defaults(texts.sparkSession, SMALL_BATCHES):
+    with temporary_defaults(texts.sparkSession, SMALL_BATCHES | PLAIN_FILES):
         for number in range(parts):
-            counts = count_ngrams(texts, languages, order, Part(number, parts, shards))
-            earlier, words = words, [sum_counts(union_all([*words, continuations(counts[2], 2, shards)]), 1)]
-            complete = counts | {1: words[0]} if number == parts - 1 else counts
-            found = (map_slices(rows, partial(_tally, size), _TALLIES, "words") for size, rows in complete.items())
+            counts = occurrences(texts, languages, order, Part(number, parts, shards))
+            counts = counts.selectExpr("*", f"CAST(NULL AS {_TALLY_LIST}) AS tallies")
+            for size in range(order, 1, -1):
+                counts = map_groups(counts, ["shard"], partial(_tally_and_shorten, size, shards), _TALLIED_COUNTS)
+            counts = union_all([counts, *(rows.drop("tallies") for rows in words)])
+            earlier, words = words, [stage(map_groups(counts, ["shard"], _sum_words, _TALLIED_COUNTS))]
+            found = [words[0].selectExpr("inline(tallies)")]
+            if number == parts - 1:
+                found.append(map_slices(words[0], _tally_words, _TALLIES, "words"))
             sums = union_all(found).groupBy("language", "size", "times").sum("ngrams", "total")
             for language, size, times, *figures in sums.collect():
                 tallies[language, size, times] += figures
-            release(*earlier, *counts.values())
-    return LanguageModel(order, texts, languages, words[0], tallies[..., 0], tallies[..., 1])
+            release(*earlier)
+    return LanguageModel(order, texts, languages, words[0].drop("tallies"), tallies[..., 0], tallies[..., 1])
 
 
 def part_weights(model: LanguageModel, part: Part) -> DataFrame:
@@ -122,7 +140,9 @@ def part_weights(model: LanguageModel, part: Part) -> DataFrame:
         discounted = map_slices(rows, partial(_discount, discounts, size, part.shards), fields, "words")
         kept = schema_of(*_TERMS) if size == model.order else estimates
         known = below.select("shard", "keys", "probabilities")
-        below = stage(join_groups(discounted, known, ["shard"], partial(_interpolate, part.shards), kept))
+        below = join_groups(discounted, known, ["shard"], partial(_interpolate, part.shards), kept)
+        if size < model.order:
+            below = stage(below)
         weigh_contexts = partial(_weigh_contexts, discounts, size, part.shards)
         terms += [below, map_slices(rows, weigh_contexts, schema_of(*_TERMS), "words")]
     every_term = union_all(table.select("shard", *_TERMS) for table in terms)
@@ -142,15 +162,36 @@ def _weight(ratios: np.ndarray) -> np.ndarray:
     return pa.array(np.rint(np.log(ratios) / WEIGHT_UNIT)).cast(pa.int32()).to_numpy()
 
 
-def _tally(size: int, rows: pa.RecordBatch) -> Columns:
-    languages, _, counts = Ngrams.read(rows, size)
+def _tally(counted: Ngrams) -> Columns:
+    languages, words, counts = counted
     cells = languages * 6 + np.minimum(counts, 5)
     ngrams, totals = np.bincount(cells), np.bincount(cells, counts).astype(np.int64)
     used = np.flatnonzero(ngrams)
-    cell = {"language": used // 6, "size": [size] * len(used), "times": used % 6}
+    cell = {"language": used // 6, "size": [words.shape[1]] * len(used), "times": used % 6}
     return cell | {"ngrams": ngrams[used], "total": totals[used]}
 
 
+def _tally_words(rows: pa.RecordBatch) -> Columns:
+    return _tally(Ngrams.read(rows, 1))
+
+
+def _carried_tallies(rows: pa.Table) -> list[dict]:
+    return [tally for tallies in rows["tallies"].drop_null().to_pylist() for tally in tallies]
+
+
+def _tally_and_shorten(size: int, shards: int, rows: pa.Table) -> Columns:
+    """Add up a shard and pass on its shorter n-grams. One of their rows carries the tallies, so nothing is stored."""
+    counted = Ngrams.read(rows, size).merged()
+    shorter = counted.shortened().dealt(shards)
+    tallies = [None] * len(shorter["shard"])
+    tallies[rows["shard"][0].as_py() % len(tallies)] = _carried_tallies(rows) + pa.table(_tally(counted)).to_pylist()
+    return shorter | {"tallies": tallies}
+
+
+def _sum_words(rows: pa.Table) -> Columns:
+    return sum_shard(1, rows) | {"tallies": [_carried_tallies(rows)]}
+
+
 def _estimate_words(
     discounts: np.ndarray, totals: np.ndarray, unknown: np.ndarray, part: Part, rows: pa.RecordBatch
 ) -> Columns:
@@ -203,5 +244,4 @@ def _sum_terms(rows: pa.Table) -> Columns:
     starts = run_starts(keys[order])
     weights = np.add.reduceat(unpack(rows, "weights", np.int32)[order], starts, dtype=np.int32)
     counts = np.maximum.reduceat(unpack(rows, "counts", np.int64)[order], starts)
-    shard = np.full(len(starts), rows["shard"][0].as_py())
-    return pack(shard, {"keys": keys[order[starts]], "weights": weights, "counts": counts})
+    return pack_shard(rows, {"keys": keys[order[starts]], "weights": weights, "counts": counts})

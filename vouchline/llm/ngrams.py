@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from vouchline.llm.frames import stage
-from vouchline.llm.packed import map_groups, pack, run_starts, schema_of, shard_of, unpack
+from vouchline.llm.packed import map_groups, pack, pack_shard, run_starts, schema_of, shard_of, unpack
 from vouchline.llm.tasks import Columns, map_slices
 from vouchline.llm.words import WHITESPACE, Words, byte_table, scramble
 
@@ -75,6 +75,10 @@ class Ngrams(NamedTuple):
         kept = np.flatnonzero(sums)
         return Ngrams(self.languages[kept], self.words.take(kept, axis=0), sums[kept])
 
+    def shortened(self) -> "Ngrams":
+        """Count each of these distinct n-grams once for the n-gram without its first word."""
+        return Ngrams(self.languages, self.words[:, 1:], np.ones_like(self.counts)).merged()
+
     def dealt(self, shards: int) -> Columns:
         """Packed rows, sharded by context. Single words, which all share one context, are sharded by themselves."""
         deciding = self.words[:, : max(self.words.shape[1] - 1, 1)]
@@ -117,12 +121,17 @@ def count_ngrams(docs: DataFrame, languages: Sequence[str], order: int, part: Pa
 
     The count is that of occurrences at the top order, and below it that of distinct words seen before the n-gram.
     """
-    counts = {order: sum_counts(map_slices(docs, partial(_occurrences, languages, order, part), COUNTS), order)}
+    counts = {order: sum_counts(occurrences(docs, languages, order, part), order)}
     for size in range(order, 2, -1):
         counts[size - 1] = sum_counts(continuations(counts[size], size, part.shards), size - 1)
     return counts
 
 
+def occurrences(docs: DataFrame, languages: Sequence[str], order: int, part: Part) -> DataFrame:
+    """The counts of a part's n-grams within each slice of the documents."""
+    return map_slices(docs, partial(_occurrences, languages, order, part), COUNTS)
+
+
 def continuations(counts: DataFrame, size: int, shards: int) -> DataFrame:
     """Count each distinct n-gram once for the n-gram without its first word."""
     return map_slices(counts, partial(_shorten, size, shards), COUNTS, sized_by="words")
@@ -130,7 +139,12 @@ def continuations(counts: DataFrame, size: int, shards: int) -> DataFrame:
 
 def sum_counts(counts: DataFrame, size: int) -> DataFrame:
     """Add up the counts of each shard, and store them."""
-    return stage(map_groups(counts, ["shard"], partial(_sum_shard, size), COUNTS))
+    return stage(map_groups(counts, ["shard"], partial(sum_shard, size), COUNTS))
+
+
+def sum_shard(size: int, rows: pa.Table) -> Columns:
+    """The rows of one shard, added up into one."""
+    return pack_shard(rows, Ngrams.read(rows, size).merged()._asdict())
 
 
 def _occurrences(languages: Sequence[str], order: int, part: Part, docs: pa.RecordBatch) -> Columns:
@@ -140,10 +154,4 @@ def _occurrences(languages: Sequence[str], order: int, part: Part, docs: pa.Reco
 
 
 def _shorten(size: int, shards: int, rows: pa.RecordBatch) -> Columns:
-    languages, words, counts = Ngrams.read(rows, size)
-    return Ngrams(languages, words[:, 1:], np.ones_like(counts)).merged().dealt(shards)
-
-
-def _sum_shard(size: int, rows: pa.Table) -> Columns:
-    merged = Ngrams.read(rows, size).merged()
-    return pack(np.full(len(merged.counts), rows["shard"][0].as_py()), merged._asdict())
+    return Ngrams.read(rows, size).shortened().dealt(shards)

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 
 from vouchline.llm.tasks import Columns, arrow_schema, binary_array, flatten_binary, ship_package, to_batch
 
+# Packed values never repeat and nothing filters on them, so dictionaries and statistics would be built in vain.
+PLAIN_FILES = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
+
 
 def schema_of(*fields: str) -> str:
     """The schema of packed rows with these fields."""
@@ -36,6 +39,13 @@ def pack(shards: np.ndarray, fields: Mapping[str, np.ndarray]) -> Columns:
     return columns
 
 
+def pack_shard(rows: pa.Table, fields: Mapping[str, np.ndarray]) -> Columns:
+    """One row of records that all stay in the shard of ``rows``, and so need no sorting."""
+    data = {name: values.ravel().view(np.uint8) for name, values in fields.items()}
+    columns = {name: binary_array(values, np.array([0, len(values)])) for name, values in data.items()}
+    return {"shard": [rows["shard"][0].as_py()]} | columns
+
+
 def unpack(rows: pa.Table | pa.RecordBatch, name: str, dtype: type) -> np.ndarray:
     """One field of all records in the rows."""
     return flatten_binary(rows[name])[0].view(dtype)

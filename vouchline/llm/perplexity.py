@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 from vouchline.llm.frames import narrow, parts_of, stage, text_bytes
 from vouchline.llm.kneser_ney import WEIGHT_UNIT, LanguageModel, context_keys, part_weights
 from vouchline.llm.ngrams import END_HASH, Part, find_ngrams, ngram_keys, number_languages
-from vouchline.llm.packed import find, join_groups, map_groups, pack, run_starts, shard_of, unpack
+from vouchline.llm.packed import PLAIN_FILES, find, join_groups, map_groups, pack, run_starts, shard_of, unpack
 from vouchline.llm.tasks import SLICE_BYTES, SMALL_BATCHES, Columns, binary_array, flatten_binary, map_slices
 from vouchline.operators.collapse import aggregate
 from vouchline.operators.joins import union_all
@@ -72,8 +72,8 @@ def score_perplexity(docs: DataFrame, model: LanguageModel, sizes: JoinSizes | N
         .selectExpr("*", "monotonically_increasing_id() AS number", _SIZE)
     )
 
-    totals = []
-    with temporary_defaults(docs.sparkSession, SMALL_BATCHES):
+    sums = []
+    with temporary_defaults(docs.sparkSession, SMALL_BATCHES | PLAIN_FILES):
         for part in (Part(number, parts, shards) for number in range(parts)):
             weights = part_weights(model, part)
             common = docs.sparkSession.sparkContext.broadcast(_commonest(weights, sizes.common_ngrams // shards))
@@ -81,12 +81,12 @@ def score_perplexity(docs: DataFrame, model: LanguageModel, sizes: JoinSizes | N
             requests = map_slices(numbered, ask, f"lane int, shard int, keys binary, {_BUNDLE}", sized_by="size")
             copies = weights.selectExpr(f"explode(sequence(0, {lanes - 1})) AS lane", "shard", "keys", "weights")
             answers = join_groups(requests, copies, ["lane", "shard"], _answer, f"{_BUNDLE}, sums binary")
-            sums = union_all([*totals, map_groups(answers, ["bundle"], _add_up, _SUMS)])
-            measures = {"lang": "max(lang)", "n_words": "max(n_words)", "n_rows": "sum(n_rows)"}
-            added = stage(aggregate(sums, ["doc_id", "text_hash"], **measures, weight="sum(weight)"))
-            release(weights, *totals)
+            sums.append(stage(map_groups(answers, ["bundle"], _add_up, _SUMS)))
+            release(weights)
             common.destroy()
-            totals = [added]
+    document = ["doc_id", "text_hash", "lang", "n_words"]
+    added = stage(aggregate(union_all(sums), document, n_rows="sum(n_rows)", weight="sum(weight)"))
+    release(*sums)
     # Rows that are equal in every column were summed together, and are told apart again here.
     perplexity = f"exp(-{WEIGHT_UNIT!r}D * (nullif(weight, 0) DIV n_rows) / (n_words + 1)) AS perplexity"
     return added.selectExpr("*", "explode(sequence(1, n_rows))").selectExpr("doc_id", "lang", "n_words", perplexity)
@@ -117,10 +117,12 @@ def _request(
     """The keys that a bundle asks each shard for, and one more row with its roster: what is known already."""
     ngrams, rows, n_words = find_ngrams(docs["text"], order, part)
     languages = number_languages(docs["lang"], names)
-    modelled = np.flatnonzero(languages[rows] >= 0)
-    ngrams, rows = ngrams.take(modelled, axis=0), rows[modelled]
-    found = [ngram_keys(languages[rows], ngrams[:, first:]) for first in range(order - 1)]
-    found += [context_keys(languages[rows], ngrams[:, first:-1]) for first in range(order - 1)]
+    if languages.min() < 0:
+        modelled = np.flatnonzero(languages[rows] >= 0)
+        ngrams, rows = ngrams.take(modelled, axis=0), rows[modelled]
+    spoken = languages.astype(np.intp)[rows]
+    found = [ngram_keys(spoken, ngrams[:, first:]) for first in range(order - 1)]
+    found += [context_keys(spoken, ngrams[:, first:-1]) for first in range(order - 1)]
     ended = np.flatnonzero((languages >= 0) & part.has(END_HASH))
     keys = np.append(np.column_stack(found), ngram_keys(languages[ended], np.full((len(ended), 1), END_HASH)))
     rows = np.append(np.repeat(rows, len(found)), ended)
@@ -139,7 +141,7 @@ def _request(
     stream = pa.BufferOutputStream()
     with pa.ipc.new_stream(stream, roster.schema) as writer:
         writer.write(roster)
-    short_keys = keys.view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
+    short_keys = np.ndarray(len(keys), f"V{_KEY_BYTES}", keys, strides=(8,))
     packed = pack(shard_of(keys, part.shards), {"keys": short_keys, "owners": owners})
     bundle, count = docs["number"][0].as_py(), len(packed["shard"])
     cell = xxh64_intdigest(bundle.to_bytes(8, "little")) % (lanes * part.shards)

@@ -7,7 +7,7 @@ from vouchline.llm.frames import narrow, stage
 from vouchline.llm.kneser_ney import LanguageModel
 from vouchline.llm.perplexity import score_perplexity
 from vouchline.operators.collapse import aggregate
-from vouchline.operators.joins import lookup
+from vouchline.operators.joins import lookup, possible_matches
 from vouchline.operators.ranking import top_per_group
 
 KEPT_QUANTILE = 0.9
@@ -28,7 +28,8 @@ def trusted_documents(docs: DataFrame, labels: DataFrame, max_per_language: int
     if max_per_language is not None:
         candidates = docs.selectExpr("doc_id", "nvl(lang, '') AS lang").join(trusted, "doc_id", "left_semi").distinct()
         trusted = _draw_per_language(stage(candidates), max_per_language)
-    return docs.join(stage(trusted.select("doc_id")), "doc_id", "left_semi")
+    ids = stage(trusted.select("doc_id"))
+    return possible_matches(docs, ids, ["doc_id"]).join(ids, "doc_id", "left_semi")
 
 
 def _draw_per_language(candidates: DataFrame, count: int) -> DataFrame:
