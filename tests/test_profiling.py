@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.compare import rows_of, run_sql
+from tests.compare import plan_of, rows_of, run_sql
 from tests.programme import read_folder
 from vouchline import queries
 from vouchline.functions.literals import literal_table
@@ -13,7 +13,7 @@ from vouchline.functions.text import MISSING_TOKENS, plain_decimal
 from vouchline.jobs.sql import CATALOG_PROFILE_SQL
 from vouchline.operators.cells import to_cells
 from vouchline.plans.sql import CLEAN_REFERRAL_LOGS_SQL, CLEAN_REFERRALS_SQL, LATEST_MEMBER_SQL
-from vouchline.profiling.columns import profile_parquet, profile_tables
+from vouchline.profiling.columns import FILE_ORDER, profile_parquet, profile_tables
 from vouchline.profiling.overlap import column_overlaps
 from vouchline.profiling.sketches import JOIN_COLUMNS
 from vouchline.profiling.suggestions import draft_constraints
@@ -51,6 +51,35 @@ def test_null_percentages_take_halves_to_the_even_digit(spark):
     assert rows_of(profile_tables({"t": table}), "column_name", "null_pct") == [("a", 0.02), ("b", 0.08)]
 
 
+def test_statistics_and_samples_share_one_pass_over_the_value_counts(spark):
+    profile = profile_tables({"t": spark.range(100).selectExpr("id", "string(id % 7) AS text", f"-id AS {FILE_ORDER}")})
+    assert [row.sample_values for row in profile.collect()] == ["99 | 98 | 97", "1 | 0 | 6"]
+    assert plan_of(profile).count("functions=[count(1), min(") == 1
+
+
+@pytest.mark.parametrize("groups_in_memory", [128, 1])
+@pytest.mark.parametrize("tasks", [1, 16])
+def test_nulls_repeats_and_ties_are_profiled_alike_in_any_number_of_tasks(spark, configure, tasks, groups_in_memory):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": tasks,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": groups_in_memory,
+        }
+    )
+    rows = [(0, None, None), (1, "z", 10), (1, "z", 10), (1, "", 9), (2, "m", None), (3, "b", 10), (None, "a", -1)]
+    table = literal_table(spark, rows, f"{FILE_ORDER} bigint, text string, number bigint")
+    table = table.selectExpr("*", "string(NULL) AS nothing", "'x' AS constant")
+    profile = profile_tables({"t": table, "empty": table.select("text").limit(0)})
+    assert rows_of(profile.drop("data_type", "null_pct")) == [
+        ("empty", "text", 0, 0, 0, None, None, ""),
+        ("t", "constant", 7, 0, 1, "x", "x", "x"),
+        ("t", "nothing", 7, 7, 0, None, None, ""),
+        ("t", "number", 7, 2, 3, "-1", "10", "9 | 10 | -1"),
+        ("t", "text", 7, 1, 5, "", "z", " | z | m"),
+    ]
+
+
 def test_overlaps_are_found_among_more_columns_than_a_word_has_bits(spark):
     wide = spark.range(1).selectExpr(*(f"'{number % 69}' AS c{number}" for number in range(70)))
     overlaps = rows_of(column_overlaps(to_cells({"t": wide})))

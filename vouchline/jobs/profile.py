profile_catalog: add up the value counts once

Symptom: Statistics and samples each fetched, added up and sorted the counts of every distinct value.
Evidence: With 400,000 referrals, two stages read the same 7,122,166 shuffled rows: 216 MB written, 432 MB read, up to 185 MB of memory in a task.
Fix: One pass cuts each task's counts down to its totals and three earliest values per column. Statistics and samples both start from those few rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2066 -> 1708 s, shuffle 2.20 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 5.01 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 8900 -> 5740 s, shuffle 12.14 -> 12.69 GB, spill 3.64 -> 0.94 GB, read 30.03 -> 30.03 GB, longest task 74 -> 53 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 2046 -> 1444 s, shuffle 2.14 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 4.85 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -58,7 +58,7 @@ def read_any_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write(tables: Mapping[str, DataFrame], path: str) -> DataFrame:
-    profile = checkpoint(profile_tables(tables).fillna(NO_VALUE, ["min_value", "max_value"]))
+    profile = checkpoint(profile_tables(tables, keep=checkpoint).fillna(NO_VALUE, ["min_value", "max_value"]))
     write_csv(profile, path)
     return profile
 

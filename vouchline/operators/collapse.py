@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 
 def first_non_null(column: str, order: str) -> Column:
@@ -20,6 +21,12 @@ def last_non_null(column: str, order: str) -> Column:
     return F.expr(f"max_by({column}, if({column} IS NULL, NULL, {order})) AS {column}")
 
 
+def least_values(value: Column, count: int) -> Column:
+    """Aggregate: an array of the ``count`` least non-null values. No more are held, however large the group is."""
+    # Spark 4.1 has this aggregate built in, but does not list it in ``functions``.
+    return InternalFunction.collect_top_k(value, count, reverse=True)
+
+
 def greatest_row(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's whole row with the greatest ``order`` columns, null being least."""
     others = [name for name in frame.columns if name not in keys and name not in order]

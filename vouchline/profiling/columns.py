@@ -4,7 +4,7 @@ Each table is scanned once, however wide, and its cells are counted by value bef
 A value that fills most of a column therefore costs one row per task.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql.types import NumericType, TimestampNTZType, TimestampType
 from vouchline.functions.literals import MAX_BIGINT, quoted
 from vouchline.functions.text import value_shape
 from vouchline.operators.cells import Cells, to_cells
-from vouchline.operators.collapse import aggregate
+from vouchline.operators.collapse import aggregate, least_values
 from vouchline.operators.ranking import top_per_group
 from vouchline.profiling.inputs import source_values, text_cells
 from vouchline.sources.catalog import DataFolder, parquet_path
@@ -27,24 +27,29 @@ NO_VALUE = "nan"
 NO_ORDER = "N/A"
 
 
-def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+def profile_tables(
+    tables: Mapping[str, DataFrame], keep: Callable[[DataFrame], DataFrame] = lambda frame: frame
+) -> DataFrame:
     """Profile named tables of any schema: one row per column, in table and column order.
 
     The range is found in the column's own type and then printed; it is null for a column without values.
     Samples are the first three distinct values by the table's :data:`FILE_ORDER` column, or the three least
     if it has none. ``null_pct`` has two decimals, with halves going to the even digit.
+
+    The few rows per column and task behind both statistics and samples pass through ``keep``. With ``checkpoint``,
+    Spark does not plan the reading of the tables twice.
     """
     ordered = {
         name: frame if FILE_ORDER in frame.columns else frame.withColumn(FILE_ORDER, F.lit(0))
         for name, frame in tables.items()
     }
     cells = to_cells(ordered, keep=[FILE_ORDER])
-    # Both summaries read every column of the counts, unfiltered, which lets Spark give them one shuffle.
     counts = cells.value_counts(F.expr(f"nvl(min({FILE_ORDER}), {MAX_BIGINT}) AS first_seen"))
+    digests = keep(_digests(cells, counts))
     return (
         cells.names()
-        .join(_statistics(cells, counts), "column_no", "left")
-        .join(_samples(cells, counts), "column_no", "left")
+        .join(_statistics(cells, digests), "column_no", "left")
+        .join(_samples(cells, digests), "column_no", "left")
         .fillna({"total_rows": 0, "null_count": 0, "distinct_count": 0, "sample_values": ""})
         .coalesce(1)
         .sortWithinPartitions("column_no")
@@ -63,21 +68,40 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _statistics(cells: Cells, counts: DataFrame) -> DataFrame:
-    unordered = [no for no, column in enumerate(cells.columns) if column.data_type != column.slot_type]
-    no_order = F.when(F.col("column_no").isin(unordered), NO_ORDER)
-    return counts.groupBy("column_no").agg(
+def _digests(cells: Cells, counts: DataFrame) -> DataFrame:
+    """Cut each task's counts of a column down to its earliest values, of which the first carries the task's totals.
+
+    Statistics and samples both start from these few rows, so the counts are read and added up once, and not sorted.
+    """
+    candidate = F.when(~F.expr(cells.is_null), F.struct("first_seen", *cells.slots))
+    totals = F.struct(
         F.expr("sum(row_count) AS total_rows"),
         F.expr(f"sum(if({cells.is_null}, row_count, 0)) AS null_count"),
-        F.expr(f"count(if({cells.is_null}, NULL, first_seen)) AS distinct_count"),
-        no_order.otherwise(cells.text("min({})")).alias("min_value"),
-        no_order.otherwise(cells.text("max({})")).alias("max_value"),
+        F.expr(f"count_if(NOT {cells.is_null}) AS distinct_count"),
+        *(F.min(slot).alias(f"least_{slot}") for slot in cells.slots),
+        *(F.max(slot).alias(f"greatest_{slot}") for slot in cells.slots),
+    )
+    return (
+        counts.groupBy("column_no", F.spark_partition_id())
+        .agg(least_values(candidate, SAMPLE_COUNT).alias("earliest"), F.array(totals).alias("totals"))
+        .selectExpr("column_no", "inline(arrays_zip(earliest, totals))")
+        .select("column_no", "earliest.*", "totals.*")
+    )
+
+
+def _statistics(cells: Cells, digests: DataFrame) -> DataFrame:
+    unordered = [no for no, column in enumerate(cells.columns) if column.data_type != column.slot_type]
+    no_order = F.when(F.col("column_no").isin(unordered), NO_ORDER)
+    return digests.groupBy("column_no").agg(
+        *(F.sum(name).alias(name) for name in ("total_rows", "null_count", "distinct_count")),
+        no_order.otherwise(cells.text("min(least_{})")).alias("min_value"),
+        no_order.otherwise(cells.text("max(greatest_{})")).alias("max_value"),
     )
 
 
-def _samples(cells: Cells, counts: DataFrame) -> DataFrame:
-    order = [F.expr(cells.is_null), "first_seen", *cells.slots, "row_count"]
-    firsts = top_per_group(counts, ["column_no"], order, SAMPLE_COUNT, "place").withColumn("text", cells.text())
+def _samples(cells: Cells, digests: DataFrame) -> DataFrame:
+    order = [F.expr(cells.is_null), "first_seen", *cells.slots]
+    firsts = top_per_group(digests, ["column_no"], order, SAMPLE_COUNT, "place").withColumn("text", cells.text())
     joined = "array_join(array_sort(collect_list(struct(place, text))).text, ' | ')"
     return aggregate(firsts, ["column_no"], sample_values=joined)
 
