@@ -130,6 +130,14 @@ class Dimensions:
         keys = union_all(rows.selectExpr(f"{n} AS table_no", f"string({rows.columns[0]}) AS key") for n, rows in tables)
         return not keys.groupBy("table_no", "key").count().where("count > 1 AND key IS NOT NULL").isEmpty()
 
+    def for_verdicts(self) -> "Dimensions":
+        """The same rows without the values that are only shown. Spark cannot prune those once the rows are kept."""
+        narrow = copy(self)
+        narrow.referrers = self.referrers.drop("referrer_name", "referrer_phone_number", "referrer_homeclub")
+        narrow.logs = self.logs.withColumn("log_at", F.expr("timestamp(NULL)"))
+        narrow.payments = self.payments.drop("transaction_location")
+        return narrow
+
     def limited_to(self, referrals: DataFrame, count: int) -> "Dimensions":
         """Just the rows that these ``count`` referrals can join; all rows if their keys are too many to broadcast.
 

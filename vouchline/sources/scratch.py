@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import urlparse
 from weakref import WeakKeyDictionary
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchline.session import is_local
@@ -79,3 +82,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a reliable checkpoint, which keeps its partitions and their order."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def computed_once(frames: Sequence[DataFrame]) -> Iterator[None]:
+    """Have all plans within a ``with`` block share one computation of each frame.
+
+    The rows wait on the executors' own disks, like a shuffle's, and are computed again if one is lost. Unlike a
+    scratch table they keep their partitioning. A frame that the caller has cached already is left as it is.
+    """
+    kept = [frame.persist(StorageLevel.DISK_ONLY) for frame in frames if frame.storageLevel == StorageLevel.NONE]
+    try:
+        yield
+    finally:
+        for frame in kept:
+            frame.unpersist()
